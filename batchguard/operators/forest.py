@@ -1,0 +1,296 @@
+"""An isolation forest as a table of nodes: growing it, and scoring vectors with it.
+
+Nothing here assumes that a history, a tree's sample or the forest fits on one machine. Columns
+named in ``by`` keep one forest per group, and must not be null.
+
+The node table has ``tree_id``, ``node_id``, ``depth``, ``feature_index``, ``split_value``,
+``node_size`` and ``members``. The root is node 1. Values below the split go from node ``k`` to
+``2k``, all others to ``2k + 1``, and a leaf has neither feature nor split.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from batchguard.functions import trees
+from batchguard.functions.arithmetic import share_rounded_down
+from batchguard.functions.draws import extend_hash, keyed_hash, uniform
+from batchguard.operators.joins import broadcast_if_small
+from batchguard.operators.ordering import number_rows
+from batchguard.runtime import materialize
+from batchguard.settings import ForestSettings
+
+# A node of up to this many rows is grown to its leaves by one task. Larger ones are split by Spark.
+MAX_ROWS_PER_TASK = 200_000
+
+# A forest of up to this many nodes is broadcast, at about 32 bytes each. A larger one is joined.
+MAX_BROADCAST_NODES = 2_000_000
+
+# Scaled values closer than this are equal. The order of a distributed sum moves a mean in its last
+# bits, and a tree must not split on that.
+RESOLUTION = 1e-12
+
+SPLIT_COLUMNS = "tree_id int, node_id long, node_size long, feature_index int, split_value double"
+
+
+def grow_forest(
+    vectors: DataFrame,
+    id_column: str,
+    largest_history: int,
+    settings: ForestSettings,
+    by: Sequence[str] = (),
+    list_members: bool = False,
+) -> DataFrame:
+    """Grow trees on the ``scaled`` vectors of histories with at least two rows.
+
+    Each row needs a unique integer id and ``n_history``, the size of its history. With
+    ``list_members`` every leaf lists the ids that ended in it.
+    """
+    tree_key, node_key = [*by, "tree_id"], [*by, "tree_id", "node_id"]
+    candidates = _sample_candidates(vectors, id_column, settings, by)
+    in_sample, parts = F.col("rank") < F.col("sample_size"), []
+    if settings.sample_size(largest_history) <= MAX_ROWS_PER_TASK:
+        by_draw = Window.partitionBy(*tree_key).orderBy("draw", "id")
+        members = candidates.withColumn("rank", F.row_number().over(by_draw) - 1).where(in_sample)
+    else:
+        ranked = number_rows(candidates, ["draw", "id"], "rank", tree_key)
+        members, parts = _split_crowded_nodes(materialize(ranked.where(in_sample)), by, list_members)
+
+    def grow_subtree(rows: pa.Table) -> pa.Table:
+        return _grow_subtree(rows, tree_key, list_members)
+
+    schema = _schema(vectors, by, f"{SPLIT_COLUMNS}, members array<long>")
+    subtrees = members.groupBy(*node_key).applyInArrow(grow_subtree, schema)
+    nodes = reduce(DataFrame.unionByName, parts, subtrees)
+    return nodes.withColumn("depth", F.length(F.bin("node_id")) - 1)
+
+
+def score_vectors(
+    vectors: DataFrame, nodes: DataFrame, id_column: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``mean_path`` and ``outlier_score`` of each ``scaled`` vector; null without a forest.
+
+    ``nodes`` is read several times, so it should be stored or materialized.
+    """
+    level_sizes = dict(nodes.groupBy("depth").count().collect())
+    if sum(level_sizes.values()) <= MAX_BROADCAST_NODES:
+        walked = vectors.withColumn("walk", _walk_broadcast(nodes, by))
+    else:
+        vectors = materialize(vectors)
+        walks = _walk_by_joins(vectors, nodes, level_sizes, id_column, by)
+        walked = vectors.join(walks, [*by, id_column], "left")
+    mean_path, precision = F.col("walk.mean_path"), float(10**trees.SCORE_DECIMALS)
+    score = F.pow(2.0, -mean_path / _expected_path(F.col("walk.sample_size")))
+    scores = {"mean_path": mean_path, "outlier_score": F.rint(score * precision) / precision}
+    return walked.withColumns(scores).drop("walk")
+
+
+def _sample_candidates(
+    vectors: DataFrame, id_column: str, settings: ForestSettings, by: Sequence[str]
+) -> DataFrame:
+    """For every tree, the rows with the lowest draws: a few more than its sample takes.
+
+    The margin is ten standard deviations, so the chance of falling short is below 1e-20.
+    """
+    n_history, size = F.col("n_history"), F.col("sample_size")
+    uncapped = F.greatest(share_rounded_down(n_history, settings.sample_share), F.lit(2))
+    tree = (settings.seed, *map(F.col, by), F.col("tree_id"))
+    return (
+        vectors.where(n_history >= 2)
+        .select(
+            *by,
+            F.col(id_column).cast("long").alias("id"),
+            "scaled",
+            n_history,
+            F.least(uncapped, F.lit(settings.max_samples)).alias("sample_size"),
+        )
+        .withColumn("cutoff", (size + 10 * F.sqrt(size) + 60) / n_history)
+        .withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(settings.num_trees - 1))))
+        .withColumn("draw", uniform(*tree, F.col("id")))
+        .where(F.col("draw") < F.col("cutoff"))
+        .withColumns({"tree_hash": keyed_hash(*tree), "node_id": F.lit(trees.ROOT).cast("long")})
+        .drop("n_history", "cutoff")
+    )
+
+
+def _grow_subtree(rows: pa.Table, tree_key: Sequence[str], list_members: bool) -> pa.Table:
+    """All nodes from the one that these rows sit in down to its leaves."""
+    points, everyone = trees.as_points(rows["scaled"]), np.arange(len(rows))
+    top = rows.slice(0, 1).to_pylist()[0]
+    nodes = trees.grow(
+        points,
+        everyone,
+        sizes=np.array([len(rows)]),
+        tree_hashes=np.array([top["tree_hash"]]),
+        max_depths=trees.depth_limit(np.array([top["sample_size"]])),
+        resolution=RESOLUTION,
+        top_node=top["node_id"],
+    )
+    members = pa.nulls(len(nodes.tree), pa.list_(pa.int64()))
+    if list_members:
+        ids, is_inner = rows["id"].to_numpy(), nodes.feature != trees.NO_FEATURE
+        leaves = trees.find_leaves(trees.lay_out(nodes), points, everyone, np.array([0]))
+        offsets = np.append(0, np.where(is_inner, 0, nodes.size).cumsum())
+        by_leaf = ids[np.lexsort([ids, leaves])]
+        members = pa.ListArray.from_arrays(offsets, by_leaf, mask=pa.array(is_inner))
+    places = (
+        rows.select(tree_key)
+        .take(nodes.tree)
+        .append_column("node_id", pa.array(nodes.node_id))
+        .append_column("node_size", pa.array(nodes.size))
+    )
+    return _with_splits(places, nodes.feature, nodes.split).append_column("members", members)
+
+
+def _split_crowded_nodes(
+    members: DataFrame, by: Sequence[str], list_members: bool
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Split nodes level by level until each fits one task.
+
+    Returns the members that still have a subtree to grow, and the nodes settled on the way. Only
+    each node's extremes are shuffled; its members follow the splits where they lie.
+    """
+    node_key, levels = [*by, "tree_id", "node_id"], []
+    width = len(members.first()["scaled"])
+    extremes = [
+        F.expr(f"array({', '.join(f'{name}(scaled[{i}])' for i in range(width))}) AS {name}")
+        for name in ("min", "max")
+    ]
+    while True:
+        crowded = (
+            members.where(F.col("node_id") >= 2 ** len(levels))
+            .groupBy(*node_key, "tree_hash", "sample_size")
+            .agg(F.count("*").alias("node_size"), *extremes)
+            .where(F.col("node_size") > MAX_ROWS_PER_TASK)
+        )
+        levels.append(materialize(crowded.mapInArrow(_split, _schema(members, by, SPLIT_COLUMNS))))
+        n_crowded = levels[-1].count()
+        if not n_crowded:
+            break
+        members = _step_down(members, levels[-1], n_crowded, by)
+
+    settled = reduce(DataFrame.unionByName, levels)
+    leaves = settled.where(F.col("feature_index").isNull()).select(*node_key)
+    leaves = broadcast_if_small(leaves, leaves.count())
+    listed = (
+        members.where(F.lit(list_members))
+        .join(leaves, node_key, "left_semi")
+        .groupBy(*node_key)
+        .agg(F.sort_array(F.collect_list("id")).alias("members"))
+    )
+    return members.join(leaves, node_key, "left_anti"), [settled.join(listed, node_key, "left")]
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Draw splits from each node's extremes, which decide them just as all its rows would."""
+    for nodes in filter(len, batches):
+        node_id = nodes["node_id"].to_numpy()
+        corners = np.hstack([trees.as_points(nodes["min"]), trees.as_points(nodes["max"])])
+        feature, split = trees.draw_splits(
+            corners.reshape(2 * len(nodes), -1),
+            members=np.arange(2 * len(nodes)),
+            sizes=np.full(len(nodes), 2),
+            node_hashes=extend_hash(nodes["tree_hash"].to_numpy(), node_id),
+            resolution=RESOLUTION,
+        )
+        feature[node_id >> trees.depth_limit(nodes["sample_size"].to_numpy()) > 0] = trees.NO_FEATURE
+        places = nodes.drop_columns(["tree_hash", "sample_size", "min", "max"])
+        yield _with_splits(places, feature, split)
+
+
+def _with_splits[Rows: (pa.Table, pa.RecordBatch)](
+    places: Rows, feature: np.ndarray, split: np.ndarray
+) -> Rows:
+    is_leaf = feature == trees.NO_FEATURE
+    with_feature = places.append_column("feature_index", pa.array(feature, pa.int32(), is_leaf))
+    return with_feature.append_column("split_value", pa.array(split, mask=is_leaf))
+
+
+def _step_down(walkers: DataFrame, level: DataFrame, n_nodes: int, by: Sequence[str]) -> DataFrame:
+    """Move the rows that sit in an inner node of this level to the child they belong in."""
+    node_key, node_id = [*by, "tree_id", "node_id"], F.col("node_id")
+    splits = broadcast_if_small(level.select(*node_key, "feature_index", "split_value"), n_nodes)
+    goes_right = F.get("scaled", "feature_index") >= F.col("split_value")
+    return (
+        walkers.join(splits, node_key, "left")
+        .withColumn("node_id", F.coalesce(node_id * 2 + goes_right.cast("long"), node_id))
+        .drop("feature_index", "split_value")
+    )
+
+
+def _walk_by_joins(
+    vectors: DataFrame,
+    nodes: DataFrame,
+    level_sizes: dict[int, int],
+    id_column: str,
+    by: Sequence[str],
+) -> DataFrame:
+    """Send a copy of each vector down every tree, with one join per level."""
+    last_tree = nodes.agg(F.max("tree_id")).first()[0]
+    walkers = vectors.select(
+        *by,
+        id_column,
+        "scaled",
+        F.lit(trees.ROOT).cast("long").alias("node_id"),
+        F.explode(F.sequence(F.lit(0), F.lit(last_tree))).alias("tree_id"),
+    )
+    for depth in range(max(level_sizes)):
+        walkers = _step_down(walkers, nodes.where(F.col("depth") == depth), level_sizes[depth], by)
+
+    size, depth = F.col("node_size"), F.col("depth")
+    roots = nodes.where(depth == 0).select(*by, "tree_id", size.alias("sample_size"))
+    paths = nodes.select(*by, "tree_id", "node_id", (depth + _expected_path(size)).alias("path"))
+    walk = F.struct(F.avg("path").alias("mean_path"), F.max("sample_size").alias("sample_size"))
+    return (
+        walkers.join(paths, [*by, "tree_id", "node_id"])
+        .join(broadcast_if_small(roots, level_sizes[0]), [*by, "tree_id"])
+        .groupBy(*by, id_column)
+        .agg(walk.alias("walk"))
+    )
+
+
+def _walk_broadcast(nodes: DataFrame, by: Sequence[str]) -> Column:
+    """Walk each vector through a forest that every executor holds, without any shuffle."""
+    forest_key = keyed_hash("forest", *map(F.col, by))
+    table = (
+        nodes.withColumn("forest", forest_key)
+        .select("forest", "tree_id", "node_id", "node_size", "feature_index", "split_value")
+        .fillna({"feature_index": trees.NO_FEATURE})
+        .toArrow()
+        .sort_by([(name, "ascending") for name in ("forest", "tree_id", "node_id")])
+    )
+    forest, _, node_id, size, feature, split = (column.to_numpy() for column in table.columns)
+    routes = trees.lay_out(trees.Nodes(np.cumsum(node_id == trees.ROOT), node_id, size, feature, split))
+    shared = nodes.sparkSession.sparkContext.broadcast(
+        (tuple(routes), forest[routes.roots], size[routes.roots])
+    )
+
+    def walk(forests: pa.Array, vectors: pa.Array) -> pa.Array:
+        fields, forest_of_tree, sample_sizes = shared.value
+        routes, forest_of_row = trees.Routes(*fields), forests.to_numpy()
+        mean_path, sample_size = np.zeros(len(vectors)), np.zeros(len(vectors), np.int64)
+        for key in np.intersect1d(forest_of_row, forest_of_tree):
+            rows, own = forest_of_row == key, forest_of_tree == key
+            points = trees.as_points(vectors.filter(rows))
+            mean_path[rows] = trees.path_lengths(routes, points, routes.roots[own]).mean(axis=1)
+            sample_size[rows] = sample_sizes[own][0]
+        return pa.StructArray.from_arrays(
+            [mean_path, sample_size], ["mean_path", "sample_size"], mask=pa.array(sample_size == 0)
+        )
+
+    return F.arrow_udf(walk, "mean_path double, sample_size long")(forest_key, "scaled")
+
+
+def _expected_path(size: Column) -> Column:
+    """``trees.expected_path`` as a Spark expression."""
+    of_many = 2 * (F.log(size - 1) + trees.EULER_GAMMA - (size - 1) / size)
+    return F.when(size > 2, of_many).otherwise(size - 1)
+
+
+def _schema(rows: DataFrame, by: Sequence[str], columns: str) -> StructType:
+    return StructType([*(rows.schema[name] for name in by), *StructType.fromDDL(columns)])

@@ -27,6 +27,11 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def finite_sql(number: str) -> str:
+    """``finite`` as SQL text. For wide tables, one call can then build a whole expression."""
+    return f"if(abs({number}) < double('inf'), {number}, NULL)"
+
+
 def parse_number(text: Column) -> Column:
     """A finite decimal numeral as a double; null for any other text."""
     return F.when(text.rlike(DECIMAL_NUMERAL), finite(text.try_cast("double")))

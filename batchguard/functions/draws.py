@@ -5,6 +5,7 @@ is computed twice gets the same draw twice. Each decision uses a label of its ow
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from numpy.typing import ArrayLike
@@ -33,6 +34,11 @@ def uniform_index(count: Column | int, *keys: Key) -> Column:
     return F.try_mod(F.shiftrightunsigned(keyed_hash(*keys), 1), F.lit(count))
 
 
+def one_of(options: Sequence[int], *keys: Key) -> Column:
+    """A uniform draw among a few integers."""
+    return F.get(F.lit(list(options)), uniform_index(len(options), *keys).cast("int"))
+
+
 def standard_normal(*keys: Key) -> Column:
     """A normal draw with mean 0 and variance 1, by the Box-Muller transform."""
     radius = F.sqrt(F.log(uniform(*keys, "radius")) * -2.0)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from batchguard.functions.cells import finite, quoted
+from batchguard.functions.cells import finite_sql, quoted
 
 # A feature whose highest and lowest value differ by no more than this is constant.
 CONSTANT_RANGE = 1e-9
@@ -16,12 +16,13 @@ NOTICEABLE_CHANGE = 1e-6
 
 def feature_vector(features: Sequence[str]) -> Column:
     """The named columns as one array of doubles, in that order, with 0 for a missing value."""
-    return F.transform(_raw_vector(features), lambda value: F.coalesce(finite(value), F.lit(0.0)))
+    entries = (f"coalesce(double({finite_sql(quoted(name))}), 0D)" for name in features)
+    return F.expr(f"array({', '.join(entries)})")
 
 
 def missing_features(features: Sequence[str]) -> Column:
     """How many of the named columns are null, NaN or infinite."""
-    return F.size(F.filter(_raw_vector(features), lambda value: finite(value).isNull()))
+    return F.expr(" + ".join(f"int({finite_sql(quoted(name))} IS NULL)" for name in features))
 
 
 def feature_at(features: Sequence[str], index: Column) -> Column:
@@ -34,10 +35,6 @@ def is_constant(low: Column, high: Column) -> Column:
     return high - low <= CONSTANT_RANGE
 
 
-def min_max_scaled(value: Column, low: Column, high: Column) -> Column:
-    """The value's place between the extremes, not clipped; 0.5 for any value of a constant."""
-    return F.when(is_constant(low, high), 0.5).otherwise(F.try_divide(value - low, high - low))
-
-
-def _raw_vector(features: Sequence[str]) -> Column:
-    return F.array(*map(quoted, features)).cast("array<double>")
+def min_max_scaled_sql(value: str, low: str, high: str) -> str:
+    """SQL for the value's place between the extremes: not clipped, and 0.5 for a constant."""
+    return f"if({high} - {low} <= {CONSTANT_RANGE}D, 0.5D, ({value} - {low}) / ({high} - {low}))"

@@ -50,7 +50,9 @@ def judge_each(
     sizes = np.concatenate([np.full(*sample.shape) for sample in samples])
     members = np.concatenate([sample.ravel() for sample in samples])
     depths = trees.depth_limit(sizes)
-    routes = trees.lay_out(trees.grow(points, members, sizes, sample_hashes, depths, CONSTANT_RANGE))
+    routes = trees.lay_out(
+        trees.grow(points, members, sizes, sample_hashes, depths, CONSTANT_RANGE)
+    )
     known_paths = trees.path_lengths(routes, points, routes.roots)
     seconds_per_tree = (time.perf_counter() - began) / len(sizes)
 
@@ -59,10 +61,14 @@ def judge_each(
     for history, forest, regrown, point in zip(histories, forests, samples, tested):
         began = time.perf_counter()
         normal_path = trees.expected_path(regrown.shape[1])
-        known_scores = np.sort(_scores(known_paths[history].take(forest, axis=1), normal_path))
+        known_scores = np.sort(
+            _scores(known_paths[history].take(forest, 1, mode="wrap"), normal_path)
+        )
         threshold = known_scores[math.ceil(len(known_scores) * passing_share) - 1]
         fitted = time.perf_counter()
-        (score,) = _scores(trees.path_lengths(routes, point[None], routes.roots[forest]), normal_path)
+        (score,) = _scores(
+            trees.path_lengths(routes, point[None], routes.roots[forest]), normal_path
+        )
         train_time = fitted - began + len(regrown) * seconds_per_tree
         verdicts.append(Verdict(score, threshold, train_time, time.perf_counter() - fitted))
     return verdicts
@@ -73,9 +79,12 @@ def _draw_samples(
 ) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
     """Per history, the numbers of its trees and the samples that are new; then all their hashes."""
     tree_hashes = extend_hash(extend_hash(0, settings.seed), np.arange(settings.num_trees))
-    draws, point_hashes = extend_hash(tree_hashes[:, None], slots), extend_hash(0, ids)
+    draws = extend_hash(tree_hashes[:, None], slots)
+    point_hashes = extend_hash(0, ids)
     forests, samples, sample_hashes = [], [], []
-    forest, previous, n_grown = np.zeros(settings.num_trees, np.intp), tree_hashes, 0
+    forest = np.zeros(settings.num_trees, np.intp)
+    previous = tree_hashes
+    n_grown = 0
     for history in histories:
         own = draws[:, history]
         size = settings.sample_size(own.shape[1])

@@ -76,16 +76,18 @@ def draw_splits(
     ``resolution`` of each other are equal, and a node of equal points gets ``NO_FEATURE``.
     """
     width = points.shape[1]
-    feature, split = np.full(len(sizes), NO_FEATURE), np.full(len(sizes), np.nan)
+    feature = np.full(len(sizes), NO_FEATURE)
+    split = np.full(len(sizes), np.nan)
     pending, tried = np.arange(len(sizes)), 0
     for count in (*BLIND_ATTEMPTS, None):
         if not len(pending):
             break
         draws = extend_hash(node_hashes[pending, None], tried + np.arange(count or width))
         candidates = draws % width if count else draws.argsort(axis=1)
-        values = points.take(members[:, None] * width + candidates.repeat(sizes, axis=0))
+        values = _gather(points, members[:, None] * width + candidates.repeat(sizes, axis=0))
         starts = sizes.cumsum() - sizes
-        low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
+        low = np.minimum.reduceat(values, starts)
+        high = np.maximum.reduceat(values, starts)
         varies = high - low > resolution
         found = varies.any(axis=1)
         done, first = pending[found], (found, varies.argmax(axis=1)[found])
@@ -93,7 +95,9 @@ def draw_splits(
         cut = np.minimum(low + to_uniform(node_hashes[done]) * (high - low), high)
         feature[done], split[done] = candidates[first], np.where(cut > low, cut, high)
         members = members[~found.repeat(sizes)]
-        pending, sizes, tried = pending[~found], sizes[~found], tried + draws.shape[1]
+        pending = pending[~found]
+        sizes = sizes[~found]
+        tried = tried + draws.shape[1]
     return feature, split
 
 
@@ -113,7 +117,8 @@ def grow(
     tree, node_id = np.arange(len(sizes)), np.full(len(sizes), top_node)
     levels = []
     while len(sizes):
-        feature, split = np.full(len(sizes), NO_FEATURE), np.full(len(sizes), np.nan)
+        feature = np.full(len(sizes), NO_FEATURE)
+        split = np.full(len(sizes), np.nan)
         is_open = (sizes > 1) & (node_id >> max_depths[tree] == 0)
         node_hashes = extend_hash(tree_hashes[tree[is_open]], node_id[is_open])
         feature[is_open], split[is_open] = draw_splits(
@@ -123,7 +128,7 @@ def grow(
 
         inner = feature != NO_FEATURE
         members, sizes = members[inner.repeat(sizes)], sizes[inner]
-        values = points.take(members * points.shape[1] + feature[inner].repeat(sizes))
+        values = _gather(points, members * points.shape[1] + feature[inner].repeat(sizes))
         goes_left = values < split[inner].repeat(sizes)
         n_left = np.add.reduceat(goes_left, sizes.cumsum() - sizes)
         members = np.concatenate([members.compress(goes_left), members.compress(~goes_left)])
@@ -156,8 +161,8 @@ def find_leaves(routes: Routes, points: np.ndarray, rows: np.ndarray, at: np.nda
     """The leaves that the points in ``rows`` reach from the nodes ``at``; the two broadcast."""
     offsets, at = (array.copy() for array in np.broadcast_arrays(rows * points.shape[1], at))
     for _ in range(routes.height):
-        goes_left = points.take(offsets + routes.feature.take(at)) < routes.split.take(at)
-        at = routes.right_child.take(at) - goes_left
+        values = _gather(points, offsets + _gather(routes.feature, at))
+        at = _gather(routes.right_child, at) - (values < _gather(routes.split, at))
     return at
 
 
@@ -165,5 +170,10 @@ def path_lengths(routes: Routes, points: np.ndarray, roots: np.ndarray) -> np.nd
     """A matrix of path lengths with one row per point and one column per root."""
     lengths = np.empty((len(points), len(roots)))
     for rows in np.array_split(np.arange(len(points)), 1 + lengths.size // WALKS_PER_RUN):
-        lengths[rows] = routes.path_length.take(find_leaves(routes, points, rows[:, None], roots))
+        lengths[rows] = routes.path_length[find_leaves(routes, points, rows[:, None], roots)]
     return lengths
+
+
+def _gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Flat indexing with places known to be valid, which is much faster without the check."""
+    return values.take(places, mode="wrap")

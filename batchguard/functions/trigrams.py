@@ -22,8 +22,13 @@ SMOOTHING = 1e-6
 
 # Texts are scored in runs of about this many characters, which keeps the sorts in cache.
 CHARACTERS_PER_RUN = 1 << 16
+
+# A task forgets the scores it has seen once their texts add up to this many characters.
 REMEMBERED_CHARACTERS = 1 << 20
 
+CODE_POINT_BITS = 21
+BIGRAM_BITS = 2 * CODE_POINT_BITS
+
 SCORE_TYPE = StructType().add("n_trigrams", LongType()).add("pcidx", DoubleType())
 
 
@@ -32,18 +37,25 @@ def peculiarity(text: Column) -> Column:
     remembered: dict[str, float] = {}
 
     def score_values(texts: pa.Array) -> pa.Array:
-        # Codes and names recur all through a column, so each task scores them only once.
-        if sum(map(len, remembered)) > REMEMBERED_CHARACTERS:
-            remembered.clear()
-        encoded = texts.dictionary_encode()
-        values = encoded.dictionary.to_numpy(zero_copy_only=False)
-        unseen = [value for value in values if value not in remembered]
-        remembered.update(zip(unseen, _score_in_runs(pa.array(unseen, texts.type))[1].tolist()))
-        return pa.array([remembered[value] for value in values], pa.float64()).take(encoded.indices)
+        return _score_remembering(texts, remembered)
 
     return F.arrow_udf(score_values, DoubleType())(text)
 
 
+def highest_peculiarity(texts: Column) -> Column:
+    """The highest ``peculiarity`` in an array of non-null values; null if it is empty."""
+    remembered: dict[str, float] = {}
+
+    def score_arrays(arrays: pa.Array) -> pa.Array:
+        sizes = pc.list_value_length(arrays).to_numpy()
+        highest = np.zeros(len(arrays))
+        scores = _score_remembering(arrays.flatten(), remembered).to_numpy()
+        np.maximum.at(highest, np.arange(len(arrays)).repeat(sizes), scores)
+        return pa.array(highest, mask=sizes == 0)
+
+    return F.arrow_udf(score_arrays, DoubleType())(texts)
+
+
 def peculiarity_with_count(text: Column) -> Column:
     """A struct of the number of distinct trigrams, ``n_trigrams``, and the score, ``pcidx``."""
 
@@ -63,6 +75,18 @@ def score_pooled(texts: pa.Array) -> pa.Array:
     return pa.array(scores).take(encoded.indices)
 
 
+def _score_remembering(texts: pa.Array, remembered: dict[str, float]) -> pa.Array:
+    """Codes and names recur all through a column, so a task scores each of them only once."""
+    if sum(map(len, remembered)) > REMEMBERED_CHARACTERS:
+        remembered.clear()
+    encoded = texts.dictionary_encode()
+    values = encoded.dictionary.to_numpy(zero_copy_only=False)
+    unseen = [value for value in values if value not in remembered]
+    _, scores = _score_in_runs(pa.array(unseen, texts.type))
+    remembered.update(zip(unseen, scores.tolist()))
+    return pa.array([remembered[value] for value in values], pa.float64()).take(encoded.indices)
+
+
 def _score_in_runs(texts: pa.Array) -> list[np.ndarray]:
     run_of_text = np.cumsum(pc.utf8_length(texts).to_numpy()) // CHARACTERS_PER_RUN
     edges = [0, *(np.flatnonzero(np.diff(run_of_text)) + 1), len(texts)]
@@ -74,10 +98,10 @@ def _score(
     texts: pa.Array, pooled_copies: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Distinct trigrams and score per text; counts are shared if each text's copies are given."""
-    owner, trigram, occurrences, base = _distinct_trigrams(texts)
-    bigrams = np.stack([trigram // base, trigram % base**2])
+    owner, trigram, occurrences = _distinct_trigrams(texts)
+    bigrams = np.stack([trigram >> CODE_POINT_BITS, trigram & ((1 << BIGRAM_BITS) - 1)])
     if pooled_copies is None:
-        bigrams += owner * base**2
+        bigrams += owner << BIGRAM_BITS
         trigram_counts = occurrences
     else:
         occurrences = occurrences * pooled_copies[owner]
@@ -88,15 +112,15 @@ def _score(
     return n_trigrams, np.sqrt(np.bincount(owner, index**2, len(texts)) / (n_trigrams + SMOOTHING))
 
 
-def _distinct_trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Text number, trigram and its occurrences; a trigram is three digits in the returned base."""
-    code_points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32)
-    in_use = np.bincount(code_points, minlength=1) > 0
-    digits, base = (np.cumsum(in_use) - 1)[code_points], max(1, int(in_use.sum()))
+def _distinct_trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's number beside each of its trigrams, packed into 63 bits, and the occurrences."""
+    letters = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), "<u4").astype(np.int64)
     owner = np.repeat(np.arange(len(texts)), pc.utf8_length(texts).to_numpy())
-    windows = ((owner[:-2] * base + digits[:-2]) * base + digits[1:-1]) * base + digits[2:]
-    distinct, occurrences = np.unique(windows[owner[:-2] == owner[2:]], return_counts=True)
-    return *np.divmod(distinct, base**3), occurrences, base
+    windows = letters[:-2] << BIGRAM_BITS | letters[1:-1] << CODE_POINT_BITS | letters[2:]
+    encoded = pa.array(windows).dictionary_encode()
+    pairs = owner[:-2] << 32 | encoded.indices.to_numpy()
+    distinct, occurrences = np.unique(pairs[owner[:-2] == owner[2:]], return_counts=True)
+    return distinct >> 32, encoded.dictionary.to_numpy()[distinct & 0xFFFFFFFF], occurrences
 
 
 def _totals(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:

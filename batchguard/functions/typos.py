@@ -1,5 +1,7 @@
 """Keyboard slips in text."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ KEYBOARD_NEIGHBOURS = (
 
 def with_typo(text: Column, *keys: Key) -> Column:
     """The text with one drawn position mistyped, if a letter a-z stands there; else unchanged."""
-    keyboard = F.str_to_map(F.lit(KEYBOARD_NEIGHBOURS), F.lit(" "), F.lit(":"))
+    by_letter = dict(entry.split(":") for entry in KEYBOARD_NEIGHBOURS.split())
+    keyboard = F.from_json(F.lit(json.dumps(by_letter)), "map<string, string>")
     position = _draw_position(text, *keys, "position")
     neighbours = F.try_element_at(keyboard, F.substring(text, position, 1))
     slip = F.substring(neighbours, _draw_position(neighbours, *keys, "neighbour"), 1)

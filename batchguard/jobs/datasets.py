@@ -30,7 +30,7 @@ def store_batches(
 def store_test_set(
     batched: DataFrame, columns: Sequence[str], damage: Damage, out_dir: str, key: str = "batch_id"
 ) -> DataFrame:
-    """Write damaged ``rows`` and one of the ``labels`` per batch to ``out_dir``; return the rows."""
+    """Write the damaged ``rows`` and each batch's ``labels`` to ``out_dir``; return the rows."""
     rows = store_table(corrupt_batches(batched, columns, damage, key), f"{out_dir}/rows")
     labels = rows.groupBy(key, "ground_truth", "error_kind").agg(
         F.count("*").alias("n_rows"), F.count_if(F.size("chosen_columns") > 0).alias("n_corrupt")

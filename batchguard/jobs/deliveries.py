@@ -44,7 +44,8 @@ def validate_deliveries(delivered: DataFrame, feed: Feed, model_dir: str) -> Dat
     expected = set(spark.read.parquet(f"{model_dir}/columns").dtypes)
     found = set(delivered.drop("delivery_id").dtypes)
     if found != expected:
-        missing, unexpected = sorted(expected - found), sorted(found - expected)
+        missing = sorted(expected - found)
+        unexpected = sorted(found - expected)
         raise ValueError(f"columns differ from the history's: {missing=}, {unexpected=}")
     profiles = profile_batches(feed.shape_deliveries(delivered), feed.columns, ["delivery_id"])
     verdicts = load_detector(spark, model_dir, feed.features).judge(profiles, "delivery_id")
@@ -56,7 +57,8 @@ def record_verdicts(delivered: DataFrame, feed: Feed, model_dir: str, out_dir: s
 
     A delivery keeps its first verdict, so judging it again never adds a second one.
     """
-    verdicts, path = validate_deliveries(delivered, feed, model_dir), f"{out_dir}/verdicts"
+    verdicts = validate_deliveries(delivered, feed, model_dir)
+    path = f"{out_dir}/verdicts"
     _append_missing(verdicts, path, "delivery_id")
     return delivered.sparkSession.read.schema(verdicts.schema).parquet(path)
 

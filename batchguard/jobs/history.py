@@ -32,9 +32,12 @@ class BatchHistory:
     batch_size: int = 100
 
     def add(self, rows: DataFrame) -> None:
-        """Take in the rows whose ``row_id`` is above all earlier ones; the rest were seen before."""
-        profiles, unfinished = self._table("profiles"), self._table("unfinished")
-        load, pending, first_position = profiles.next_load(), rows.select("row_id", *self.columns), 0
+        """Take in the rows whose ``row_id`` is above all earlier ones; the rest are repeats."""
+        profiles = self._table("profiles")
+        unfinished = self._table("unfinished")
+        load = profiles.next_load()
+        pending = rows.select("row_id", *self.columns)
+        first_position = 0
         last = self._last_batch(load - 1)
         if last is not None:
             pending = pending.where(F.col("row_id") > last.last_row_id)
@@ -95,7 +98,8 @@ class RestatedProfiles:
         """Take in rows with a unique ``row_id``; those that were merged before change nothing."""
         ledger = IncrementalTable(self.spark, f"{self.folder}/ledger")
         load = self.profiles.next_load() if load is None else load
-        merged, fresh = ledger.loads(before=load), rows.select("row_id", self.key, *self.columns)
+        merged = ledger.loads(before=load)
+        fresh = rows.select("row_id", self.key, *self.columns)
         if merged:
             fresh = materialize(fresh)
             known = rows_with_keys_of(ledger.read(merged), fresh, self.key)
@@ -129,7 +133,9 @@ class RestatedProfiles:
             .when(F.bool_or("_is_merged"), "updated")
             .otherwise("kept")
         )
-        return profile_batches(marked, self.columns, [self.key], also=[action.alias("merge_action")])
+        return profile_batches(
+            marked, self.columns, [self.key], also=[action.alias("merge_action")]
+        )
 
 
 def trim_history(

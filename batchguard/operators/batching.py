@@ -7,15 +7,10 @@ from pyspark.sql import functions as F
 
 from batchguard.functions.arithmetic import quotient
 from batchguard.functions.cells import seconds_between
+from batchguard.operators.batch_sizes import MAX_ROWS
 from batchguard.operators.ordering import number_rows, running_max, with_preceding
 from batchguard.runtime import materialize
 
-# Column metadata by which a batch key says that none of its batches has more rows than this.
-MAX_ROWS = "max_rows"
-
-# A batch of up to this many rows may be handled whole by one task. Larger ones are split.
-SMALL_BATCH_ROWS = 100_000
-
 
 def assign_batches(
     rows: DataFrame,
@@ -49,18 +44,6 @@ def at_batch_sizes(numbered: DataFrame, batch_sizes: Sequence[int]) -> DataFrame
     )
 
 
-def has_small_batches(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether every group by ``keys`` is known to fit one task, without looking at the data."""
-    limits = (rows.schema[key].metadata.get(MAX_ROWS) for key in keys)
-    return any(limit is not None and limit <= SMALL_BATCH_ROWS for limit in limits)
-
-
-def require_small_batches(batched: DataFrame) -> None:
-    """Raise ``ValueError`` unless the rows were cut into batches that fit one task."""
-    if not has_small_batches(batched, ["batch_id"]):
-        raise ValueError(f"cut the rows into batches of at most {SMALL_BATCH_ROWS} rows first")
-
-
 def by_day(rows: DataFrame, time_column: str = "event_time") -> DataFrame:
     """Add ``event_day``, the calendar day as a batch key; rows without a time are left out."""
     time = F.col(time_column)

@@ -9,7 +9,7 @@ from batchguard.functions.cells import named
 
 
 def running_distinct(by_day: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per ``event_day`` and column: its values, and the estimated distinct ones that day and so far.
+    """Per ``event_day`` and column: its values, and about how many differ that day and so far.
 
     Each day is reduced to one HyperLogLog sketch per column, with a standard error under 2%. The
     running union then reads one small sketch per calendar day, however many rows there are.

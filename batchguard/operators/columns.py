@@ -38,5 +38,7 @@ def data_columns(schema: StructType, ids: Collection[str]) -> list[str]:
     return [
         field.name
         for field in schema
-        if field.name not in ids and not isinstance(field.dataType, TimestampType | TimestampNTZType)
+        if field.name not in ids and not isinstance(
+            field.dataType, TimestampType | TimestampNTZType
+        )
     ]

@@ -6,43 +6,22 @@ Draws are keyed by the batch or the row and never by cell values, so the outcome
 any partitioning, and row count, column names and types never change.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ByteType,
-    DataType,
-    DecimalType,
-    IntegralType,
-    ShortType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import StructType
 
 from batchguard.functions.arithmetic import share_rounded_up
-from batchguard.functions.cells import finite, named, quoted
-from batchguard.functions.draws import Key, keyed_hash, standard_normal, uniform, uniform_index
-from batchguard.functions.typos import with_typo
-from batchguard.operators.columns import Role, role_of, with_role
+from batchguard.functions.cells import named, quoted
+from batchguard.functions.draws import keyed_hash, one_of, uniform, uniform_index
+from batchguard.operators.cell_errors import CHANGED_ROLES, CellErrors, takes_placeholder
+from batchguard.operators.columns import with_role
 from batchguard.operators.shuffling import rank_by_draw
 from batchguard.settings import Damage, ErrorKind
 
-# The values that disguise a missing text and a missing number.
-PLACEHOLDERS = {Role.TEXT: "NONE", Role.NUMERIC: 99999}
-
-# Noise is this many times as widely spread as its batch; the factor is drawn per cell.
-NOISE_FACTORS = (2, 3, 4, 5)
-
-# The kinds that change only columns of one role.
-CHANGED_ROLES = {
-    ErrorKind.NOISE: Role.NUMERIC,
-    ErrorKind.NUMERIC_SWAP: Role.NUMERIC,
-    ErrorKind.TEXT_SWAP: Role.TEXT,
-    ErrorKind.TYPOS: Role.TEXT,
-}
-
-# The kinds that draw a fixed number of such columns. The others draw any number of any role.
+# The kinds that draw a fixed number of the columns they change. Others draw any number of any.
 FIXED_COUNTS = {ErrorKind.NUMERIC_SWAP: 2, ErrorKind.TEXT_SWAP: 2, ErrorKind.TYPOS: 1}
 
 
@@ -54,7 +33,7 @@ def check_damage(schema: StructType, columns: Sequence[str], damage: Damage) ->
         count = FIXED_COUNTS.get(kind, 1)
         if kind in damage.kinds and len(with_role(schema, columns, role)) < count:
             raise ValueError(f"error kind {kind} ({kind.label}) needs {count} {role} column(s)")
-    unfit = [name for name in columns if not _takes_placeholder(schema[name].dataType)]
+    unfit = [name for name in columns if not takes_placeholder(schema[name].dataType)]
     if unfit and ErrorKind.PLACEHOLDERS in damage.kinds:
         raise ValueError(f"no placeholder fits the type of {', '.join(unfit)}")
 
@@ -65,10 +44,10 @@ def is_damaged(damage: Damage, key: str = "batch_id") -> Column:
 
 
 def plan_damage(batches: DataFrame, damage: Damage, key: str = "batch_id") -> DataFrame:
-    """Add ``ground_truth``, ``error_kind`` and ``n_corrupt`` wherever ``key`` and ``n_rows`` are."""
+    """Add ``ground_truth``, ``error_kind`` and ``n_corrupt`` from ``key`` and ``n_rows``."""
     batch = (damage.seed, named(key))
     damaged = is_damaged(damage, key)
-    kind = _draw_one_of([int(kind) for kind in damage.kinds], *batch, "kind")
+    kind = one_of([int(kind) for kind in damage.kinds], *batch, "kind")
     most_rows = share_rounded_up(F.col("n_rows"), damage.max_row_share)
     n_corrupt = uniform_index(most_rows, *batch, "rows") + 1
     return batches.withColumns(
@@ -93,12 +72,16 @@ def choose_cells(
     """
     check_damage(rows.schema, columns, damage)
     row = (damage.seed, F.col("row_id"))
-    pool, count = F.lit(list(columns)), uniform_index(len(columns), *row, "columns").cast("int") + 1
+    pool = F.lit(list(columns))
+    count = uniform_index(len(columns), *row, "columns").cast("int") + 1
     for kind in sorted(FIXED_COUNTS.keys() & damage.kinds):
         eligible = with_role(rows.schema, columns, CHANGED_ROLES[kind])
-        pool = F.when(_is(kind), F.lit(eligible)).otherwise(pool)
-        count = F.when(_is(kind), FIXED_COUNTS[kind]).otherwise(count)
-    lots = F.transform(pool, lambda name: F.struct(keyed_hash(*row, name, "lot"), name.alias("name")))
+        has_kind = F.col("error_kind") == kind.value
+        pool = F.when(has_kind, F.lit(eligible)).otherwise(pool)
+        count = F.when(has_kind, FIXED_COUNTS[kind]).otherwise(count)
+    lots = F.transform(
+        pool, lambda name: F.struct(keyed_hash(*row, name, "lot"), name.alias("name"))
+    )
     drawn = F.sort_array(F.slice(F.sort_array(lots)["name"], 1, count))
     chosen = F.when(F.col("draw_rank") <= F.col("n_corrupt"), drawn).otherwise(F.array())
 
@@ -118,31 +101,25 @@ def corrupt_batches(
     A batch keeps its label even if no value happens to differ. With ``keep_originals`` a damaged
     batch comes out twice, and ``is_original`` tells the copies apart.
     """
-    noisy = with_role(rows.schema, columns, Role.NUMERIC) if ErrorKind.NOISE in damage.kinds else []
-    means = {f"_mean_{place}": F.avg(finite(named(name))) for place, name in enumerate(noisy)}
-    spreads = {f"_sd_{place}": F.stddev(finite(named(name))) for place, name in enumerate(noisy)}
-    chosen = choose_cells(rows, columns, damage, key, means | spreads)
+    errors = CellErrors(rows.schema, columns, damage)
+    chosen = choose_cells(rows, columns, damage, key, errors.moments)
     labels = ["ground_truth", "error_kind", "chosen_columns"]
+    by_type = defaultdict(list)
+    for name in columns:
+        by_type[rows.schema[name].dataType].append(name)
+
+    # Only chosen rows pay for new values, which come as one array per data type.
+    is_chosen, new_values, cells = F.size("chosen_columns") > 0, {}, {}
+    for number, alike in enumerate(by_type.values()):
+        array = f"_new_{number}"
+        new_values[array] = F.when(is_chosen, errors.new_values(alike))
+        for place, name in enumerate(alike):
+            cells[name] = F.when(is_chosen, F.get(array, place)).otherwise(named(name))
+    prepared = chosen.withColumns(new_values)
     if keep_originals:
-        chosen, labels = _beside_originals(chosen), [*labels, "is_original"]
-
-    new_values = {}
-    for kind in damage.kinds:
-        if kind is ErrorKind.NOISE:
-            new_values[kind] = _noise(noisy, list(means), list(spreads), damage.seed)
-        elif kind is ErrorKind.TYPOS:
-            new_values[kind] = _typo(with_role(rows.schema, columns, Role.TEXT), damage.seed)
-        elif kind in FIXED_COUNTS:
-            new_values[kind] = _swap(with_role(rows.schema, columns, CHANGED_ROLES[kind]))
-    is_chosen = F.size("chosen_columns") > 0
-    prepared = chosen.withColumns(
-        {f"_{kind.label}": F.when(is_chosen & _is(kind), new) for kind, new in new_values.items()}
-    )
-    cells = (
-        _damaged_cell(field, damage.kinds) if field.name in columns else named(field.name)
-        for field in rows.schema
-    )
-    return prepared.select(*cells, *labels)
+        prepared = _beside_originals(prepared)
+        labels = [*labels, "is_original"]
+    return prepared.withColumns(cells).select(*map(quoted, rows.columns), *labels)
 
 
 def inject(
@@ -156,69 +133,6 @@ def inject(
 def _beside_originals(chosen: DataFrame) -> DataFrame:
     copies = F.when(F.col("ground_truth") == 1, F.lit([True, False])).otherwise(F.lit([True]))
     untouched = F.when(F.col("is_original"), F.array()).otherwise(F.col("chosen_columns"))
-    return chosen.withColumn("is_original", F.explode(copies)).withColumn("chosen_columns", untouched)
-
-
-def _damaged_cell(field: StructField, kinds: Sequence[ErrorKind]) -> Column:
-    """The cell after any damage. A new number that its column cannot hold leaves it as it was."""
-    value, role = named(field.name), role_of(field.dataType)
-    damaged = value
-    for kind in dict.fromkeys(kinds):
-        if kind is ErrorKind.NULLS:
-            new = F.lit(None)
-        elif kind is ErrorKind.PLACEHOLDERS:
-            new = F.lit(PLACEHOLDERS[role])
-        elif role is CHANGED_ROLES[kind]:
-            new = F.col(f"_{kind.label}")[field.name]
-        else:
-            continue
-        if kind is ErrorKind.NOISE:
-            whole = F.rint(new) if isinstance(field.dataType, IntegralType) else new
-            new = F.coalesce(whole.try_cast(field.dataType), value)
-        elif kind is ErrorKind.NUMERIC_SWAP:
-            new = F.when(new.isNotNull(), F.coalesce(new.try_cast(field.dataType), value))
-        damaged = F.when(_is(kind), new.cast(field.dataType)).otherwise(damaged)
-    is_hit = F.array_contains("chosen_columns", field.name)
-    return F.when(is_hit, damaged).otherwise(value).alias(field.name)
-
-
-def _noise(columns: Sequence[str], means: list[str], spreads: list[str], seed: int) -> Column:
-    """A map from each column to a normal draw around its batch mean; null under two values."""
-    names = F.lit(list(columns))
-
-    def draw(name: Column, place: Column) -> Column:
-        cell = (seed, F.col("row_id"), name)
-        spread = F.array(*spreads)[place] * _draw_one_of(NOISE_FACTORS, *cell, "factor")
-        return finite(F.array(*means)[place] + spread * standard_normal(*cell))
-
-    return F.map_from_arrays(names, F.transform(names, draw))
-
-
-def _swap(columns: Sequence[str]) -> Column:
-    """A map from each of the two chosen columns to the other's value."""
-    return F.map_from_arrays("chosen_columns", F.reverse(_chosen_values(columns)))
-
-
-def _typo(columns: Sequence[str], seed: int) -> Column:
-    """A map from the chosen column to its mistyped value."""
-    mistyped = F.transform(_chosen_values(columns), lambda text: with_typo(text, seed, F.col("row_id")))
-    return F.map_from_arrays("chosen_columns", mistyped)
-
-
-def _chosen_values(columns: Sequence[str]) -> Column:
-    cells = F.map_from_arrays(F.lit(list(columns)), F.array(*map(quoted, columns)))
-    return F.transform("chosen_columns", lambda name: cells[name])
-
-
-def _draw_one_of(options: Sequence[int], *keys: Key) -> Column:
-    return F.get(F.lit(list(options)), uniform_index(len(options), *keys).cast("int"))
-
-
-def _is(kind: ErrorKind) -> Column:
-    return F.expr(f"error_kind = {kind.value}")
-
-
-def _takes_placeholder(data_type: DataType) -> bool:
-    if isinstance(data_type, DecimalType):
-        return 10 ** (data_type.precision - data_type.scale) > PLACEHOLDERS[Role.NUMERIC]
-    return role_of(data_type) in PLACEHOLDERS and not isinstance(data_type, ByteType | ShortType)
+    return chosen.withColumn("is_original", F.explode(copies)).withColumn(
+        "chosen_columns", untouched
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from batchguard.functions.cells import named, quoted
 from batchguard.functions.features import NOTICEABLE_CHANGE, feature_at, feature_vector
+from batchguard.operators.batch_sizes import by_batch_size
 from batchguard.operators.batching import batch_time
 from batchguard.operators.corruption import corrupt_batches, is_damaged
 from batchguard.operators.profiling import feature_names, profile_batches
@@ -25,11 +26,16 @@ def profile_with_damage(
     Gives ``n_rows``, ``batch_time``, ``ground_truth``, ``error_kind`` and two vectors per batch:
     ``features`` of the original rows and ``tested_features`` of the rows after any damage.
     """
-    both = corrupt_batches(rows, columns, damage, key, keep_originals=True)
-    labels = [F.max(name).alias(name) for name in ("ground_truth", "error_kind")]
-    profiles = profile_batches(
-        both, columns, [key, "is_original"], exact_distinct, also=[batch_time(), *labels]
-    )
+
+    def profile_both(batches: DataFrame, _: bool) -> DataFrame:
+        both = corrupt_batches(batches, columns, damage, key, keep_originals=True)
+        facts = [
+            batch_time(), *(F.max(name).alias(name) for name in ("ground_truth", "error_kind"))
+        ]
+        return profile_batches(both, columns, [key, "is_original"], exact_distinct, also=facts)
+
+    # Both steps treat small and large batches differently, so they are told apart once for both.
+    profiles = by_batch_size(rows, [key], profile_both)
     vectors = profiles.withColumn("vector", feature_vector(feature_names(rows.schema, columns)))
     return vectors.groupBy(quoted(key), "n_rows", "batch_time", "ground_truth", "error_kind").agg(
         F.max_by("vector", "is_original").alias("features"),
@@ -40,9 +46,11 @@ def profile_with_damage(
 def audit_damage(
     rows: DataFrame, columns: Sequence[str], damage: Damage, key: str = "batch_id"
 ) -> DataFrame:
-    """Count per batch what damage really changed; it is silent if it is labelled but did nothing."""
+    """Count per batch what damage really changed; damage that changed nothing is silent."""
     before = rows.withColumn("_before", F.struct(*map(quoted, columns)))
-    differing = sum((~named(name).eqNullSafe(F.col("_before")[name])).cast("int") for name in columns)
+    differing = sum(
+        (~named(name).eqNullSafe(F.col("_before")[name])).cast("int") for name in columns
+    )
     return (
         corrupt_batches(before, columns, damage, key)
         .withColumn("_differing", differing)

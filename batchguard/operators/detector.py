@@ -29,7 +29,7 @@ class Forest:
     def score(self, rows: DataFrame, id_column: str) -> DataFrame:
         """Add ``n_history``, ``mean_path`` and ``outlier_score`` to rows that have the features."""
         vectors = rows.withColumn("features", feature_vector(self.features))
-        scaled = apply_bounds(vectors, self.bounds, self.by).drop("features")
+        scaled = apply_bounds(vectors, self.bounds, self.features, self.by).drop("features")
         return score_vectors(scaled, self.nodes, id_column, self.by).drop("scaled")
 
 
@@ -68,7 +68,7 @@ def fit_forest(
     vectors = history.select(*by, id_column, feature_vector(features).alias("features"))
     bounds = materialize(fit_bounds(vectors, features, by))
     largest_history = bounds.agg(F.max("n_history")).first()[0] or 0
-    scaled = apply_bounds(vectors, bounds, by)
+    scaled = apply_bounds(vectors, bounds, features, by)
     nodes = grow_forest(scaled, id_column, largest_history, settings, by, list_members)
     named_nodes = nodes.withColumn("feature", feature_at(features, F.col("feature_index")))
     return Forest(features, bounds, materialize(named_nodes), by)

@@ -4,17 +4,19 @@ These explain a verdict, and catch what a forest cannot see. They take one row p
 feature, with columns ``batch_id`` (from 0, without gaps), ``feature`` and ``raw_value``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchguard.functions.arithmetic import quotient
-from batchguard.functions.features import NOTICEABLE_CHANGE, is_constant, min_max_scaled
+from batchguard.functions.features import NOTICEABLE_CHANGE, is_constant, min_max_scaled_sql
 from batchguard.operators.ordering import running_max, running_min, with_preceding
 from batchguard.settings import HistoryWindow
 
 
 def with_history_bounds(values: DataFrame, history: HistoryWindow) -> DataFrame:
-    """Add each feature's extremes ``lo`` and ``hi`` in the history, for batches past the warm-up."""
+    """Add each feature's extremes ``lo`` and ``hi`` in the history of batches past the warm-up."""
     if history.limit is None:
         value = F.col("raw_value")
         extremes = {"lo": running_min(value), "hi": running_max(value)}
@@ -26,7 +28,7 @@ def with_history_bounds(values: DataFrame, history: HistoryWindow) -> DataFrame:
 
 def scale_by_history(values: DataFrame, history: HistoryWindow) -> DataFrame:
     """Scale every feature with bounds from earlier batches only, so no future data leaks in."""
-    scaled = min_max_scaled(F.col("raw_value"), F.col("lo"), F.col("hi")).alias("scaled_value")
+    scaled = F.expr(min_max_scaled_sql("raw_value", "lo", "hi")).alias("scaled_value")
     return with_history_bounds(values, history).select("batch_id", "feature", "lo", "hi", scaled)
 
 
@@ -72,8 +74,9 @@ def _with_sliding_bounds(values: DataFrame, length: int) -> DataFrame:
     own_start = block.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
     lent_end = block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, 0)
 
-    def both_parts(extreme) -> tuple[Column, Column]:
-        own, lent = extreme(F.when(~is_lent, value)), extreme(F.when(is_lent, value))
+    def both_parts(extreme: Callable[[Column], Column]) -> tuple[Column, Column]:
+        own = extreme(F.when(~is_lent, value))
+        lent = extreme(F.when(is_lent, value))
         return own.over(own_start), lent.over(lent_end)
 
     bounds = {"lo": F.least(*both_parts(F.min)), "hi": F.greatest(*both_parts(F.max))}

@@ -59,7 +59,9 @@ def grow_forest(
         members = candidates.withColumn("rank", F.row_number().over(by_draw) - 1).where(in_sample)
     else:
         ranked = number_rows(candidates, ["draw", "id"], "rank", tree_key)
-        members, parts = _split_crowded_nodes(materialize(ranked.where(in_sample)), by, list_members)
+        members, parts = _split_crowded_nodes(
+            materialize(ranked.where(in_sample)), by, list_members
+        )
 
     def grow_subtree(rows: pa.Table) -> pa.Table:
         return _grow_subtree(rows, tree_key, list_members)
@@ -84,7 +86,8 @@ def score_vectors(
         vectors = materialize(vectors)
         walks = _walk_by_joins(vectors, nodes, level_sizes, id_column, by)
         walked = vectors.join(walks, [*by, id_column], "left")
-    mean_path, precision = F.col("walk.mean_path"), float(10**trees.SCORE_DECIMALS)
+    mean_path = F.col("walk.mean_path")
+    precision = float(10**trees.SCORE_DECIMALS)
     score = F.pow(2.0, -mean_path / _expected_path(F.col("walk.sample_size")))
     scores = {"mean_path": mean_path, "outlier_score": F.rint(score * precision) / precision}
     return walked.withColumns(scores).drop("walk")
@@ -95,26 +98,33 @@ def _sample_candidates(
 ) -> DataFrame:
     """For every tree, the rows with the lowest draws: a few more than its sample takes.
 
-    The margin is ten standard deviations, so the chance of falling short is below 1e-20.
+    The margin is ten standard deviations, so the chance of falling short is below 1e-20. One
+    geometric draw gives the first tree that takes a row, which rules out most rows of a large
+    history without a draw per tree.
     """
-    n_history, size = F.col("n_history"), F.col("sample_size")
+    n_history = F.col("n_history")
+    size = F.col("sample_size")
+    chance = F.col("chance")
     uncapped = F.greatest(share_rounded_down(n_history, settings.sample_share), F.lit(2))
-    tree = (settings.seed, *map(F.col, by), F.col("tree_id"))
+    forest = (settings.seed, *map(F.col, by))
+    tree_id = F.col("tree_id")
+    row = F.col("id")
+    first_tree = F.floor(F.log(uniform(*forest, row, "first")) / F.log1p(-chance))
+    scale = F.when(tree_id == F.col("first_tree"), chance).otherwise(1.0)
     return (
         vectors.where(n_history >= 2)
-        .select(
-            *by,
-            F.col(id_column).cast("long").alias("id"),
-            "scaled",
-            n_history,
-            F.least(uncapped, F.lit(settings.max_samples)).alias("sample_size"),
+        .select(*by, F.col(id_column).cast("long").alias("id"), "scaled", n_history)
+        .withColumn("sample_size", F.least(uncapped, F.lit(settings.max_samples)))
+        .withColumn("chance", F.least((size + 10 * F.sqrt(size) + 60) / n_history, F.lit(1.0)))
+        .withColumn("first_tree", F.when(chance < 1, first_tree).otherwise(0))
+        .where(F.col("first_tree") < settings.num_trees)
+        .withColumn(
+            "tree_id", F.expr(f"explode(sequence(int(first_tree), {settings.num_trees - 1}))")
         )
-        .withColumn("cutoff", (size + 10 * F.sqrt(size) + 60) / n_history)
-        .withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(settings.num_trees - 1))))
-        .withColumn("draw", uniform(*tree, F.col("id")))
-        .where(F.col("draw") < F.col("cutoff"))
-        .withColumns({"tree_hash": keyed_hash(*tree), "node_id": F.lit(trees.ROOT).cast("long")})
-        .drop("n_history", "cutoff")
+        .withColumn("draw", uniform(*forest, tree_id, row) * scale)
+        .where(F.col("draw") <= chance)
+        .withColumns({"tree_hash": keyed_hash(*forest, tree_id), "node_id": _root()})
+        .drop("n_history", "chance", "first_tree")
     )
 
 
@@ -133,7 +143,8 @@ def _grow_subtree(rows: pa.Table, tree_key: Sequence[str], list_members: bool) -
     )
     members = pa.nulls(len(nodes.tree), pa.list_(pa.int64()))
     if list_members:
-        ids, is_inner = rows["id"].to_numpy(), nodes.feature != trees.NO_FEATURE
+        ids = rows["id"].to_numpy()
+        is_inner = nodes.feature != trees.NO_FEATURE
         leaves = trees.find_leaves(trees.lay_out(nodes), points, everyone, np.array([0]))
         offsets = np.append(0, np.where(is_inner, 0, nodes.size).cumsum())
         by_leaf = ids[np.lexsort([ids, leaves])]
@@ -198,7 +209,8 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             node_hashes=extend_hash(nodes["tree_hash"].to_numpy(), node_id),
             resolution=RESOLUTION,
         )
-        feature[node_id >> trees.depth_limit(nodes["sample_size"].to_numpy()) > 0] = trees.NO_FEATURE
+        max_depth = trees.depth_limit(nodes["sample_size"].to_numpy())
+        feature[node_id >> max_depth > 0] = trees.NO_FEATURE
         places = nodes.drop_columns(["tree_hash", "sample_size", "min", "max"])
         yield _with_splits(places, feature, split)
 
@@ -236,7 +248,7 @@ def _walk_by_joins(
         *by,
         id_column,
         "scaled",
-        F.lit(trees.ROOT).cast("long").alias("node_id"),
+        _root().alias("node_id"),
         F.explode(F.sequence(F.lit(0), F.lit(last_tree))).alias("tree_id"),
     )
     for depth in range(max(level_sizes)):
@@ -265,7 +277,9 @@ def _walk_broadcast(nodes: DataFrame, by: Sequence[str]) -> Column:
         .sort_by([(name, "ascending") for name in ("forest", "tree_id", "node_id")])
     )
     forest, _, node_id, size, feature, split = (column.to_numpy() for column in table.columns)
-    routes = trees.lay_out(trees.Nodes(np.cumsum(node_id == trees.ROOT), node_id, size, feature, split))
+    routes = trees.lay_out(
+        trees.Nodes(np.cumsum(node_id == trees.ROOT), node_id, size, feature, split)
+    )
     shared = nodes.sparkSession.sparkContext.broadcast(
         (tuple(routes), forest[routes.roots], size[routes.roots])
     )
@@ -273,7 +287,8 @@ def _walk_broadcast(nodes: DataFrame, by: Sequence[str]) -> Column:
     def walk(forests: pa.Array, vectors: pa.Array) -> pa.Array:
         fields, forest_of_tree, sample_sizes = shared.value
         routes, forest_of_row = trees.Routes(*fields), forests.to_numpy()
-        mean_path, sample_size = np.zeros(len(vectors)), np.zeros(len(vectors), np.int64)
+        mean_path = np.zeros(len(vectors))
+        sample_size = np.zeros(len(vectors), np.int64)
         for key in np.intersect1d(forest_of_row, forest_of_tree):
             rows, own = forest_of_row == key, forest_of_tree == key
             points = trees.as_points(vectors.filter(rows))
@@ -286,6 +301,10 @@ def _walk_broadcast(nodes: DataFrame, by: Sequence[str]) -> Column:
     return F.arrow_udf(walk, "mean_path double, sample_size long")(forest_key, "scaled")
 
 
+def _root() -> Column:
+    return F.lit(trees.ROOT).cast("long")
+
+
 def _expected_path(size: Column) -> Column:
     """``trees.expected_path`` as a Spark expression."""
     of_many = 2 * (F.log(size - 1) + trees.EULER_GAMMA - (size - 1) / size)

@@ -16,11 +16,6 @@ def broadcast_if_small(narrow: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(narrow) if n_rows <= MAX_BROADCAST_NARROW_ROWS else narrow
 
 
-def heaviest_groups(facts: DataFrame, weight: str) -> DataFrame:
-    """The facts of the heaviest groups: few enough to broadcast, and all others are light."""
-    return materialize(facts.orderBy(F.desc(weight)).limit(MAX_BROADCAST_GROUPS))
-
-
 def attach_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the columns of a table with at most one row to every row; null if it has none."""
     packed = totals.select(F.struct("*")).scalar()
@@ -34,7 +29,8 @@ def attach_facts(rows: DataFrame, facts: DataFrame, by: Sequence[str], weight: s
     """
     if not by:
         return attach_totals(rows, facts)
-    keys, heavy = list(by), F.broadcast(heaviest_groups(facts, weight))
+    keys = list(by)
+    heavy = F.broadcast(materialize(facts.orderBy(F.desc(weight)).limit(MAX_BROADCAST_GROUPS)))
     if heavy.count() < MAX_BROADCAST_GROUPS:
         return rows.join(heavy, keys, "left")
     light = rows.join(heavy, keys, "left_anti").join(facts, keys, "left")

@@ -38,7 +38,9 @@ def latency_vs_span(results: DataFrame) -> DataFrame:
 def latency_by_batch_size(results: DataFrame, batch_sizes: Sequence[int]) -> DataFrame:
     """Per dataset and step, the total time at each of these batch sizes side by side."""
     size, total_time = F.col("batch_size"), finite(F.col("total_time"))
-    side_by_side = (F.max(F.when(size == s, total_time)).alias(f"total_time_{s}") for s in batch_sizes)
+    side_by_side = (
+        F.max(F.when(size == s, total_time)).alias(f"total_time_{s}") for s in batch_sizes
+    )
     return results.where(size.isin(*batch_sizes)).groupBy("dataset", "step").agg(*side_by_side)
 
 

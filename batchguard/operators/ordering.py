@@ -23,14 +23,14 @@ MIN_ROWS_PER_RANGE = 4_000
 TARGET_ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 200
-MAX_SAMPLES = 1_000_000
+MAX_SAMPLES = 500_000
 
 KEY, RANGE, GROUP = "_key", "_range", "_group"
 CARRIED, CARRIED_INTO = "_carried", "_carried_into"
 
 
 class Running(NamedTuple):
-    """An aggregate of ``value``, and how two partial results of it combine if either may be null."""
+    """An aggregate of ``value``, and how two partial results combine if either may be null."""
 
     value: Column
     aggregate: Callable[[Column], Column]
@@ -76,7 +76,8 @@ def number_rows(
 
     With a ``limit`` only lower numbers are kept, and ranges beyond it are never shuffled.
     """
-    ranges, counting = _Ranges(rows, order_by, partition_by), {name: running_sum(F.lit(1))}
+    ranges = _Ranges(rows, order_by, partition_by)
+    counting = {name: running_sum(F.lit(1))}
     if limit is None:
         return ranges.accumulate(counting)
     numbered = ranges.accumulate(counting, skip=F.col(CARRIED)[name] >= limit)
@@ -97,15 +98,26 @@ class _Ranges:
         self.count = len(boundaries) + 1
         self.rows = _search_range(keyed, boundaries).drop(KEY)
 
-    def accumulate(self, aggregates: Mapping[str, Running], skip: Column | None = None) -> DataFrame:
+    def accumulate(
+        self, aggregates: Mapping[str, Running], skip: Column | None = None
+    ) -> DataFrame:
         """Add the running aggregates, leaving out ranges whose carried totals meet ``skip``."""
-        rows, carried = self.rows, F.broadcast(self._carried_totals(aggregates))
+        earlier = _earlier_rows([*self.groups, RANGE], self.order)
+        within_range = {name: a.aggregate(a.value).over(earlier) for name, a in aggregates.items()}
+        if self.count == 1:
+            alone = {
+                name: a.combine(F.lit(None), within_range[name]) for name, a in aggregates.items()
+            }
+            return self.rows.withColumns(alone).drop(RANGE)
+
+        rows = self.rows
+        carried = F.broadcast(self._carried_totals(aggregates))
         same_part = (F.col(RANGE) == F.col(CARRIED_INTO)) & (_struct(self.groups) == F.col(GROUP))
         if skip is not None:
             rows = rows.join(carried.where(skip), same_part, "left_anti")
-        earlier = _earlier_rows([*self.groups, RANGE], self.order)
-        within_range = {name: a.aggregate(a.value).over(earlier) for name, a in aggregates.items()}
-        overall = {name: a.combine(F.col(CARRIED)[name], F.col(name)) for name, a in aggregates.items()}
+        overall = {
+            name: a.combine(F.col(CARRIED)[name], F.col(name)) for name, a in aggregates.items()
+        }
         return (
             rows.repartitionById(self.count, RANGE)
             .withColumns(within_range)
@@ -117,7 +129,9 @@ class _Ranges:
     def _carried_totals(self, aggregates: Mapping[str, Running]) -> DataFrame:
         """What each range inherits from earlier ones, in at most ``2 * MAX_RANGES`` rows."""
         totals = F.struct(*(a.aggregate(a.value).alias(name) for name, a in aggregates.items()))
-        parts = self.rows.groupBy(RANGE, _struct(self.groups).alias(GROUP)).agg(totals.alias("totals"))
+        parts = self.rows.groupBy(RANGE, _struct(self.groups).alias(GROUP)).agg(
+            totals.alias("totals")
+        )
         # Only the first and the last group of a range can reach into another range.
         part = F.struct(GROUP, "totals")
         ends = F.array_distinct(F.array(F.min(part), F.max(part)))
@@ -127,7 +141,9 @@ class _Ranges:
             a.aggregate(F.col("totals")[name]).over(earlier).alias(name)
             for name, a in aggregates.items()
         )
-        return parts.select(F.col(RANGE).alias(CARRIED_INTO), GROUP, F.struct(*inherited).alias(CARRIED))
+        return parts.select(
+            F.col(RANGE).alias(CARRIED_INTO), GROUP, F.struct(*inherited).alias(CARRIED)
+        )
 
 
 def _sample_boundaries(keys: DataFrame) -> list:
@@ -138,11 +154,10 @@ def _sample_boundaries(keys: DataFrame) -> list:
     if n_ranges < 2:
         return []
     n_samples = min(n_ranges * SAMPLES_PER_RANGE, MAX_SAMPLES, n_rows)
-    sample = keys.sample(n_samples / n_rows, seed=0)
-    ranked = sample.agg(F.sort_array(F.collect_list(KEY)).alias("keys"))
-    spacing = F.ceil(F.size("keys") / n_ranges)
-    boundaries = F.filter("keys", lambda _, rank: (rank > 0) & (rank % spacing == 0))
-    return json.loads(ranked.select(F.to_json(boundaries)).first()[0])
+    sample = keys.sample(n_samples / n_rows, seed=0).orderBy(KEY).limit(2 * n_samples)
+    ranked = sample.select(F.to_json(F.struct(KEY))).collect()
+    spacing = len(ranked) // n_ranges + 1
+    return [json.loads(as_json)[KEY] for (as_json,) in ranked[spacing::spacing]]
 
 
 def _search_range(keyed: DataFrame, boundaries: list) -> DataFrame:

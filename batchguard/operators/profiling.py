@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
-from batchguard.functions.cells import finite, named, quoted
-from batchguard.functions.trigrams import peculiarity
-from batchguard.operators.batching import has_small_batches
+from batchguard.functions.cells import finite_sql, quoted
+from batchguard.functions.trigrams import highest_peculiarity, peculiarity
+from batchguard.operators.batch_sizes import by_batch_size
 from batchguard.operators.columns import Role, role_of
 
 DISTINCT = "approx_distinct_count"
@@ -58,27 +58,22 @@ def profile_batches(
     Batches may have any size, as every statistic is aggregated in parts. ``statistics`` narrows
     the choice, and ``also`` names further aggregates to compute in the same pass.
     """
-    schema = rows.schema
-    aggregates = _AGGREGATES | {DISTINCT: _distinct_count(rows, keys, exact_distinct) + " / count(*)"}
-
-    def feature(column: str, statistic: str) -> Column:
-        name = f"{column}_{statistic}"
-        if statistic == "pcidx":
-            return F.max(peculiarity(named(column))).alias(name)
-        return F.expr(f"{aggregates[statistic].format(quoted(column))} AS {quoted(name)}")
-
+    features = [pair for pair in _features(rows.schema, columns) if pair[1] in statistics]
     # Adding zero turns -0.0 into 0.0, so that the two count as one value.
     present = {
-        column: finite(named(column)) + 0.0
+        column: F.expr(f"{finite_sql(quoted(column))} + 0D")
         for column in columns
-        if isinstance(schema[column].dataType, FloatType | DoubleType)
+        if isinstance(rows.schema[column].dataType, FloatType | DoubleType)
     }
-    features = [feature(*pair) for pair in _features(schema, columns) if pair[1] in statistics]
-    return (
-        rows.withColumns(present)
-        .groupBy(*map(quoted, keys))
-        .agg(F.count("*").alias("n_rows"), *also, *features)
-    )
+
+    def profile(batches: DataFrame, are_small: bool) -> DataFrame:
+        aggregates = (_aggregate(*pair, exact_distinct, are_small) for pair in features)
+        grouped = batches.withColumns(present).groupBy(*map(quoted, keys))
+        return grouped.agg(F.count("*").alias("n_rows"), *also, *aggregates)
+
+    if exact_distinct and DISTINCT in statistics:
+        return by_batch_size(rows, keys, profile)
+    return profile(rows, are_small=False)
 
 
 def feature_names(schema: StructType, columns: Sequence[str]) -> list[str]:
@@ -95,26 +90,38 @@ def stack_profiles(profiles: DataFrame, schema: StructType, columns: Sequence[st
 
     def entry(column: str) -> Column:
         role = role_of(schema[column].dataType)
-        fields = [F.lit(column).alias("column_name"), F.lit(role.value).alias("column_role"), "n_rows"]
+        fields = [
+            F.lit(column).alias("column_name"), F.lit(role.value).alias("column_role"), "n_rows"
+        ]
         for statistic, stacked_name in STACKED_NAMES.items():
             source = f"{column}_{statistic}"
             applies = statistic in STATISTICS[role] and source in profiled
-            fields.append(F.expr(f"{quoted(source) if applies else 'double(NULL)'} AS {stacked_name}"))
+            fields.append(
+                F.expr(f"{quoted(source) if applies else 'double(NULL)'} AS {stacked_name}")
+            )
         return F.struct(*fields)
 
     keys = profiles.drop("n_rows", *feature_names(schema, columns)).columns
     return profiles.select(*map(quoted, keys), F.inline(F.array(*map(entry, columns))))
 
 
-def _features(schema: StructType, columns: Sequence[str]) -> list[tuple[str, str]]:
-    return [(c, statistic) for c in columns for statistic in STATISTICS[role_of(schema[c].dataType)]]
+def _aggregate(column: str, statistic: str, exact_distinct: bool, are_small: bool) -> Column:
+    """Small batches keep their distinct values as a set; large ones are shuffled by value."""
+    name, cell = f"{column}_{statistic}", quoted(column)
+    if statistic == "pcidx":
+        text = F.col(cell)
+        highest = highest_peculiarity(F.collect_set(text)) if are_small else F.max(
+            peculiarity(text)
+        )
+        return highest.alias(name)
+    if statistic == DISTINCT:
+        exact = f"size(collect_set({cell}))" if are_small else f"count(DISTINCT {cell})"
+        distinct = exact if exact_distinct else f"approx_count_distinct({cell})"
+        return F.expr(f"{distinct} / count(*) AS {quoted(name)}")
+    return F.expr(f"{_AGGREGATES[statistic].format(cell)} AS {quoted(name)}")
 
 
-def _distinct_count(rows: DataFrame, keys: Sequence[str], exact: bool) -> str:
-    """The cheapest way to count distinct values that is safe for the size of the batches."""
-    if not exact:
-        return "approx_count_distinct({})"
-    if has_small_batches(rows, keys):
-        return "size(collect_set({}))"
-    # Spark shuffles this by batch and value, which spreads a huge batch over all tasks.
-    return "count(DISTINCT {})"
+def _features(schema: StructType, columns: Sequence[str]) -> list[tuple[str, str]]:
+    return [
+        (c, statistic) for c in columns for statistic in STATISTICS[role_of(schema[c].dataType)]
+    ]

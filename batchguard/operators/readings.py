@@ -1,13 +1,11 @@
 """Applying the detector to single readings instead of batch profiles."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchguard.functions.cells import finite, named
+from batchguard.functions.cells import quoted
 from batchguard.operators.detector import Detector, fit_detector
 from batchguard.settings import ForestSettings
 
@@ -17,7 +15,8 @@ READING_SETTINGS = ForestSettings(max_samples=256)
 
 def is_usable(signals: Sequence[str]) -> Column:
     """Whether none of a reading's signals is null, NaN or infinite."""
-    return reduce(and_, (finite(named(name)).isNotNull() for name in signals))
+    all_finite = " AND ".join(f"abs({quoted(name)}) < double('inf')" for name in signals)
+    return F.expr(all_finite).eqNullSafe(True)
 
 
 def flag_readings(
@@ -29,6 +28,8 @@ def flag_readings(
     """
     marked = readings.select("row_id", is_usable(signals).alias("usable"), *signals)
     detector, scored = fit_detector(marked.where("usable"), signals, "row_id", settings)
-    judged = detector.flag(scored).select("row_id", "usable", "outlier_score", "threshold", "prediction")
+    judged = detector.flag(scored).select(
+        "row_id", "usable", "outlier_score", "threshold", "prediction"
+    )
     unusable = marked.where(~F.col("usable")).drop(*signals)
     return detector, judged.unionByName(unusable, allowMissingColumns=True)

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchguard.functions.cells import named
-from batchguard.operators import batching
-from batchguard.operators.joins import heaviest_groups
+from batchguard.operators.batch_sizes import SMALL_BATCH_ROWS, by_batch_size
+from batchguard.runtime import materialize, task_slots
 
 MAX_SLICES = 32_768
 
-BATCH, DRAW, SLICE, LARGE, BEFORE = "_batch", "_draw", "_slice", "_large", "_before"
+BATCH, DRAW, SLICE, BEFORE = "_batch", "_draw", "_slice", "_before"
 
 
 def rank_by_draw(rows: DataFrame, key: str, draw: Column, facts: Mapping[str, Column]) -> DataFrame:
@@ -20,49 +20,38 @@ def rank_by_draw(rows: DataFrame, key: str, draw: Column, facts: Mapping[str, Co
     ``draw`` must be uniform between 0 and 1; ``row_id`` breaks its ties. A small batch is one
     window. A large one is cut into slices by the draw itself, which are even and already in order.
     """
-    facts = {"n_rows": F.count("*"), **facts}
-    drawn = rows.withColumn(DRAW, draw)
-    if not batching.has_small_batches(rows, [key]):
-        # A struct key lets the batch with a null key join like any other.
-        keyed = drawn.withColumn(BATCH, F.struct(named(key)))
-        large = _large_batches(keyed, facts)
-        if not large.isEmpty():
-            return _rank_in_slices(keyed, large, facts)
-    return _rank_in_windows(drawn, [named(key)], facts)
 
+    def rank(batches: DataFrame, are_small: bool) -> DataFrame:
+        method = _rank_in_windows if are_small else _rank_in_slices
+        ranked = method(batches.withColumn(DRAW, draw), key, {"n_rows": F.count("*"), **facts})
+        return ranked.drop(DRAW)
 
-def _large_batches(keyed: DataFrame, facts: Mapping[str, Column]) -> DataFrame:
-    packed = F.struct(*(fact.alias(name) for name, fact in facts.items())).alias(LARGE)
-    size = f"{LARGE}.n_rows"
-    batches = keyed.groupBy(BATCH).agg(packed).where(F.col(size) > batching.SMALL_BATCH_ROWS)
-    return heaviest_groups(batches, size)
+    return by_batch_size(rows, [key], rank)
 
 
-def _rank_in_windows(
-    drawn: DataFrame, partition: list[str | Column], facts: Mapping[str, Column]
-) -> DataFrame:
-    in_order = Window.partitionBy(*partition).orderBy(DRAW, "row_id")
+def _rank_in_windows(drawn: DataFrame, key: str, facts: Mapping[str, Column]) -> DataFrame:
+    in_order = Window.partitionBy(named(key)).orderBy(DRAW, "row_id")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     added = {name: fact.over(whole) for name, fact in facts.items()}
-    return drawn.withColumns({"draw_rank": F.row_number().over(in_order), **added}).drop(DRAW)
+    return drawn.withColumns({"draw_rank": F.row_number().over(in_order), **added})
 
 
-def _rank_in_slices(keyed: DataFrame, large: DataFrame, facts: Mapping[str, Column]) -> DataFrame:
-    wanted = F.ceil(F.zeroifnull(F.col(LARGE)["n_rows"]) / batching.SMALL_BATCH_ROWS)
-    sliced = keyed.join(F.broadcast(large), BATCH, "left").withColumn(
-        SLICE, F.floor(F.col(DRAW) * F.least(wanted, F.lit(MAX_SLICES)))
+def _rank_in_slices(drawn: DataFrame, key: str, facts: Mapping[str, Column]) -> DataFrame:
+    # A struct key lets the batch with a null key join like any other.
+    keyed = drawn.withColumn(BATCH, F.struct(named(key)))
+    batches = keyed.groupBy(BATCH).agg(*(fact.alias(name) for name, fact in facts.items()))
+    n_slices = F.ceil(F.col("n_rows") / SMALL_BATCH_ROWS) + 4 * task_slots(drawn.sparkSession)
+    # There are at most MAX_LARGE_BATCHES large batches, so their facts can be broadcast.
+    sliced = keyed.join(F.broadcast(materialize(batches)), BATCH).withColumn(
+        SLICE, F.floor(F.col(DRAW) * F.least(n_slices, F.lit(MAX_SLICES)))
     )
     earlier = Window.partitionBy(BATCH).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.where(F.col(LARGE).isNotNull())
-        .groupBy(BATCH, SLICE)
-        .count()
-        .select(BATCH, SLICE, F.sum("count").over(earlier).alias(BEFORE))
-    )
-    of_whole_batch = {name: F.coalesce(F.col(LARGE)[name], F.col(name)) for name in facts}
+    rows_before = F.zeroifnull(F.sum("count").over(earlier)).alias(BEFORE)
+    offsets = sliced.groupBy(BATCH, SLICE).count().select(BATCH, SLICE, rows_before)
+    in_order = Window.partitionBy(BATCH, SLICE).orderBy(DRAW, "row_id")
     return (
-        _rank_in_windows(sliced, [BATCH, SLICE], facts)
-        .join(offsets, [BATCH, SLICE], "left")
-        .withColumns({"draw_rank": F.col("draw_rank") + F.zeroifnull(BEFORE), **of_whole_batch})
-        .drop(BATCH, SLICE, LARGE, BEFORE)
+        sliced.withColumn("draw_rank", F.row_number().over(in_order))
+        .join(offsets, [BATCH, SLICE])
+        .withColumn("draw_rank", F.col("draw_rank") + F.col(BEFORE))
+        .drop(BATCH, SLICE, BEFORE)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from batchguard.functions.trigrams import peculiarity, score_pooled
-from batchguard.operators.batching import require_small_batches
+from batchguard.operators.batch_sizes import require_small_batches
 
 # Scores closer than this tie.
 SCORE_TOLERANCE = 1e-9
@@ -17,7 +17,9 @@ SCORE_TOLERANCE = 1e-9
 def worst_values(batched: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per fixed-size batch and column, the highest peculiarity and the first row that has it."""
     require_small_batches(batched)
-    scores = batched.select("batch_id", "row_id", *(peculiarity(batched[c]).alias(c) for c in columns))
+    scores = batched.select(
+        "batch_id", "row_id", *(peculiarity(batched[c]).alias(c) for c in columns)
+    )
     scored = F.when(F.col("score").isNotNull(), F.struct("row_id", "score"))
     worst = F.filter("scored", lambda row: row["score"] >= F.col("pcidx") - SCORE_TOLERANCE)
     return (
@@ -41,9 +43,13 @@ def pooled_peculiarity(batched: DataFrame, column: str) -> DataFrame:
     ids = ["row_id", "batch_id"]
 
     def score_batch(batch: pa.Table) -> pa.Table:
-        return batch.select(ids).append_column("pcidx", score_pooled(batch[column].combine_chunks()))
+        return batch.select(ids).append_column(
+            "pcidx", score_pooled(batch[column].combine_chunks())
+        )
 
-    schema = StructType([*(batched.schema[name] for name in ids), StructField("pcidx", DoubleType())])
+    schema = StructType(
+        [*(batched.schema[name] for name in ids), StructField("pcidx", DoubleType())]
+    )
     return batched.select(*ids, column).groupBy("batch_id").applyInArrow(score_batch, schema)
 
 

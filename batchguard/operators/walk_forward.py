@@ -8,6 +8,7 @@ a block, each block is sent the profiles that its histories need, and all blocks
 import math
 import time
 from collections.abc import Sequence
+from functools import reduce
 from itertools import batched
 
 import numpy as np
@@ -31,11 +32,6 @@ MAX_STEPS_PER_BLOCK = 8_192
 # Steps whose forests are grown together, for as long as their histories add up to MAX_HISTORY.
 STEPS_PER_RUN = 48
 
-VERDICT_FIELDS = [
-    StructField("n_history", IntegerType()),
-    *(StructField(name, DoubleType()) for name in Verdict._fields),
-]
-
 
 def materialize_timed(profiles: DataFrame) -> DataFrame:
     """Compute profiles, and add ``profile_time``: the seconds that took, shared by ``n_rows``."""
@@ -52,7 +48,7 @@ def judge_in_order(
     settings: ForestSettings = ForestSettings(),
     start: int = 0,
 ) -> DataFrame:
-    """Replace the vectors of the batches from position ``start`` on by their verdicts.
+    """The batches from position ``start`` on, each with its verdict.
 
     Adds ``n_history``, ``outlier_score``, ``threshold``, ``prediction`` and the measured
     ``train_time``, ``test_time`` and ``total_time``; all but the first are null in the warm-up.
@@ -65,55 +61,66 @@ def judge_in_order(
     last = vectors.agg(F.max("position")).first()[0] or 0
     reach = last if history.limit is None else min(history.limit, last)
     if reach > MAX_HISTORY:
-        raise ValueError(f"refitting for every batch needs a history limit of at most {MAX_HISTORY}")
-    n_steps, slots = max(1, last + 1 - start), task_slots(vectors.sparkSession)
-    block_size = math.ceil(n_steps / (slots * math.ceil(n_steps / slots / MAX_STEPS_PER_BLOCK)))
+        raise ValueError(f"refitting at every step needs a history limit of at most {MAX_HISTORY}")
+    n_steps = max(1, last + 1 - start)
+    block_size = _block_size(n_steps, task_slots(vectors.sparkSession))
     n_blocks = math.ceil(n_steps / block_size)
 
+    # A batch goes to its own block and to the later ones whose histories reach back to it.
     step = F.col("position") - start
     first_block = F.floor(F.greatest(step, F.lit(0)) / block_size)
     last_block = F.least(F.floor((step + reach) / block_size), F.lit(n_blocks - 1))
-    kept = [field for field in vectors.schema if field.name not in ("features", "tested_features")]
 
     def judge_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         first = start + key[0].as_py() * block_size
-        return _judge_from(block, first, [field.name for field in kept], history, settings)
+        return _judge_from(block.drop_columns("_block"), first, history, settings)
 
     verdicts = (
         vectors.where(step + reach >= 0)
         .withColumn("_block", F.explode(F.sequence(first_block, last_block).cast("array<int>")))
         .repartitionById(n_blocks, "_block")
         .groupBy("_block")
-        .applyInArrow(judge_block, StructType(kept + VERDICT_FIELDS))
+        .applyInArrow(judge_block, _with_verdict_fields(vectors))
     )
     shared = F.col("profile_time") / 2 if "profile_time" in vectors.columns else 0.0
-    train, test = F.col("train_time") + shared, F.col("test_time") + shared
-    timings = {"train_time": train, "test_time": test, "total_time": train + test}
-    return verdicts.withColumns(timings | {"prediction": is_outlier().cast("int")}).drop("profile_time")
+    train_time = F.col("train_time") + shared
+    test_time = F.col("test_time") + shared
+    return verdicts.withColumns(
+        {
+            "train_time": train_time,
+            "test_time": test_time,
+            "total_time": train_time + test_time,
+            "prediction": is_outlier().cast("int"),
+        }
+    )
 
 
 def judge_admitting_accepted(
-    vectors: DataFrame, warm_up: int = HistoryWindow.warm_up, settings: ForestSettings = ForestSettings()
+    vectors: DataFrame,
+    history: HistoryWindow = HistoryWindow(limit=None),
+    settings: ForestSettings = ForestSettings(),
+    start: int = 0,
 ) -> DataFrame:
-    """Like ``judge_in_order`` on the full history, but a flagged batch is not ``admitted`` to it.
+    """Like ``judge_in_order``, but a flagged batch is not ``admitted`` to later histories.
 
     Each verdict now depends on the earlier ones. So all batches are judged at once under a guess
-    of who is admitted, and the verdicts become the next guess. They are final up to and including
-    the first wrong guess, and a few passes usually settle the rest.
+    of which are admitted, and the verdicts become the next guess. They are final up to and
+    including the first wrong guess, and a few passes usually settle the rest.
     """
-    history, settled, start = HistoryWindow(warm_up, limit=None), None, 0
-    guess = vectors.withColumns({"admitted": F.lit(True), "_vector": F.col("features")})
-    passes = F.col("prediction").isNull() | (F.col("prediction") == 0)
+    given = F.col("admitted") if "admitted" in vectors.columns else F.lit(None)
+    guess = vectors.withColumn("admitted", F.coalesce(given, F.lit(True)))
+    position, passes = F.col("position"), ~F.col("prediction").eqNullSafe(1)
+    settled = []
     while True:
-        verdicts = materialize(judge_in_order(guess, history, settings, start))
-        first_wrong = verdicts.where(F.col("admitted") != passes).agg(F.min("position")).first()[0]
-        verdicts = verdicts.withColumn("admitted", passes)
-        if settled is not None:
-            verdicts = settled.where(F.col("position") < start).unionByName(verdicts)
+        judged = materialize(judge_in_order(guess, history, settings, start))
+        first_wrong = judged.where(F.col("admitted") != passes).agg(F.min(position)).first()[0]
+        verdicts = judged.withColumn("admitted", passes)
         if first_wrong is None:
-            return verdicts.drop("_vector")
-        settled, start = materialize(verdicts.coalesce(task_slots(vectors.sparkSession))), first_wrong + 1
-        guess = settled.withColumn("features", F.col("_vector")).select(*guess.columns)
+            return reduce(DataFrame.unionByName, settled, verdicts)
+        settled.append(verdicts.where(position <= first_wrong))
+        revised = guess.where(position < start).unionByName(verdicts.select(*guess.columns))
+        guess = materialize(revised.coalesce(task_slots(vectors.sparkSession)))
+        start = first_wrong + 1
 
 
 def judge_newest(
@@ -130,18 +137,16 @@ def judge_newest(
     """
     newest = profiles.groupBy(group).agg(F.max("batch_id").alias("_newest"))
     marked = attach_facts(profiles, newest, [group], "_newest")
-    is_long, history = F.col("_newest") > MAX_HISTORY, HistoryWindow(warm_up, limit=None)
+    is_long = F.col("_newest") > MAX_HISTORY
     keys = [group, "batch_id"]
 
     def judge_group(batches: pa.Table) -> pa.Table:
-        return _judge_from(batches, len(batches) - 1, keys, history, settings)
+        return _judge_from(batches, len(batches) - 1, HistoryWindow(warm_up, limit=None), settings)
 
-    verdicts = (
-        marked.where(~is_long)
-        .select(*keys, F.col("batch_id").alias("position"), feature_vector(features).alias("features"))
-        .groupBy(group)
-        .applyInArrow(judge_group, StructType([*profiles.select(keys).schema, *VERDICT_FIELDS]))
+    short = marked.where(~is_long).select(
+        *keys, F.col("batch_id").alias("position"), feature_vector(features).alias("features")
     )
+    verdicts = short.groupBy(group).applyInArrow(judge_group, _with_verdict_fields(short))
     long = marked.where(is_long)
     if not long.isEmpty():
         is_past = F.col("batch_id") < F.col("_newest")
@@ -157,8 +162,19 @@ def judge_newest(
     )
 
 
+def _block_size(n_steps: int, slots: int) -> int:
+    """As many steps as keep all cores equally busy, for the fewest waves of tasks."""
+    waves = math.ceil(n_steps / (slots * MAX_STEPS_PER_BLOCK))
+    return math.ceil(n_steps / (slots * waves))
+
+
+def _with_verdict_fields(vectors: DataFrame) -> StructType:
+    outcomes = (StructField(name, DoubleType()) for name in Verdict._fields)
+    return StructType([*vectors.schema, StructField("n_history", IntegerType()), *outcomes])
+
+
 def _judge_from(
-    batches: pa.Table, first: int, kept: list[str], history: HistoryWindow, settings: ForestSettings
+    batches: pa.Table, first: int, history: HistoryWindow, settings: ForestSettings
 ) -> pa.Table:
     """Verdicts on the batches from position ``first`` on; those before only serve as history."""
     batches = batches.sort_by("position")
@@ -166,9 +182,11 @@ def _judge_from(
     judged = batches.filter(batches["position"].to_numpy() >= first)
     tested = judged["tested_features" if "tested_features" in judged.schema.names else "features"]
 
-    positions, steps = known["position"].to_numpy(), judged["position"].to_numpy()
+    positions = known["position"].to_numpy()
+    steps = judged["position"].to_numpy()
     period = history.limit or MAX_HISTORY
-    begins, ends = positions.searchsorted(steps - period), positions.searchsorted(steps)
+    begins = positions.searchsorted(steps - period)
+    ends = positions.searchsorted(steps)
     is_ready = ends - begins >= history.warm_up
     run_length = max(1, min(STEPS_PER_RUN, MAX_HISTORY // (ends - begins).max(initial=1)))
     outcomes = np.zeros((len(judged), len(Verdict._fields)))
@@ -182,7 +200,7 @@ def _judge_from(
             tested=as_points(tested.take(run)),
             settings=settings,
         )
-    verdicts = judged.select(kept).append_column("n_history", pa.array(ends - begins, pa.int32()))
+    verdicts = judged.append_column("n_history", pa.array(ends - begins, pa.int32()))
     for name, values in zip(Verdict._fields, outcomes.T):
         verdicts = verdicts.append_column(name, pa.array(values, mask=~is_ready))
     return verdicts

@@ -14,7 +14,9 @@ from batchguard.sources.tables import read_table
 
 def plan_corruption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which retail batches to damage, with which kind of error and in how many rows."""
-    batches = RETAIL.load_batches(spark, data_dir).groupBy("batch_id").agg(F.count("*").alias("n_rows"))
+    batches = RETAIL.load_batches(spark, data_dir).groupBy("batch_id").agg(
+        F.count("*").alias("n_rows")
+    )
     return corruption.plan_damage(batches, Damage())
 
 
@@ -59,7 +61,7 @@ def inject_typos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrupt_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retail feed stored as a labelled test set: some batches have one of six kinds of error."""
+    """The retail feed stored as a labelled test set, in which some batches have an error."""
     batched = RETAIL.load_batches(spark, data_dir).drop("row_position")
     stored = store_test_set(batched, RETAIL.columns, Damage(), scratch_folder(spark, "test-set"))
     labels = ("ground_truth", "error_kind", "chosen_columns")
@@ -72,7 +74,7 @@ def corruption_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corruption_profile_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which statistics each kind of error moves, and so which errors the detector can see at all."""
+    """Which statistics each kind of error moves, and so which ones the detector can see."""
     return profile_shifts(RETAIL.load_batches(spark, data_dir), RETAIL.columns, Damage())
 
 

@@ -31,7 +31,8 @@ def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every retail batch's outlier score from that forest, loaded back from storage."""
-    past, model_dir = materialize(profiles.profile_retail(spark, data_dir)), scratch_folder(spark, "model")
+    past = materialize(profiles.profile_retail(spark, data_dir))
+    model_dir = scratch_folder(spark, "model")
     save_forest(detector.fit_forest(past, RETAIL.features), model_dir)
     scored = load_forest(spark, model_dir, RETAIL.features).score(past, "batch_id")
     return scored.select("batch_id", "mean_path", "outlier_score")
@@ -54,13 +55,15 @@ def outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded verdict on each new delivery, from a stored model of the retail feed's past."""
-    delivered, model_dir = read_table(spark, data_dir, "incoming_lines"), _retail_model(spark, data_dir)
+    delivered = read_table(spark, data_dir, "incoming_lines")
+    model_dir = _retail_model(spark, data_dir)
     return deliveries.record_verdicts(delivered, RETAIL, model_dir, scratch_folder(spark, "gate"))
 
 
 def gate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered row once, as published or as held in quarantine with its delivery."""
-    delivered, out_dir = read_table(spark, data_dir, "incoming_lines"), scratch_folder(spark, "gate")
+    delivered = read_table(spark, data_dir, "incoming_lines")
+    out_dir = scratch_folder(spark, "gate")
     deliveries.gate_deliveries(delivered, RETAIL, _retail_model(spark, data_dir), out_dir)
     return deliveries.read_gated(spark, out_dir).select(
         "row_id", "delivery_id", "stock_code", "description", "quantity", "destination"
@@ -88,7 +91,9 @@ def validate_per_meter(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = HOUSEHOLD.load(spark, data_dir, "meter_id").where(F.col("meter_id").isNotNull())
     batched = assign_batches(readings, batch_size=batch_size, per=["meter_id"])
     batches = materialize(profile_batches(batched, HOUSEHOLD.columns, ["meter_id", "batch_id"]))
-    verdicts = judge_newest(batches.where(F.col("n_rows") == batch_size), HOUSEHOLD.features, "meter_id")
+    verdicts = judge_newest(
+        batches.where(F.col("n_rows") == batch_size), HOUSEHOLD.features, "meter_id"
+    )
     meters = batches.where(F.col("batch_id") == 0).select("meter_id")
     return meters.join(verdicts, "meter_id", "left").fillna({"n_history": 0})
 
@@ -100,8 +105,9 @@ def trim_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_accepted_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retail days judged in turn; flagged days stay out of the history and never become the norm."""
-    days, history_path = profiles.profile_days(spark, data_dir), scratch_folder(spark, "history")
+    """Retail days judged in turn; flagged days stay out of the history, so they set no norm."""
+    days = profiles.profile_days(spark, data_dir)
+    history_path = scratch_folder(spark, "history")
     verdicts = history.build_accepted_history(days, RETAIL.features, history_path, "event_day")
     return verdicts.select("event_day", "n_rows", "n_history", *VERDICT, "admitted")
 

@@ -27,8 +27,10 @@ def fit_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of new deliveries, scaled with bounds from the retail history alone."""
-    vectors = scaling.assemble_features(profiles.profile_deliveries(spark, data_dir), RETAIL.features)
-    scaled = scaling.apply_bounds(vectors, _stored_retail_bounds(spark, data_dir))
+    vectors = scaling.assemble_features(
+        profiles.profile_deliveries(spark, data_dir), RETAIL.features
+    )
+    scaled = scaling.apply_bounds(vectors, _stored_retail_bounds(spark, data_dir), RETAIL.features)
     return scaling.one_row_per_feature(
         scaled, "delivery_id", RETAIL.features, raw_value="features", scaled_value="scaled"
     )
@@ -54,7 +56,9 @@ def out_of_range_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_retail_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = scaling.assemble_features(profiles.profile_retail(spark, data_dir), RETAIL.features)
-    return store_table(scaling.fit_bounds(vectors, RETAIL.features), scratch_folder(spark, "bounds"))
+    return store_table(
+        scaling.fit_bounds(vectors, RETAIL.features), scratch_folder(spark, "bounds")
+    )
 
 
 def _values(batch_profiles: DataFrame, feed: Feed) -> DataFrame:

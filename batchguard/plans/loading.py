@@ -9,7 +9,7 @@ from batchguard.jobs.datasets import store_batches
 from batchguard.operators import batching
 from batchguard.runtime import run_side_by_side, scratch_folder, spread
 from batchguard.sources.feed_csv import count_malformed_cells
-from batchguard.sources.feeds import FEEDS, HOUSEHOLD, RETAIL, Feed
+from batchguard.sources.feeds import COMPRESSOR, FEEDS, HOUSEHOLD, RETAIL, Feed
 from batchguard.sources.tables import read_table
 
 
@@ -23,6 +23,11 @@ def load_household(spark: SparkSession, data_dir: str) -> DataFrame:
     return HOUSEHOLD.load(spark, data_dir)
 
 
+def load_compressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compressor readings shaped for validation: finite signals, and no logger's counter."""
+    return COMPRESSOR.load(spark, data_dir, "unit_id")
+
+
 def malformed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV file and numeric column, how many cells the lenient readers turn into nulls."""
     lines = read_table(spark, data_dir, "csv_lines")
@@ -61,7 +66,7 @@ def assign_batches_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Readings without a time come last.
     """
-    readings = read_table(spark, data_dir, "compressor_readings").select("row_id", "reading_time")
+    readings = read_table(spark, data_dir, COMPRESSOR.table).select("row_id", "reading_time")
     by_time = [F.col("reading_time").isNull(), "reading_time", "row_id"]
     return batching.assign_batches(readings, by_time, batch_size=1_000)
 

@@ -34,7 +34,7 @@ def pooled_peculiarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_peculiar_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 most peculiar values of each text column in new deliveries, for a person to inspect."""
+    """The 50 most peculiar values of each text column in new deliveries, for inspection."""
     lines = first_copies(read_table(spark, data_dir, "incoming_lines"))
     top = text.most_peculiar(lines, RETAIL.text_columns, "delivery_id")
     return top.withColumnRenamed("n_batches", "n_deliveries")

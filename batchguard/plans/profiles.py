@@ -11,7 +11,7 @@ from batchguard.operators.cardinality import running_distinct
 from batchguard.operators.columns import data_columns
 from batchguard.operators.ordering import number_rows
 from batchguard.operators.profiling import profile_batches, stack_profiles
-from batchguard.runtime import run_side_by_side, scratch_folder, spread
+from batchguard.runtime import run_side_by_side, scratch_folder
 from batchguard.settings import BATCH_SIZES
 from batchguard.sources.feeds import COMPRESSOR, HOUSEHOLD, RETAIL
 from batchguard.sources.incremental import LOAD
@@ -47,13 +47,13 @@ def profile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retail profile of each calendar day, the usual batch of a date-partitioned table."""
-    return profile_batches(spread(by_day(RETAIL.load(spark, data_dir))), RETAIL.columns, ["event_day"])
+    return profile_batches(by_day(RETAIL.load(spark, data_dir)), RETAIL.columns, ["event_day"])
 
 
 def profile_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of each product's slice of the retail feed, to find where bad values sit."""
     others = [name for name in RETAIL.columns if name != "stock_code"]
-    return profile_batches(spread(RETAIL.load(spark, data_dir)), others, ["stock_code"])
+    return profile_batches(RETAIL.load(spark, data_dir), others, ["stock_code"])
 
 
 def profile_all_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +91,8 @@ def update_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     readings = HOUSEHOLD.load(spark, data_dir)
     positions = number_rows(readings.select("row_id"), ["row_id"], "position")
-    middle = positions.where(F.col("position") == readings.count() // 2).agg(F.min("row_id")).first()
-    is_early = F.col("row_id") < F.lit(middle[0])
+    middle = positions.where(F.col("position") == readings.count() // 2)
+    is_early = F.col("row_id") < F.lit(middle.agg(F.min("row_id")).first()[0])
 
     history = BatchHistory(spark, scratch_folder(spark, "history"), HOUSEHOLD.columns)
     for load in (is_early, ~is_early, ~is_early):
@@ -102,8 +102,8 @@ def update_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restate_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily retail profiles after new deliveries added days and late rows to old ones."""
-    base = spread(by_day(RETAIL.load(spark, data_dir)))
+    """The stored daily retail profiles after deliveries added new days and restated old ones."""
+    base = by_day(RETAIL.load(spark, data_dir))
     days = RestatedProfiles(spark, scratch_folder(spark, "days"), "event_day", RETAIL.columns, base)
     days.store_base()
     days.merge(by_day(RETAIL.shape_deliveries(read_table(spark, data_dir, "incoming_lines"))))

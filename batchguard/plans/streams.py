@@ -18,7 +18,7 @@ from batchguard.streaming.validation import LiveValidation
 
 
 def stream_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each compressor's live readings cut into batches of 100, however the rows happen to arrive."""
+    """Each compressor's live readings cut into batches of 100, however the rows arrive."""
     job = LiveBatches(spark, scratch_folder(spark, "batches"), "unit_id", "reading_time")
     return job.catch_up(stream_table(spark, data_dir, COMPRESSOR.table))
 

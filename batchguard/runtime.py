@@ -5,6 +5,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import PurePosixPath
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +20,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    in_use = context.getCheckpointDir()
+    if configured and not (in_use and _path_of(in_use).is_relative_to(_path_of(configured))):
+        context.setCheckpointDir(configured)
+    elif not in_use:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="batchguard-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="batchguard-"))
     return context.getCheckpointDir()
 
 
@@ -43,7 +48,7 @@ def task_slots(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of few splits among all cores before costly work; large scans stay as they are."""
+    """Share a scan of few splits among all cores before costly work; leave a large scan alone."""
     slots = task_slots(scan.sparkSession)
     return scan.repartition(slots) if scan.rdd.getNumPartitions() <= slots else scan
 
@@ -59,3 +64,7 @@ def run_side_by_side[Item, Result](
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def _path_of(location: str) -> PurePosixPath:
+    return PurePosixPath(urlparse(location).path)

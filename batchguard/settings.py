@@ -79,7 +79,9 @@ class ForestSettings:
     def __post_init__(self) -> None:
         _require(self.num_trees >= 1, "num_trees must be at least 1")
         _require(0 < self.sample_share <= 1, "sample_share must be above 0 and at most 1")
-        _require(self.max_samples is None or self.max_samples >= 2, "max_samples must be at least 2")
+        _require(
+            self.max_samples is None or self.max_samples >= 2, "max_samples must be at least 2"
+        )
         _require(0 <= self.contamination < 1, "contamination must be at least 0 and below 1")
 
     def sample_size(self, n_history: int) -> int:

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -70,7 +70,9 @@ class Feed:
                 return F.col(name)
             return (parse_number if _is_text(raw, name) else finite)(F.col(name)).alias(name)
 
-        return raw.select(*ids, *map(shaped, self.columns), self.event_time(raw).alias("event_time"))
+        return raw.select(
+            *ids, *map(shaped, self.columns), self.event_time(raw).alias("event_time")
+        )
 
     def shape_deliveries(self, delivered: DataFrame) -> DataFrame:
         """The shaped rows of deliveries, each once, with ``row_id`` and ``delivery_id``."""
@@ -95,7 +97,9 @@ class Feed:
 
 def first_copies(delivered: DataFrame) -> DataFrame:
     """Each delivered row once. A row that is sent again keeps its id and all its values."""
-    return delivered.dropDuplicates(["row_id"])
+    # Spark applies this limit before the shuffle too, and faster than ``dropDuplicates`` on text.
+    copy = F.row_number().over(Window.partitionBy("row_id").orderBy("row_id"))
+    return delivered.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
 
 
 def _is_text(raw: DataFrame, name: str) -> bool:

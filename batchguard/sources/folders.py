@@ -1,7 +1,37 @@
-"""Looking into folders on whichever file system Spark is set up for."""
+"""Folders on whichever file system Spark is set up for, and versions of their content.
+
+Nothing stored is ever deleted or overwritten. To replace something, a job writes a new version
+beside it, and readers take the newest version that Spark has marked as finished. So a job that
+stops halfway leaves the earlier version in force, and jobs that run at once cannot collide.
+"""
+
+import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+VERSION = "version"
+_FINISHED = "/_SUCCESS"
+
+
+def new_version(folder: str) -> str:
+    """An unused path in a folder, whose name sorts after those of all earlier versions."""
+    return f"{folder}/{VERSION}={datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def finished_versions(spark: SparkSession, folders: str) -> list[str]:
+    """The paths of the finished versions in a folder, or a pattern of folders, oldest first."""
+    markers = matching_paths(spark, f"{folders}/{VERSION}=*{_FINISHED}")
+    return sorted(marker.removesuffix(_FINISHED) for marker in markers)
+
+
+def newest_version(spark: SparkSession, folder: str) -> str:
+    """The path of the version that is in force."""
+    versions = finished_versions(spark, folder)
+    if not versions:
+        raise FileNotFoundError(f"nothing has been stored in {folder}")
+    return versions[-1]
+
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern; none if its folder does not exist."""

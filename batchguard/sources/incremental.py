@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from batchguard.sources.folders import matching_paths
+from batchguard.sources.folders import VERSION, finished_versions, new_version
 
 LOAD = "load"
 
@@ -15,9 +15,8 @@ LOAD = "load"
 class IncrementalTable:
     """A table with one partition, ``load=<number>``, for each load.
 
-    A load counts once Spark has marked its write as finished, and it never changes after that. An
-    update adds newer rows for the same keys, so a stop cannot harm what was stored before. Loads
-    only look at lower numbers than their own, which makes it safe to repeat an unfinished one.
+    An update adds newer rows for the same keys, so a stop cannot harm what was stored before. A
+    load that is written again replaces its earlier attempt, which makes it safe to repeat.
     """
 
     spark: SparkSession
@@ -25,28 +24,27 @@ class IncrementalTable:
 
     def loads(self, before: int | None = None) -> list[int]:
         """The numbers of the finished loads, ascending."""
-        markers = matching_paths(self.spark, f"{self.path}/{LOAD}=*/_SUCCESS")
-        numbers = (int(marker.split("/")[-2].removeprefix(f"{LOAD}=")) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
+        return sorted(load for load in self._folders() if before is None or load < before)
 
     def has_load(self, load: int) -> bool:
         """Whether this load has finished."""
-        return bool(matching_paths(self.spark, f"{self._folder(load)}/_SUCCESS"))
+        return bool(finished_versions(self.spark, f"{self.path}/{LOAD}={load}"))
 
     def next_load(self) -> int:
         """The number that follows the finished loads; the first is 1."""
         return max(self.loads(), default=0) + 1
 
     def write(self, rows: DataFrame, load: int) -> None:
-        """Store the rows of a load, in place of whatever a stopped attempt at it left behind."""
-        rows.write.parquet(self._folder(load), mode="overwrite")
+        """Store the rows of a load."""
+        rows.write.parquet(new_version(f"{self.path}/{LOAD}={load}"))
 
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:
         """The rows of these loads, or of all finished ones, with their ``load`` number."""
-        loads = self.loads() if loads is None else loads
-        if not loads:
+        folders = self._folders()
+        if not folders:
             raise FileNotFoundError(f"no load has finished in {self.path}")
-        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, loads))
+        wanted = folders.values() if loads is None else [folders[load] for load in loads]
+        return self.spark.read.option("basePath", self.path).parquet(*wanted).drop(VERSION)
 
     def current(self, keys: Sequence[str]) -> DataFrame:
         """The newest row for each key, with the number of the load that wrote it."""
@@ -57,5 +55,7 @@ class IncrementalTable:
         age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(LOAD)))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-    def _folder(self, load: int) -> str:
-        return f"{self.path}/{LOAD}={load}"
+    def _folders(self) -> dict[int, str]:
+        """The newest finished version of each load."""
+        versions = finished_versions(self.spark, f"{self.path}/{LOAD}=*")
+        return {int(path.split("/")[-2].removeprefix(f"{LOAD}=")): path for path in versions}

@@ -28,7 +28,9 @@ def load_forest(
 ) -> Forest:
     """Load a forest to score these features; raise ``ValueError`` if it was fitted to others."""
     bounds = spark.read.parquet(f"{folder}/bounds")
-    fitted = [name for _, name in sorted(bounds.select("feature_index", "feature").distinct().collect())]
+    fitted = [
+        name for _, name in sorted(bounds.select("feature_index", "feature").distinct().collect())
+    ]
     if fitted and fitted != list(features):
         raise ValueError(f"the model in {folder} was fitted to other features: {fitted}")
     return Forest(features, bounds, spark.read.parquet(f"{folder}/nodes"), by)
@@ -38,7 +40,9 @@ def load_detector(
     spark: SparkSession, folder: str, features: Sequence[str], by: Sequence[str] = ()
 ) -> Detector:
     """Load a forest as ``load_forest`` does, together with its threshold."""
-    return Detector(load_forest(spark, folder, features, by), spark.read.parquet(f"{folder}/thresholds"))
+    return Detector(
+        load_forest(spark, folder, features, by), spark.read.parquet(f"{folder}/thresholds")
+    )
 
 
 def _save(folder: str, **tables: DataFrame) -> None:

@@ -1,12 +1,10 @@
 """The result files of runs: headed CSV with one line per step, in step order.
 
 A run is a dataset at a batch size. ``write_results`` keeps it in a folder of its own,
-``dataset=<dataset>/batch_size=<size>``. Loose files named ``results_<dataset>_<size>.csv`` are read
-as runs too.
+``version=<when>/dataset=<dataset>/batch_size=<size>``. Loose files that are named
+``results_<dataset>_<size>.csv`` are read as runs too.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from batchguard.operators.joins import broadcast_if_small
 from batchguard.operators.latency import RUN
 from batchguard.operators.ordering import number_rows
 from batchguard.runtime import materialize, task_slots
-from batchguard.sources.folders import matching_paths
+from batchguard.sources.folders import VERSION, finished_versions, new_version
 from batchguard.sources.text_files import percent_decoded, read_lines, split_cells
 
 # The cells of a result line, in order.
@@ -29,10 +27,10 @@ RESULT_CELLS = {
 }
 
 LOOSE_FILE = r"results_([^_]+)_([1-9]\d{0,8})\.csv"
-STORED_FILE = r"dataset=([^/]+)/batch_size=(\d+)/[^/]+"
+STORED_FILE = rf"{VERSION}=[^/]+/dataset=([^/]+)/batch_size=(\d+)/[^/]+"
 
-# A longer run is written as several files, whose names sort in step order.
-STEPS_PER_FILE = 250_000
+# A longer run may be written as several files, whose names sort in step order.
+STEPS_PER_FILE = 100_000
 
 
 def lines_of_runs(lines: DataFrame, pattern: str = LOOSE_FILE) -> DataFrame:
@@ -51,14 +49,12 @@ def number_steps(lines: DataFrame) -> DataFrame:
 
 
 def read_result_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed lines of all runs in a folder. A stored run supersedes a loose file of that run."""
+    """The typed lines of each run's newest results in a folder; loose files count as oldest."""
+    versions = [path.rpartition("/")[2] for path in finished_versions(spark, folder)]
     lines = read_lines(spark, folder)
     runs = lines_of_runs(lines)
-    if matching_paths(spark, f"{folder}/dataset=*"):
-        stored = lines_of_runs(lines, STORED_FILE).withColumn("dataset", percent_decoded("dataset"))
-        keys = materialize(stored.select(*RUN).distinct())
-        loose = runs.join(broadcast_if_small(keys, keys.count()), list(RUN), "left_anti")
-        runs = stored.unionByName(loose)
+    if versions:
+        runs = _newest(runs.withColumn(VERSION, F.lit("")).unionByName(_stored(lines, versions)))
     typed = {name: F.col(name).try_cast(data_type) for name, data_type in RESULT_CELLS.items()}
     return split_cells(runs, list(RESULT_CELLS)).withColumns(typed)
 
@@ -69,14 +65,26 @@ def read_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_results(results: DataFrame, folder: str) -> None:
-    """Store runs. Each replaces its own earlier results, and all other runs stay untouched."""
+    """Store runs. Each replaces its own earlier results, and all other runs stay as they are."""
     file_number = quotient(F.col("step"), STEPS_PER_FILE)
-    n_tasks = max(task_slots(results.sparkSession), results.count() // STEPS_PER_FILE)
-    in_order = results.repartitionByRange(n_tasks, *RUN, file_number).sortWithinPartitions(*RUN, "step")
-    replace_csv_partitions(in_order.select(*RUN, *RESULT_CELLS), folder, RUN)
+    in_step_order = (
+        results.repartitionByRange(task_slots(results.sparkSession), *RUN, file_number)
+        .sortWithinPartitions(*RUN, "step")
+        .select(*RUN, *RESULT_CELLS)
+    )
+    in_step_order.write.partitionBy(*RUN).csv(new_version(folder), header=True)
+
+
+def _stored(lines: DataFrame, versions: list[str]) -> DataFrame:
+    return (
+        lines_of_runs(lines, STORED_FILE)
+        .withColumn("dataset", percent_decoded("dataset"))
+        .withColumn(VERSION, F.substring_index("file_name", "/", 1))
+        .where(F.col(VERSION).isin(versions))
+    )
 
 
-def replace_csv_partitions(rows: DataFrame, folder: str, keys: Sequence[str]) -> None:
-    """Write headed CSV with one folder per key. Folders are swapped in only once all is written."""
-    writer = rows.write.partitionBy(*keys).option("partitionOverwriteMode", "dynamic")
-    writer.csv(folder, mode="overwrite", header=True)
+def _newest(runs: DataFrame) -> DataFrame:
+    newest = materialize(runs.groupBy(*RUN).agg(F.max(VERSION).alias(VERSION)))
+    in_force = runs.join(broadcast_if_small(newest, newest.count()), [*RUN, VERSION], "left_semi")
+    return in_force.drop(VERSION)

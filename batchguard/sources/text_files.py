@@ -20,7 +20,7 @@ CSV_DIALECT = {"escape": '"'}
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` (relative to the folder), ``line_no`` and ``line_text`` of all its files."""
+    """All lines in a folder as ``file_name`` (relative to it), ``line_no`` and ``line_text``."""
     return number_lines(scan_lines(spark, spark.read, folder))
 
 
@@ -49,13 +49,17 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     splits = materialize(
         lines.groupBy("file", "split")
         .agg(F.count("*").alias("n_lines"), F.min("id").alias("first_id"))
-        .withColumns({"file_name": percent_decoded("file"), "shift": first_line - F.col("first_id")})
+        .withColumns(
+            {"file_name": percent_decoded("file"), "shift": first_line - F.col("first_id")}
+        )
     )
     text = F.col("value")
     return lines.join(broadcast_if_small(splits, splits.count()), ["file", "split"]).select(
         "file_name",
         (F.col("id") + F.col("shift")).alias("line_no"),
-        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text"),
+        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias(
+            "line_text"
+        ),
     )
 
 

@@ -26,3 +26,12 @@ class CsvIngest(StreamingJob):
     def store(self, piece: DataFrame, load: int) -> None:
         """Number and parse the lines; a file always arrives whole in one micro-batch."""
         super().store(parse_feed_lines(number_lines(piece), self.feed), load)
+
+    def read(self) -> DataFrame:
+        """The typed rows so far; none while no file has landed."""
+        if self.table(self.OUTPUT).loads():
+            return super().read()
+        no_lines = self.spark.createDataFrame(
+            [], "file_name string, line_no long, line_text string"
+        )
+        return parse_feed_lines(no_lines, self.feed)

@@ -12,26 +12,32 @@ from batchguard.operators.joins import rows_with_keys_of
 from batchguard.operators.ordering import number_rows
 from batchguard.operators.profiling import profile_batches
 from batchguard.operators.scaling import assemble_features
-from batchguard.operators.walk_forward import judge_in_order, materialize_timed
+from batchguard.operators.walk_forward import (
+    judge_admitting_accepted,
+    judge_in_order,
+    materialize_timed,
+)
 from batchguard.runtime import materialize
 from batchguard.settings import Damage, ForestSettings, HistoryWindow
 from batchguard.sources.feeds import Feed
+from batchguard.sources.incremental import LOAD
 from batchguard.streaming.job import StreamingJob
 
 KEY = "delivery_id"
-HISTORY_COLUMNS = (KEY, "position", "features")
 
 
 @dataclass(frozen=True)
 class LiveValidation(StreamingJob):
     """Appends one timed verdict per delivery, from deliveries that arrive whole and in id order.
 
-    Every delivery enters the stored history, whatever its verdict, and one that is sent again is
-    ignored. Verdicts do not depend on how many deliveries arrive together.
+    A delivery that is sent again is ignored, and verdicts do not depend on how many deliveries
+    arrive together.
 
     Attributes:
         damage: Turns the job into a live backtest. It then judges a sometimes damaged copy of each
             delivery, learns from the original, and records the truth beside the verdict.
+        admit_flagged: Whether later deliveries are also compared with flagged ones. If not, a
+            flagged delivery leaves a gap in the history window.
     """
 
     OUTPUT = "verdicts"
@@ -40,25 +46,28 @@ class LiveValidation(StreamingJob):
     damage: Damage | None = None
     history: HistoryWindow = HistoryWindow()
     settings: ForestSettings = ForestSettings()
+    admit_flagged: bool = True
 
     def __post_init__(self) -> None:
         if self.damage is not None:
             check_damage(self.feed.schema, self.feed.columns, self.damage)
 
     def store(self, piece: DataFrame, load: int) -> None:
-        """Add the new deliveries to the history, and judge each by those before it."""
-        history = self.table("history")
-        arrived, start, known = materialize_timed(self._profile(piece)), 0, None
-        if earlier := history.loads(before=load):
-            known = history.read(earlier).select(*HISTORY_COLUMNS)
-            arrived = arrived.join(rows_with_keys_of(known, arrived, KEY), KEY, "left_anti")
+        """Judge each new delivery by those before it, and add it to the history."""
+        stored_history = self.table("history")
+        earlier_loads = stored_history.loads(before=load)
+        arrived = materialize_timed(self._profile(piece))
+        if earlier_loads:
+            known = stored_history.read(earlier_loads).drop(LOAD)
             start = known.count()
-        numbered = number_rows(arrived, [KEY], "position")
-        vectors = materialize(numbered.withColumn("position", F.col("position") + start))
-        history.write(vectors.select(*HISTORY_COLUMNS), load)
-        if known is not None:
-            vectors = vectors.unionByName(known, allowMissingColumns=True)
-        super().store(judge_in_order(vectors, self.history, self.settings, start), load)
+            new = arrived.join(rows_with_keys_of(known, arrived, KEY), KEY, "left_anti")
+            vectors = _numbered(new, start).unionByName(known, allowMissingColumns=True)
+        else:
+            start, vectors = 0, _numbered(arrived, 0)
+        judge = judge_in_order if self.admit_flagged else judge_admitting_accepted
+        verdicts = materialize(judge(vectors, self.history, self.settings, start))
+        stored_history.write(verdicts.select(KEY, "position", "features", "admitted"), load)
+        super().store(verdicts.drop("features", "tested_features", "profile_time"), load)
 
     def _profile(self, piece: DataFrame) -> DataFrame:
         rows, columns = self.feed.shape_deliveries(piece), self.feed.columns
@@ -66,3 +75,8 @@ class LiveValidation(StreamingJob):
             return profile_with_damage(materialize(rows), columns, self.damage, KEY)
         profiles = profile_batches(rows, columns, [KEY], also=[batch_time()])
         return assemble_features(profiles, self.feed.features)
+
+
+def _numbered(new: DataFrame, start: int) -> DataFrame:
+    placed = {"position": F.col("position") + start, "admitted": F.lit(True)}
+    return materialize(number_rows(new, [KEY], "position").withColumns(placed))

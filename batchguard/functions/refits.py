@@ -1,12 +1,8 @@
 """Refitting a forest for each of a few consecutive histories, inside one task.
 
 Neighbouring histories differ by a profile or two, so most trees draw the same sample from both. A
-tree's splits are keyed by its sample, which makes it the same tree in both forests: it is grown
+tree's cuts are keyed by its sample, which makes it the same tree in both forests: it is grown
 and walked once. Every forest still depends on nothing but the seed and its own history.
-
-The trees grow on unscaled features. Min-max scaling only shifts and stretches each feature, which
-moves a uniform cut along with the points; what remains of it is that a constant feature is never
-split on.
 """
 
 import math
@@ -18,7 +14,6 @@ import numpy as np
 from batchguard.functions import trees
 from batchguard.functions.arithmetic import as_fraction
 from batchguard.functions.draws import extend_hash
-from batchguard.functions.features import CONSTANT_RANGE
 from batchguard.settings import ForestSettings
 
 
@@ -50,9 +45,7 @@ def judge_each(
     sizes = np.concatenate([np.full(*sample.shape) for sample in samples])
     members = np.concatenate([sample.ravel() for sample in samples])
     depths = trees.depth_limit(sizes)
-    routes = trees.lay_out(
-        trees.grow(points, members, sizes, sample_hashes, depths, CONSTANT_RANGE)
-    )
+    routes = trees.lay_out(trees.grow(points, members, sizes, sample_hashes, depths))
     known_paths = trees.path_lengths(routes, points, routes.roots)
     seconds_per_tree = (time.perf_counter() - began) / len(sizes)
 
@@ -61,14 +54,12 @@ def judge_each(
     for history, forest, regrown, point in zip(histories, forests, samples, tested):
         began = time.perf_counter()
         normal_path = trees.expected_path(regrown.shape[1])
-        known_scores = np.sort(
-            _scores(known_paths[history].take(forest, 1, mode="wrap"), normal_path)
-        )
+        history_paths = known_paths[history].take(forest, axis=1, mode="wrap")
+        known_scores = np.sort(_scores(history_paths, normal_path))
         threshold = known_scores[math.ceil(len(known_scores) * passing_share) - 1]
         fitted = time.perf_counter()
-        (score,) = _scores(
-            trees.path_lengths(routes, point[None], routes.roots[forest]), normal_path
-        )
+        tested_paths = trees.path_lengths(routes, point[None], routes.roots[forest])
+        (score,) = _scores(tested_paths, normal_path)
         train_time = fitted - began + len(regrown) * seconds_per_tree
         verdicts.append(Verdict(score, threshold, train_time, time.perf_counter() - fitted))
     return verdicts
@@ -89,6 +80,7 @@ def _draw_samples(
         own = draws[:, history]
         size = settings.sample_size(own.shape[1])
         sampled = own <= np.partition(own, size - 1)[:, size - 1, None]
+        # The sum of its members' hashes identifies a sample, and then keys the tree's cuts.
         hashes = tree_hashes + sampled @ point_hashes[history]
         changed = np.flatnonzero(hashes != previous)
         forest, previous = forest.copy(), hashes

@@ -2,6 +2,9 @@
 
 All trees advance one level at a time, as flat arrays. Every draw is keyed by its tree and node, so
 a node splits the same way whichever task grows it and whatever grows beside it.
+
+Trees work in the features' own units. Min-max scaling only shifts and stretches a feature, which
+moves a uniform cut along with the points, so scaling them first would give the same paths.
 """
 
 from typing import NamedTuple
@@ -10,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from batchguard.functions.draws import extend_hash, to_uniform
+from batchguard.functions.features import CONSTANT_RANGE
 
 EULER_GAMMA = 0.5772156649
 SCORE_DECIMALS = 9
@@ -30,7 +34,7 @@ class Nodes(NamedTuple):
     node_id: np.ndarray
     size: np.ndarray
     feature: np.ndarray
-    split: np.ndarray
+    cut: np.ndarray
 
 
 class Routes(NamedTuple):
@@ -38,7 +42,7 @@ class Routes(NamedTuple):
 
     roots: np.ndarray
     feature: np.ndarray
-    split: np.ndarray
+    cut: np.ndarray
     right_child: np.ndarray
     path_length: np.ndarray
     height: int
@@ -62,22 +66,21 @@ def expected_path(size: np.ndarray | int) -> np.ndarray:
     return np.where(size > 2, 2 * (np.log(many - 1) + EULER_GAMMA - (many - 1) / many), size - 1)
 
 
-def draw_splits(
+def draw_cuts(
     points: np.ndarray,
     members: np.ndarray,
     sizes: np.ndarray,
     node_hashes: np.ndarray,
-    resolution: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node, a feature that varies in it and a cut between that feature's extremes.
 
     ``members`` lists the nodes' points, node after node. Taking the first varying feature of a
     random sequence is a uniform choice that seldom has to look at whole vectors. Values within
-    ``resolution`` of each other are equal, and a node of equal points gets ``NO_FEATURE``.
+    ``CONSTANT_RANGE`` of each other are equal, and a node of equal points gets ``NO_FEATURE``.
     """
     width = points.shape[1]
     feature = np.full(len(sizes), NO_FEATURE)
-    split = np.full(len(sizes), np.nan)
+    cut = np.full(len(sizes), np.nan)
     pending, tried = np.arange(len(sizes)), 0
     for count in (*BLIND_ATTEMPTS, None):
         if not len(pending):
@@ -88,17 +91,17 @@ def draw_splits(
         starts = sizes.cumsum() - sizes
         low = np.minimum.reduceat(values, starts)
         high = np.maximum.reduceat(values, starts)
-        varies = high - low > resolution
+        varies = high - low > CONSTANT_RANGE
         found = varies.any(axis=1)
         done, first = pending[found], (found, varies.argmax(axis=1)[found])
         low, high = low[first], high[first]
-        cut = np.minimum(low + to_uniform(node_hashes[done]) * (high - low), high)
-        feature[done], split[done] = candidates[first], np.where(cut > low, cut, high)
+        drawn = np.minimum(low + to_uniform(node_hashes[done]) * (high - low), high)
+        feature[done], cut[done] = candidates[first], np.where(drawn > low, drawn, high)
         members = members[~found.repeat(sizes)]
         pending = pending[~found]
         sizes = sizes[~found]
         tried = tried + draws.shape[1]
-    return feature, split
+    return feature, cut
 
 
 def grow(
@@ -107,7 +110,6 @@ def grow(
     sizes: np.ndarray,
     tree_hashes: np.ndarray,
     max_depths: np.ndarray,
-    resolution: float,
     top_node: int = ROOT,
 ) -> Nodes:
     """Grow each tree from ``top_node`` down, and return the nodes by tree and node id.
@@ -118,18 +120,18 @@ def grow(
     levels = []
     while len(sizes):
         feature = np.full(len(sizes), NO_FEATURE)
-        split = np.full(len(sizes), np.nan)
+        cut = np.full(len(sizes), np.nan)
         is_open = (sizes > 1) & (node_id >> max_depths[tree] == 0)
         node_hashes = extend_hash(tree_hashes[tree[is_open]], node_id[is_open])
-        feature[is_open], split[is_open] = draw_splits(
-            points, members[is_open.repeat(sizes)], sizes[is_open], node_hashes, resolution
+        feature[is_open], cut[is_open] = draw_cuts(
+            points, members[is_open.repeat(sizes)], sizes[is_open], node_hashes
         )
-        levels.append((tree, node_id, sizes, feature, split))
+        levels.append((tree, node_id, sizes, feature, cut))
 
         inner = feature != NO_FEATURE
         members, sizes = members[inner.repeat(sizes)], sizes[inner]
         values = _gather(points, members * points.shape[1] + feature[inner].repeat(sizes))
-        goes_left = values < split[inner].repeat(sizes)
+        goes_left = values < cut[inner].repeat(sizes)
         n_left = np.add.reduceat(goes_left, sizes.cumsum() - sizes)
         members = np.concatenate([members.compress(goes_left), members.compress(~goes_left)])
         sizes = np.concatenate([n_left, sizes - n_left])
@@ -150,7 +152,7 @@ def lay_out(nodes: Nodes) -> Routes:
     return Routes(
         roots=np.flatnonzero(is_top),
         feature=np.where(inner, nodes.feature, 0).astype(np.intp),
-        split=np.where(inner, nodes.split, -np.inf),
+        cut=np.where(inner, nodes.cut, -np.inf),
         right_child=right_child,
         path_length=depth + expected_path(nodes.size),
         height=int(depth.max(initial=0)),
@@ -162,7 +164,7 @@ def find_leaves(routes: Routes, points: np.ndarray, rows: np.ndarray, at: np.nda
     offsets, at = (array.copy() for array in np.broadcast_arrays(rows * points.shape[1], at))
     for _ in range(routes.height):
         values = _gather(points, offsets + _gather(routes.feature, at))
-        at = _gather(routes.right_child, at) - (values < _gather(routes.split, at))
+        at = _gather(routes.right_child, at) - (values < _gather(routes.cut, at))
     return at
 
 

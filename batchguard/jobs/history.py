@@ -43,17 +43,13 @@ class BatchHistory:
             pending = pending.where(F.col("row_id") > last.last_row_id)
             if pending.isEmpty():
                 return
-            pending = pending.unionByName(unfinished.read([load - 1]).select(*pending.columns))
+            pending = pending.unionByName(unfinished.read_load(load - 1))
             first_position = (last.batch_id + last.n_rows // self.batch_size) * self.batch_size
 
-        position = F.col("position")
-        batched = materialize(
-            number_rows(pending, ["row_id"], "position").select(
-                "*", batch_of(position + first_position, self.batch_size)
-            )
-        )
-        n_in_full_batches = pending.count() // self.batch_size * self.batch_size
-        unfinished.write(batched.where(position >= n_in_full_batches), load)
+        n_left_over = pending.count() % self.batch_size
+        unfinished.write(pending.orderBy(F.desc("row_id")).limit(n_left_over), load)
+        batch_id = batch_of(F.col("position") + first_position, self.batch_size)
+        batched = number_rows(pending, ["row_id"], "position").select("*", batch_id)
         last_row_id = F.max("row_id").alias("last_row_id")
         profiles.write(profile_batches(batched, self.columns, also=[last_row_id]), load)
 
@@ -64,8 +60,8 @@ class BatchHistory:
     def _last_batch(self, load: int) -> Row | None:
         if load < 1:
             return None
-        batches = self._table("profiles").read([load]).select("batch_id", "n_rows", "last_row_id")
-        return batches.orderBy(F.desc("batch_id")).first()
+        batches = self._table("profiles").read_load(load).orderBy(F.desc("batch_id"))
+        return batches.select("batch_id", "n_rows", "last_row_id").first()
 
     def _table(self, name: str) -> IncrementalTable:
         return IncrementalTable(self.spark, f"{self.folder}/{name}")
@@ -73,7 +69,7 @@ class BatchHistory:
 
 @dataclass(frozen=True)
 class RestatedProfiles:
-    """Profiles by a key, such as a day or a delivery, that rows may still join at any time.
+    """Profiles by a non-null key, such as a day or a delivery, that rows may join at any time.
 
     Exact distinct counts cannot be updated from a profile alone. So merged rows are kept in a
     ledger, and a merge profiles again just the keys that it touches.
@@ -102,17 +98,17 @@ class RestatedProfiles:
         fresh = rows.select("row_id", self.key, *self.columns)
         if merged:
             fresh = materialize(fresh)
-            known = rows_with_keys_of(ledger.read(merged), fresh, self.key)
+            known = rows_with_keys_of(ledger.read(before=load), fresh, self.key)
             fresh = materialize(fresh.join(known, "row_id", "left_anti"))
             if fresh.isEmpty():
                 return
         ledger.write(fresh, load)
 
-        affected = self._marked(ledger.read([*merged, load]), is_merged=True)
+        affected = self._marked(ledger.read(before=load + 1), is_merged=True)
         if self.base is not None:
             affected = affected.unionByName(self._marked(self.base, is_merged=False))
         if merged or self.base is not None:
-            affected = rows_with_keys_of(affected, ledger.read([load]), self.key)
+            affected = rows_with_keys_of(affected, ledger.read_load(load), self.key)
         self.profiles.write(self._profile(affected), load)
 
     def read(self) -> DataFrame:

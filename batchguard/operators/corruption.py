@@ -71,21 +71,9 @@ def choose_cells(
     Exactly ``n_corrupt`` rows of a batch have any. ``facts`` are batch aggregates to add as well.
     """
     check_damage(rows.schema, columns, damage)
-    row = (damage.seed, F.col("row_id"))
-    pool = F.lit(list(columns))
-    count = uniform_index(len(columns), *row, "columns").cast("int") + 1
-    for kind in sorted(FIXED_COUNTS.keys() & damage.kinds):
-        eligible = with_role(rows.schema, columns, CHANGED_ROLES[kind])
-        has_kind = F.col("error_kind") == kind.value
-        pool = F.when(has_kind, F.lit(eligible)).otherwise(pool)
-        count = F.when(has_kind, FIXED_COUNTS[kind]).otherwise(count)
-    lots = F.transform(
-        pool, lambda name: F.struct(keyed_hash(*row, name, "lot"), name.alias("name"))
-    )
-    drawn = F.sort_array(F.slice(F.sort_array(lots)["name"], 1, count))
+    ranked = rank_by_draw(rows, key, uniform(damage.seed, F.col("row_id"), "row"), facts or {})
+    drawn = F.sort_array(_drawn_columns(rows.schema, columns, damage))
     chosen = F.when(F.col("draw_rank") <= F.col("n_corrupt"), drawn).otherwise(F.array())
-
-    ranked = rank_by_draw(rows, key, uniform(*row, "row"), facts or {})
     return plan_damage(ranked, damage, key).withColumn("chosen_columns", chosen).drop("draw_rank")
 
 
@@ -109,7 +97,8 @@ def corrupt_batches(
         by_type[rows.schema[name].dataType].append(name)
 
     # Only chosen rows pay for new values, which come as one array per data type.
-    is_chosen, new_values, cells = F.size("chosen_columns") > 0, {}, {}
+    is_chosen = F.size("chosen_columns") > 0
+    new_values, cells = {}, {}
     for number, alike in enumerate(by_type.values()):
         array = f"_new_{number}"
         new_values[array] = F.when(is_chosen, errors.new_values(alike))
@@ -118,7 +107,7 @@ def corrupt_batches(
     prepared = chosen.withColumns(new_values)
     if keep_originals:
         prepared = _beside_originals(prepared)
-        labels = [*labels, "is_original"]
+        labels.append("is_original")
     return prepared.withColumns(cells).select(*map(quoted, rows.columns), *labels)
 
 
@@ -130,9 +119,25 @@ def inject(
     return damaged.drop("ground_truth", "error_kind")
 
 
+def _drawn_columns(schema: StructType, columns: Sequence[str], damage: Damage) -> Column:
+    """The first few of the columns that the row's kind of error may draw, in a random order."""
+    row = (damage.seed, F.col("row_id"))
+    pool = F.lit(list(columns))
+    count = uniform_index(len(columns), *row, "columns").cast("int") + 1
+    for kind in sorted(FIXED_COUNTS.keys() & damage.kinds):
+        eligible = with_role(schema, columns, CHANGED_ROLES[kind])
+        has_kind = F.col("error_kind") == kind.value
+        pool = F.when(has_kind, F.lit(eligible)).otherwise(pool)
+        count = F.when(has_kind, FIXED_COUNTS[kind]).otherwise(count)
+
+    def with_lot(name: Column) -> Column:
+        return F.struct(keyed_hash(*row, name, "lot"), name.alias("name"))
+
+    return F.slice(F.sort_array(F.transform(pool, with_lot))["name"], 1, count)
+
+
 def _beside_originals(chosen: DataFrame) -> DataFrame:
     copies = F.when(F.col("ground_truth") == 1, F.lit([True, False])).otherwise(F.lit([True]))
     untouched = F.when(F.col("is_original"), F.array()).otherwise(F.col("chosen_columns"))
-    return chosen.withColumn("is_original", F.explode(copies)).withColumn(
-        "chosen_columns", untouched
-    )
+    doubled = chosen.withColumn("is_original", F.explode(copies))
+    return doubled.withColumn("chosen_columns", untouched)

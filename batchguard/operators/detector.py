@@ -3,23 +3,25 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchguard.functions.arithmetic import share_rounded_up
-from batchguard.functions.features import feature_at, feature_vector
-from batchguard.operators.forest import grow_forest, score_vectors
-from batchguard.operators.joins import attach_facts
+from batchguard.functions.features import min_max_scaled
+from batchguard.operators.forest_growth import grow_forest
+from batchguard.operators.forest_scoring import score_vectors
+from batchguard.operators.joins import attach_facts, broadcast_if_small, with_group_size
 from batchguard.operators.ordering import number_rows
-from batchguard.operators.scaling import apply_bounds, fit_bounds
+from batchguard.operators.scaling import assemble_features, fit_bounds
 from batchguard.runtime import materialize
 from batchguard.settings import ForestSettings
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest with the bounds that scale its input; one of each per group ``by``."""
+    """A fitted forest with the bounds of its history's features; one of each per group ``by``."""
 
     features: Sequence[str]
     bounds: DataFrame
@@ -27,10 +29,19 @@ class Forest:
     by: Sequence[str] = ()
 
     def score(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """Add ``n_history``, ``mean_path`` and ``outlier_score`` to rows that have the features."""
-        vectors = rows.withColumn("features", feature_vector(self.features))
-        scaled = apply_bounds(vectors, self.bounds, self.features, self.by).drop("features")
-        return score_vectors(scaled, self.nodes, id_column, self.by).drop("scaled")
+        """Replace the rows' feature columns by their ``mean_path`` and ``outlier_score``."""
+        vectors = assemble_features(rows, self.features)
+        return score_vectors(vectors, self.nodes, id_column, self.by).drop("features")
+
+    def described_nodes(self) -> DataFrame:
+        """The nodes with their ``feature`` by name, and their scaled cut as ``split_value``."""
+        keys = [*self.by, "feature_index"]
+        bounds = self.bounds.select(*keys, "feature", "lo", "hi")
+        return (
+            self.nodes.join(broadcast_if_small(bounds, bounds.count()), keys, "left")
+            .withColumn("split_value", min_max_scaled(F.col("cut"), F.col("lo"), F.col("hi")))
+            .drop("lo", "hi")
+        )
 
 
 @dataclass(frozen=True)
@@ -41,9 +52,9 @@ class Detector:
     thresholds: DataFrame
 
     def flag(self, scored: DataFrame) -> DataFrame:
-        """Add ``threshold`` and the 0/1 ``prediction`` to rows that the forest has scored."""
+        """Add ``n_history``, ``threshold`` and the 0/1 ``prediction`` to scored rows."""
         facts = self.thresholds.select(*self.forest.by, "n_history", "threshold")
-        judged = attach_facts(scored.drop("n_history"), facts, self.forest.by, "n_history")
+        judged = attach_facts(scored, facts, self.forest.by, "n_history")
         return judged.withColumn("prediction", is_outlier().cast("int"))
 
     def judge(self, rows: DataFrame, id_column: str) -> DataFrame:
@@ -64,14 +75,10 @@ def fit_forest(
     by: Sequence[str] = (),
     list_members: bool = False,
 ) -> Forest:
-    """Learn bounds and trees from a history, which is read twice. Missing features count as 0."""
-    vectors = history.select(*by, id_column, feature_vector(features).alias("features"))
-    bounds = materialize(fit_bounds(vectors, features, by))
-    largest_history = bounds.agg(F.max("n_history")).first()[0] or 0
-    scaled = apply_bounds(vectors, bounds, features, by)
-    nodes = grow_forest(scaled, id_column, largest_history, settings, by, list_members)
-    named_nodes = nodes.withColumn("feature", feature_at(features, F.col("feature_index")))
-    return Forest(features, bounds, materialize(named_nodes), by)
+    """Learn from a history, which is read several times. Missing features count as 0."""
+    vectors = assemble_features(history, features).select(*by, id_column, "features")
+    nodes = materialize(grow_forest(vectors, id_column, settings, by, list_members))
+    return Forest(features, materialize(fit_bounds(vectors, features, by)), nodes, by)
 
 
 def fit_thresholds(
@@ -81,7 +88,7 @@ def fit_thresholds(
 
     The rank is exact: an approximate percentile would change with the partitioning.
     """
-    known = scored.where(F.col("outlier_score").isNotNull())
+    known, _ = with_group_size(scored.where(F.col("outlier_score").isNotNull()), by, "n_history")
     wanted = (
         F.struct(
             F.lit(share).alias("contamination"),
@@ -104,9 +111,9 @@ def fit_detector(
     settings: ForestSettings = ForestSettings(),
     by: Sequence[str] = (),
 ) -> tuple[Detector, DataFrame]:
-    """Fit a forest and its threshold; also return the scored history, without its features."""
+    """Fit a forest and its threshold; also return the scored history."""
     forest = fit_forest(history, features, id_column, settings, by)
-    scored = materialize(forest.score(history, id_column).drop(*features))
+    scored = materialize(forest.score(history, id_column))
     thresholds = fit_thresholds(scored, id_column, [settings.contamination], by)
     return Detector(forest, materialize(thresholds)), scored
 
@@ -148,22 +155,23 @@ def trim_outliers(
     Gives each row's last verdict: ``last_round`` (the fit that gave it, or 0 if none could be
     made), ``outlier_score``, ``threshold`` and ``removed``.
     """
-    remaining, settled = history, []
-    for refit in range(1, max_refits + 1):
+    remaining = materialize(assemble_features(history, features).select(id_column, "features"))
+    settled = []
+    for refit in count(1):
         fresh = replace(settings, seed=settings.seed + refit - 1)
-        detector, scored = fit_detector(remaining, features, id_column, fresh)
-        verdicts = materialize(
-            detector.flag(scored).select(
-                id_column,
-                F.when(F.col("threshold").isNull(), 0).otherwise(refit).alias("last_round"),
-                "outlier_score",
-                "threshold",
-                is_outlier().eqNullSafe(True).alias("removed"),
-            )
+        nodes = materialize(grow_forest(remaining, id_column, fresh))
+        scored = materialize(score_vectors(remaining, nodes, id_column))
+        fitted = fit_thresholds(scored, id_column, [settings.contamination]).first()
+        threshold = F.lit(fitted.threshold if fitted else None).cast("double")
+        is_removed = (F.col("outlier_score") > threshold).eqNullSafe(True)
+        verdicts = scored.select(
+            id_column,
+            F.lit(refit if fitted else 0).alias("last_round"),
+            "outlier_score",
+            threshold.alias("threshold"),
+            is_removed.alias("removed"),
         )
-        removed = verdicts.where("removed")
-        if refit == max_refits or removed.isEmpty():
+        if refit >= max_refits or verdicts.where("removed").count() == 0:
             return reduce(DataFrame.unionByName, settled, verdicts)
-        settled.append(removed)
-        remaining = materialize(remaining.join(removed, id_column, "left_anti"))
-    raise ValueError("max_refits must be at least 1")
+        settled.append(verdicts.where("removed"))
+        remaining = scored.where(~is_removed).select(id_column, "features")

@@ -30,13 +30,23 @@ def attach_facts(rows: DataFrame, facts: DataFrame, by: Sequence[str], weight: s
     if not by:
         return attach_totals(rows, facts)
     keys = list(by)
-    heavy = F.broadcast(materialize(facts.orderBy(F.desc(weight)).limit(MAX_BROADCAST_GROUPS)))
-    if heavy.count() < MAX_BROADCAST_GROUPS:
+    heaviest = materialize(facts.orderBy(F.desc(weight)).limit(MAX_BROADCAST_GROUPS))
+    heavy = F.broadcast(heaviest)
+    if heaviest.count() < MAX_BROADCAST_GROUPS:
         return rows.join(heavy, keys, "left")
     light = rows.join(heavy, keys, "left_anti").join(facts, keys, "left")
     return rows.join(heavy, keys).unionByName(light)
 
 
+def with_group_size(rows: DataFrame, by: Sequence[str], name: str) -> tuple[DataFrame, int]:
+    """Add the number of rows in each row's group; also return that of the largest group."""
+    if not by:
+        size = rows.count()
+        return rows.withColumn(name, F.lit(size or None).cast("long")), size
+    sizes = materialize(rows.groupBy(*by).agg(F.count("*").alias(name)))
+    return attach_facts(rows, sizes, by, name), sizes.agg(F.max(name)).first()[0] or 0
+
+
 def rows_with_keys_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in ``other``. The range of those keys prunes the scan."""
     keys = materialize(other.select(key).distinct())

@@ -92,8 +92,8 @@ class _Ranges:
     ) -> None:
         self.order = [named(key) if isinstance(key, str) else key for key in order_by]
         self.groups = [named(key) for key in partition_by]
-        parts = self.groups + self.order
-        keyed = rows.withColumns({KEY: _struct(parts) if parts[1:] else parts[0], RANGE: F.lit(0)})
+        sort_key = self.groups + self.order
+        keyed = rows.withColumn(KEY, _struct(sort_key) if len(sort_key) > 1 else sort_key[0])
         boundaries = _sample_boundaries(keyed.select(KEY))
         self.count = len(boundaries) + 1
         self.rows = _search_range(keyed, boundaries).drop(KEY)
@@ -102,47 +102,49 @@ class _Ranges:
         self, aggregates: Mapping[str, Running], skip: Column | None = None
     ) -> DataFrame:
         """Add the running aggregates, leaving out ranges whose carried totals meet ``skip``."""
-        earlier = _earlier_rows([*self.groups, RANGE], self.order)
-        within_range = {name: a.aggregate(a.value).over(earlier) for name, a in aggregates.items()}
         if self.count == 1:
-            alone = {
-                name: a.combine(F.lit(None), within_range[name]) for name, a in aggregates.items()
-            }
-            return self.rows.withColumns(alone).drop(RANGE)
+            totals = {name: a.combine(F.lit(None), F.col(name)) for name, a in aggregates.items()}
+            return self._within_ranges(self.rows, aggregates).withColumns(totals).drop(RANGE)
 
-        rows = self.rows
         carried = F.broadcast(self._carried_totals(aggregates))
-        same_part = (F.col(RANGE) == F.col(CARRIED_INTO)) & (_struct(self.groups) == F.col(GROUP))
+        inherits = (F.col(RANGE) == F.col(CARRIED_INTO)) & (_struct(self.groups) == F.col(GROUP))
+        rows = self.rows
         if skip is not None:
-            rows = rows.join(carried.where(skip), same_part, "left_anti")
-        overall = {
+            rows = rows.join(carried.where(skip), inherits, "left_anti")
+        totals = {
             name: a.combine(F.col(CARRIED)[name], F.col(name)) for name, a in aggregates.items()
         }
         return (
-            rows.repartitionById(self.count, RANGE)
-            .withColumns(within_range)
-            .join(carried, same_part, "left")
-            .withColumns(overall)
+            self._within_ranges(rows.repartitionById(self.count, RANGE), aggregates)
+            .join(carried, inherits, "left")
+            .withColumns(totals)
             .drop(RANGE, *carried.columns)
         )
 
+    def _within_ranges(self, rows: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
+        earlier = _earlier_rows([*self.groups, RANGE], self.order)
+        return rows.withColumns(
+            {name: a.aggregate(a.value).over(earlier) for name, a in aggregates.items()}
+        )
+
     def _carried_totals(self, aggregates: Mapping[str, Running]) -> DataFrame:
         """What each range inherits from earlier ones, in at most ``2 * MAX_RANGES`` rows."""
         totals = F.struct(*(a.aggregate(a.value).alias(name) for name, a in aggregates.items()))
-        parts = self.rows.groupBy(RANGE, _struct(self.groups).alias(GROUP)).agg(
-            totals.alias("totals")
-        )
         # Only the first and the last group of a range can reach into another range.
         part = F.struct(GROUP, "totals")
         ends = F.array_distinct(F.array(F.min(part), F.max(part)))
-        parts = parts.groupBy(RANGE).agg(ends.alias("ends")).select(RANGE, F.inline("ends"))
         earlier = _earlier_rows([GROUP], [RANGE])
         inherited = (
             a.aggregate(F.col("totals")[name]).over(earlier).alias(name)
             for name, a in aggregates.items()
         )
-        return parts.select(
-            F.col(RANGE).alias(CARRIED_INTO), GROUP, F.struct(*inherited).alias(CARRIED)
+        return (
+            self.rows.groupBy(RANGE, _struct(self.groups).alias(GROUP))
+            .agg(totals.alias("totals"))
+            .groupBy(RANGE)
+            .agg(ends.alias("ends"))
+            .select(RANGE, F.inline("ends"))
+            .select(F.col(RANGE).alias(CARRIED_INTO), GROUP, F.struct(*inherited).alias(CARRIED))
         )
 
 
@@ -154,7 +156,7 @@ def _sample_boundaries(keys: DataFrame) -> list:
     if n_ranges < 2:
         return []
     n_samples = min(n_ranges * SAMPLES_PER_RANGE, MAX_SAMPLES, n_rows)
-    sample = keys.sample(n_samples / n_rows, seed=0).orderBy(KEY).limit(2 * n_samples)
+    sample = keys.sample(n_samples / n_rows, seed=0).repartition(1).sortWithinPartitions(KEY)
     ranked = sample.select(F.to_json(F.struct(KEY))).collect()
     spacing = len(ranked) // n_ranges + 1
     return [json.loads(as_json)[KEY] for (as_json,) in ranked[spacing::spacing]]
@@ -162,7 +164,11 @@ def _sample_boundaries(keys: DataFrame) -> list:
 
 def _search_range(keyed: DataFrame, boundaries: list) -> DataFrame:
     """A binary search, unrolled so that it compiles: each step appends one bit to the range."""
+    if not boundaries:
+        # Always 0. With a literal, Spark would warn of one large window over these few rows.
+        return keyed.withColumn(RANGE, F.hash(KEY) % 1)
     pivot_type = ArrayType(keyed.schema[KEY].dataType)
+    keyed = keyed.withColumn(RANGE, F.lit(0))
     for bit in reversed(range(len(boundaries).bit_length())):
         pivots = json.dumps(boundaries[2**bit - 1 :: 2 ** (bit + 1)])
         reached = F.get(F.from_json(F.lit(pivots), pivot_type), RANGE) <= F.col(KEY)

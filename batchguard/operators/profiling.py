@@ -36,12 +36,13 @@ STACKED_NAMES = {
     "pcidx": "pcidx",
 }
 
+# Rounding in sums and merges must not make a column of one large value look as if it varied.
 _AGGREGATES = {
-    "completeness": "count({}) / count(*)",
-    "max": "double(max({}))",
-    "mean": "avg(double({}))",
-    "min": "double(min({}))",
-    "stddev": "stddev_samp({})",
+    "completeness": "count({0}) / count(*)",
+    "max": "double(max({0}))",
+    "mean": "if(min({0}) = max({0}), double(min({0})), avg(double({0})))",
+    "min": "double(min({0}))",
+    "stddev": "if(min({0}) = max({0}) AND count({0}) > 1, 0D, stddev_samp({0}))",
 }
 
 
@@ -90,16 +91,14 @@ def stack_profiles(profiles: DataFrame, schema: StructType, columns: Sequence[st
 
     def entry(column: str) -> Column:
         role = role_of(schema[column].dataType)
-        fields = [
-            F.lit(column).alias("column_name"), F.lit(role.value).alias("column_role"), "n_rows"
-        ]
+        statistics = []
         for statistic, stacked_name in STACKED_NAMES.items():
-            source = f"{column}_{statistic}"
-            applies = statistic in STATISTICS[role] and source in profiled
-            fields.append(
-                F.expr(f"{quoted(source) if applies else 'double(NULL)'} AS {stacked_name}")
-            )
-        return F.struct(*fields)
+            feature = f"{column}_{statistic}"
+            applies = statistic in STATISTICS[role] and feature in profiled
+            source = quoted(feature) if applies else "double(NULL)"
+            statistics.append(F.expr(f"{source} AS {stacked_name}"))
+        labels = F.lit(column).alias("column_name"), F.lit(role.value).alias("column_role")
+        return F.struct(*labels, "n_rows", *statistics)
 
     keys = profiles.drop("n_rows", *feature_names(schema, columns)).columns
     return profiles.select(*map(quoted, keys), F.inline(F.array(*map(entry, columns))))
@@ -108,12 +107,10 @@ def stack_profiles(profiles: DataFrame, schema: StructType, columns: Sequence[st
 def _aggregate(column: str, statistic: str, exact_distinct: bool, are_small: bool) -> Column:
     """Small batches keep their distinct values as a set; large ones are shuffled by value."""
     name, cell = f"{column}_{statistic}", quoted(column)
+    if statistic == "pcidx" and are_small:
+        return highest_peculiarity(F.collect_set(cell)).alias(name)
     if statistic == "pcidx":
-        text = F.col(cell)
-        highest = highest_peculiarity(F.collect_set(text)) if are_small else F.max(
-            peculiarity(text)
-        )
-        return highest.alias(name)
+        return F.max(peculiarity(F.col(cell))).alias(name)
     if statistic == DISTINCT:
         exact = f"size(collect_set({cell}))" if are_small else f"count(DISTINCT {cell})"
         distinct = exact if exact_distinct else f"approx_count_distinct({cell})"

@@ -5,12 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchguard.functions.features import (
-    feature_at,
-    feature_vector,
-    is_constant,
-    min_max_scaled_sql,
-)
+from batchguard.functions.features import feature_at, feature_vector, is_constant, min_max_scaled
 from batchguard.operators.joins import attach_facts
 
 
@@ -34,22 +29,14 @@ def fit_bounds(vectors: DataFrame, features: Sequence[str], by: Sequence[str] =
     )
 
 
-def apply_bounds(
-    vectors: DataFrame, bounds: DataFrame, features: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
+def apply_bounds(vectors: DataFrame, bounds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the vector ``scaled`` and the bounds' ``n_history``; both are null without a history."""
     packed = bounds.groupBy(*by, "n_history").agg(
         F.sort_array(F.collect_list(F.struct("feature_index", "lo", "hi"))).alias("_bounds")
     )
-    # Spelled out entry by entry, this compiles; a lambda over the arrays would be interpreted.
-    entries = (
-        min_max_scaled_sql(f"features[{place}]", f"_bounds[{place}].lo", f"_bounds[{place}].hi")
-        for place in range(len(features))
-    )
-    scaled = F.expr(f"if(n_history IS NULL, NULL, array({', '.join(entries)}))")
-    return attach_facts(vectors, packed, by, "n_history").withColumn("scaled", scaled).drop(
-        "_bounds"
-    )
+    scaled = F.zip_with("features", "_bounds", lambda x, b: min_max_scaled(x, b["lo"], b["hi"]))
+    bounded = attach_facts(vectors, packed, by, "n_history")
+    return bounded.withColumn("scaled", scaled).drop("_bounds")
 
 
 def one_row_per_feature(

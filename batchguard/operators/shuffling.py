@@ -42,9 +42,8 @@ def _rank_in_slices(drawn: DataFrame, key: str, facts: Mapping[str, Column]) ->
     batches = keyed.groupBy(BATCH).agg(*(fact.alias(name) for name, fact in facts.items()))
     n_slices = F.ceil(F.col("n_rows") / SMALL_BATCH_ROWS) + 4 * task_slots(drawn.sparkSession)
     # There are at most MAX_LARGE_BATCHES large batches, so their facts can be broadcast.
-    sliced = keyed.join(F.broadcast(materialize(batches)), BATCH).withColumn(
-        SLICE, F.floor(F.col(DRAW) * F.least(n_slices, F.lit(MAX_SLICES)))
-    )
+    sized = keyed.join(F.broadcast(materialize(batches)), BATCH)
+    sliced = sized.withColumn(SLICE, F.floor(F.col(DRAW) * F.least(n_slices, F.lit(MAX_SLICES))))
     earlier = Window.partitionBy(BATCH).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.zeroifnull(F.sum("count").over(earlier)).alias(BEFORE)
     offsets = sliced.groupBy(BATCH, SLICE).count().select(BATCH, SLICE, rows_before)

@@ -1,4 +1,8 @@
-"""Queries that damage feeds on purpose, in batches of 100, and look at what the damage did."""
+"""Queries that damage feeds on purpose, in batches of 100, and look at what the damage did.
+
+The queries for a single kind of error return every row of their feed. In each batch they pick
+between one row and a tenth of the rows, and name the cells drawn there in ``chosen_columns``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +17,17 @@ from batchguard.sources.tables import read_table
 
 
 def plan_corruption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which retail batches to damage, with which kind of error and in how many rows."""
-    batches = RETAIL.load_batches(spark, data_dir).groupBy("batch_id").agg(
-        F.count("*").alias("n_rows")
-    )
+    """The label of each retail batch, before any row is touched.
+
+    About 40% are marked as damaged, and these get a kind of error and a number of rows.
+    """
+    rows = RETAIL.load_batches(spark, data_dir)
+    batches = rows.groupBy("batch_id").agg(F.count("*").alias("n_rows"))
     return corruption.plan_damage(batches, Damage())
 
 
 def choose_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sample of cells to damage in every delivery, from a single row to a large backfill."""
+    """One row for each cell that would be hit if every delivery were damaged."""
     rows = RETAIL.shape_deliveries(read_table(spark, data_dir, "incoming_lines"))
     everywhere = Damage([ErrorKind.NULLS], probability=1.0)
     chosen = corruption.choose_cells(rows, RETAIL.columns, everywhere, "delivery_id")
@@ -29,17 +35,17 @@ def choose_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retail lines with explicit missing values in every batch."""
+    """Retail lines whose chosen cells are null."""
     return _inject(spark, data_dir, RETAIL, ErrorKind.NULLS)
 
 
 def inject_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retail lines with disguised missing values in every batch: 'NONE' and 99999."""
+    """Retail lines whose chosen cells hold ``NONE`` or 99999, as a careless export would write."""
     return _inject(spark, data_dir, RETAIL, ErrorKind.PLACEHOLDERS)
 
 
 def inject_noise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Power readings with some numbers drawn far more widely than their batch's own spread."""
+    """Power readings whose chosen cells are redrawn with two to five times their batch's spread."""
     return _inject(spark, data_dir, HOUSEHOLD, ErrorKind.NOISE).drop("event_time")
 
 
@@ -61,7 +67,7 @@ def inject_typos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrupt_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retail feed stored as a labelled test set, in which some batches have an error."""
+    """The retail lines after the damage of ``plan_corruption``, as stored with their labels."""
     batched = RETAIL.load_batches(spark, data_dir).drop("row_position")
     stored = store_test_set(batched, RETAIL.columns, Damage(), scratch_folder(spark, "test-set"))
     labels = ("ground_truth", "error_kind", "chosen_columns")
@@ -69,12 +75,19 @@ def corrupt_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corruption_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What really changed in each batch of that test set, to find labels with nothing behind."""
+    """How many rows and cells of each batch in ``corrupt_batches`` differ from the original.
+
+    Damage can miss, as when a typo lands on a capital letter. No detector could find those batches,
+    which are marked ``is_silent``.
+    """
     return audit_damage(RETAIL.load_batches(spark, data_dir), RETAIL.columns, Damage())
 
 
 def corruption_profile_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which statistics each kind of error moves, and so which ones the detector can see."""
+    """For each kind of error and each feature, how often and how much the damage changes it.
+
+    An error that moves no feature is invisible to any model of the profiles.
+    """
     return profile_shifts(RETAIL.load_batches(spark, data_dir), RETAIL.columns, Damage())
 
 

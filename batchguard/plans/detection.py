@@ -13,24 +13,27 @@ from batchguard.plans import profiles
 from batchguard.runtime import materialize, scratch_folder, spread
 from batchguard.sources.feeds import COMPRESSOR, HOUSEHOLD, RETAIL
 from batchguard.sources.models import load_forest, save_detector, save_forest
-from batchguard.sources.tables import read_table
+from batchguard.sources.tables import read_as_stored, read_table
 
 VERDICT = ("outlier_score", "threshold", "prediction")
 SWEPT_CONTAMINATIONS = (0.01, 0.02, 0.05, 0.1, 0.2)
 
 
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored isolation forest of the retail history, one row per node."""
+    """The nodes of a forest fitted to all retail profiles, which is also stored.
+
+    ``split_value`` is on the 0..1 scale of the history's bounds, and each leaf lists its batches.
+    """
     past = materialize(profiles.profile_retail(spark, data_dir))
     forest = detector.fit_forest(past, RETAIL.features, list_members=True)
     save_forest(forest, scratch_folder(spark, "model"))
-    return forest.nodes.select(
+    return forest.described_nodes().select(
         "tree_id", "node_id", "depth", "feature", "split_value", "node_size", "members"
     )
 
 
 def score_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every retail batch's outlier score from that forest, loaded back from storage."""
+    """The mean path and the score of each retail batch in that forest, once it is loaded back."""
     past = materialize(profiles.profile_retail(spark, data_dir))
     model_dir = scratch_folder(spark, "model")
     save_forest(detector.fit_forest(past, RETAIL.features), model_dir)
@@ -39,14 +42,20 @@ def score_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_outlier_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit of the whole compressor feed that flags its most unusual 1% of batches."""
+    """Verdicts on all compressor batches from one forest fitted to those same batches.
+
+    This looks back on a feed as a whole, and flags at most one batch in a hundred.
+    """
     batches = materialize(profiles.profile_compressor(spark, data_dir))
     fitted, scored = detector.fit_detector(batches, COMPRESSOR.features)
     return fitted.flag(scored).select("batch_id", "n_rows", *VERDICT)
 
 
 def outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most unusual 1% of single compressor readings, from a model that is then stored."""
+    """Verdicts on single compressor readings, from a forest fitted to their raw signals.
+
+    At most one usable reading in a hundred is flagged. The model is stored as well.
+    """
     readings = spread(read_table(spark, data_dir, COMPRESSOR.table))
     fitted, verdicts = flag_readings(readings, COMPRESSOR.columns)
     save_detector(fitted, scratch_folder(spark, "model"))
@@ -54,15 +63,15 @@ def outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded verdict on each new delivery, from a stored model of the retail feed's past."""
-    delivered = read_table(spark, data_dir, "incoming_lines")
+    """One recorded verdict per delivery, from a stored model of the retail table."""
+    delivered = read_as_stored(spark, data_dir, "incoming_lines")
     model_dir = _retail_model(spark, data_dir)
     return deliveries.record_verdicts(delivered, RETAIL, model_dir, scratch_folder(spark, "gate"))
 
 
 def gate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered row once, as published or as held in quarantine with its delivery."""
-    delivered = read_table(spark, data_dir, "incoming_lines")
+    """The delivered rows as read back from the gate, each with the ``destination`` it went to."""
+    delivered = read_as_stored(spark, data_dir, "incoming_lines")
     out_dir = scratch_folder(spark, "gate")
     deliveries.gate_deliveries(delivered, RETAIL, _retail_model(spark, data_dir), out_dir)
     return deliveries.read_gated(spark, out_dir).select(
@@ -71,10 +80,10 @@ def gate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many deliveries and rows each contamination would hold back, to choose an alarm rate."""
+    """The threshold at 1, 2, 5, 10 and 20% contamination, and what it would send to quarantine."""
     past = materialize(profiles.profile_retail(spark, data_dir))
     forest = detector.fit_forest(past, RETAIL.features)
-    known = materialize(forest.score(past, "batch_id").drop(*RETAIL.features))
+    known = materialize(forest.score(past, "batch_id"))
     arrived = forest.score(profiles.profile_deliveries(spark, data_dir), "delivery_id")
     return detector.sweep_contamination(known, "batch_id", arrived, SWEPT_CONTAMINATIONS).select(
         F.round(F.col("contamination") * 100).cast("int").alias("contamination_pct"),
@@ -86,7 +95,10 @@ def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_per_meter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each meter's newest full batch, judged by a model of that meter's own past."""
+    """One verdict per meter, on its latest 100 readings that make a full batch.
+
+    Households differ too much to share a model. A meter is judged once it has 11 earlier batches.
+    """
     batch_size = 100
     readings = HOUSEHOLD.load(spark, data_dir, "meter_id").where(F.col("meter_id").isNotNull())
     batched = assign_batches(readings, batch_size=batch_size, per=["meter_id"])
@@ -99,13 +111,20 @@ def validate_per_meter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trim_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The household history cleaned by refitting and dropping its outliers up to five times."""
+    """Which household profiles survive up to five refits that each drop the top 1% of scores.
+
+    Gross outliers stretch the ranges and hide milder ones, hence the refits. The survivors are
+    stored as a new history.
+    """
     unvetted = profiles.profile_household(spark, data_dir)
     return history.trim_history(unvetted, HOUSEHOLD.features, scratch_folder(spark, "history"))
 
 
 def validate_accepted_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retail days judged in turn; flagged days stay out of the history, so they set no norm."""
+    """Verdicts on the retail days in date order, each against the earlier days that passed.
+
+    The first 11 days pass unjudged. The days that passed are stored as a new history.
+    """
     days = profiles.profile_days(spark, data_dir)
     history_path = scratch_folder(spark, "history")
     verdicts = history.build_accepted_history(days, RETAIL.features, history_path, "event_day")
@@ -114,5 +133,5 @@ def validate_accepted_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _retail_model(spark: SparkSession, data_dir: str) -> str:
     model_dir = scratch_folder(spark, "model")
-    deliveries.train_model(read_table(spark, data_dir, RETAIL.table), RETAIL, model_dir)
+    deliveries.train_model(read_as_stored(spark, data_dir, RETAIL.table), RETAIL, model_dir)
     return model_dir

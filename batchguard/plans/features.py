@@ -12,7 +12,7 @@ from batchguard.sources.tables import store_table
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each retail profile as one vector in a fixed order; ``n_filled`` nulls became 0."""
+    """Each retail profile as an unscaled vector of 27, and how many of its nulls were set to 0."""
     return profiles.profile_retail(spark, data_dir).select(
         "batch_id",
         feature_vector(RETAIL.features).alias("features"),
@@ -21,35 +21,48 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored lowest and highest value of each feature in the retail history."""
+    """The scaling bounds of the retail history as they are stored: one row per feature."""
     return _stored_retail_bounds(spark, data_dir).drop("feature_index")
 
 
 def apply_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of new deliveries, scaled with bounds from the retail history alone."""
+    """Each feature of each delivery, raw and scaled by the retail history's bounds.
+
+    A value below 0 or above 1 lies outside everything that the history has seen.
+    """
     vectors = scaling.assemble_features(
         profiles.profile_deliveries(spark, data_dir), RETAIL.features
     )
-    scaled = scaling.apply_bounds(vectors, _stored_retail_bounds(spark, data_dir), RETAIL.features)
+    scaled = scaling.apply_bounds(vectors, _stored_retail_bounds(spark, data_dir))
     return scaling.one_row_per_feature(
         scaled, "delivery_id", RETAIL.features, raw_value="features", scaled_value="scaled"
     )
 
 
 def walk_forward_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every household profile scaled with bounds from all batches before it, and none after."""
+    """Each feature of each household batch, scaled by its extremes in all earlier batches.
+
+    The first 11 batches only provide bounds.
+    """
     history = materialize(profiles.profile_household(spark, data_dir))
     return drift.scale_by_history(_values(history, HOUSEHOLD), HistoryWindow(limit=None))
 
 
 def changed_constant_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compressor statistics, such as full completeness, that never varied and suddenly change."""
+    """The compressor features that held one value for up to 199 batches and then left it.
+
+    The first null in a column is a typical case. It does not show in a score, since no tree has a
+    cut on such a feature.
+    """
     values = _values(profiles.profile_compressor(spark, data_dir), COMPRESSOR)
     return drift.changed_constants(values, HistoryWindow())
 
 
 def out_of_range_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each household batch, the three statistics furthest outside their history's range."""
+    """Up to three features per household batch that overshoot the last 199 batches the most.
+
+    This is where to look first when a batch is flagged.
+    """
     values = _values(profiles.profile_household(spark, data_dir), HOUSEHOLD)
     return drift.furthest_out_of_range(values, HistoryWindow())
 

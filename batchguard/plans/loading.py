@@ -14,22 +14,36 @@ from batchguard.sources.tables import read_table
 
 
 def load_retail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retail lines shaped for validation: a numeric invoice number, an event time, no customer."""
+    """The retail table as the detector sees it, with one row per line.
+
+    The invoice number is read as a number, so a cancellation such as ``C123`` has none. The invoice
+    date becomes ``event_time``, and the customer is left out.
+    """
     return RETAIL.load(spark, data_dir)
 
 
 def load_household(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Power readings with one event time, from their day-first date text and their time text."""
+    """The power table as the detector sees it, with one row per reading.
+
+    ``event_time`` is put together from the date and time texts, and is null unless both are valid.
+    """
     return HOUSEHOLD.load(spark, data_dir)
 
 
 def load_compressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compressor readings shaped for validation: finite signals, and no logger's counter."""
+    """The compressor table as the detector sees it, with one row per reading.
+
+    Signals that are NaN or infinite become null, and the logger's own counter is left out.
+    """
     return COMPRESSOR.load(spark, data_dir, "unit_id")
 
 
 def malformed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per CSV file and numeric column, how many cells the lenient readers turn into nulls."""
+    """Where the nulls in the numeric columns of parsed CSV files come from, file by file.
+
+    A cell is absent if it is empty or its line ends early, and malformed if it holds anything but a
+    number. ``first_bad_line`` says where to start looking.
+    """
     lines = read_table(spark, data_dir, "csv_lines")
 
     def of_feed(feed: Feed) -> DataFrame:
@@ -40,7 +54,7 @@ def malformed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every feed in batches of 1,000, ready for validation, and list the stored batches."""
+    """The size, row ids and time range of each batch of 1,000, after storing all three feeds."""
     out_dir = scratch_folder(spark, "batches")
 
     def store(dataset: str) -> DataFrame:
@@ -50,21 +64,24 @@ def load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each retail line's position in arrival order, and its batch of 100."""
+    """Where each retail line stands in arrival order, and which batch of 100 that puts it in."""
     return batching.assign_batches(read_table(spark, data_dir, RETAIL.table).select("row_id"))
 
 
 def first_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines of the retail feed's first 200 batches, for a trial of fixed length."""
+    """The first 20,000 retail lines, unshaped, as 200 batches.
+
+    Experiments on such a cut have the same length whatever the size of the feed.
+    """
     lines = read_table(spark, data_dir, RETAIL.table).drop("customer_id")
     trial = batching.assign_batches(lines, max_batches=200)
     return trial.select("row_id", "batch_id", *lines.drop("row_id").columns)
 
 
 def assign_batches_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compressor readings in batches of 1,000 by event time, so late rows return to their place.
+    """Compressor batches of 1,000 by when the readings were taken rather than when they arrived.
 
-    Readings without a time come last.
+    ``row_id`` breaks ties, and readings without a time come last.
     """
     readings = read_table(spark, data_dir, COMPRESSOR.table).select("row_id", "reading_time")
     by_time = [F.col("reading_time").isNull(), "reading_time", "row_id"]
@@ -72,16 +89,25 @@ def assign_batches_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_batches_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's lines in batches of their own, so that products can be validated apart."""
+    """Positions and batches of 100 that start again for every stock code.
+
+    Codes are compared exactly, and the lines without one form a group too.
+    """
     lines = read_table(spark, data_dir, RETAIL.table).select("row_id", "stock_code")
     return batching.assign_batches(lines, per=["stock_code"])
 
 
 def batch_span(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event time from each retail batch's first row to its last: the time to check it in."""
+    """The signed seconds between the first and the last line of each retail batch.
+
+    Validation keeps up with a feed only if it takes less than this for a batch.
+    """
     return batching.batch_spans(RETAIL.load_batches(spark, data_dir))
 
 
 def late_rows_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retail rows older than data of earlier batches, which explain odd or negative spans."""
+    """How many lines of each retail batch are dated before a line of an earlier one, and how far.
+
+    Such stragglers are why a batch's span can be negative or days long.
+    """
     return batching.count_late_rows(RETAIL.load_batches(spark, data_dir))

@@ -11,30 +11,36 @@ from batchguard.sources.tables import read_table
 
 
 def value_peculiarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The peculiarity of each retail line's description, judged by itself."""
+    """The score of each retail line's description, from its own trigrams only."""
     lines = read_table(spark, data_dir, RETAIL.table)
     return lines.select("row_id", peculiarity(F.col("description")).alias("pcidx"))
 
 
 def long_text_peculiarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct trigrams and the peculiarity of each whole document."""
+    """The score of each document over its whole text, and how many distinct trigrams it has."""
     documents = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     scored = documents.withColumn("score", peculiarity_with_count(F.col("text")))
     return scored.select("doc_id", "score.n_trigrams", "score.pcidx")
 
 
 def batch_peculiarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per retail batch of 1,000 and text column, the highest peculiarity and the row behind it."""
+    """The top score of each text column in each retail batch of 1,000.
+
+    ``worst_row_id`` leads from the statistic to the earliest line that has that score.
+    """
     return text.worst_values(RETAIL.load_batches(spark, data_dir, 1_000), RETAIL.text_columns)
 
 
 def pooled_peculiarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each description scored against its batch of 1,000, so that rare spellings stand out."""
+    """The score of each description when trigrams are counted over its whole batch of 1,000.
+
+    A typo seldom changes a value's own score, but it does make trigrams that its neighbours lack.
+    """
     return text.pooled_peculiarity(RETAIL.load_batches(spark, data_dir, 1_000), "description")
 
 
 def most_peculiar_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 most peculiar values of each text column in new deliveries, for inspection."""
+    """The 50 top-scoring values of each delivered text column, and how widespread they are."""
     lines = first_copies(read_table(spark, data_dir, "incoming_lines"))
     top = text.most_peculiar(lines, RETAIL.text_columns, "delivery_id")
     return top.withColumnRenamed("n_batches", "n_deliveries")

@@ -24,7 +24,10 @@ def profile_retail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_household(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 42 statistics of each batch of 100 power readings, also if an outage left it empty."""
+    """The 42 statistics of each batch of 100 power readings.
+
+    A measure without any value in a batch has completeness 0 and null for its numeric statistics.
+    """
     return profile_batches(HOUSEHOLD.load_batches(spark, data_dir), HOUSEHOLD.columns)
 
 
@@ -34,37 +37,47 @@ def profile_compressor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_large_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retail profiles for batches of 10,000 with estimated distinct counts, the cheaper choice."""
+    """Retail profiles for batches of 10,000, with distinct values counted by a sketch.
+
+    The sketch is off by about 5%, so a distinct share may exceed 1. Everything else is exact.
+    """
     batched = RETAIL.load_batches(spark, data_dir, batch_size=10_000)
     return profile_batches(batched, RETAIL.columns, exact_distinct=False)
 
 
 def profile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile of each delivery as it came, whatever its size; rows sent twice count once."""
+    """The retail statistics of each delivery, with every ``row_id`` counted once."""
     rows = RETAIL.shape_deliveries(read_table(spark, data_dir, "incoming_lines"))
     return profile_batches(rows, RETAIL.columns, ["delivery_id"])
 
 
 def profile_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retail profile of each calendar day, the usual batch of a date-partitioned table."""
+    """The retail statistics of each invoice day; lines without a date belong to none."""
     return profile_batches(by_day(RETAIL.load(spark, data_dir)), RETAIL.columns, ["event_day"])
 
 
 def profile_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile of each product's slice of the retail feed, to find where bad values sit."""
+    """The statistics of the other five retail columns for each stock code.
+
+    This narrows a problem down to products. Their sizes are very uneven, which costs no accuracy.
+    """
     others = [name for name in RETAIL.columns if name != "stock_code"]
     return profile_batches(RETAIL.load(spark, data_dir), others, ["stock_code"])
 
 
 def profile_all_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Power readings profiled at all three batch sizes, with one row per batch and measure."""
+    """Power profiles for batches of 100, 1,000 and 10,000, with one row per batch and measure."""
     batched = at_batch_sizes(HOUSEHOLD.load_batches(spark, data_dir).drop("batch_id"), BATCH_SIZES)
     profiles = profile_batches(batched, HOUSEHOLD.columns, ["batch_size", "batch_id"])
     return stack_profiles(profiles, batched.schema, HOUSEHOLD.columns).drop("column_role", "pcidx")
 
 
 def profile_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three unrelated tables profiled from their types alone, in batches of 1,000 by their key."""
+    """Profiles of ``orders``, ``part`` and ``embeddings``, which are not described as feeds.
+
+    Each is cut into batches of 1,000 by its first column. There is one row per batch and further
+    column, timestamps excepted, with the statistics that suit the column's type.
+    """
 
     def profile(name: str) -> DataFrame:
         table = read_table(spark, data_dir, name)
@@ -79,7 +92,10 @@ def profile_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct raw values by day and so far, to spot sudden floods of new values."""
+    """About how many different values each raw retail text column has, per day and up to that day.
+
+    A jump in the running count means that many never-seen values came in at once.
+    """
     lines = by_day(read_table(spark, data_dir, RETAIL.table), "invoice_date")
     return running_distinct(lines, ["invoice_no", *RETAIL.text_columns])
 
@@ -102,7 +118,11 @@ def update_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restate_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily retail profiles after deliveries added new days and restated old ones."""
+    """The stored day profiles of the retail table, after the deliveries were merged into them.
+
+    ``merge_action`` is ``kept`` for a day without delivered rows, ``inserted`` for a day with only
+    those, and ``updated`` for a day that was profiled again because it has both.
+    """
     base = by_day(RETAIL.load(spark, data_dir))
     days = RestatedProfiles(spark, scratch_folder(spark, "days"), "event_day", RETAIL.columns, base)
     days.store_base()

@@ -18,46 +18,46 @@ from batchguard.streaming.validation import LiveValidation
 
 
 def stream_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each compressor's live readings cut into batches of 100, however the rows arrive."""
+    """The list of each compressor's batches of 100, including the one that is still filling."""
     job = LiveBatches(spark, scratch_folder(spark, "batches"), "unit_id", "reading_time")
     return job.catch_up(stream_table(spark, data_dir, COMPRESSOR.table))
 
 
 def stream_delivery_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery's profile, kept current while its rows stream in piecemeal and partly twice."""
+    """The rows of ``profile_deliveries``, as the streaming job has stored them."""
     job = DeliveryProfiles(spark, scratch_folder(spark, "profiles"), RETAIL)
     return job.catch_up(stream_table(spark, data_dir, "incoming_lines"))
 
 
 def stream_hourly_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each compressor's signals profiled per hour of event time, with late readings folded in."""
+    """Completeness and numeric statistics per compressor, clock hour and signal."""
     folder = scratch_folder(spark, "hours")
     job = HourlyProfiles(spark, folder, "unit_id", "reading_time", COMPRESSOR.columns)
     return job.catch_up(stream_table(spark, data_dir, COMPRESSOR.table))
 
 
 def stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on each delivery as it arrived, from the 199 deliveries before it."""
+    """One verdict per delivery from up to 199 deliveries before it; null for the first 11."""
     return _validate_live(spark, data_dir).select(
         "delivery_id", "n_rows", "n_history", "outlier_score", "threshold", "prediction"
     )
 
 
 def stream_latency_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seconds that live validation took for each judged delivery, beside the time it spans."""
+    """The measured timings of each delivery judged live, and whether they fit into its span."""
     judged = _validate_live(spark, data_dir).where(F.col("prediction").isNotNull())
     return judged.select("delivery_id", "n_rows", *TIMINGS, "batch_time", keeps_up())
 
 
 def stream_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live detector under test: it judges a sometimes damaged copy of each delivery."""
+    """Backtest results for the deliveries, produced by the job that validates them live."""
     job = LiveValidation(spark, scratch_folder(spark, "backtest"), RETAIL, Damage())
     verdicts = job.catch_up(stream_table(spark, data_dir, "incoming_lines"))
     return as_results(verdicts, "delivery_id", job.history).drop("n_rows", *TIMINGS)
 
 
 def stream_outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per outlying live compressor reading, from a stored model of all readings."""
+    """The alerts that a stored model of all compressor readings raises on their stream."""
     model_dir, signals = scratch_folder(spark, "model"), COMPRESSOR.columns
     fitted, _ = flag_readings(spread(read_table(spark, data_dir, COMPRESSOR.table)), signals)
     save_detector(fitted, model_dir)
@@ -67,7 +67,7 @@ def stream_outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's confusion counts and slowest step, kept current as its result lines arrive."""
+    """The running outcome counts, ROC area and longest step of each run in the logs."""
     job = RunQuality(spark, scratch_folder(spark, "runs"))
     return job.catch_up(stream_table(spark, data_dir, "run_logs"))
 

@@ -1,6 +1,6 @@
 """Reading a feed's CSV files with its fixed schema. A bad cell never costs more than itself."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchguard.functions.cells import parse_number
@@ -20,21 +20,17 @@ def parse_feed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def count_malformed_cells(lines: DataFrame, feed: Feed) -> DataFrame:
     """Per file and numeric column, the cells that parsing turns into null, and why."""
-
-    def tally(name: str) -> Column:
-        cell = F.col(name)
-        bad_line = F.when(cell.isNotNull() & parse_number(cell).isNull(), F.col("line_no"))
-        return F.struct(
-            F.lit(name).alias("column_name"),
+    cell = F.col("cell")
+    bad_line = F.when(cell.isNotNull() & parse_number(cell).isNull(), F.col("line_no"))
+    return (
+        split_cells(lines, feed.csv_cells)
+        .unpivot(["file_name", "line_no"], feed.numeric_columns, "column_name", "cell")
+        .withColumn("bad_line", bad_line)
+        .groupBy("file_name", "column_name")
+        .agg(
             F.count("*").alias("n_rows"),
             F.count_if(cell.isNull()).alias("n_absent"),
-            F.count(bad_line).alias("n_malformed"),
-            F.min(bad_line).alias("first_bad_line"),
+            F.count("bad_line").alias("n_malformed"),
+            F.min("bad_line").alias("first_bad_line"),
         )
-
-    return (
-        split_cells(lines, feed.csv_cells)
-        .groupBy("file_name")
-        .agg(F.array(*map(tally, feed.numeric_columns)).alias("tallies"))
-        .select("file_name", F.inline("tallies"))
     )

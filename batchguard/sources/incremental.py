@@ -28,7 +28,7 @@ class IncrementalTable:
 
     def has_load(self, load: int) -> bool:
         """Whether this load has finished."""
-        return bool(finished_versions(self.spark, f"{self.path}/{LOAD}={load}"))
+        return load in self._folders(load)
 
     def next_load(self) -> int:
         """The number that follows the finished loads; the first is 1."""
@@ -38,24 +38,30 @@ class IncrementalTable:
         """Store the rows of a load."""
         rows.write.parquet(new_version(f"{self.path}/{LOAD}={load}"))
 
-    def read(self, loads: Sequence[int] | None = None) -> DataFrame:
-        """The rows of these loads, or of all finished ones, with their ``load`` number."""
-        folders = self._folders()
-        if not folders:
-            raise FileNotFoundError(f"no load has finished in {self.path}")
-        wanted = folders.values() if loads is None else [folders[load] for load in loads]
-        return self.spark.read.option("basePath", self.path).parquet(*wanted).drop(VERSION)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of the finished loads, with their ``load`` number."""
+        folders = self._folders().items()
+        return self._read([path for load, path in folders if before is None or load < before])
+
+    def read_load(self, load: int) -> DataFrame:
+        """The rows of one finished load, found without listing the others."""
+        return self._read(list(self._folders(load).values())).drop(LOAD)
 
     def current(self, keys: Sequence[str]) -> DataFrame:
         """The newest row for each key, with the number of the load that wrote it."""
-        loads = self.loads()
-        rows = self.read(loads)
-        if len(loads) == 1:
+        folders = list(self._folders().values())
+        rows = self._read(folders)
+        if len(folders) == 1:
             return rows
         age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(LOAD)))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-    def _folders(self) -> dict[int, str]:
-        """The newest finished version of each load."""
-        versions = finished_versions(self.spark, f"{self.path}/{LOAD}=*")
+    def _folders(self, load: int | str = "*") -> dict[int, str]:
+        """The newest finished version of one load, or of each."""
+        versions = finished_versions(self.spark, f"{self.path}/{LOAD}={load}")
         return {int(path.split("/")[-2].removeprefix(f"{LOAD}=")): path for path in versions}
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            raise FileNotFoundError(f"no such load has finished in {self.path}")
+        return self.spark.read.option("basePath", self.path).parquet(*folders).drop(VERSION)

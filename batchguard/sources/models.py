@@ -14,13 +14,13 @@ from batchguard.runtime import run_side_by_side
 
 def save_forest(forest: Forest, folder: str) -> None:
     """Store a forest with its scaling bounds."""
-    _save(folder, bounds=forest.bounds, nodes=forest.nodes)
+    _save(folder, bounds=forest.bounds, nodes=forest.described_nodes())
 
 
 def save_detector(detector: Detector, folder: str) -> None:
     """Store a forest with its scaling bounds and its threshold."""
-    forest = detector.forest
-    _save(folder, bounds=forest.bounds, nodes=forest.nodes, thresholds=detector.thresholds)
+    nodes = detector.forest.described_nodes()
+    _save(folder, bounds=detector.forest.bounds, nodes=nodes, thresholds=detector.thresholds)
 
 
 def load_forest(
@@ -33,7 +33,8 @@ def load_forest(
     ]
     if fitted and fitted != list(features):
         raise ValueError(f"the model in {folder} was fitted to other features: {fitted}")
-    return Forest(features, bounds, spark.read.parquet(f"{folder}/nodes"), by)
+    nodes = spark.read.parquet(f"{folder}/nodes").drop("feature", "split_value")
+    return Forest(features, bounds, nodes, by)
 
 
 def load_detector(

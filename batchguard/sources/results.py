@@ -27,9 +27,9 @@ RESULT_CELLS = {
 }
 
 LOOSE_FILE = r"results_([^_]+)_([1-9]\d{0,8})\.csv"
-STORED_FILE = rf"{VERSION}=[^/]+/dataset=([^/]+)/batch_size=(\d+)/[^/]+"
+STORED_FILE = rf"{VERSION}=[^/]+/dataset=([^/]+)/batch_size=(\d+)"
 
-# A longer run may be written as several files, whose names sort in step order.
+# A longer run may be written in several parts, which are numbered in step order.
 STEPS_PER_FILE = 100_000
 
 
@@ -44,8 +44,7 @@ def lines_of_runs(lines: DataFrame, pattern: str = LOOSE_FILE) -> DataFrame:
 
 def number_steps(lines: DataFrame) -> DataFrame:
     """Results from the lines of runs: ``step`` counts each run's lines from 0 in file order."""
-    in_file_order = [F.length("file_name"), "file_name", "line_no"]
-    return number_rows(lines, in_file_order, "step", RUN).select(*RUN, "step", *RESULT_CELLS)
+    return number_rows(lines, ["line_no"], "step", RUN).select(*RUN, "step", *RESULT_CELLS)
 
 
 def read_result_lines(spark: SparkSession, folder: str) -> DataFrame:

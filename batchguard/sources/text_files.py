@@ -3,6 +3,9 @@
 Batches follow file order, which Spark's CSV source does not expose. That source also skips blank
 lines, which would shift the numbers of all later ones. So files are read as text, split among
 tasks as usual, and their lines are numbered and parsed afterwards.
+
+A folder of ``part-*`` files, as Spark writes them, counts as one file with the folder's name. Its
+parts follow one another by number, and the headers of all but the first are not counted as lines.
 """
 
 from collections.abc import Sequence
@@ -18,6 +21,8 @@ from batchguard.sources.folders import folder_depth
 # A doubled quote inside a quoted cell is one quote, and a backslash is an ordinary character.
 CSV_DIALECT = {"escape": '"'}
 
+PART_SUFFIX = r"/part-\d+[^/]*\z"
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All lines in a folder as ``file_name`` (relative to it), ``line_no`` and ``line_text``."""
@@ -44,22 +49,17 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     are written down once, since a second scan might cut the files differently.
     """
     lines = materialize(scanned.withColumn("id", F.monotonically_increasing_id()))
-    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    first_line = F.zeroifnull(F.sum("n_lines").over(earlier)) + 1
-    splits = materialize(
-        lines.groupBy("file", "split")
-        .agg(F.count("*").alias("n_lines"), F.min("id").alias("first_id"))
-        .withColumns(
-            {"file_name": percent_decoded("file"), "shift": first_line - F.col("first_id")}
-        )
-    )
+    splits = materialize(_place_splits(lines))
     text = F.col("value")
-    return lines.join(broadcast_if_small(splits, splits.count()), ["file", "split"]).select(
-        "file_name",
-        (F.col("id") + F.col("shift")).alias("line_no"),
-        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias(
-            "line_text"
-        ),
+    line_text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return (
+        lines.join(broadcast_if_small(splits, splits.count()), ["file", "split"])
+        .where(F.col("id") >= F.col("first_id"))
+        .select(
+            "file_name",
+            (F.col("first_line_no") + F.col("id") - F.col("first_id")).alias("line_no"),
+            line_text.alias("line_text"),
+        )
     )
 
 
@@ -80,3 +80,19 @@ def split_cells(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 def percent_decoded(column: str) -> Column:
     """A part of a path with its ``%XX`` escapes undone; a plus sign stands for itself."""
     return F.url_decode(F.replace(column, F.lit("+"), F.lit("%2B")))
+
+
+def _place_splits(lines: DataFrame) -> DataFrame:
+    """For each split, its ``file_name`` and the id and number of its first line that counts."""
+    in_order = Window.partitionBy("file_name").orderBy(F.length("file"), "file", "split")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    repeated_headers = ((F.col("split") == 0) & (F.row_number().over(in_order) > 1)).cast("int")
+    return (
+        lines.groupBy("file", "split")
+        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+        .withColumn("file_name", F.regexp_replace(percent_decoded("file"), PART_SUFFIX, ""))
+        .withColumn("first_id", F.col("first_id") + repeated_headers)
+        .withColumn("n_lines", F.col("last_id") - F.col("first_id") + 1)
+        .withColumn("first_line_no", F.zeroifnull(F.sum("n_lines").over(earlier)) + 1)
+        .drop("last_id", "n_lines")
+    )

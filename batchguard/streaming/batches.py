@@ -44,7 +44,7 @@ class LiveBatches(StreamingJob):
             F.lit(True).alias("is_new"),
         )
         if load > 0:
-            carried = last_batches.read([load - 1]).withColumn("is_new", F.lit(False))
+            carried = last_batches.read_load(load - 1).withColumn("is_new", F.lit(False))
             stretches = stretches.unionByName(carried.select(*stretches.columns))
 
         skipped = F.col("batch_id") * size

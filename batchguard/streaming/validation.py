@@ -20,10 +20,10 @@ from batchguard.operators.walk_forward import (
 from batchguard.runtime import materialize
 from batchguard.settings import Damage, ForestSettings, HistoryWindow
 from batchguard.sources.feeds import Feed
-from batchguard.sources.incremental import LOAD
 from batchguard.streaming.job import StreamingJob
 
 KEY = "delivery_id"
+HISTORY_COLUMNS = (KEY, "position", "features", "admitted")
 
 
 @dataclass(frozen=True)
@@ -54,21 +54,37 @@ class LiveValidation(StreamingJob):
 
     def store(self, piece: DataFrame, load: int) -> None:
         """Judge each new delivery by those before it, and add it to the history."""
-        stored_history = self.table("history")
-        earlier_loads = stored_history.loads(before=load)
         arrived = materialize_timed(self._profile(piece))
-        if earlier_loads:
-            known = stored_history.read(earlier_loads).drop(LOAD)
-            start = known.count()
-            new = arrived.join(rows_with_keys_of(known, arrived, KEY), KEY, "left_anti")
-            vectors = _numbered(new, start).unionByName(known, allowMissingColumns=True)
+        if load == 0:
+            vectors, start = _numbered(arrived, 0), 0
         else:
-            start, vectors = 0, _numbered(arrived, 0)
+            vectors, start = self._after_recent(arrived, load)
         judge = judge_in_order if self.admit_flagged else judge_admitting_accepted
         verdicts = materialize(judge(vectors, self.history, self.settings, start))
-        stored_history.write(verdicts.select(KEY, "position", "features", "admitted"), load)
+
+        added = verdicts.select(*HISTORY_COLUMNS)
+        earlier = vectors.where(F.col("position") < start).select(*HISTORY_COLUMNS)
+        self.table("history").write(added, load)
+        self.table("recent").write(self._still_needed(earlier.unionByName(added)), load)
         super().store(verdicts.drop("features", "tested_features", "profile_time"), load)
 
+    def _after_recent(self, arrived: DataFrame, load: int) -> tuple[DataFrame, int]:
+        """The recent deliveries followed by the new ones, and the position of the first new one."""
+        recent = self.table("recent").read_load(load - 1)
+        start, highest_id = recent.agg(F.zeroifnull(F.max("position") + 1), F.max(KEY)).first()
+        if not arrived.where(F.col(KEY) <= F.lit(highest_id)).isEmpty():
+            repeated = rows_with_keys_of(self.table("history").read(before=load), arrived, KEY)
+            arrived = arrived.join(repeated, KEY, "left_anti")
+        return _numbered(arrived, start).unionByName(recent, allowMissingColumns=True), start
+
+    def _still_needed(self, known: DataFrame) -> DataFrame:
+        """The history window and the highest id, so the next load need not read all the history."""
+        if self.history.limit is None:
+            return known
+        last_position, highest_id = known.agg(F.max("position"), F.max(KEY)).first()
+        in_window = F.col("position") > F.lit(last_position) - self.history.limit
+        return known.where(in_window | (F.col(KEY) == F.lit(highest_id)))
+
     def _profile(self, piece: DataFrame) -> DataFrame:
         rows, columns = self.feed.shape_deliveries(piece), self.feed.columns
         if self.damage is not None:

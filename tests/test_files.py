@@ -78,6 +78,15 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     assert [f"{name} {number}" == text for name, number, text in lines.collect()] == [True] * 800
 
 
+def test_a_folder_of_parts_is_one_file(spark, tmp_path):
+    (tmp_path / "a.csv").mkdir()
+    parts = {"part-99998": "header\n2\n3\n", "part-99999": "header\n", "part-100000": "header\n4"}
+    for name, text in parts.items():
+        (tmp_path / "a.csv" / name).write_text(text)
+    lines = sorted(read_lines(spark, str(tmp_path)).collect())
+    assert lines == [("a.csv", 1, "header"), *(("a.csv", n, str(n)) for n in (2, 3, 4))]
+
+
 def test_feeds_are_found_by_name():
     assert (feed_named("household"), feed_named("metropt3")) == (HOUSEHOLD, COMPRESSOR)
     with pytest.raises(ValueError, match="unknown dataset"):

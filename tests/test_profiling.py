@@ -26,6 +26,14 @@ def test_profile_of_hand_made_batches(spark):
     assert second == [1, 1, 1.0, 1.0, 5.0, 5.0, 5.0, None, 0.0, 0.0, None]
 
 
+def test_a_large_constant_has_no_spread_however_it_is_partitioned(spark):
+    rows = spark.range(0, 5000, numPartitions=7).selectExpr(
+        "pmod(hash(id), 50) AS batch_id", "20200400.1D AS x"
+    )
+    statistics = profile_batches(rows, ["x"], exact_distinct=False).select("x_mean", "x_stddev")
+    assert statistics.distinct().collect() == [(20200400.1, 0.0)]
+
+
 def test_types_alone_decide_the_statistics(spark):
     schema = "batch_id long, `a.b` tinyint, `p``q` decimal(5,2), f float, day date, t timestamp_ntz"
     rows = [

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from batchguard.jobs import experiments, reports
+from batchguard.runtime import SESSION_SETTINGS
 from batchguard.settings import ErrorKind
 from batchguard.sources.feeds import FEEDS
 
@@ -14,7 +15,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print the first rows of its outcome."""
     arguments = vars(_parser().parse_args(argv))
     job = arguments.pop("job")
-    job(SparkSession.builder.appName("batchguard").getOrCreate(), **arguments).show()
+    spark = SparkSession.builder.appName("batchguard").config(map=SESSION_SETTINGS).getOrCreate()
+    job(spark, **arguments).show()
 
 
 def _report(spark: SparkSession, results_dir: str, report_dir: str) -> DataFrame:
@@ -41,6 +43,8 @@ def _parser() -> argparse.ArgumentParser:
     grid.set_defaults(job=experiments.backtest_grid)
     grid.add_argument("data_dir")
     grid.add_argument("results_dir")
+    grid.add_argument("--max-batches", type=int, help="per run; default: the whole feed")
+    grid.add_argument("--seed", type=int, default=1)
 
     report = jobs.add_parser("report", help="summarize a folder of results")
     report.set_defaults(job=_report)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchguard.functions.cells import quoted
-from batchguard.runtime import task_slots
+from batchguard.runtime import partition_for_work, task_slots
 
 # Column metadata by which a batch key says that none of its batches has more rows than this.
 MAX_ROWS = "max_rows"
@@ -41,17 +41,19 @@ def by_batch_size(
     """Call ``work(batches, are_small)`` on the small and on the large batches; join up the results.
 
     Fixed-size batches declare their size. Others are counted first, and a batch is large if it is
-    too big for one task, or would keep one core busy long after the others have finished.
+    too big for one task, or would keep one core busy long after the others have finished. Each
+    small batch is brought together in one task, and all steps of the work share that shuffle.
     """
     for are_small, marker in _MARKERS.items():
         if marker in rows.columns:
             return work(rows, are_small)
-    if has_small_batches(rows, keys):
-        return work(rows, True)
-    results = (
-        work(part.withColumn(_MARKERS[are_small], F.lit(True)), are_small).drop(_MARKERS[are_small])
-        for are_small, part in _split_by_size(rows, list(map(quoted, keys))).items()
-    )
+    columns = list(map(quoted, keys))
+    parts = {True: rows} if has_small_batches(rows, keys) else _split_by_size(rows, columns)
+    results = []
+    for are_small, part in parts.items():
+        placed = partition_for_work(part, *columns) if are_small else part
+        marker = _MARKERS[are_small]
+        results.append(work(placed.withColumn(marker, F.lit(True)), are_small).drop(marker))
     return reduce(DataFrame.unionByName, results)
 
 
@@ -63,8 +65,8 @@ def _split_by_size(rows: DataFrame, keys: list[str]) -> dict[bool, DataFrame]:
     limit = min(SMALL_BATCH_ROWS, max(fair_share // 2, NEGLIGIBLE_ROWS))
     large = [f"{hashed}L" for hashed, size in largest.items() if size > limit]
     if not large:
-        return {True: rows.repartition(*keys)}
+        return {True: rows}
     if len(large) == len(largest) < MAX_LARGE_BATCHES:
         return {False: rows}
     is_large = F.expr(f"{batch} IN ({', '.join(large)})")
-    return {True: rows.where(~is_large).repartition(*keys), False: rows.where(is_large)}
+    return {True: rows.where(~is_large), False: rows.where(is_large)}

@@ -36,13 +36,6 @@ def batch_of(position: Column, batch_size: int) -> Column:
     return quotient(position, batch_size).alias("batch_id", metadata={MAX_ROWS: batch_size})
 
 
-def at_batch_sizes(numbered: DataFrame, batch_sizes: Sequence[int]) -> DataFrame:
-    """Repeat rows that have a ``row_position`` once per ``batch_size``, with its ``batch_id``."""
-    batch_id = quotient(F.col("row_position"), F.col("batch_size"))
-    repeated = numbered.withColumn("batch_size", F.explode(F.lit(list(batch_sizes))))
-    return repeated.select("*", batch_id.alias("batch_id", metadata={MAX_ROWS: max(batch_sizes)}))
-
-
 def by_day(rows: DataFrame, time_column: str = "event_time") -> DataFrame:
     """Add ``event_day``, the calendar day as a batch key; rows without a time are left out."""
     time = F.col(time_column)

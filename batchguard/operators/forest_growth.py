@@ -18,7 +18,7 @@ from batchguard.functions.draws import extend_hash, keyed_hash, uniform
 from batchguard.operators.forest_scoring import at_root, step_down
 from batchguard.operators.joins import broadcast_if_small, with_group_size
 from batchguard.operators.ordering import number_rows
-from batchguard.runtime import materialize
+from batchguard.runtime import materialize, materialize_as_table, partition_for_work
 from batchguard.settings import ForestSettings
 
 # A node of up to this many rows is grown to its leaves by one task. Larger ones are split by Spark.
@@ -44,7 +44,8 @@ def grow_forest(
     in_sample = F.col("rank") < F.col("sample_size")
     if settings.sample_size(longest_history) <= MAX_ROWS_PER_TASK:
         by_draw = Window.partitionBy(*by, "tree_id").orderBy("draw", "id")
-        members = candidates.withColumn("rank", F.row_number().over(by_draw) - 1).where(in_sample)
+        by_tree = partition_for_work(candidates, *by, "tree_id")
+        members = by_tree.withColumn("rank", F.row_number().over(by_draw) - 1).where(in_sample)
         nodes = _grow_in_tasks(members, by, list_members)
     else:
         members = number_rows(candidates, ["draw", "id"], "rank", [*by, "tree_id"]).where(in_sample)
@@ -129,7 +130,7 @@ def _grow_by_levels(members: DataFrame, by: Sequence[str], list_members: bool) -
             .agg(F.count("*").alias("node_size"), lows, highs)
             .where(F.col("node_size") > MAX_ROWS_PER_TASK)
         )
-        levels.append(materialize(crowded.mapInArrow(_cut_between_extremes, schema)))
+        levels.append(materialize_as_table(crowded.mapInArrow(_cut_between_extremes, schema)))
         n_crowded = levels[-1].count()
         if not n_crowded:
             break

@@ -6,15 +6,20 @@ of earlier ranges over. A group that holds most of the rows simply spans many ra
 
 The range boundaries are frozen into the plan, so a task that is lost recomputes the same rows.
 The input is read three times for its keys and once in full; materialize it first if it is costly.
+
+Ids from a counter come in long unbroken runs. Where one pass over the ids confirms that, a row's
+number follows from its id by one addition, and the rows are neither shuffled nor sorted.
 """
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, IntegralType
 
 from batchguard.functions.cells import named
 from batchguard.runtime import task_slots
@@ -25,6 +30,10 @@ MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 200
 MAX_SAMPLES = 500_000
 
+# Ids are checked for gaps in blocks of 2**BLOCK_BITS. Up to MAX_BLOCKS of them are broadcast.
+BLOCK_BITS = 22
+MAX_BLOCKS = 500_000
+
 KEY, RANGE, GROUP = "_key", "_range", "_group"
 CARRIED, CARRIED_INTO = "_carried", "_carried_into"
 
@@ -74,14 +83,56 @@ def number_rows(
 ) -> DataFrame:
     """Number each group's rows from 0 without gaps, in the order of ``with_preceding``.
 
-    With a ``limit`` only lower numbers are kept, and ranges beyond it are never shuffled.
+    With a ``limit`` only lower numbers are kept, and rows far beyond it are never shuffled.
     """
-    ranges = _Ranges(rows, order_by, partition_by)
-    counting = {name: running_sum(F.lit(1))}
-    if limit is None:
-        return ranges.accumulate(counting)
-    numbered = ranges.accumulate(counting, skip=F.col(CARRIED)[name] >= limit)
-    return numbered.where(F.col(name) < limit)
+    key, *further_keys = order_by
+    runs = None if partition_by or further_keys else _unbroken_runs(rows, key)
+    if runs:
+        numbered = _number_by_runs(rows, key, runs, name, limit)
+    else:
+        beyond_limit = None if limit is None else F.col(CARRIED)[name] >= limit
+        counting = {name: running_sum(F.lit(1))}
+        numbered = _Ranges(rows, order_by, partition_by).accumulate(counting, skip=beyond_limit)
+    return numbered if limit is None else numbered.where(F.col(name) < limit)
+
+
+def _unbroken_runs(rows: DataFrame, key: str | Column) -> list[range] | None:
+    """The ids of each block in ascending order, if the key is an integer without gaps in any."""
+    if not isinstance(key, str) or not isinstance(rows.schema[key].dataType, IntegralType):
+        return None
+    ids = named(key)
+    blocks = rows.groupBy(_block_of(key)).agg(F.min(ids), F.max(ids), F.count("*"))
+    found = blocks.limit(MAX_BLOCKS + 1).collect()
+    runs = [range(lo, hi + 1) for _, lo, hi, n in found if lo is not None and hi + 1 - lo == n]
+    if len(runs) < len(found) or len(found) > MAX_BLOCKS:
+        return None
+    return sorted(runs, key=lambda run: run.start)
+
+
+def _number_by_runs(
+    rows: DataFrame, key: str, runs: list[range], name: str, limit: int | None
+) -> DataFrame:
+    first_numbers = [0, *accumulate(map(len, runs[:-1]))]
+    unwanted = [run for run, at in zip(runs, first_numbers) if limit is not None and at >= limit]
+    if unwanted:
+        rows = rows.where(named(key) < unwanted[0].start)
+    starts = pa.table(
+        {
+            "_block": [run.start >> BLOCK_BITS for run in runs],
+            "_first_id": [run.start for run in runs],
+            "_first_number": first_numbers,
+        }
+    )
+    run_starts = F.broadcast(rows.sparkSession.createDataFrame(starts))
+    return (
+        rows.join(run_starts, _block_of(key) == F.col("_block"))
+        .withColumn(name, named(key) - F.col("_first_id") + F.col("_first_number"))
+        .drop(*starts.column_names)
+    )
+
+
+def _block_of(key: str) -> Column:
+    return F.shiftright(named(key).cast("long"), BLOCK_BITS)
 
 
 class _Ranges:

@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from batchguard.functions.trigrams import peculiarity, score_pooled
 from batchguard.operators.batch_sizes import require_small_batches
+from batchguard.runtime import partition_for_work
 
 # Scores closer than this tie.
 SCORE_TOLERANCE = 1e-9
@@ -50,7 +51,8 @@ def pooled_peculiarity(batched: DataFrame, column: str) -> DataFrame:
     schema = StructType(
         [*(batched.schema[name] for name in ids), StructField("pcidx", DoubleType())]
     )
-    return batched.select(*ids, column).groupBy("batch_id").applyInArrow(score_batch, schema)
+    texts = partition_for_work(batched.select(*ids, column), "batch_id")
+    return texts.groupBy("batch_id").applyInArrow(score_batch, schema)
 
 
 def most_peculiar(rows: DataFrame, columns: Sequence[str], key: str, top: int = 50) -> DataFrame:

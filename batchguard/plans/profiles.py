@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchguard.jobs.history import BatchHistory, RestatedProfiles
-from batchguard.operators.batching import assign_batches, at_batch_sizes, by_day
+from batchguard.operators.batching import assign_batches, by_day
 from batchguard.operators.cardinality import running_distinct
 from batchguard.operators.columns import data_columns
 from batchguard.operators.ordering import number_rows
-from batchguard.operators.profiling import profile_batches, stack_profiles
+from batchguard.operators.profiling import profile_at_sizes, profile_batches, stack_profiles
 from batchguard.runtime import run_side_by_side, scratch_folder
 from batchguard.settings import BATCH_SIZES
 from batchguard.sources.feeds import COMPRESSOR, HOUSEHOLD, RETAIL
@@ -67,9 +67,9 @@ def profile_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_all_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power profiles for batches of 100, 1,000 and 10,000, with one row per batch and measure."""
-    batched = at_batch_sizes(HOUSEHOLD.load_batches(spark, data_dir).drop("batch_id"), BATCH_SIZES)
-    profiles = profile_batches(batched, HOUSEHOLD.columns, ["batch_size", "batch_id"])
-    return stack_profiles(profiles, batched.schema, HOUSEHOLD.columns).drop("column_role", "pcidx")
+    rows = HOUSEHOLD.load_batches(spark, data_dir)
+    profiles = profile_at_sizes(rows, HOUSEHOLD.columns, BATCH_SIZES)
+    return stack_profiles(profiles, rows.schema, HOUSEHOLD.columns).drop("column_role", "pcidx")
 
 
 def profile_any_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+JOBS_AT_ONCE = 3
+
+# No job needs these, but they shorten the start of queries over many columns.
+SESSION_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +49,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through a Parquet table, so that Spark knows its true size.
+
+    A checkpoint inherits the size estimate of its plan, and joins multiply those. In a loop that
+    joins with its own earlier results, the digits double each time until planning stalls.
+    """
+    path = scratch_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at a time."""
     return spark.sparkContext.defaultParallelism
@@ -53,15 +71,27 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(slots) if scan.rdd.getNumPartitions() <= slots else scan
 
 
+def partition_for_work(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by key for work that costs much more than their size suggests.
+
+    Adaptive execution merges small partitions by size. Where the session asks for only a few per
+    core anyway, that would just leave cores idle, so their number is then fixed.
+    """
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if configured <= 4 * task_slots(rows.sparkSession):
+        return rows.repartition(configured, *keys)
+    return rows.repartition(*keys)
+
+
 def run_side_by_side[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run a job for each of a few items at once, so that one's small stages fill another's gaps.
+    """Run a job for each item, a few at once, so that one's small stages fill another's gaps.
 
     A failure is raised only after the other jobs have finished.
     """
     shared_folder(spark)
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
 

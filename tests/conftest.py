@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from batchguard.runtime import SESSION_SETTINGS
 from tests.tables import copy_tables, write_odd_tables
 
 
@@ -14,6 +15,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .appName("batchguard-tests")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")

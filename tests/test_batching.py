@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from datetime import datetime, timedelta
-from itertools import accumulate
+from itertools import accumulate, count
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +38,19 @@ def test_batches_follow_the_order_key_whatever_its_gaps(rows):
     assert [row["batch_id"] for row in batched] == [position // 30 for position in range(400)]
 
 
+@pytest.mark.parametrize(("missing_id", "is_sorted"), [(None, False), (2**22 + 5, True)])
+def test_unbroken_runs_of_ids_are_numbered_without_sorting(spark, capsys, missing_id, is_sorted):
+    starts = (-(2**63), -40, 2**22 - 30, 10**12, 2**63 - 70)
+    ids = [i for start in starts for i in range(start, start + 70) if i != missing_id]
+    table = spark.createDataFrame(list(zip(reversed(ids))), "row_id long")
+    numbered = number_rows(table, ["row_id"], "position")
+    numbered.explain()
+    assert ("Sort" in capsys.readouterr().out) == is_sorted
+    assert sorted(numbered.collect()) == list(zip(ids, count()))
+    limited = number_rows(table, ["row_id"], "position", limit=150)
+    assert sorted(limited.collect()) == list(zip(ids, range(150)))
+
+
 def test_each_group_is_numbered_by_itself(rows):
     batched = records(assign_batches(rows, batch_size=7, per=["product"]), "row_id")
     assert [row["row_position"] for row in batched] == [

@@ -18,7 +18,7 @@ from batchguard.functions.draws import extend_hash, keyed_hash, uniform
 from batchguard.operators.forest_scoring import at_root, step_down
 from batchguard.operators.joins import broadcast_if_small, with_group_size
 from batchguard.operators.ordering import number_rows
-from batchguard.runtime import materialize, materialize_as_table, partition_for_work
+from batchguard.runtime import materialize_as_table, partition_for_work
 from batchguard.settings import ForestSettings
 
 # A node of up to this many rows is grown to its leaves by one task. Larger ones are split by Spark.
@@ -49,7 +49,7 @@ def grow_forest(
         nodes = _grow_in_tasks(members, by, list_members)
     else:
         members = number_rows(candidates, ["draw", "id"], "rank", [*by, "tree_id"]).where(in_sample)
-        nodes = _grow_by_levels(materialize(members), by, list_members)
+        nodes = _grow_by_levels(materialize_as_table(members), by, list_members)
     return nodes.withColumn("depth", F.length(F.bin("node_id")) - 1)
 
 

@@ -31,8 +31,8 @@ SAMPLES_PER_RANGE = 200
 MAX_SAMPLES = 500_000
 
 # Ids are checked for gaps in blocks of 2**BLOCK_BITS. Up to MAX_BLOCKS of them are broadcast.
-BLOCK_BITS = 22
-MAX_BLOCKS = 500_000
+BLOCK_BITS = 24
+MAX_BLOCKS = 100_000
 
 KEY, RANGE, GROUP = "_key", "_range", "_group"
 CARRIED, CARRIED_INTO = "_carried", "_carried_into"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from batchguard.operators.batching import assign_batches
 from batchguard.operators.ordering import (
+    BLOCK_BITS,
     number_rows,
     running_max,
     running_min,
@@ -38,9 +39,9 @@ def test_batches_follow_the_order_key_whatever_its_gaps(rows):
     assert [row["batch_id"] for row in batched] == [position // 30 for position in range(400)]
 
 
-@pytest.mark.parametrize(("missing_id", "is_sorted"), [(None, False), (2**22 + 5, True)])
+@pytest.mark.parametrize(("missing_id", "is_sorted"), [(None, False), (2**BLOCK_BITS + 5, True)])
 def test_unbroken_runs_of_ids_are_numbered_without_sorting(spark, capsys, missing_id, is_sorted):
-    starts = (-(2**63), -40, 2**22 - 30, 10**12, 2**63 - 70)
+    starts = (-(2**63), -40, 2**BLOCK_BITS - 30, 10**12, 2**63 - 70)
     ids = [i for start in starts for i in range(start, start + 70) if i != missing_id]
     table = spark.createDataFrame(list(zip(reversed(ids))), "row_id long")
     numbered = number_rows(table, ["row_id"], "position")

@@ -74,6 +74,14 @@ def write_results(results: DataFrame, folder: str) -> None:
     in_step_order.write.partitionBy(*RUN).csv(new_version(folder), header=True)
 
 
+def write_empty_run(spark: SparkSession, folder: str, dataset: str, batch_size: int) -> None:
+    """Store a run without steps as a bare header, so that it too replaces its earlier results."""
+    header = spark.range(1).select(
+        F.lit(",".join(RESULT_CELLS)), F.lit(dataset), F.lit(batch_size)
+    )
+    header.toDF("value", *RUN).write.partitionBy(*RUN).text(new_version(folder))
+
+
 def _stored(lines: DataFrame, versions: list[str]) -> DataFrame:
     return (
         lines_of_runs(lines, STORED_FILE)

@@ -26,6 +26,8 @@ ROW_IDS = sorted([-(2**63), 2**63 - 1, *random.Random(0).sample(range(-(10**15),
 # One group holds half of the rows, so it spans many ranges; others lie inside a single range.
 GROUPS = random.Random(1).choices(["hot", None, "a", "A", "a ", "é"], [10, 5, 1, 1, 1, 2], k=400)
 
+BLOCK_EDGE = 5 << BLOCK_BITS
+
 
 @pytest.fixture(scope="module")
 def rows(spark):
@@ -39,9 +41,9 @@ def test_batches_follow_the_order_key_whatever_its_gaps(rows):
     assert [row["batch_id"] for row in batched] == [position // 30 for position in range(400)]
 
 
-@pytest.mark.parametrize(("missing_id", "is_sorted"), [(None, False), (2**BLOCK_BITS + 5, True)])
+@pytest.mark.parametrize(("missing_id", "is_sorted"), [(None, False), (BLOCK_EDGE + 5, True)])
 def test_unbroken_runs_of_ids_are_numbered_without_sorting(spark, capsys, missing_id, is_sorted):
-    starts = (-(2**63), -40, 2**BLOCK_BITS - 30, 10**12, 2**63 - 70)
+    starts = (-(2**63), -40, BLOCK_EDGE - 30, 10**12, 2**63 - 70)
     ids = [i for start in starts for i in range(start, start + 70) if i != missing_id]
     table = spark.createDataFrame(list(zip(reversed(ids))), "row_id long")
     numbered = number_rows(table, ["row_id"], "position")

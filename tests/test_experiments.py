@@ -61,6 +61,12 @@ def test_the_grid_repeats_the_single_backtests(spark, tiny_dir, retail_results,
     assert stored == {size: int(np.ceil(n_rows / size)) - 11 for size in (50, 100)}
 
 
+def test_a_rerun_that_is_too_short_to_judge_still_replaces_its_results(spark, tiny_dir, tmp_path):
+    for max_batches, n_steps in [(13, 2), (11, 0)]:
+        experiments.backtest_feed(spark, tiny_dir, str(tmp_path), "retail", max_batches=max_batches)
+        assert read_results(spark, str(tmp_path)).count() == n_steps
+
+
 def test_a_failing_run_leaves_the_results_of_the_others(spark, tiny_dir, tmp_path):
     (tmp_path / "power_readings.parquet").symlink_to(f"{tiny_dir}/power_readings.parquet")
     results_dir = str(tmp_path / "results")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from batchguard.sources.folders import matching_paths
+
 _INVOICE_COLUMNS = (
     "invoice_no string, stock_code string, description string, quantity double, "
     "invoice_date timestamp_ntz, unit_price double, customer_id string, country string"
@@ -64,6 +66,8 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
     """Read a feed table as a stream of its files. ``options`` go to Spark's file source."""
+    if not matching_paths(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"there is no table {name} in {data_dir}")
     # The file source takes a table that is a single file only when a pattern names it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

@@ -52,6 +52,11 @@ def folder(tmp_path):
     return str(tmp_path / "job")
 
 
+def test_a_missing_table_is_not_taken_for_a_quiet_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table run_logs"):
+        stream_table(spark, str(tmp_path), "run_logs")
+
+
 def test_unfinished_batches_carry_over(spark, odd_dir, folder, tmp_path):
     pieces = in_thirds("FROM compressor_readings ORDER BY row_id", odd_dir)
     stored = feed_with_stops(

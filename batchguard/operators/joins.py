@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from batchguard.runtime import materialize
+from batchguard.runtime import materialize, materialize_as_table
 
 MAX_BROADCAST_GROUPS = 20_000
 MAX_BROADCAST_NARROW_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def broadcast_if_small(narrow: DataFrame, n_rows: int) -> DataFrame:
@@ -16,6 +18,13 @@ def broadcast_if_small(narrow: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(narrow) if n_rows <= MAX_BROADCAST_NARROW_ROWS else narrow
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store one side of a join, and hint at a broadcast if its measured bytes allow it."""
+    stored = materialize_as_table(rows)
+    size = stored.agg(F.sum(_bytes_of(F.struct("*"), stored.schema))).first()[0] or 0
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+
+
 def attach_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the columns of a table with at most one row to every row; null if it has none."""
     packed = totals.select(F.struct("*")).scalar()
@@ -53,3 +62,20 @@ def rows_with_keys_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     n_keys, lowest, highest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
     in_range = rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
     return in_range.join(broadcast_if_small(keys, n_keys), key, "left_semi")
+
+
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    """About how much memory a value takes in a row: a slot of eight bytes, and its content."""
+    slot = F.lit(8).cast("long")
+    match kind:
+        case T.StructType():
+            return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+        case T.MapType():
+            entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _bytes_of(F.map_entries(value), T.ArrayType(entry))
+        case T.ArrayType():
+            total = F.aggregate(value, slot, lambda n, item: n + _bytes_of(item, kind.elementType))
+            return F.coalesce(total, slot)
+        case T.StringType() | T.BinaryType():
+            return F.coalesce(F.octet_length(value) + slot, slot)
+    return slot

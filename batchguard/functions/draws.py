@@ -57,3 +57,17 @@ def extend_hash(hashes: ArrayLike, keys: ArrayLike) -> np.ndarray:
 def to_uniform(hashes: np.ndarray) -> np.ndarray:
     """Uniform draws strictly between 0 and 1 from the results of ``extend_hash``."""
     return ((hashes.view(np.uint64) >> 12) + 0.5) / 2**52
+
+
+def hash_trees(seed: int, num_trees: int) -> np.ndarray:
+    """One hash per tree. Wherever a forest is grown, these two rules make it the same forest:
+
+    A tree samples the rows with the lowest ``extend_hash(tree hash, slot)``. Its cuts are keyed by
+    the exclusive or of its hash and the ``hash_members`` of that sample.
+    """
+    return extend_hash(extend_hash(0, seed), np.arange(num_trees))
+
+
+def hash_members(ids: np.ndarray) -> np.ndarray:
+    """What each row adds to the key of a tree that samples it."""
+    return extend_hash(0, ids)

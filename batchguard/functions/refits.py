@@ -13,7 +13,7 @@ import numpy as np
 
 from batchguard.functions import trees
 from batchguard.functions.arithmetic import as_fraction
-from batchguard.functions.draws import extend_hash
+from batchguard.functions.draws import extend_hash, hash_members, hash_trees
 from batchguard.settings import ForestSettings
 
 
@@ -38,16 +38,20 @@ def judge_each(
 
     ``ids`` name the points. ``slots`` decide which trees sample them, and must be unique within a
     history; a point that takes over the slot of the one it pushes out changes the fewest trees.
-    The time of the shared work is divided among the steps by the trees that each had regrown.
+    A step's ``train_time`` covers its whole forest, at the speed measured on the shared trees.
     """
     began = time.perf_counter()
     forests, samples, sample_hashes = _draw_samples(ids, slots, histories, settings)
+    drawn = time.perf_counter()
     sizes = np.concatenate([np.full(*sample.shape) for sample in samples])
     members = np.concatenate([sample.ravel() for sample in samples])
     depths = trees.depth_limit(sizes)
     routes = trees.lay_out(trees.grow(points, members, sizes, sample_hashes, depths))
+    grown = time.perf_counter()
     known_paths = trees.path_lengths(routes, points, routes.roots)
-    seconds_per_tree = (time.perf_counter() - began) / len(sizes)
+    per_path = (time.perf_counter() - grown) / known_paths.size
+    per_member = (grown - drawn) / len(members)
+    per_known_point = (drawn - began) / sum(history.stop - history.start for history in histories)
 
     passing_share = 1 - as_fraction(settings.contamination)
     verdicts = []
@@ -60,7 +64,9 @@ def judge_each(
         fitted = time.perf_counter()
         tested_paths = trees.path_lengths(routes, point[None], routes.roots[forest])
         (score,) = _scores(tested_paths, normal_path)
-        train_time = fitted - began + len(regrown) * seconds_per_tree
+        sampling, walking = len(history_paths) * per_known_point, history_paths.size * per_path
+        growing = len(forest) * regrown.shape[1] * per_member
+        train_time = sampling + growing + walking + fitted - began
         verdicts.append(Verdict(score, threshold, train_time, time.perf_counter() - fitted))
     return verdicts
 
@@ -69,9 +75,9 @@ def _draw_samples(
     ids: np.ndarray, slots: np.ndarray, histories: list[slice], settings: ForestSettings
 ) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
     """Per history, the numbers of its trees and the samples that are new; then all their hashes."""
-    tree_hashes = extend_hash(extend_hash(0, settings.seed), np.arange(settings.num_trees))
+    tree_hashes = hash_trees(settings.seed, settings.num_trees)
     draws = extend_hash(tree_hashes[:, None], slots)
-    point_hashes = extend_hash(0, ids)
+    point_hashes = hash_members(ids)
     forests, samples, sample_hashes = [], [], []
     forest = np.zeros(settings.num_trees, np.intp)
     previous = tree_hashes
@@ -80,8 +86,7 @@ def _draw_samples(
         own = draws[:, history]
         size = settings.sample_size(own.shape[1])
         sampled = own <= np.partition(own, size - 1)[:, size - 1, None]
-        # The sum of its members' hashes identifies a sample, and then keys the tree's cuts.
-        hashes = tree_hashes + sampled @ point_hashes[history]
+        hashes = tree_hashes ^ np.bitwise_xor.reduce(sampled * point_hashes[history], axis=1)
         changed = np.flatnonzero(hashes != previous)
         forest, previous = forest.copy(), hashes
         forest[changed] = n_grown + np.arange(len(changed))

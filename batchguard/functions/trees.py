@@ -17,6 +17,8 @@ from batchguard.functions.features import CONSTANT_RANGE
 
 EULER_GAMMA = 0.5772156649
 SCORE_DECIMALS = 9
+# Path lengths are multiples of this, so that their sum is the same in any order.
+PATH_UNIT = 2.0**-36
 ROOT = 1
 NO_FEATURE = -1
 
@@ -154,7 +156,7 @@ def lay_out(nodes: Nodes) -> Routes:
         feature=np.where(inner, nodes.feature, 0).astype(np.intp),
         cut=np.where(inner, nodes.cut, -np.inf),
         right_child=right_child,
-        path_length=depth + expected_path(nodes.size),
+        path_length=depth + np.rint(expected_path(nodes.size) / PATH_UNIT) * PATH_UNIT,
         height=int(depth.max(initial=0)),
     )
 

@@ -2,19 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchguard.functions.arithmetic import share_rounded_up
-from batchguard.functions.features import min_max_scaled
+from batchguard.functions.features import feature_at, min_max_scaled
 from batchguard.operators.forest_growth import grow_forest
-from batchguard.operators.forest_scoring import score_vectors
-from batchguard.operators.joins import attach_facts, broadcast_if_small, with_group_size
-from batchguard.operators.ordering import number_rows
+from batchguard.operators.forest_scoring import ForestWalker
+from batchguard.operators.joins import attach_facts, broadcast_if_small
 from batchguard.operators.scaling import assemble_features, fit_bounds
+from batchguard.operators.thresholds import fit_thresholds
 from batchguard.runtime import materialize
 from batchguard.settings import ForestSettings
 
@@ -28,10 +27,14 @@ class Forest:
     nodes: DataFrame
     by: Sequence[str] = ()
 
-    def score(self, rows: DataFrame, id_column: str) -> DataFrame:
+    @cached_property
+    def walker(self) -> ForestWalker:
+        """The nodes made ready for walking, once for all that this forest is used for."""
+        return ForestWalker(self.nodes, self.by)
+
+    def score(self, rows: DataFrame) -> DataFrame:
         """Replace the rows' feature columns by their ``mean_path`` and ``outlier_score``."""
-        vectors = assemble_features(rows, self.features)
-        return score_vectors(vectors, self.nodes, id_column, self.by).drop("features")
+        return self.walker.score(assemble_features(rows, self.features)).drop("features")
 
     def described_nodes(self) -> DataFrame:
         """The nodes with their ``feature`` by name, and their scaled cut as ``split_value``."""
@@ -57,9 +60,25 @@ class Detector:
         judged = attach_facts(scored, facts, self.forest.by, "n_history")
         return judged.withColumn("prediction", is_outlier().cast("int"))
 
-    def judge(self, rows: DataFrame, id_column: str) -> DataFrame:
+    def judge(self, rows: DataFrame) -> DataFrame:
         """Score and flag rows that have the features."""
-        return self.flag(self.forest.score(rows, id_column))
+        return self.flag(self.forest.score(rows))
+
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Judge rows, and repeat each once per ``feature`` with its ``raw_value``.
+
+        A feature's ``contribution`` is by how much its cuts shorten the row's mean path, against
+        that of an ordinary point. So a positive one pushes towards an alarm.
+        """
+        features, walker = self.forest.features, self.forest.walker
+        judged = self.flag(walker.explain(walker.score(assemble_features(rows, features))))
+        place = F.col("place")
+        return (
+            judged.select("*", F.posexplode("features").alias("place", "raw_value"))
+            .withColumn("feature", feature_at(features, place))
+            .withColumn("contribution", F.get("contributions", place))
+            .drop("place", "features", "contributions")
+        )
 
 
 def is_outlier() -> Column:
@@ -81,29 +100,6 @@ def fit_forest(
     return Forest(features, materialize(fit_bounds(vectors, features, by)), nodes, by)
 
 
-def fit_thresholds(
-    scored: DataFrame, id_column: str, contaminations: Sequence[float], by: Sequence[str] = ()
-) -> DataFrame:
-    """Per group and ``contamination``, the lowest score that only that share of a history exceeds.
-
-    The rank is exact: an approximate percentile would change with the partitioning.
-    """
-    known, _ = with_group_size(scored.where(F.col("outlier_score").isNotNull()), by, "n_history")
-    wanted = (
-        F.struct(
-            F.lit(share).alias("contamination"),
-            (share_rounded_up(F.col("n_history"), 1 - share) - 1).alias("wanted_rank"),
-        )
-        for share in contaminations
-    )
-    return (
-        number_rows(known, ["outlier_score", id_column], "rank", by)
-        .select("*", F.inline(F.array(*wanted)))
-        .where(F.col("rank") == F.col("wanted_rank"))
-        .select(*by, "contamination", "n_history", F.col("outlier_score").alias("threshold"))
-    )
-
-
 def fit_detector(
     history: DataFrame,
     features: Sequence[str],
@@ -113,19 +109,19 @@ def fit_detector(
 ) -> tuple[Detector, DataFrame]:
     """Fit a forest and its threshold; also return the scored history."""
     forest = fit_forest(history, features, id_column, settings, by)
-    scored = materialize(forest.score(history, id_column))
-    thresholds = fit_thresholds(scored, id_column, [settings.contamination], by)
+    scored = materialize(forest.score(history))
+    thresholds = fit_thresholds(scored, [settings.contamination], by)
     return Detector(forest, materialize(thresholds)), scored
 
 
 def sweep_contamination(
-    known: DataFrame, id_column: str, arrived: DataFrame, contaminations: Sequence[float]
+    known: DataFrame, arrived: DataFrame, contaminations: Sequence[float]
 ) -> DataFrame:
     """How many ``arrived`` batches, and how many of their rows, each contamination would flag.
 
     ``known`` is the scored history that sets the thresholds; both were scored by one forest.
     """
-    fitted = fit_thresholds(known, id_column, contaminations)
+    fitted = fit_thresholds(known, contaminations)
     thresholds = dict(fitted.select("contamination", "threshold").collect())
 
     def outcome(contamination: float) -> Column:
@@ -160,8 +156,8 @@ def trim_outliers(
     for refit in count(1):
         fresh = replace(settings, seed=settings.seed + refit - 1)
         nodes = materialize(grow_forest(remaining, id_column, fresh))
-        scored = materialize(score_vectors(remaining, nodes, id_column))
-        fitted = fit_thresholds(scored, id_column, [settings.contamination]).first()
+        scored = materialize(ForestWalker(nodes).score(remaining))
+        fitted = fit_thresholds(scored, [settings.contamination]).first()
         threshold = F.lit(fitted.threshold if fitted else None).cast("double")
         is_removed = (F.col("outlier_score") > threshold).eqNullSafe(True)
         verdicts = scored.select(

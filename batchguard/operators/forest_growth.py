@@ -14,9 +14,8 @@ from pyspark.sql.types import StructType
 
 from batchguard.functions import trees
 from batchguard.functions.arithmetic import share_rounded_down
-from batchguard.functions.draws import extend_hash, keyed_hash, uniform
-from batchguard.operators.forest_scoring import at_root, step_down
-from batchguard.operators.joins import broadcast_if_small, with_group_size
+from batchguard.functions.draws import extend_hash, hash_members, hash_trees, to_uniform
+from batchguard.operators.joins import broadcast_if_small, lookup_table, with_group_size
 from batchguard.operators.ordering import number_rows
 from batchguard.runtime import materialize_as_table, partition_for_work
 from batchguard.settings import ForestSettings
@@ -33,54 +32,73 @@ def grow_forest(
     settings: ForestSettings,
     by: Sequence[str] = (),
     list_members: bool = False,
+    slot_column: str | None = None,
 ) -> DataFrame:
     """Grow trees on the vectors ``features`` of each history that has at least two rows.
 
-    Rows need an integer id that is unique in their history. With ``list_members`` every leaf lists
-    the ids that ended in it as ``members``, which is meant for inspecting a forest.
+    Rows need an integer id that is unique in their history. It also decides which trees sample
+    them, unless a ``slot_column`` of the same kind does. With ``list_members`` every leaf lists the
+    ids that ended in it as ``members``, which is meant for inspecting a forest.
     """
     sized, longest_history = with_group_size(vectors, by, "n_history")
-    candidates = _sample_candidates(sized, id_column, settings, by)
-    in_sample = F.col("rank") < F.col("sample_size")
+    candidates = _sample_candidates(sized, id_column, slot_column or id_column, settings, by)
+    tree, in_sample = [*by, "tree_id"], F.col("rank") < F.col("sample_size")
+    tree_key = F.col("tree_hash").bitwiseXOR(F.col("sample_hash"))
     if settings.sample_size(longest_history) <= MAX_ROWS_PER_TASK:
-        by_draw = Window.partitionBy(*by, "tree_id").orderBy("draw", "id")
-        by_tree = partition_for_work(candidates, *by, "tree_id")
-        members = by_tree.withColumn("rank", F.row_number().over(by_draw) - 1).where(in_sample)
-        nodes = _grow_in_tasks(members, by, list_members)
+        whole_tree = Window.partitionBy(*tree)
+        members = (
+            partition_for_work(candidates, *tree)
+            .withColumn("rank", F.row_number().over(whole_tree.orderBy("draw")) - 1)
+            .where(in_sample)
+            .withColumn("sample_hash", F.bit_xor("member_hash").over(whole_tree))
+        )
+        nodes = _grow_in_tasks(members.withColumn("tree_hash", tree_key), by, list_members)
     else:
-        members = number_rows(candidates, ["draw", "id"], "rank", [*by, "tree_id"]).where(in_sample)
-        nodes = _grow_by_levels(materialize_as_table(members), by, list_members)
+        ranked = number_rows(materialize_as_table(candidates), ["draw"], "rank", tree)
+        members = materialize_as_table(ranked.where(in_sample))
+        samples = members.groupBy(*tree).agg(F.bit_xor("member_hash").alias("sample_hash"))
+        members = members.join(lookup_table(samples), tree)
+        nodes = _grow_by_levels(members.withColumn("tree_hash", tree_key), by, list_members)
     return nodes.withColumn("depth", F.length(F.bin("node_id")) - 1)
 
 
 def _sample_candidates(
-    vectors: DataFrame, id_column: str, settings: ForestSettings, by: Sequence[str]
+    vectors: DataFrame,
+    id_column: str,
+    slot_column: str,
+    settings: ForestSettings,
+    by: Sequence[str],
 ) -> DataFrame:
     """For every tree, the rows with the lowest draws: a few more than its sample takes.
 
-    The margin is ten standard deviations, so the chance of falling short is below 1e-20. One
-    geometric draw gives the first tree that takes a row, which rules out most rows of a large
-    history without a draw per tree.
+    The margin is ten standard deviations, so the chance of falling short is below 1e-20.
     """
-    n_history, size, chance = map(F.col, ("n_history", "sample_size", "chance"))
-    row, tree_id, first_tree = map(F.col, ("id", "tree_id", "first_tree"))
-    forest = (settings.seed, *map(F.col, by))
+    tree_hashes = hash_trees(settings.seed, settings.num_trees)
+
+    @F.arrow_udf("array<struct<tree_id: int, tree_hash: long, draw: long, member_hash: long>>")
+    def low_draws(ids: pa.Array, slots: pa.Array, chances: pa.Array) -> pa.Array:
+        draws = extend_hash(tree_hashes, slots.to_numpy()[:, None])
+        rows, tree_ids = np.nonzero(to_uniform(draws ^ -(2**63)) <= chances.to_numpy()[:, None])
+        fields = {
+            "tree_id": tree_ids.astype(np.int32),
+            "tree_hash": tree_hashes[tree_ids],
+            "draw": draws[rows, tree_ids],
+            "member_hash": hash_members(ids.to_numpy())[rows],
+        }
+        entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        return pa.ListArray.from_arrays(rows.searchsorted(np.arange(len(ids) + 1)), entries)
+
+    n_history = F.col("n_history")
     uncapped = F.greatest(share_rounded_down(n_history, settings.sample_share), F.lit(2))
-    trees_skipped = F.floor(F.log(uniform(*forest, row, "first")) / F.log1p(-chance))
-    later_trees = F.sequence(first_tree.cast("int"), F.lit(settings.num_trees - 1))
-    highest_draw = F.when(tree_id == first_tree, chance).otherwise(1.0)
-    return (
-        vectors.where(n_history >= 2)
-        .select(*by, F.col(id_column).cast("long").alias("id"), "features", n_history)
-        .withColumn("sample_size", F.least(uncapped, F.lit(settings.max_samples)))
-        .withColumn("chance", F.least((size + 10 * F.sqrt(size) + 60) / n_history, F.lit(1.0)))
-        .withColumn("first_tree", F.when(chance < 1, trees_skipped).otherwise(0))
-        .where(first_tree < settings.num_trees)
-        .withColumn("tree_id", F.explode(later_trees))
-        .withColumn("draw", uniform(*forest, tree_id, row) * highest_draw)
-        .where(F.col("draw") <= chance)
-        .withColumns({"tree_hash": keyed_hash(*forest, tree_id), "node_id": at_root()})
-        .drop("n_history", "chance", "first_tree")
+    size = F.least(uncapped, F.lit(settings.max_samples))
+    chance = (size + 10 * F.sqrt(size) + 60) / n_history
+    return vectors.where(n_history >= 2).select(
+        *by,
+        F.col(id_column).cast("long").alias("id"),
+        "features",
+        size.alias("sample_size"),
+        F.lit(trees.ROOT).cast("long").alias("node_id"),
+        F.inline(low_draws(id_column, slot_column, chance)),
     )
 
 
@@ -115,39 +133,49 @@ def _grow_in_tasks(members: DataFrame, by: Sequence[str], list_members: bool) ->
 def _grow_by_levels(members: DataFrame, by: Sequence[str], list_members: bool) -> DataFrame:
     """Split crowded nodes level by level, and leave the subtrees below them to tasks.
 
-    Only each node's extremes are shuffled for a level; its members follow the cuts where they lie.
+    Only each node's extremes are shuffled for a level. Its members follow the cuts in one join and
+    are stored, and the next level reads just those that moved.
     """
     node_key = [*by, "tree_id", "node_id"]
     entries = [F.get("features", place) for place in range(len(members.first()["features"]))]
     lows = F.array(*map(F.min, entries)).alias("lows")
     highs = F.array(*map(F.max, entries)).alias("highs")
     schema = _schema(members, by, NODE_COLUMNS)
-    levels = []
-    while True:
+    levels, uncrowded, in_leaves = [], [], []
+    while not members.isEmpty():
         crowded = (
-            members.where(F.col("node_id") >= 2 ** len(levels))
-            .groupBy(*node_key, "tree_hash", "sample_size")
+            members.groupBy(*node_key, "tree_hash", "sample_size")
             .agg(F.count("*").alias("node_size"), lows, highs)
             .where(F.col("node_size") > MAX_ROWS_PER_TASK)
         )
         levels.append(materialize_as_table(crowded.mapInArrow(_cut_between_extremes, schema)))
-        n_crowded = levels[-1].count()
-        if not n_crowded:
-            break
-        members = step_down(members, levels[-1], n_crowded, by)
+        stepped = materialize_as_table(_step_down(members, levels[-1], node_key))
+        uncrowded.append(stepped.where(F.col("moved").isNull()))
+        # A crowded node is a leaf if its rows are all equal, or if it is as deep as nodes may be.
+        in_leaves.append(stepped.where(~F.col("moved")))
+        members = stepped.where("moved")
 
-    # A crowded node is a leaf if its rows are all equal, or if it is as deep as nodes may be.
     crown = reduce(DataFrame.unionByName, levels)
-    leaves = crown.where(F.col("cut").isNull()).select(*node_key)
-    leaves = broadcast_if_small(leaves, leaves.count())
     if list_members:
         listed = F.sort_array(F.collect_list("id")).alias("members")
-        lists = members.join(leaves, node_key, "left_semi").groupBy(*node_key).agg(listed)
+        lists = reduce(DataFrame.unionByName, in_leaves).groupBy(*node_key).agg(listed)
         crown = crown.join(lists, node_key, "left")
-    subtrees = _grow_in_tasks(members.join(leaves, node_key, "left_anti"), by, list_members)
+    subtrees = _grow_in_tasks(reduce(DataFrame.unionByName, uncrowded), by, list_members)
     return subtrees.unionByName(crown, allowMissingColumns=True)
 
 
+def _step_down(members: DataFrame, level: DataFrame, node_key: list[str]) -> DataFrame:
+    """Move members on to their node's children. ``moved`` is null if the level lacks their node."""
+    goes_right = F.get("features", "feature_index") >= F.col("cut")
+    child = F.col("node_id") * 2 + goes_right.cast("long")
+    moved = F.when(F.col("node_size").isNotNull(), child.isNotNull())
+    return (
+        members.join(broadcast_if_small(level, level.count()), node_key, "left")
+        .withColumns({"node_id": F.coalesce(child, "node_id"), "moved": moved})
+        .drop("node_size", "feature_index", "cut")
+    )
+
+
 def _cut_between_extremes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Draw cuts from each node's extremes, which decide them just as all its rows would."""
     for nodes in filter(len, batches):

@@ -4,126 +4,138 @@ The node table has ``tree_id``, ``node_id``, ``depth``, ``node_size``, ``feature
 ``cut``. The root is node 1. Values below the cut go from node ``k`` to ``2k`` and all others to
 ``2k + 1``; a leaf has neither feature nor cut. Columns named in ``by`` keep one forest per group,
 and must not be null.
+
+Vectors are never shuffled. The nodes are broadcast in parts of a bounded size, and each vector adds
+up its paths part by part. A tree too deep for one part is cut into subtrees; every part then holds
+the few levels above them, to lead each vector to its subtree.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchguard.functions import trees
 from batchguard.functions.draws import keyed_hash
-from batchguard.operators.joins import broadcast_if_small
 from batchguard.runtime import materialize
 
-# A forest of up to this many nodes is broadcast, at about 32 bytes each. A larger one is joined.
+# About this many nodes are broadcast at a time, at 33 bytes each.
 MAX_BROADCAST_NODES = 2_000_000
 
-
-def score_vectors(
-    vectors: DataFrame, nodes: DataFrame, id_column: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``mean_path`` and ``outlier_score`` of the vector ``features``; null without a forest.
-
-    A point that few cuts isolate has short paths, and a score near 1. ``nodes`` is read several
-    times, so it should be stored or materialized.
-    """
-    if nodes.count() <= MAX_BROADCAST_NODES:
-        walked = vectors.withColumn("_walk", _walk_broadcast(nodes, by))
-    else:
-        vectors = materialize(vectors)
-        walks = _walk_by_joins(vectors, nodes, id_column, by)
-        walked = vectors.join(walks, [*by, id_column], "left")
-    mean_path = F.col("_walk.mean_path")
-    score = F.pow(2.0, -mean_path / _expected_path(F.col("_walk.sample_size")))
-    precision = float(10**trees.SCORE_DECIMALS)
-    scores = {"mean_path": mean_path, "outlier_score": F.rint(score * precision) / precision}
-    return walked.withColumns(scores).drop("_walk")
-
-
-def at_root() -> Column:
-    """The ``node_id`` at which a row starts down a tree."""
-    return F.lit(trees.ROOT).cast("long")
-
-
-def step_down(rows: DataFrame, level: DataFrame, n_nodes: int, by: Sequence[str]) -> DataFrame:
-    """Move the rows that sit in an inner node of this level to the child they belong in."""
-    node_key = [*by, "tree_id", "node_id"]
-    cuts = broadcast_if_small(level.select(*node_key, "feature_index", "cut"), n_nodes)
-    goes_right = F.get("features", "feature_index") >= F.col("cut")
-    child = F.col("node_id") * 2 + goes_right.cast("long")
-    return (
-        rows.join(cuts, node_key, "left")
-        .withColumn("node_id", F.coalesce(child, "node_id"))
-        .drop("feature_index", "cut")
-    )
-
-
-def _walk_broadcast(nodes: DataFrame, by: Sequence[str]) -> Column:
-    """Walk each vector through a forest that every executor holds, without any shuffle."""
-    forest_key = keyed_hash("forest", *map(F.col, by))
-    shared = nodes.sparkSession.sparkContext.broadcast(_collect_routes(nodes, forest_key))
-
-    def walk(forests: pa.Array, vectors: pa.Array) -> pa.Array:
-        fields, forest_of_tree, sample_of_tree = shared.value
-        routes = trees.Routes(*fields)
-        forest_of_row = forests.to_numpy()
-        mean_path = np.zeros(len(vectors))
-        sample_size = np.zeros(len(vectors), np.int64)
-        for forest in np.intersect1d(forest_of_row, forest_of_tree):
-            rows, own = forest_of_row == forest, forest_of_tree == forest
-            points = trees.as_points(vectors.filter(rows))
-            mean_path[rows] = trees.path_lengths(routes, points, routes.roots[own]).mean(axis=1)
-            sample_size[rows] = sample_of_tree[own][0]
-        return pa.StructArray.from_arrays(
-            [mean_path, sample_size], ["mean_path", "sample_size"], mask=pa.array(sample_size == 0)
+# Gives a row of numbers per point, from routes, the nodes that count, the points and some roots.
+Measure = Callable[[trees.Routes, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+class ForestWalker:
+    """Walks vectors ``features`` through stored nodes. A forest of one part is broadcast once."""
+
+    def __init__(self, nodes: DataFrame, by: Sequence[str] = ()) -> None:
+        self._nodes, self._forest = nodes, keyed_hash("forest", *map(F.col, by))
+        n_nodes, height = nodes.agg(F.count("*"), F.zeroifnull(F.max("depth"))).first()
+        self._n_parts = max(1, math.ceil(n_nodes / MAX_BROADCAST_NODES))
+        self._subtree_depth = max(0, height + 2 - MAX_BROADCAST_NODES.bit_length())
+
+    def score(self, vectors: DataFrame) -> DataFrame:
+        """Add ``mean_path`` and ``outlier_score``, which are null without a forest.
+
+        A point that few cuts isolate has short paths, and a score near 1.
+        """
+        mean_path = F.get("_walk.totals", 0) / F.col("_walk.n_trees")
+        score = F.pow(2.0, -mean_path / _expected_path(F.col("_walk.sample_size")))
+        precision = float(10**trees.SCORE_DECIMALS)
+        scores = {"mean_path": mean_path, "outlier_score": F.rint(score * precision) / precision}
+        return self._walk(vectors, _total_paths).withColumns(scores).drop("_walk")
+
+    def explain(self, vectors: DataFrame) -> DataFrame:
+        """Add ``contributions``: by how much each feature's cuts shorten the mean path."""
+        means = F.transform("_walk.totals", lambda total: total / F.col("_walk.n_trees"))
+        return self._walk(vectors, _total_credits).withColumn("contributions", means).drop("_walk")
+
+    def _walk(self, vectors: DataFrame, measure: Measure) -> DataFrame:
+        """Add ``_walk``, with the measure summed over all trees; null without a forest."""
+        walked = vectors.withColumn("_walk", self._walk_part(self._first_part, measure))
+        for number in range(1, self._n_parts):
+            # Storing the sums lets a task hold one further part at a time.
+            part = self._broadcast_part(number)
+            so_far, more = F.col("_walk"), self._walk_part(part, measure)
+            both = F.struct(
+                F.zip_with(so_far["totals"], more["totals"], lambda a, b: a + b).alias("totals"),
+                (so_far["n_trees"] + more["n_trees"]).alias("n_trees"),
+                F.greatest(so_far["sample_size"], more["sample_size"]).alias("sample_size"),
+            )
+            walked = materialize(walked.withColumn("_walk", both))
+            part.destroy()
+        return walked.withColumn("_walk", F.when(F.col("_walk.n_trees") > 0, F.col("_walk")))
+
+    def _walk_part(self, part: Broadcast, measure: Measure) -> Column:
+        def walk(forests: pa.Array, vectors: pa.Array) -> pa.Array:
+            fields, counts, forest_of_tree, sample_of_tree = part.value
+            routes, points = trees.Routes(*fields), trees.as_points(vectors)
+            forest_of_row = forests.to_numpy()
+            totals = measure(routes, counts, points, routes.roots[:0])
+            n_trees, sample_size = np.zeros((2, len(points)), np.int64)
+            for forest in np.intersect1d(forest_of_row, forest_of_tree):
+                rows, own = forest_of_row == forest, forest_of_tree == forest
+                totals[rows] = measure(routes, counts, points[rows], routes.roots[own])
+                n_trees[rows] = counts[routes.roots[own]].sum()
+                sample_size[rows] = sample_of_tree[own][0]
+            offsets = np.arange(len(points) + 1) * totals.shape[1]
+            arrays = [pa.ListArray.from_arrays(offsets, totals.ravel()), n_trees, sample_size]
+            return pa.StructArray.from_arrays(arrays, ["totals", "n_trees", "sample_size"])
+
+        returns = "totals array<double>, n_trees long, sample_size long"
+        return F.arrow_udf(walk, returns)(self._forest, "features")
+
+    @cached_property
+    def _first_part(self) -> Broadcast:
+        return self._broadcast_part(0)
+
+    def _broadcast_part(self, number: int) -> Broadcast:
+        """One part as plain arrays, with the nodes that count and each tree's forest and sample."""
+        depth, top = F.col("depth"), self._subtree_depth
+        subtree = F.call_function("shiftright", F.col("node_id"), F.greatest(depth - top, F.lit(0)))
+        is_own = F.pmod(F.xxhash64(self._forest, "tree_id", subtree), self._n_parts) == number
+        leads_on = is_own | (depth < top)
+        feature = F.coalesce(F.when(leads_on, F.col("feature_index")), F.lit(trees.NO_FEATURE))
+        order = self._forest.alias("forest"), "tree_id", "node_id"
+        table = (
+            self._nodes.where(is_own | (depth <= top) if top else is_own)
+            .select(*order, "node_size", feature, "cut", is_own)
+            .toArrow()
+            .sort_by([(name, "ascending") for name in ("forest", "tree_id", "node_id")])
         )
-
-    return F.arrow_udf(walk, "mean_path double, sample_size long")(forest_key, "features")
-
-
-def _collect_routes(nodes: DataFrame, forest_key: Column) -> tuple[tuple, np.ndarray, np.ndarray]:
-    """The trees as plain arrays, with each tree's forest and sample size."""
-    feature = F.coalesce("feature_index", F.lit(trees.NO_FEATURE))
-    table = (
-        nodes.select(forest_key.alias("forest"), "tree_id", "node_id", "node_size", feature, "cut")
-        .toArrow()
-        .sort_by([(name, "ascending") for name in ("forest", "tree_id", "node_id")])
-    )
-    forest, _, node_id, size, features, cuts = (column.to_numpy() for column in table.columns)
-    tree = np.cumsum(node_id == trees.ROOT)
-    routes = trees.lay_out(trees.Nodes(tree, node_id, size, features, cuts))
-    return tuple(routes), forest[routes.roots], size[routes.roots]
-
-
-def _walk_by_joins(
-    vectors: DataFrame, nodes: DataFrame, id_column: str, by: Sequence[str]
-) -> DataFrame:
-    """Send a copy of each vector down every tree, with one join per level."""
-    size, depth = F.col("node_size"), F.col("depth")
-    level_sizes = dict(nodes.groupBy(depth).count().collect())
-    last_tree = nodes.agg(F.max("tree_id")).first()[0]
-    walkers = vectors.select(
-        *by,
-        id_column,
-        "features",
-        at_root().alias("node_id"),
-        F.explode(F.sequence(F.lit(0), F.lit(last_tree))).alias("tree_id"),
-    )
-    for level in range(max(level_sizes)):
-        walkers = step_down(walkers, nodes.where(depth == level), level_sizes[level], by)
-
-    roots = nodes.where(depth == 0).select(*by, "tree_id", size.alias("sample_size"))
-    paths = nodes.select(*by, "tree_id", "node_id", (depth + _expected_path(size)).alias("path"))
-    walk = F.struct(F.avg("path").alias("mean_path"), F.max("sample_size").alias("sample_size"))
-    return (
-        walkers.join(paths, [*by, "tree_id", "node_id"])
-        .join(broadcast_if_small(roots, level_sizes[0]), [*by, "tree_id"])
-        .groupBy(*by, id_column)
-        .agg(walk.alias("_walk"))
-    )
+        forest, _, node_id, size, features, cuts, counts = (c.to_numpy() for c in table.columns)
+        tree = np.cumsum(node_id == trees.ROOT)
+        routes = trees.lay_out(trees.Nodes(tree, node_id, size, features, cuts))
+        part = tuple(routes), counts, forest[routes.roots], size[routes.roots]
+        return self._nodes.sparkSession.sparkContext.broadcast(part)
+
+
+def _total_paths(
+    routes: trees.Routes, counts: np.ndarray, points: np.ndarray, roots: np.ndarray
+) -> np.ndarray:
+    counted = routes._replace(path_length=routes.path_length * counts)
+    return trees.path_lengths(counted, points, roots).sum(axis=1, keepdims=True)
+
+
+def _total_credits(
+    routes: trees.Routes, counts: np.ndarray, points: np.ndarray, roots: np.ndarray
+) -> np.ndarray:
+    """Each move credits the feature that caused it with the path length that it saves."""
+    credits = np.zeros(points.shape)
+    rows, at = np.broadcast_arrays(np.arange(len(points))[:, None], roots)
+    for _ in range(routes.height):
+        feature = routes.feature[at]
+        child = routes.right_child[at] - (points[rows, feature] < routes.cut[at])
+        saved = (routes.path_length[at] - routes.path_length[child]) * counts[at]
+        np.add.at(credits, (rows, feature), saved)
+        at = child
+    return credits
 
 
 def _expected_path(size: Column) -> Column:

@@ -18,13 +18,26 @@ def broadcast_if_small(narrow: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(narrow) if n_rows <= MAX_BROADCAST_NARROW_ROWS else narrow
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Store one side of a join, and hint at a broadcast if its measured bytes allow it."""
-    stored = materialize_as_table(rows)
+def broadcast_if_few_bytes(stored: DataFrame) -> DataFrame:
+    """Hint at a broadcast for stored rows of any width, if their measured size allows it."""
     size = stored.agg(F.sum(_bytes_of(F.struct("*"), stored.schema))).first()[0] or 0
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store one side of a join as a table, and broadcast it if it turns out small."""
+    return broadcast_if_few_bytes(materialize_as_table(rows))
+
+
+def aggregate_for_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by key, such that Spark can still split a hot key when this is joined back.
+
+    It splits a key only if both sides of the join come straight from a shuffle. Grouping by one
+    more expression makes the join shuffle the aggregates anew, instead of reusing their places.
+    """
+    return rows.groupBy(*keys, F.hash(*keys).alias("_apart")).agg(*aggregates).drop("_apart")
+
+
 def attach_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the columns of a table with at most one row to every row; null if it has none."""
     packed = totals.select(F.struct("*")).scalar()

@@ -19,9 +19,9 @@ PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 PERCENTILE_ACCURACY = 10_000
 
 
-def keeps_up() -> Column:
+def keeps_up(seconds: str = "total_time") -> Column:
     """Whether a step took no longer than the event time that its batch covered."""
-    return (finite(F.col("total_time")) <= F.col("batch_time")).alias("keeps_up")
+    return (finite(F.col(seconds)) <= F.col("batch_time")).alias("keeps_up")
 
 
 def latency_series(results: DataFrame) -> DataFrame:

@@ -3,11 +3,14 @@
 The input is one row per batch with its ``position`` in the sequence (from 0, without gaps) and its
 profile as the vector ``features``. The steps do not wait for one another: consecutive batches form
 a block, each block is sent the profiles that its histories need, and all blocks run at once.
+
+A history too long for one task gets a forest that the whole cluster grows. Both ways draw the same
+samples and cuts, so a verdict does not depend on which of them gave it.
 """
 
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import batched
 
@@ -20,26 +23,23 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from batchguard.functions.features import feature_vector
 from batchguard.functions.refits import Verdict, judge_each
 from batchguard.functions.trees import as_points
-from batchguard.operators.detector import fit_detector, is_outlier
-from batchguard.operators.joins import attach_facts, attach_totals
+from batchguard.operators.detector import is_outlier
+from batchguard.operators.forest_growth import grow_forest
+from batchguard.operators.forest_scoring import ForestWalker
+from batchguard.operators.joins import attach_facts
+from batchguard.operators.thresholds import fit_thresholds
 from batchguard.runtime import materialize, task_slots
 from batchguard.settings import ForestSettings, HistoryWindow
 
-# The longest history that one task fits forests to; as daily batches, well over a century.
+# The longest history that one task fits forests to.
 MAX_HISTORY = 50_000
 MAX_STEPS_PER_BLOCK = 8_192
 
 # Steps whose forests are grown together, for as long as their histories add up to MAX_HISTORY.
 STEPS_PER_RUN = 48
 
-
-def materialize_timed(profiles: DataFrame) -> DataFrame:
-    """Compute profiles, and add ``profile_time``: the seconds that took, shared by ``n_rows``."""
-    began = time.perf_counter()
-    computed = materialize(profiles)
-    rate = computed.agg(((time.perf_counter() - began) / F.sum("n_rows")).alias("_per_row"))
-    timed = attach_totals(computed, rate)
-    return timed.withColumn("profile_time", F.col("n_rows") * F.col("_per_row")).drop("_per_row")
+# Steps with longer histories go to the cluster in waves whose histories add up to this.
+HISTORY_ROWS_PER_WAVE = 20_000_000
 
 
 def judge_in_order(
@@ -60,28 +60,11 @@ def judge_in_order(
     """
     last = vectors.agg(F.max("position")).first()[0] or 0
     reach = last if history.limit is None else min(history.limit, last)
-    if reach > MAX_HISTORY:
-        raise ValueError(f"refitting at every step needs a history limit of at most {MAX_HISTORY}")
-    n_steps = max(1, last + 1 - start)
-    block_size = _block_size(n_steps, task_slots(vectors.sparkSession))
-    n_blocks = math.ceil(n_steps / block_size)
-
-    # A batch goes to its own block and to the later ones whose histories reach back to it.
-    step = F.col("position") - start
-    first_block = F.floor(F.greatest(step, F.lit(0)) / block_size)
-    last_block = F.least(F.floor((step + reach) / block_size), F.lit(n_blocks - 1))
-
-    def judge_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        first = start + key[0].as_py() * block_size
-        return _judge_from(block.drop_columns("_block"), first, history, settings)
-
-    verdicts = (
-        vectors.where(step + reach >= 0)
-        .withColumn("_block", F.explode(F.sequence(first_block, last_block).cast("array<int>")))
-        .repartitionById(n_blocks, "_block")
-        .groupBy("_block")
-        .applyInArrow(judge_block, _with_verdict_fields(vectors))
-    )
+    last_in_tasks = last if reach <= MAX_HISTORY else MAX_HISTORY
+    in_tasks = _judge_in_blocks(vectors, range(start, last_in_tasks + 1), history, settings)
+    long_steps = range(max(start, last_in_tasks + 1), last + 1)
+    in_waves = _judge_in_waves(vectors, long_steps, history, settings)
+    verdicts = reduce(DataFrame.unionByName, in_waves, in_tasks)
     shared = F.col("profile_time") / 2 if "profile_time" in vectors.columns else 0.0
     train_time = F.col("train_time") + shared
     test_time = F.col("test_time") + shared
@@ -132,29 +115,30 @@ def judge_newest(
 ) -> DataFrame:
     """Judge each group's newest batch against all its earlier ones, with a model of its own.
 
-    ``batch_id`` counts from 0 in each group, and the input is read several times. A history that
-    fits one task is handled there; longer ones go through the distributed forest.
+    ``batch_id`` counts from 0 in each group, and the input is read several times.
     """
     newest = profiles.groupBy(group).agg(F.max("batch_id").alias("_newest"))
-    marked = attach_facts(profiles, newest, [group], "_newest")
-    is_long = F.col("_newest") > MAX_HISTORY
-    keys = [group, "batch_id"]
+    position, is_long = F.col("position"), F.col("_newest") > MAX_HISTORY
+    vectors = attach_facts(profiles, newest, [group], "_newest").select(
+        group,
+        "_newest",
+        F.col("batch_id").alias("position"),
+        feature_vector(features).alias("features"),
+    )
+    history = HistoryWindow(warm_up, limit=None)
 
     def judge_group(batches: pa.Table) -> pa.Table:
-        return _judge_from(batches, len(batches) - 1, HistoryWindow(warm_up, limit=None), settings)
+        return _judge_from(batches, len(batches) - 1, history, settings)
 
-    short = marked.where(~is_long).select(
-        *keys, F.col("batch_id").alias("position"), feature_vector(features).alias("features")
-    )
+    short, long = vectors.where(~is_long), vectors.where(is_long)
     verdicts = short.groupBy(group).applyInArrow(judge_group, _with_verdict_fields(short))
-    long = marked.where(is_long)
     if not long.isEmpty():
-        is_past = F.col("batch_id") < F.col("_newest")
-        detector, _ = fit_detector(long.where(is_past), features, "batch_id", settings, [group])
-        judged = detector.judge(long.where(~is_past), "batch_id")
-        verdicts = verdicts.unionByName(judged, allowMissingColumns=True)
+        is_past = position < F.col("_newest")
+        known, tested = long.where(is_past), long.where(~is_past)
+        verdicts = verdicts.unionByName(_judge_on_cluster(known, tested, group, history, settings))
     return verdicts.select(
-        *keys,
+        group,
+        position.alias("batch_id"),
         F.col("n_history").cast("long"),
         "outlier_score",
         "threshold",
@@ -162,6 +146,99 @@ def judge_newest(
     )
 
 
+def _judge_in_blocks(
+    vectors: DataFrame, steps: range, history: HistoryWindow, settings: ForestSettings
+) -> DataFrame:
+    """Verdicts on steps whose histories fit a task."""
+    reach = history.limit or steps.stop
+    n_steps = max(1, len(steps))
+    block_size = _block_size(n_steps, task_slots(vectors.sparkSession))
+    n_blocks = math.ceil(n_steps / block_size)
+
+    # A batch goes to its own block and to the later ones whose histories reach back to it.
+    step = F.col("position") - steps.start
+    first_block = F.floor(F.greatest(step, F.lit(0)) / block_size)
+    last_block = F.least(F.floor((step + reach) / block_size), F.lit(n_blocks - 1))
+
+    def judge_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        first = steps.start + key[0].as_py() * block_size
+        return _judge_from(block.drop_columns("_block"), first, history, settings)
+
+    return (
+        vectors.where(F.col("position").between(steps.start - reach, steps.stop - 1))
+        .withColumn("_block", F.explode(F.sequence(first_block, last_block).cast("array<int>")))
+        .repartitionById(n_blocks, "_block")
+        .groupBy("_block")
+        .applyInArrow(judge_block, _with_verdict_fields(vectors))
+    )
+
+
+def _judge_in_waves(
+    vectors: DataFrame, steps: range, history: HistoryWindow, settings: ForestSettings
+) -> Iterator[DataFrame]:
+    """Verdicts on steps with long histories, for a few steps at a time."""
+    position, reach = F.col("position"), history.limit or steps.stop
+    admitted = vectors.where("admitted") if "admitted" in vectors.columns else vectors
+    wave_size = max(1, HISTORY_ROWS_PER_WAVE // reach)
+    for first in steps[::wave_size]:
+        last = min(first + wave_size, steps.stop) - 1
+        served = F.greatest(position + 1, F.lit(first)), F.least(position + reach, F.lit(last))
+        known = admitted.where(position.between(first - reach, last - 1))
+        known = known.select("position", "features", F.explode(F.sequence(*served)).alias("_step"))
+        tested = vectors.where(position.between(first, last)).withColumn("_step", position)
+        yield _judge_on_cluster(known, tested, "_step", history, settings).drop("_step")
+
+
+def _judge_on_cluster(
+    known: DataFrame,
+    tested: DataFrame,
+    model: str,
+    history: HistoryWindow,
+    settings: ForestSettings,
+) -> DataFrame:
+    """Judge the one tested batch of each ``model`` by a forest on that model's known batches.
+
+    These forests take the whole cluster, so a verdict's timings are its share of the elapsed time.
+    """
+    began = time.perf_counter()
+    known = known.withColumn("_slot", _slots(F.col("position"), history))
+    nodes = materialize(grow_forest(known, "position", settings, [model], slot_column="_slot"))
+    walker = ForestWalker(nodes, [model])
+    scored = materialize(walker.score(known).select(model, "outlier_score"))
+    thresholds = materialize(fit_thresholds(scored, [settings.contamination], [model]))
+    fitted = time.perf_counter()
+    points = tested.select(model, F.col(_tested_column(tested.columns)).alias("features"))
+    scores = materialize(walker.score(points).select(model, "outlier_score"))
+    n_models = max(1, scores.count())
+    outcome = Verdict(
+        F.col("outlier_score"),
+        F.col("threshold"),
+        train_time=(fitted - began) / n_models,
+        test_time=(time.perf_counter() - fitted) / n_models,
+    )
+    n_history = F.zeroifnull("count").cast("int")
+    is_ready = n_history >= history.warm_up
+    return (
+        tested.join(scores, model)
+        .join(scored.groupBy(model).count(), model, "left")
+        .join(thresholds.select(model, "threshold"), model, "left")
+        .select(
+            *tested.columns,
+            n_history.alias("n_history"),
+            *(F.when(is_ready, value).alias(name) for name, value in outcome._asdict().items()),
+        )
+    )
+
+
+def _slots(positions, history: HistoryWindow):
+    """What decides which trees sample a batch. It takes over the slot of the one it pushes out."""
+    return positions if history.limit is None else positions % history.limit
+
+
+def _tested_column(columns: Sequence[str]) -> str:
+    return "tested_features" if "tested_features" in columns else "features"
+
+
 def _block_size(n_steps: int, slots: int) -> int:
     """As many steps as keep all cores equally busy, for the fewest waves of tasks."""
     waves = math.ceil(n_steps / (slots * MAX_STEPS_PER_BLOCK))
@@ -180,12 +257,11 @@ def _judge_from(
     batches = batches.sort_by("position")
     known = batches.filter(batches["admitted"]) if "admitted" in batches.schema.names else batches
     judged = batches.filter(batches["position"].to_numpy() >= first)
-    tested = judged["tested_features" if "tested_features" in judged.schema.names else "features"]
+    tested = judged[_tested_column(judged.schema.names)]
 
     positions = known["position"].to_numpy()
     steps = judged["position"].to_numpy()
-    period = history.limit or MAX_HISTORY
-    begins = positions.searchsorted(steps - period)
+    begins = positions.searchsorted(steps - (history.limit or steps))
     ends = positions.searchsorted(steps)
     is_ready = ends - begins >= history.warm_up
     run_length = max(1, min(STEPS_PER_RUN, MAX_HISTORY // (ends - begins).max(initial=1)))
@@ -195,7 +271,7 @@ def _judge_from(
         outcomes[run] = judge_each(
             points=as_points(known["features"][low:high]),
             ids=positions[low:high],
-            slots=positions[low:high] % period,
+            slots=_slots(positions[low:high], history),
             histories=[slice(begins[step] - low, ends[step] - low) for step in run],
             tested=as_points(tested.take(run)),
             settings=settings,

@@ -25,9 +25,11 @@ def expected_path(size: int) -> float:
     return 2 * (math.log(size - 1) + 0.5772156649) - 2 * (size - 1) / size
 
 
-def ideal_scores(history: np.ndarray, points: np.ndarray, n_trees: int = 800) -> np.ndarray:
+def ideal_scores(
+    history: np.ndarray, points: np.ndarray, n_trees: int = 800, max_samples: float = math.inf
+) -> np.ndarray:
     """Outlier scores from so many independently grown trees that little chance is left in them."""
-    random, size = np.random.default_rng(0), max(2, len(history) // 5)
+    random, size = np.random.default_rng(0), min(max(2, len(history) // 5), max_samples)
     totals = np.zeros(len(points))
 
     def descend(sample: np.ndarray, walkers: np.ndarray, depth: int) -> None:
@@ -46,6 +48,12 @@ def ideal_scores(history: np.ndarray, points: np.ndarray, n_trees: int = 800) ->
     return 2 ** (-totals / n_trees / expected_path(size))
 
 
+def assert_accurate(scores, ideal) -> None:
+    """Assert that scores are as close to ideal ones as those of a hundred trees should be."""
+    gaps = abs(np.subtract(scores, ideal))
+    assert gaps.max() < 0.12 and gaps.mean() < 0.02
+
+
 def cutoff(scores: list[float], percent: int = 99) -> float:
     """The lowest score that at least this share of the scores do not exceed."""
     return sorted(scores)[-(-len(scores) * percent // 100) - 1]

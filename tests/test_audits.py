@@ -3,13 +3,25 @@
 import math
 from collections import Counter
 
-from batchguard.plans import detection, streams
+import numpy as np
+import pytest
+
+from batchguard.operators import walk_forward
+from batchguard.operators.batching import assign_batches
+from batchguard.operators.profiling import profile_batches
+from batchguard.plans import backtests, detection, profiles, streams
+from batchguard.sources.feeds import COMPRESSOR, HOUSEHOLD, RETAIL
 from batchguard.sources.tables import SIGNALS
 from tests import brute_force
-from tests.compare import records, run_sql
+from tests.brute_force import assert_accurate, ideal_scores
+from tests.compare import as_matrix, assert_same_rows, records, run_sql
 from tests.tables import copy_tables
 
 
+def scores_of(verdicts):
+    return [verdict["outlier_score"] for verdict in verdicts]
+
+
 def assert_flags_the_top_percent(verdicts):
     threshold = brute_force.cutoff([verdict["outlier_score"] for verdict in verdicts])
     assert {verdict["threshold"] for verdict in verdicts} == {threshold}
@@ -20,7 +32,11 @@ def assert_flags_the_top_percent(verdicts):
 
 
 def test_the_most_unusual_batches_are_flagged(spark, small_dir):
-    assert_flags_the_top_percent(records(detection.flag_outlier_batches(spark, small_dir)))
+    verdicts = records(detection.flag_outlier_batches(spark, small_dir), "batch_id")
+    assert_flags_the_top_percent(verdicts)
+    batches = profiles.profile_compressor(spark, small_dir)
+    known = as_matrix(batches, "batch_id", COMPRESSOR.features)
+    assert_accurate(scores_of(verdicts), ideal_scores(known, known))
 
 
 def test_outlying_readings_are_flagged_alike_in_batch_and_live(spark, odd_dir):
@@ -42,7 +58,10 @@ def test_outlying_readings_are_flagged_alike_in_batch_and_live(spark, odd_dir):
                     verdict["outlier_score"],
                 )
             )
-    assert_flags_the_top_percent([verdict for verdict in verdicts if verdict["usable"]])
+    usable = [verdict for verdict in verdicts if verdict["usable"]]
+    assert_flags_the_top_percent(usable)
+    signals = np.array([[r[s] for s in SIGNALS] for r, v in zip(readings, verdicts) if v["usable"]])
+    assert_accurate(scores_of(usable), ideal_scores(signals, signals, max_samples=256))
     assert sorted(streams.stream_outlier_readings(spark, odd_dir).collect()) == alerts
 
 
@@ -59,3 +78,64 @@ def test_each_meter_is_judged_on_its_last_full_batch(spark, small_dir, tmp_path)
         last_full = sizes[verdict.meter_id] // 100 - 1
         assert verdict[1:3] == ((last_full, last_full) if last_full >= 0 else (None, 0))
         assert (verdict.prediction is None) == (last_full < 11)
+
+    batched = assign_batches(HOUSEHOLD.load(spark, data_dir, "meter_id"), per=["meter_id"])
+    batches = profile_batches(batched, HOUSEHOLD.columns, ["meter_id", "batch_id"]).toArrow()
+    found, ideal = [], []
+    for verdict in (verdict for verdict in verdicts if verdict.prediction is not None):
+        own = batches.filter(batches["meter_id"].to_numpy() == verdict.meter_id)
+        seen = as_matrix(own, "batch_id", HOUSEHOLD.features)[: verdict.batch_id + 1]
+        *known, score = ideal_scores(seen[:-1], seen)
+        found += [verdict.outlier_score, verdict.threshold]
+        ideal += [score, brute_force.cutoff(known)]
+    assert_accurate(found, ideal)
+
+
+def test_the_stored_forest_cuts_the_retail_profiles(spark, tiny_dir):
+    known = as_matrix(profiles.profile_retail(spark, tiny_dir), "batch_id", RETAIL.features)
+    scaled = (known - known.min(axis=0)) / np.maximum(np.ptp(known, axis=0), 1e-9)
+    nodes = {node[:2]: node for node in detection.fit_forest(spark, tiny_dir).collect()}
+    placed = [(*leaf, batch) for leaf, node in nodes.items() for batch in node.members or ()]
+    assert Counter(tree for tree, *_ in placed) == dict.fromkeys(range(100), len(known) // 5)
+    for tree, leaf, batch in placed:
+        node = nodes[tree, 1]
+        while node.feature:
+            goes_right = scaled[batch, RETAIL.features.index(node.feature)] >= node.split_value
+            node = nodes[tree, 2 * node.node_id + goes_right]
+        assert node.node_id == leaf
+
+
+def test_the_trimmed_history_is_scored_by_what_remains_of_it(spark, small_dir):
+    verdicts = records(detection.trim_history(spark, small_dir), "batch_id")
+    known = as_matrix(profiles.profile_household(spark, small_dir), "batch_id", HOUSEHOLD.features)
+    last_fit = max(verdict["last_round"] for verdict in verdicts)
+    remaining = [verdict for verdict in verdicts if verdict["last_round"] == last_fit]
+    assert len(verdicts) == len(known)
+    assert all(v["removed"] == (v["outlier_score"] > v["threshold"]) for v in verdicts)
+    assert remaining[0]["threshold"] == brute_force.cutoff(scores_of(remaining))
+    points = known[[verdict["batch_id"] for verdict in remaining]]
+    assert_accurate(scores_of(remaining), ideal_scores(points, points))
+
+
+@pytest.fixture(scope="module")
+def forty_days(tiny_dir, tmp_path_factory):
+    redated = "UPDATE invoice_lines SET invoice_date = DATE '2023-03-01' + (rowid % 40)::INT"
+    return copy_tables(tiny_dir, tmp_path_factory.mktemp("days"), "FROM {0}", redated)
+
+
+@pytest.mark.parametrize("query", [backtests.backtest_days, detection.validate_accepted_only])
+def test_days_are_scored_accurately_and_alike_if_they_fit_no_task(
+    spark, forty_days, monkeypatch, query
+):
+    days = as_matrix(profiles.profile_days(spark, forty_days), "event_day", RETAIL.features)
+    in_tasks = query(spark, forty_days).toArrow()
+    history, found, ideal = list(range(11)), [], []
+    for day, verdict in enumerate(records(in_tasks, "event_day")[-29:], 11):
+        assert verdict["n_history"] == len(history)
+        if not verdict.get("ground_truth"):
+            found.append(verdict["outlier_score"])
+            ideal.extend(ideal_scores(days[history], days[[day]]))
+        history += [day] * verdict.get("admitted", True)
+    assert_accurate(found, ideal)
+    monkeypatch.setattr(walk_forward, "MAX_HISTORY", 36)
+    assert_same_rows(query(spark, forty_days), in_tasks, tolerance=0)

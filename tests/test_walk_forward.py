@@ -1,16 +1,21 @@
 """Verdicts on sequences of batches: accurate, repeatable, and blind to the future."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from batchguard.functions import refits, trees
 from batchguard.functions.refits import judge_each
 from batchguard.operators import walk_forward
+from batchguard.operators.backtest import TIMINGS
+from batchguard.operators.task_time import earliest_start, materialize_timed, with_task_start
 from batchguard.operators.walk_forward import judge_admitting_accepted, judge_in_order, judge_newest
 from batchguard.runtime import materialize
 from batchguard.settings import ForestSettings, HistoryWindow
 from tests import brute_force
-from tests.compare import records
+from tests.compare import assert_same_rows, records
 
 N_BATCHES, SPOILED = 150, (40, 41, 90, 149)
 WINDOW = HistoryWindow(limit=60)
@@ -38,7 +43,7 @@ def outcome(verdict):
     return verdict["outlier_score"], verdict["threshold"]
 
 
-def judged_alone(points, history, position, period=walk_forward.MAX_HISTORY):
+def judged_alone(points, history, position, period=N_BATCHES):
     """Score and threshold from a forest that is grown from scratch for this one step."""
     ids = np.array(history)
     (verdict,) = judge_each(
@@ -128,11 +133,40 @@ def test_each_group_is_judged_by_its_own_past_however_long(vectors, points, monk
     assert (young["batch_id"], young["n_history"], young["prediction"]) == (4, 4, None)
     assert outcome(short) == judged_alone(points, range(40), 40)
     assert (long["batch_id"], long["n_history"]) == (149, 149)
-    ideal = brute_force.ideal_scores(points[:-1], points[-1:])[0]
-    assert long["outlier_score"] == pytest.approx(ideal, abs=0.05)
-
-
-def test_an_unlimited_history_must_fit_a_task(vectors, monkeypatch):
-    monkeypatch.setattr(walk_forward, "MAX_HISTORY", 100)
-    with pytest.raises(ValueError, match="history limit"):
-        judge_in_order(vectors, HistoryWindow(limit=None))
+    assert outcome(long) == judged_alone(points, range(149), 149)
+
+
+@pytest.mark.parametrize("limit", [60, None])
+def test_histories_too_long_for_a_task_get_the_same_verdicts(vectors, monkeypatch, limit):
+    changed = {"tested_features": F.reverse("features"), "admitted": F.expr("position % 7 > 0")}
+    batches = vectors.withColumns(changed)
+    arguments = HistoryWindow(50, limit), ForestSettings(num_trees=5), 20
+    in_tasks = judge_in_order(batches, *arguments).drop(*TIMINGS).toArrow()
+    monkeypatch.setattr(walk_forward, "MAX_HISTORY", 40)
+    monkeypatch.setattr(walk_forward, "HISTORY_ROWS_PER_WAVE", 9000)
+    on_cluster = materialize(judge_in_order(batches, *arguments))
+    assert_same_rows(on_cluster.drop(*TIMINGS), in_tasks, tolerance=0)
+    assert on_cluster.where("isnull(prediction) != isnull(total_time)").isEmpty()
+
+
+@pytest.mark.parametrize("steps_per_run", [1, 7, 48])
+def test_a_step_is_charged_for_its_whole_forest(vectors, monkeypatch, steps_per_run):
+    clock, grow = SimpleNamespace(now=0), trees.grow
+
+    def grow_for_a_second_per_member(points, members, *others):
+        clock.now += len(members)
+        return grow(points, members, *others)
+
+    monkeypatch.setattr(trees, "grow", grow_for_a_second_per_member)
+    monkeypatch.setattr(refits, "time", SimpleNamespace(perf_counter=lambda: clock.now))
+    monkeypatch.setattr(walk_forward, "STEPS_PER_RUN", steps_per_run)
+    steps = walk_forward._judge_from(vectors.toArrow(), 11, WINDOW, ForestSettings()).to_pylist()
+    assert [step["train_time"] for step in steps] == [100 * (s["n_history"] // 5) for s in steps]
+
+
+@pytest.mark.parametrize("n_tasks", [1, 4])
+def test_profiles_cost_the_same_task_time_on_any_number_of_cores(spark, n_tasks):
+    pause = F.expr("java_method('java.lang.Thread', 'sleep', 500L)")
+    rows = with_task_start(spark.range(0, 4, 1, n_tasks)).withColumn("pause", pause)
+    profiles = rows.groupBy("id").agg(F.count("pause").alias("n_rows"), earliest_start())
+    assert all(0.49 < batch.profile_time < 1.5 for batch in materialize_timed(profiles).collect())

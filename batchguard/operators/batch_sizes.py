@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchguard.functions.cells import quoted
-from batchguard.runtime import partition_for_work, task_slots
+from batchguard.operators.joins import broadcast_if_small
+from batchguard.runtime import materialize, partition_for_work, task_slots
 
 # Column metadata by which a batch key says that none of its batches has more rows than this.
 MAX_ROWS = "max_rows"
@@ -16,8 +17,12 @@ MAX_ROWS = "max_rows"
 NEGLIGIBLE_ROWS = 2_000
 SMALL_BATCH_ROWS = 100_000
 
-# At most this many batches count as large; each further one is a tiny share of all rows.
-MAX_LARGE_BATCHES = 20_000
+# Up to this many large batches are listed in the plan. More of them are joined as a table.
+MAX_LISTED_BATCHES = 20_000
+
+# Where rows have these columns, they are part of the batch key. Rows are already partitioned by
+# their stretch, which holds whole batches. A cut is one of several batch sizes for the same rows.
+STRETCH, CUT = "_stretch", "_cut"
 
 # Marker columns that spare a nested ``by_batch_size`` from measuring the same rows again.
 _MARKERS = {True: "_all_small", False: "_all_large"}
@@ -29,10 +34,10 @@ def has_small_batches(rows: DataFrame, keys: Sequence[str]) -> bool:
     return any(limit is not None and limit <= SMALL_BATCH_ROWS for limit in limits)
 
 
-def require_small_batches(batched: DataFrame) -> None:
-    """Raise ``ValueError`` unless the rows were cut into batches that fit one task."""
-    if not has_small_batches(batched, ["batch_id"]):
-        raise ValueError(f"cut the rows into batches of at most {SMALL_BATCH_ROWS} rows first")
+def full_key(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The quoted columns to group batches by, so that an earlier shuffle can serve again."""
+    implied = [name for name in (STRETCH, CUT) if name in rows.columns]
+    return list(map(quoted, [*implied, *keys]))
 
 
 def by_batch_size(
@@ -47,26 +52,31 @@ def by_batch_size(
     for are_small, marker in _MARKERS.items():
         if marker in rows.columns:
             return work(rows, are_small)
-    columns = list(map(quoted, keys))
+    columns = full_key(rows, keys)
     parts = {True: rows} if has_small_batches(rows, keys) else _split_by_size(rows, columns)
     results = []
     for are_small, part in parts.items():
-        placed = partition_for_work(part, *columns) if are_small else part
+        if are_small and STRETCH not in rows.columns:
+            part = partition_for_work(part, *columns)
         marker = _MARKERS[are_small]
-        results.append(work(placed.withColumn(marker, F.lit(True)), are_small).drop(marker))
+        results.append(work(part.withColumn(marker, F.lit(True)), are_small).drop(marker, STRETCH))
     return reduce(DataFrame.unionByName, results)
 
 
 def _split_by_size(rows: DataFrame, keys: list[str]) -> dict[bool, DataFrame]:
     batch = f"xxhash64({', '.join(keys)})"
-    sizes = rows.groupBy(F.expr(batch)).count()
-    largest = dict(sizes.orderBy(F.desc("count")).limit(MAX_LARGE_BATCHES).collect())
+    sizes = rows.groupBy(F.expr(batch).alias("_hashed")).count()
+    largest = dict(sizes.orderBy(F.desc("count")).limit(MAX_LISTED_BATCHES).collect())
     fair_share = sum(largest.values()) // task_slots(rows.sparkSession)
     limit = min(SMALL_BATCH_ROWS, max(fair_share // 2, NEGLIGIBLE_ROWS))
     large = [f"{hashed}L" for hashed, size in largest.items() if size > limit]
     if not large:
         return {True: rows}
-    if len(large) == len(largest) < MAX_LARGE_BATCHES:
+    if len(large) == MAX_LISTED_BATCHES:
+        stored = materialize(sizes.where(F.col("count") > limit).select("_hashed"))
+        table, matches = broadcast_if_small(stored, stored.count()), F.expr(f"{batch} = _hashed")
+        return {True: rows.join(table, matches, "anti"), False: rows.join(table, matches, "semi")}
+    if len(large) == len(largest):
         return {False: rows}
     is_large = F.expr(f"{batch} IN ({', '.join(large)})")
     return {True: rows.where(~is_large), False: rows.where(is_large)}

@@ -1,5 +1,6 @@
 """Cutting tables into batches, and measuring the event time that a batch covers."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,9 +8,14 @@ from pyspark.sql import functions as F
 
 from batchguard.functions.arithmetic import quotient
 from batchguard.functions.cells import seconds_between
-from batchguard.operators.batch_sizes import MAX_ROWS
-from batchguard.operators.ordering import number_rows, running_max, with_preceding
-from batchguard.runtime import materialize
+from batchguard.operators.batch_sizes import CUT, MAX_ROWS, SMALL_BATCH_ROWS, STRETCH
+from batchguard.operators.ordering import (
+    number_in_stretches,
+    number_rows,
+    running_max,
+    with_preceding,
+)
+from batchguard.runtime import materialize, partition_for_work
 
 
 def assign_batches(
@@ -29,6 +35,42 @@ def assign_batches(
     return number_rows(rows, order_by, "row_position", per, limit).select("*", batch_id)
 
 
+def batch_for_profiling(rows: DataFrame, batch_size: int = 100) -> DataFrame:
+    """``assign_batches`` by ``row_id``, for rows that go on to be profiled.
+
+    Whatever their ids, the two steps together then shuffle the rows once. For that the rows may
+    carry a helper column, which profiling drops.
+    """
+    if batch_size > SMALL_BATCH_ROWS:
+        return assign_batches(rows, batch_size=batch_size)
+    batch_id = batch_of(F.col("row_position"), batch_size)
+    numbered = number_in_stretches(rows, "row_id", "row_position", STRETCH, batch_size)
+    return numbered.select("*", batch_id)
+
+
+def batch_at_sizes(
+    rows: DataFrame, batch_sizes: Sequence[int], max_batches: int | None = None
+) -> DataFrame:
+    """Repeat rows for profiling once per batch size, which goes into the column ``CUT``.
+
+    They are numbered once, and shuffled once in stretches that hold whole batches of every size.
+    """
+    if min(batch_sizes) < 1:
+        raise ValueError(f"every batch_size must be at least 1: {batch_sizes}")
+    position, common, largest = F.col("row_position"), math.lcm(*batch_sizes), max(batch_sizes)
+    if max_batches is None:
+        numbered = batch_for_profiling(rows, common)
+    else:
+        numbered = assign_batches(rows, batch_size=largest, max_batches=max_batches)
+    if STRETCH not in numbered.columns and common <= SMALL_BATCH_ROWS:
+        numbered = numbered.withColumn(STRETCH, quotient(position, common))
+        numbered = partition_for_work(numbered, STRETCH)
+    batch_id = quotient(position, F.col(CUT)).alias("batch_id", metadata={MAX_ROWS: largest})
+    cuts = numbered.drop("batch_id").withColumn(CUT, F.explode(F.lit(sorted(set(batch_sizes)))))
+    batched = cuts.select("*", batch_id)
+    return batched if max_batches is None else batched.where(F.col("batch_id") < max_batches)
+
+
 def batch_of(position: Column, batch_size: int) -> Column:
     """The ``batch_id`` of a row position, marked with the size limit of its batches."""
     if batch_size < 1:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from batchguard.functions.cells import named, quoted
 from batchguard.functions.features import NOTICEABLE_CHANGE, feature_at, feature_vector
-from batchguard.operators.batch_sizes import by_batch_size
+from batchguard.operators.batch_sizes import by_batch_size, full_key
 from batchguard.operators.batching import batch_time
 from batchguard.operators.corruption import corrupt_batches, is_damaged
 from batchguard.operators.profiling import feature_names, profile_batches
+from batchguard.operators.task_time import earliest_start, with_task_start
 from batchguard.settings import Damage
 
 
@@ -24,23 +25,28 @@ def profile_with_damage(
     """Profile every batch before and after damage, in one pass over rows with an ``event_time``.
 
     Gives ``n_rows``, ``batch_time``, ``ground_truth``, ``error_kind`` and two vectors per batch:
-    ``features`` of the original rows and ``tested_features`` of the rows after any damage.
+    ``features`` of the original rows and ``tested_features`` of the rows after any damage. The
+    result is ready for ``materialize_timed``.
     """
+    vector = feature_vector(feature_names(rows.schema, columns))
+    labels = ("ground_truth", "error_kind")
 
     def profile_both(batches: DataFrame, _: bool) -> DataFrame:
-        both = corrupt_batches(batches, columns, damage, key, keep_originals=True)
-        facts = [
-            batch_time(), *(F.max(name).alias(name) for name in ("ground_truth", "error_kind"))
-        ]
-        return profile_batches(both, columns, [key, "is_original"], exact_distinct, also=facts)
+        both = corrupt_batches(with_task_start(batches), columns, damage, key, keep_originals=True)
+        facts = [batch_time(), earliest_start(), *(F.max(name).alias(name) for name in labels)]
+        return (
+            profile_batches(both, columns, [key, "is_original"], exact_distinct, also=facts)
+            .withColumn("vector", vector)
+            .groupBy(*full_key(batches, [key]), "n_rows", "batch_time", *labels)
+            .agg(
+                F.max_by("vector", "is_original").alias("features"),
+                F.min_by("vector", "is_original").alias("tested_features"),
+                earliest_start(),
+            )
+        )
 
     # Both steps treat small and large batches differently, so they are told apart once for both.
-    profiles = by_batch_size(rows, [key], profile_both)
-    vectors = profiles.withColumn("vector", feature_vector(feature_names(rows.schema, columns)))
-    return vectors.groupBy(quoted(key), "n_rows", "batch_time", "ground_truth", "error_kind").agg(
-        F.max_by("vector", "is_original").alias("features"),
-        F.min_by("vector", "is_original").alias("tested_features"),
-    )
+    return by_batch_size(rows, [key], profile_both)
 
 
 def audit_damage(

@@ -8,10 +8,11 @@ The range boundaries are frozen into the plan, so a task that is lost recomputes
 The input is read three times for its keys and once in full; materialize it first if it is costly.
 
 Ids from a counter come in long unbroken runs. Where one pass over the ids confirms that, a row's
-number follows from its id by one addition, and the rows are neither shuffled nor sorted.
+number follows from its id by one addition. Only the blocks of ids with a gap are then sorted.
 """
 
 import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -33,6 +34,8 @@ MAX_SAMPLES = 500_000
 # Ids are checked for gaps in blocks of 2**BLOCK_BITS. Up to MAX_BLOCKS of them are broadcast.
 BLOCK_BITS = 24
 MAX_BLOCKS = 100_000
+# If more than this share of the rows lies in blocks with gaps, even ranges sort them faster.
+MAX_BROKEN_SHARE = 0.25
 
 KEY, RANGE, GROUP = "_key", "_range", "_group"
 CARRIED, CARRIED_INTO = "_carried", "_carried_into"
@@ -46,6 +49,12 @@ class Running(NamedTuple):
     combine: Callable[[Column, Column], Column]
 
 
+class _Block(NamedTuple):
+    first_id: int
+    n_rows: int
+    is_unbroken: bool
+
+
 def running_sum(value: Column) -> Running:
     """The sum so far; 0 before the first value."""
     return Running(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
@@ -85,10 +94,9 @@ def number_rows(
 
     With a ``limit`` only lower numbers are kept, and rows far beyond it are never shuffled.
     """
-    key, *further_keys = order_by
-    runs = None if partition_by or further_keys else _unbroken_runs(rows, key)
-    if runs:
-        numbered = _number_by_runs(rows, key, runs, name, limit)
+    blocks = None if partition_by else _id_blocks(rows, order_by)
+    if blocks:
+        numbered = _number_by_blocks(rows, order_by[0], blocks, name, limit)
     else:
         beyond_limit = None if limit is None else F.col(CARRIED)[name] >= limit
         counting = {name: running_sum(F.lit(1))}
@@ -96,39 +104,74 @@ def number_rows(
     return numbered if limit is None else numbered.where(F.col(name) < limit)
 
 
-def _unbroken_runs(rows: DataFrame, key: str | Column) -> list[range] | None:
-    """The ids of each block in ascending order, if the key is an integer without gaps in any."""
-    if not isinstance(key, str) or not isinstance(rows.schema[key].dataType, IntegralType):
+def number_in_stretches(
+    rows: DataFrame, key: str, name: str, stretch: str, multiple: int
+) -> DataFrame:
+    """Number rows by a unique key, so that work on runs of ``multiple`` rows can share the shuffle.
+
+    If the rows must be sorted, their keys alone are numbered first, to make every range start at
+    such a multiple. The result is then partitioned by a further column ``stretch``.
+    """
+    blocks = _id_blocks(rows, [key])
+    if blocks:
+        return _number_by_blocks(rows, key, blocks, name, limit=None)
+    keys = _Ranges(rows.select(named(key).alias("id")), ["id"], ())
+    n_rows = max(1, math.ceil(keys.n_rows / keys.count / multiple)) * multiple
+    numbered = keys.accumulate({name: running_sum(F.lit(1))}).withColumnRenamed("id", KEY)
+    firsts = numbered.where((F.col(name) % n_rows == 0) & (F.col(name) > 0))
+    found = sorted(firsts.select(name, F.to_json(F.struct(KEY))).collect())
+    boundaries = [json.loads(as_json)[KEY] for _, as_json in found]
+    ranged = _search_range(rows.withColumn(KEY, named(key)), boundaries).drop(KEY)
+    placed = ranged.withColumnRenamed(RANGE, stretch).repartitionById(len(boundaries) + 1, stretch)
+    place = F.row_number().over(Window.partitionBy(stretch).orderBy(named(key))) - 1
+    return placed.withColumn(name, F.col(stretch).cast("long") * n_rows + place)
+
+
+def _id_blocks(rows: DataFrame, order_by: Sequence[str | Column]) -> list[_Block] | None:
+    """The blocks of an integer key in ascending order, if most rows lie in ones without gaps."""
+    key, *further_keys = order_by
+    if further_keys or not isinstance(key, str):
         return None
-    ids = named(key)
-    blocks = rows.groupBy(_block_of(key)).agg(F.min(ids), F.max(ids), F.count("*"))
-    found = blocks.limit(MAX_BLOCKS + 1).collect()
-    runs = [range(lo, hi + 1) for _, lo, hi, n in found if lo is not None and hi + 1 - lo == n]
-    if len(runs) < len(found) or len(found) > MAX_BLOCKS:
+    if not isinstance(rows.schema[key].dataType, IntegralType):
         return None
-    return sorted(runs, key=lambda run: run.start)
+    extents = rows.groupBy(_block_of(key)).agg(F.min(named(key)), F.max(named(key)), F.count("*"))
+    found = extents.limit(MAX_BLOCKS + 1).collect()
+    if len(found) > MAX_BLOCKS or any(block is None for block, *_ in found):
+        return None
+    blocks = sorted(_Block(lowest, n, highest + 1 - lowest == n) for _, lowest, highest, n in found)
+    n_broken = sum(block.n_rows for block in blocks if not block.is_unbroken)
+    return blocks if n_broken <= MAX_BROKEN_SHARE * sum(b.n_rows for b in blocks) else None
 
 
-def _number_by_runs(
-    rows: DataFrame, key: str, runs: list[range], name: str, limit: int | None
+def _number_by_blocks(
+    rows: DataFrame, key: str, blocks: list[_Block], name: str, limit: int | None
 ) -> DataFrame:
-    first_numbers = [0, *accumulate(map(len, runs[:-1]))]
-    unwanted = [run for run, at in zip(runs, first_numbers) if limit is not None and at >= limit]
+    first_numbers = [0, *accumulate(block.n_rows for block in blocks[:-1])]
+    unwanted = [b for b, at in zip(blocks, first_numbers) if limit is not None and at >= limit]
     if unwanted:
-        rows = rows.where(named(key) < unwanted[0].start)
+        rows = rows.where(named(key) < unwanted[0].first_id)
     starts = pa.table(
         {
-            "_block": [run.start >> BLOCK_BITS for run in runs],
-            "_first_id": [run.start for run in runs],
+            "_block": [block.first_id >> BLOCK_BITS for block in blocks],
+            "_first_id": [block.first_id for block in blocks],
             "_first_number": first_numbers,
         }
     )
-    run_starts = F.broadcast(rows.sparkSession.createDataFrame(starts))
-    return (
-        rows.join(run_starts, _block_of(key) == F.col("_block"))
-        .withColumn(name, named(key) - F.col("_first_id") + F.col("_first_number"))
-        .drop(*starts.column_names)
-    )
+
+    def number(are_unbroken: bool, place: Column) -> DataFrame:
+        chosen = starts.filter([block.is_unbroken == are_unbroken for block in blocks])
+        block_starts = F.broadcast(rows.sparkSession.createDataFrame(chosen))
+        return (
+            rows.join(block_starts, _block_of(key) == F.col("_block"))
+            .withColumn(name, place + F.col("_first_number"))
+            .drop(*starts.column_names)
+        )
+
+    by_addition = number(True, named(key) - F.col("_first_id"))
+    if all(block.is_unbroken for block in blocks):
+        return by_addition
+    rank = F.row_number().over(Window.partitionBy("_block").orderBy(named(key)))
+    return by_addition.union(number(False, rank - 1))
 
 
 def _block_of(key: str) -> Column:
@@ -145,7 +188,8 @@ class _Ranges:
         self.groups = [named(key) for key in partition_by]
         sort_key = self.groups + self.order
         keyed = rows.withColumn(KEY, _struct(sort_key) if len(sort_key) > 1 else sort_key[0])
-        boundaries = _sample_boundaries(keyed.select(KEY))
+        self.n_rows = rows.count()
+        boundaries = _sample_boundaries(keyed.select(KEY), self.n_rows)
         self.count = len(boundaries) + 1
         self.rows = _search_range(keyed, boundaries).drop(KEY)
 
@@ -199,9 +243,8 @@ class _Ranges:
         )
 
 
-def _sample_boundaries(keys: DataFrame) -> list:
+def _sample_boundaries(keys: DataFrame, n_rows: int) -> list:
     """The ascending keys at which new ranges begin, fewer than ``MAX_RANGES``, as JSON values."""
-    n_rows = keys.count()
     busy_cluster = min(task_slots(keys.sparkSession), n_rows // MIN_ROWS_PER_RANGE)
     n_ranges = min(max(busy_cluster, n_rows // TARGET_ROWS_PER_RANGE), MAX_RANGES)
     if n_ranges < 2:
@@ -216,8 +259,7 @@ def _sample_boundaries(keys: DataFrame) -> list:
 def _search_range(keyed: DataFrame, boundaries: list) -> DataFrame:
     """A binary search, unrolled so that it compiles: each step appends one bit to the range."""
     if not boundaries:
-        # Always 0. With a literal, Spark would warn of one large window over these few rows.
-        return keyed.withColumn(RANGE, F.hash(KEY) % 1)
+        return keyed.withColumn(RANGE, F.lit(0))
     pivot_type = ArrayType(keyed.schema[KEY].dataType)
     keyed = keyed.withColumn(RANGE, F.lit(0))
     for bit in reversed(range(len(boundaries).bit_length())):

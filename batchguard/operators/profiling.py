@@ -5,18 +5,16 @@ their maximum, mean, minimum and sample standard deviation, and text its highest
 Nulls, NaN and the infinities are missing values.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
-from batchguard.functions.arithmetic import quotient
 from batchguard.functions.cells import finite_sql, quoted
 from batchguard.functions.trigrams import highest_peculiarity, peculiarity
-from batchguard.operators.batch_sizes import by_batch_size
-from batchguard.operators.batching import batch_of
+from batchguard.operators.batch_sizes import CUT, STRETCH, by_batch_size, full_key
+from batchguard.operators.batching import batch_at_sizes
 from batchguard.operators.columns import Role, role_of
 
 DISTINCT = "approx_distinct_count"
@@ -72,34 +70,20 @@ def profile_batches(
 
     def profile(batches: DataFrame, are_small: bool) -> DataFrame:
         aggregates = (_aggregate(*pair, exact_distinct, are_small) for pair in features)
-        grouped = batches.withColumns(present).groupBy(*map(quoted, keys))
+        grouped = batches.withColumns(present).groupBy(*full_key(batches, keys))
         return grouped.agg(F.count("*").alias("n_rows"), *also, *aggregates)
 
-    if exact_distinct and DISTINCT in statistics:
+    if (exact_distinct and DISTINCT in statistics) or STRETCH in rows.columns:
         return by_batch_size(rows, keys, profile)
     return profile(rows, are_small=False)
 
 
 def profile_at_sizes(
-    numbered: DataFrame, columns: Sequence[str], batch_sizes: Sequence[int]
+    rows: DataFrame, columns: Sequence[str], batch_sizes: Sequence[int]
 ) -> DataFrame:
-    """Profiles by ``batch_size`` and ``batch_id`` from rows that have a ``row_position``.
-
-    The rows are shuffled only once, in stretches that hold whole batches of every size.
-    """
-    position = F.col("row_position")
-
-    def profile(stretches: DataFrame, _: bool) -> DataFrame:
-        repeated = (
-            stretches.withColumnRenamed("batch_id", "_stretch")
-            .withColumn("batch_size", F.explode(F.lit(list(batch_sizes))))
-            .withColumn("batch_id", quotient(position, F.col("batch_size")))
-        )
-        return profile_batches(repeated, columns, ["_stretch", "batch_size", "batch_id"])
-
-    stretch = batch_of(position, math.lcm(*batch_sizes))
-    in_stretches = numbered.select(position, stretch, *map(quoted, columns))
-    return by_batch_size(in_stretches, ["batch_id"], profile).drop("_stretch")
+    """Profiles by ``batch_size`` and ``batch_id`` of rows in ``row_id`` order, in one shuffle."""
+    profiles = profile_batches(batch_at_sizes(rows, batch_sizes), columns)
+    return profiles.withColumnRenamed(CUT, "batch_size")
 
 
 def feature_names(schema: StructType, columns: Sequence[str]) -> list[str]:

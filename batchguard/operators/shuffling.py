@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchguard.functions.cells import named
-from batchguard.operators.batch_sizes import SMALL_BATCH_ROWS, by_batch_size
+from batchguard.operators.batch_sizes import SMALL_BATCH_ROWS, by_batch_size, full_key
+from batchguard.operators.joins import broadcast_if_few_bytes
 from batchguard.runtime import materialize, task_slots
 
 MAX_SLICES = 32_768
@@ -30,7 +30,7 @@ def rank_by_draw(rows: DataFrame, key: str, draw: Column, facts: Mapping[str, Co
 
 
 def _rank_in_windows(drawn: DataFrame, key: str, facts: Mapping[str, Column]) -> DataFrame:
-    in_order = Window.partitionBy(named(key)).orderBy(DRAW, "row_id")
+    in_order = Window.partitionBy(*full_key(drawn, [key])).orderBy(DRAW, "row_id")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     added = {name: fact.over(whole) for name, fact in facts.items()}
     return drawn.withColumns({"draw_rank": F.row_number().over(in_order), **added})
@@ -38,11 +38,10 @@ def _rank_in_windows(drawn: DataFrame, key: str, facts: Mapping[str, Column]) ->
 
 def _rank_in_slices(drawn: DataFrame, key: str, facts: Mapping[str, Column]) -> DataFrame:
     # A struct key lets the batch with a null key join like any other.
-    keyed = drawn.withColumn(BATCH, F.struct(named(key)))
+    keyed = drawn.withColumn(BATCH, F.struct(*full_key(drawn, [key])))
     batches = keyed.groupBy(BATCH).agg(*(fact.alias(name) for name, fact in facts.items()))
     n_slices = F.ceil(F.col("n_rows") / SMALL_BATCH_ROWS) + 4 * task_slots(drawn.sparkSession)
-    # There are at most MAX_LARGE_BATCHES large batches, so their facts can be broadcast.
-    sized = keyed.join(F.broadcast(materialize(batches)), BATCH)
+    sized = keyed.join(broadcast_if_few_bytes(materialize(batches)), BATCH)
     sliced = sized.withColumn(SLICE, F.floor(F.col(DRAW) * F.least(n_slices, F.lit(MAX_SLICES))))
     earlier = Window.partitionBy(BATCH).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.zeroifnull(F.sum("count").over(earlier)).alias(BEFORE)

@@ -7,52 +7,55 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from batchguard.functions.trigrams import peculiarity, score_pooled
-from batchguard.operators.batch_sizes import require_small_batches
-from batchguard.runtime import partition_for_work
+from batchguard.functions.trigrams import SMOOTHING, peculiarity, score_pooled
+from batchguard.operators.batch_sizes import by_batch_size, has_small_batches
+from batchguard.operators.joins import aggregate_for_join
+from batchguard.runtime import materialize
 
 # Scores closer than this tie.
 SCORE_TOLERANCE = 1e-9
 
 
 def worst_values(batched: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per fixed-size batch and column, the highest peculiarity and the first row that has it."""
-    require_small_batches(batched)
-    scores = batched.select(
-        "batch_id", "row_id", *(peculiarity(batched[c]).alias(c) for c in columns)
-    )
-    scored = F.when(F.col("score").isNotNull(), F.struct("row_id", "score"))
-    worst = F.filter("scored", lambda row: row["score"] >= F.col("pcidx") - SCORE_TOLERANCE)
-    return (
-        scores.unpivot(["batch_id", "row_id"], list(columns), "column_name", "score")
-        .groupBy("batch_id", "column_name", "score")
+    """Per batch and column, the highest peculiarity and the first row that has it."""
+    keys = ["batch_id", "column_name"]
+    scores = (
+        batched.select("batch_id", "row_id", *(peculiarity(batched[c]).alias(c) for c in columns))
+        .unpivot(["batch_id", "row_id"], list(columns), "column_name", "score")
+        .groupBy(*keys, "score")
         .agg(F.min("row_id").alias("row_id"), F.count("score").alias("n_values"))
-        .groupBy("batch_id", "column_name")
-        .agg(
-            F.sum("n_values").alias("n_values"),
-            F.max("score").alias("pcidx"),
-            F.collect_list(scored).alias("scored"),
-        )
-        .withColumn("worst_row_id", F.array_min(worst["row_id"]))
-        .drop("scored")
     )
+    totals = F.sum("n_values").alias("n_values"), F.max("score").alias("pcidx")
+    if has_small_batches(batched, ["batch_id"]):
+        scored = F.collect_list(F.struct("row_id", "score"))
+        worst = F.filter("scored", lambda row: row["score"] >= F.col("pcidx") - SCORE_TOLERANCE)
+        listed = scores.groupBy(*keys).agg(*totals, scored.alias("scored"))
+        return listed.withColumn("worst_row_id", F.array_min(worst["row_id"])).drop("scored")
+    # A large batch may have too many different scores to list, so its highest is joined back.
+    scores = materialize(scores.withColumn("_group", F.struct(*keys)))
+    peaks = aggregate_for_join(scores, ["_group"], F.max("score").alias("_peak"))
+    worst_row = F.when(F.col("score") >= F.col("_peak") - SCORE_TOLERANCE, F.col("row_id"))
+    grouped = scores.join(peaks, "_group").groupBy(*keys)
+    return grouped.agg(*totals, F.min(worst_row).alias("worst_row_id"))
 
 
 def pooled_peculiarity(batched: DataFrame, column: str) -> DataFrame:
-    """Score each value against the trigrams of its whole fixed-size batch, where typos are rare."""
-    require_small_batches(batched)
+    """Score each value against the trigrams of its whole batch, where typos are rare."""
     ids = ["row_id", "batch_id"]
-
-    def score_batch(batch: pa.Table) -> pa.Table:
-        return batch.select(ids).append_column(
-            "pcidx", score_pooled(batch[column].combine_chunks())
-        )
-
     schema = StructType(
         [*(batched.schema[name] for name in ids), StructField("pcidx", DoubleType())]
     )
-    texts = partition_for_work(batched.select(*ids, column), "batch_id")
-    return texts.groupBy("batch_id").applyInArrow(score_batch, schema)
+
+    def score_batch(batch: pa.Table) -> pa.Table:
+        scores = score_pooled(batch["text"].combine_chunks())
+        return batch.select(ids).append_column("pcidx", scores)
+
+    def score(batches: DataFrame, are_small: bool) -> DataFrame:
+        if are_small:
+            return batches.groupBy("batch_id").applyInArrow(score_batch, schema)
+        return _pool_by_shuffling(batches)
+
+    return by_batch_size(batched.select(*ids, batched[column].alias("text")), ["batch_id"], score)
 
 
 def most_peculiar(rows: DataFrame, columns: Sequence[str], key: str, top: int = 50) -> DataFrame:
@@ -72,3 +75,32 @@ def most_peculiar(rows: DataFrame, columns: Sequence[str], key: str, top: int =
         .where(F.col("place") <= top)
         .select("column_name", "place", "text_value", "pcidx", "n_rows", "n_batches")
     )
+
+
+def _pool_by_shuffling(texts: DataFrame) -> DataFrame:
+    """Pooled scores for batches that fit no task, from tables of their trigrams and bigrams."""
+    # A struct key lets the batch with a null key join like any other.
+    keyed = texts.withColumn("batch", F.struct("batch_id"))
+    windows = F.regexp_extract_all("text", F.lit("(?s)(?=(.{3}))."), 1)
+    uses = keyed.select("batch", F.explode(windows).alias("trigram"))
+    trigrams = materialize(uses.groupBy("batch", "trigram").count())
+    halves = F.array(F.substring("trigram", 1, 2), F.substring("trigram", 2, 2))
+    sides = trigrams.withColumn("bigram", F.explode(halves))
+    bigrams = sides.groupBy("batch", "bigram").agg(F.sum("count").alias("bigram_count"))
+    indexes = (
+        sides.join(bigrams, ["batch", "bigram"])
+        .groupBy("batch", "trigram")
+        .agg(F.avg(F.log(F.col("bigram_count") / F.col("count"))).alias("index"))
+    )
+    own = keyed.select(
+        "row_id",
+        "batch",
+        F.isnotnull("text").alias("has_text"),
+        F.explode_outer(F.array_distinct(windows)).alias("trigram"),
+    )
+    mean_square = F.zeroifnull(F.sum(F.col("index") ** 2)) / (F.count("index") + SMOOTHING)
+    return (
+        own.join(materialize(indexes), ["batch", "trigram"], "left")
+        .groupBy("row_id", F.col("batch.batch_id").alias("batch_id"))
+        .agg(F.when(F.bool_or("has_text"), F.sqrt(mean_square)).alias("pcidx"))
+    )

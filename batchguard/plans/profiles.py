@@ -20,7 +20,7 @@ from batchguard.sources.tables import read_table
 
 def profile_retail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 27 statistics of each batch of 100 retail lines."""
-    return profile_batches(RETAIL.load_batches(spark, data_dir), RETAIL.columns)
+    return profile_batches(RETAIL.load_for_profiling(spark, data_dir), RETAIL.columns)
 
 
 def profile_household(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +28,12 @@ def profile_household(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A measure without any value in a batch has completeness 0 and null for its numeric statistics.
     """
-    return profile_batches(HOUSEHOLD.load_batches(spark, data_dir), HOUSEHOLD.columns)
+    return profile_batches(HOUSEHOLD.load_for_profiling(spark, data_dir), HOUSEHOLD.columns)
 
 
 def profile_compressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 90 statistics of each batch of 100 compressor readings."""
-    return profile_batches(COMPRESSOR.load_batches(spark, data_dir), COMPRESSOR.columns)
+    return profile_batches(COMPRESSOR.load_for_profiling(spark, data_dir), COMPRESSOR.columns)
 
 
 def profile_large_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +41,13 @@ def profile_large_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The sketch is off by about 5%, so a distinct share may exceed 1. Everything else is exact.
     """
-    batched = RETAIL.load_batches(spark, data_dir, batch_size=10_000)
+    batched = RETAIL.load_for_profiling(spark, data_dir, batch_size=10_000)
     return profile_batches(batched, RETAIL.columns, exact_distinct=False)
 
 
 def profile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retail statistics of each delivery, with every ``row_id`` counted once."""
-    rows = RETAIL.shape_deliveries(read_table(spark, data_dir, "incoming_lines"))
-    return profile_batches(rows, RETAIL.columns, ["delivery_id"])
+    return RETAIL.profile_deliveries(read_table(spark, data_dir, "incoming_lines"))
 
 
 def profile_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +66,7 @@ def profile_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_all_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power profiles for batches of 100, 1,000 and 10,000, with one row per batch and measure."""
-    rows = HOUSEHOLD.load_batches(spark, data_dir)
+    rows = HOUSEHOLD.load(spark, data_dir)
     profiles = profile_at_sizes(rows, HOUSEHOLD.columns, BATCH_SIZES)
     return stack_profiles(profiles, rows.schema, HOUSEHOLD.columns).drop("column_role", "pcidx")
 

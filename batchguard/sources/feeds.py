@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from batchguard.functions.cells import finite, parse_day_first, parse_number, parse_timestamp
-from batchguard.operators.batching import assign_batches
-from batchguard.operators.profiling import feature_names
+from batchguard.operators.batch_sizes import by_batch_size
+from batchguard.operators.batching import assign_batches, batch_for_profiling
+from batchguard.operators.profiling import feature_names, profile_batches
 from batchguard.settings import ErrorKind
 from batchguard.sources.tables import MEASURES, SIGNALS, read_table
 
@@ -78,6 +79,29 @@ class Feed:
         """The shaped rows of deliveries, each once, with ``row_id`` and ``delivery_id``."""
         return self.shape(first_copies(delivered), "row_id", "delivery_id")
 
+    def per_delivery(
+        self, delivered: DataFrame, work: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Do work by ``delivery_id`` on the rows of ``shape_deliveries``.
+
+        Copies are dropped after the deliveries were measured and shuffled, and so only once.
+        """
+        rows = self.shape(delivered, "row_id", "delivery_id")
+        return by_batch_size(rows, ["delivery_id"], lambda part, _: work(first_copies(part)))
+
+    def profile_deliveries(self, delivered: DataFrame, exact_distinct: bool = True) -> DataFrame:
+        """The profile of each delivery, with every ``row_id`` counted once."""
+
+        def profile(rows: DataFrame) -> DataFrame:
+            return profile_batches(rows, self.columns, ["delivery_id"], exact_distinct)
+
+        return self.per_delivery(delivered, profile)
+
+    def shape_for_profiling(self, raw: DataFrame, batch_size: int = 100) -> DataFrame:
+        """The shaped rows, cut into batches by ``batch_for_profiling``."""
+        batched = batch_for_profiling(raw, batch_size)
+        return self.shape(batched, "row_id", *batched.drop(*raw.columns).columns)
+
     def load(self, spark: SparkSession, data_dir: str, *ids: str) -> DataFrame:
         """The shaped rows of the feed's table, with ``row_id`` and any further ``ids``."""
         return self.shape(read_table(spark, data_dir, self.table), "row_id", *ids)
@@ -94,11 +118,23 @@ class Feed:
         batched = assign_batches(raw, batch_size=batch_size, max_batches=max_batches)
         return self.shape(batched, "row_id", "row_position", "batch_id")
 
+    def load_for_profiling(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        batch_size: int = 100,
+        max_batches: int | None = None,
+    ) -> DataFrame:
+        """Like ``load_batches``, but profiling the whole table then shuffles it only once."""
+        if max_batches is not None:
+            return self.load_batches(spark, data_dir, batch_size, max_batches)
+        return self.shape_for_profiling(read_table(spark, data_dir, self.table), batch_size)
+
 
 def first_copies(delivered: DataFrame) -> DataFrame:
     """Each delivered row once. A row that is sent again keeps its id and all its values."""
     # Spark applies this limit before the shuffle too, and faster than ``dropDuplicates`` on text.
-    copy = F.row_number().over(Window.partitionBy("row_id").orderBy("row_id"))
+    copy = F.row_number().over(Window.partitionBy("row_id", "delivery_id").orderBy("row_id"))
     return delivered.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
 
 

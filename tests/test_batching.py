@@ -8,7 +8,9 @@ from itertools import accumulate, count
 import pytest
 from pyspark.sql import functions as F
 
-from batchguard.operators.batching import assign_batches
+from batchguard.jobs.datasets import store_batches
+from batchguard.operators.batching import assign_batches, batch_at_sizes, batch_for_profiling
+from batchguard.operators.damage_effects import profile_with_damage
 from batchguard.operators.ordering import (
     BLOCK_BITS,
     number_rows,
@@ -17,7 +19,11 @@ from batchguard.operators.ordering import (
     running_sum,
     with_preceding,
 )
-from tests.compare import records
+from batchguard.operators.profiling import profile_batches
+from batchguard.settings import Damage
+from batchguard.sources.tables import read_stored
+from tests.compare import assert_same_rows, records
+from tests.plans import shuffles_of
 
 pytestmark = pytest.mark.usefixtures("many_ranges")
 
@@ -54,6 +60,30 @@ def test_unbroken_runs_of_ids_are_numbered_without_sorting(spark, capsys, missin
     assert sorted(limited.collect()) == list(zip(ids, range(150)))
 
 
+def test_rows_with_scattered_ids_are_shuffled_once_to_be_batched_and_profiled(rows):
+    profiles = profile_batches(batch_for_profiling(rows, 7), ["product"])
+    assert shuffles_of(profiles, "product") == 1
+    assert_same_rows(profiles, profile_batches(assign_batches(rows, batch_size=7), ["product"]))
+
+
+@pytest.mark.parametrize("row_id", ["id", "id * id"])
+def test_rows_are_shuffled_once_for_the_damage_at_all_batch_sizes(spark, row_id):
+    columns = f"{row_id} AS row_id", "double(id % 13) AS level", "timestamp(id) AS event_time"
+    table, damage = spark.range(400).selectExpr(*columns), Damage([0, 2])
+    together = profile_with_damage(batch_at_sizes(table, [4, 10]), ["level"], damage)
+    assert shuffles_of(together, "level") == 1
+    for size in (4, 10):
+        alone = profile_with_damage(assign_batches(table, batch_size=size), ["level"], damage)
+        own = together.where(F.col("_cut") == size).drop("_cut", "_task_start")
+        assert_same_rows(own, alone.drop("_task_start"))
+
+
+def test_stored_batches_are_replaced_by_a_rerun(spark, tiny_dir, tmp_path):
+    for max_batches in (3, 2):
+        store_batches(spark, tiny_dir, str(tmp_path), "retail", max_batches=max_batches)
+        assert read_stored(spark, f"{tmp_path}/retail").count() == 100 * max_batches
+
+
 def test_each_group_is_numbered_by_itself(rows):
     batched = records(assign_batches(rows, batch_size=7, per=["product"]), "row_id")
     assert [row["row_position"] for row in batched] == [

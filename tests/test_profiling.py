@@ -6,11 +6,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from batchguard.operators import text
 from batchguard.operators.batch_sizes import by_batch_size
 from batchguard.operators.columns import data_columns
 from batchguard.operators.profiling import feature_names, profile_batches, stack_profiles
-from batchguard.plans import profiles, profiles_sql
+from batchguard.plans import peculiarity, peculiarity_sql, profiles, profiles_sql
 from batchguard.plans.shared_sql import RETAIL_ROWS, batched, profiled
 from batchguard.sources.feeds import RETAIL
 from tests.compare import assert_same_rows, is_close, records, run_sql
@@ -70,10 +69,21 @@ def test_a_batch_with_a_third_of_the_rows_counts_as_large(spark):
     assert sized.count() == 30_000
 
 
-def test_pooling_refuses_batches_of_unknown_size(spark):
-    rows = spark.createDataFrame([(0, 0, "text")], "row_id long, batch_id long, note string")
-    with pytest.raises(ValueError, match="at most"):
-        text.pooled_peculiarity(rows, "note")
+@pytest.mark.usefixtures("large_batches")
+def test_any_number_of_batches_may_be_large(spark, monkeypatch):
+    monkeypatch.setattr("batchguard.operators.batch_sizes.MAX_LISTED_BATCHES", 2)
+    rows = spark.range(300).selectExpr("if(id < 200, id % 5, id) AS batch_id")
+    sized = by_batch_size(
+        rows, ["batch_id"], lambda part, small: part.withColumn("small", F.lit(small))
+    )
+    assert sorted(sized.collect()) == sorted((key, key >= 200) for (key,) in rows.collect())
+
+
+@pytest.mark.usefixtures("large_batches")
+@pytest.mark.parametrize("name", ["pooled_peculiarity", "batch_peculiarity"])
+def test_peculiar_values_are_found_in_batches_that_fit_no_task(spark, odd_dir, name):
+    expected = run_sql(getattr(peculiarity_sql, name.upper()), odd_dir)
+    assert_same_rows(getattr(peculiarity, name)(spark, odd_dir), expected)
 
 
 def test_estimated_profiles_differ_only_in_their_distinct_counts(spark, small_dir):

@@ -1,5 +1,7 @@
 """Reading a feed's CSV files with its fixed schema. A bad cell never costs more than itself."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +9,23 @@ from batchguard.functions.cells import parse_number
 from batchguard.sources.feeds import Feed
 from batchguard.sources.text_files import read_lines, split_cells
 
+LINE_IDS = ("file_name", "line_no")
+
 
 def read_feed_csv(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The typed rows of a folder of headed CSV files, with their ``file_name`` and ``line_no``."""
     return parse_feed_lines(read_lines(spark, folder), feed)
 
 
-def parse_feed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+def parse_feed_lines(lines: DataFrame, feed: Feed, ids: Sequence[str] = LINE_IDS) -> DataFrame:
     """The typed rows of numbered lines. A header repeated further down is an ordinary row."""
-    return feed.shape(split_cells(lines, feed.csv_cells), "file_name", "line_no")
+    return feed.shape(split_cells(lines, feed.csv_cells), *ids)
+
+
+def no_feed_rows(spark: SparkSession, feed: Feed) -> DataFrame:
+    """What ``read_feed_csv`` gives for a folder without files."""
+    no_lines = spark.createDataFrame([], "file_name string, line_no long, line_text string")
+    return parse_feed_lines(no_lines, feed)
 
 
 def count_malformed_cells(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -1,11 +1,13 @@
 """Folders on whichever file system Spark is set up for, and versions of their content.
 
-Nothing stored is ever deleted or overwritten. To replace something, a job writes a new version
-beside it, and readers take the newest version that Spark has marked as finished. So a job that
-stops halfway leaves the earlier version in force, and jobs that run at once cannot collide.
+No stored table is ever deleted or overwritten. To replace one, a job writes a new version beside
+it, and readers take the newest version that is marked as finished. So a job that stops halfway
+leaves the earlier version in force, and jobs that run at once cannot collide.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -19,6 +21,15 @@ def new_version(folder: str) -> str:
     return f"{folder}/{VERSION}={datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+@contextmanager
+def writing_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new version for several tables, which comes into force only if all of them get written."""
+    version = new_version(folder)
+    yield version
+    marker, file_system = _locate(spark, f"{version}{_FINISHED}")
+    file_system.create(marker).close()
+
+
 def finished_versions(spark: SparkSession, folders: str) -> list[str]:
     """The paths of the finished versions in a folder, or a pattern of folders, oldest first."""
     markers = matching_paths(spark, f"{folders}/{VERSION}=*{_FINISHED}")
@@ -45,6 +56,28 @@ def folder_depth(spark: SparkSession, folder: str) -> int:
     return file_system.makeQualified(path).depth()
 
 
+def create_folder(spark: SparkSession, folder: str) -> str:
+    """Make sure that a folder exists, and return its full address."""
+    path, file_system = _locate(spark, folder)
+    file_system.mkdirs(path)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    path, file_system = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def date_in_order(spark: SparkSession, files: list[str]) -> None:
+    """Give files rising modification times, which is the order in which a stream takes them."""
+    for second, location in enumerate(files, 1):
+        path, file_system = _locate(spark, location)
+        file_system.setTimes(path, 1000 * second, -1)
+        if file_system.getFileStatus(path).getModificationTime() != 1000 * second:
+            raise OSError(f"the file system of {location} cannot set modification times")
+
+
 def _locate(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -1,20 +1,23 @@
 """The result files of runs: headed CSV with one line per step, in step order.
 
-A run is a dataset at a batch size. ``write_results`` keeps it in a folder of its own,
-``version=<when>/dataset=<dataset>/batch_size=<size>``. Loose files that are named
-``results_<dataset>_<size>.csv`` are read as runs too.
+A run is a dataset at a batch size, and its file is ``results_<dataset>_<size>.csv``. A dataset
+whose name cannot stand in a file name is percent-encoded, and kept in the subfolder ``escaped``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchguard.functions.arithmetic import quotient
-from batchguard.operators.joins import broadcast_if_small
 from batchguard.operators.latency import RUN
 from batchguard.operators.ordering import number_rows
-from batchguard.runtime import materialize, task_slots
-from batchguard.sources.folders import VERSION, finished_versions, new_version
-from batchguard.sources.text_files import percent_decoded, read_lines, split_cells
+from batchguard.sources.folders import folder_depth
+from batchguard.sources.named_files import write_named_files
+from batchguard.sources.text_files import (
+    CSV_DIALECT,
+    name_below,
+    number_lines,
+    scan_lines,
+    split_cells,
+)
 
 # The cells of a result line, in order.
 RESULT_CELLS = {
@@ -26,14 +29,14 @@ RESULT_CELLS = {
     "batch_time": "long",
 }
 
-LOOSE_FILE = r"results_([^_]+)_([1-9]\d{0,8})\.csv"
-STORED_FILE = rf"{VERSION}=[^/]+/dataset=([^/]+)/batch_size=(\d+)"
+RUN_FILE = r"results_([^_]+)_([1-9]\d{0,8})\.csv"
 
-# A longer run may be written in several parts, which are numbered in step order.
-STEPS_PER_FILE = 100_000
+_ESCAPED = "escaped/"
+_STORED_FILE = rf"(?:{_ESCAPED})?(?![^/]*/){RUN_FILE}"
+_PLAIN_DATASET = r"^[^_/:\\\p{Cntrl}]+\z"
 
 
-def lines_of_runs(lines: DataFrame, pattern: str = LOOSE_FILE) -> DataFrame:
+def lines_of_runs(lines: DataFrame, pattern: str = RUN_FILE) -> DataFrame:
     """Keep the lines whose whole ``file_name`` matches, and add the run that the name gives."""
     name, whole = F.col("file_name"), rf"^{pattern}\z"
     dataset, size = (F.regexp_extract(name, whole, group) for group in (1, 2))
@@ -48,50 +51,53 @@ def number_steps(lines: DataFrame) -> DataFrame:
 
 
 def read_result_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed lines of each run's newest results in a folder; loose files count as oldest."""
-    versions = [path.rpartition("/")[2] for path in finished_versions(spark, folder)]
-    lines = read_lines(spark, folder)
-    runs = lines_of_runs(lines)
-    if versions:
-        runs = _newest(runs.withColumn(VERSION, F.lit("")).unionByName(_stored(lines, versions)))
-    typed = {name: F.col(name).try_cast(data_type) for name, data_type in RESULT_CELLS.items()}
-    return split_cells(runs, list(RESULT_CELLS)).withColumns(typed)
+    """The typed lines of all runs in a folder, in no order. No other file is opened."""
+    schema = ", ".join(f"{name} string" for name in RESULT_CELLS)
+    cells = spark.read.csv(folder, schema, header=True, recursiveFileLookup=True, **CSV_DIALECT)
+    name = name_below("_metadata.file_path", folder_depth(spark, folder))
+    return _typed_runs(cells.withColumn("file_name", name))
 
 
 def read_results(spark: SparkSession, folder: str) -> DataFrame:
     """The results of all runs in a folder, by dataset, batch size and step."""
-    return number_steps(materialize(read_result_lines(spark, folder)))
+    is_run = name_below("path", F.col("folder_depth")).rlike(rf"^{_STORED_FILE}\z")
+    lines = number_lines(scan_lines(spark, spark.read, folder).where(is_run))
+    step = F.col("row_position") - F.col("file_position")
+    results = _typed_runs(split_cells(lines, list(RESULT_CELLS)))
+    return results.select(*RUN, step.alias("step"), *RESULT_CELLS)
 
 
 def write_results(results: DataFrame, folder: str) -> None:
-    """Store runs. Each replaces its own earlier results, and all other runs stay as they are."""
-    file_number = quotient(F.col("step"), STEPS_PER_FILE)
-    in_step_order = (
-        results.repartitionByRange(task_slots(results.sparkSession), *RUN, file_number)
-        .sortWithinPartitions(*RUN, "step")
-        .select(*RUN, *RESULT_CELLS)
-    )
-    in_step_order.write.partitionBy(*RUN).csv(new_version(folder), header=True)
+    """Store runs. Each replaces its own file in one move, and all others stay as they are."""
+    path = run_path(F.col("dataset"), F.col("batch_size")).alias("path")
+    lines = results.select(path, F.col("step").alias("place"), result_line())
+    write_named_files(lines, folder, ",".join(RESULT_CELLS))
 
 
-def write_empty_run(spark: SparkSession, folder: str, dataset: str, batch_size: int) -> None:
-    """Store a run without steps as a bare header, so that it too replaces its earlier results."""
-    header = spark.range(1).select(
-        F.lit(",".join(RESULT_CELLS)), F.lit(dataset), F.lit(batch_size)
-    )
-    header.toDF("value", *RUN).write.partitionBy(*RUN).text(new_version(folder))
+def write_run(results: DataFrame, folder: str, dataset: str, batch_size: int) -> None:
+    """Store the steps of one run. Without any, a bare header replaces its earlier results."""
+    path = run_path(F.lit(dataset), F.lit(batch_size)).alias("path")
+    lines = results.select(path, F.col("step").alias("place"), result_line())
+    write_named_files(lines, folder, ",".join(RESULT_CELLS), even_if_empty=path)
 
 
-def _stored(lines: DataFrame, versions: list[str]) -> DataFrame:
-    return (
-        lines_of_runs(lines, STORED_FILE)
-        .withColumn("dataset", percent_decoded("dataset"))
-        .withColumn(VERSION, F.substring_index("file_name", "/", 1))
-        .where(F.col(VERSION).isin(versions))
-    )
+def run_path(dataset: Column, batch_size: Column) -> Column:
+    """Where a run's file lies within its folder."""
+    is_plain = dataset.rlike(_PLAIN_DATASET)
+    encoded = F.replace(F.url_encode(dataset), F.lit("_"), F.lit("%5F"))
+    name = F.when(is_plain, dataset).otherwise(encoded)
+    start = F.when(is_plain, "results_").otherwise(f"{_ESCAPED}results_")
+    return F.concat(start, name, F.lit("_"), batch_size, F.lit(".csv"))
 
 
-def _newest(runs: DataFrame) -> DataFrame:
-    newest = materialize(runs.groupBy(*RUN).agg(F.max(VERSION).alias(VERSION)))
-    in_force = runs.join(broadcast_if_small(newest, newest.count()), [*RUN, VERSION], "left_semi")
-    return in_force.drop(VERSION)
+def result_line() -> Column:
+    """The ``line_text`` of a step; a null is an empty cell."""
+    cells = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in RESULT_CELLS)
+    return F.concat_ws(",", *cells).alias("line_text")
+
+
+def _typed_runs(cells: DataFrame) -> DataFrame:
+    decoded = F.when(F.col("file_name").startswith(_ESCAPED), F.try_url_decode("dataset"))
+    typed = {name: F.col(name).try_cast(data_type) for name, data_type in RESULT_CELLS.items()}
+    runs = lines_of_runs(cells, _STORED_FILE)
+    return runs.withColumns({"dataset": F.coalesce(decoded, "dataset"), **typed})

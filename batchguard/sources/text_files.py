@@ -3,63 +3,91 @@
 Batches follow file order, which Spark's CSV source does not expose. That source also skips blank
 lines, which would shift the numbers of all later ones. So files are read as text, split among
 tasks as usual, and their lines are numbered and parsed afterwards.
-
-A folder of ``part-*`` files, as Spark writes them, counts as one file with the folder's name. Its
-parts follow one another by number, and the headers of all but the first are not counted as lines.
 """
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from batchguard.operators.joins import broadcast_if_small
-from batchguard.runtime import materialize
-from batchguard.sources.folders import folder_depth
+from batchguard.operators.joins import broadcast_if_few_bytes
+from batchguard.operators.ordering import running_sum, with_preceding
+from batchguard.runtime import materialize, task_slots
+from batchguard.sources.folders import folder_depth, matching_paths
 
 # A doubled quote inside a quoted cell is one quote, and a backslash is an ordinary character.
 CSV_DIALECT = {"escape": '"'}
 
-PART_SUFFIX = r"/part-\d+[^/]*\z"
+# By default this follows the number of cores, and with it the size of a split.
+MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
+# Spark's increasing ids count a task's rows in this many low bits.
+_ID_BITS = 33
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All lines in a folder as ``file_name`` (relative to it), ``line_no`` and ``line_text``."""
+    """The data lines of all files in a folder, as ``number_lines`` gives them."""
     return number_lines(scan_lines(spark, spark.read, folder))
 
 
 def scan_lines(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
 ) -> DataFrame:
-    """The lines of a folder as a table or a stream, ready for ``number_lines``."""
-    leading_names = rf"^[^:/]+:(?://[^/]*)?(?:/[^/]+){{{folder_depth(spark, folder)}}}/"
-    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return lines.select(
-        F.regexp_replace("_metadata.file_path", leading_names, "").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
+    """The lines of a folder as a table or a stream, ready for ``number_lines``.
+
+    Spark takes a name that starts with ``_`` or ``.`` for an unfinished file and never reads it,
+    so such CSV files are warned about.
+    """
+    if hidden := matching_paths(spark, f"{folder}/{{,*/}}[_.]*.csv"):
+        warnings.warn(f"Spark skips {len(hidden)} hidden file(s) such as {hidden[0]}", stacklevel=2)
+    if spark.conf.get(MIN_SPLITS_SETTING, None) is None:
+        spark.conf.set(MIN_SPLITS_SETTING, task_slots(spark))
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.lit(folder_depth(spark, folder)).alias("folder_depth"),
         "value",
     )
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Number the lines of each file from 1 without shuffling them, however large the file is.
+    """Number the lines that are neither a header nor blank, without copying or shuffling them.
+
+    Gives ``file_name`` within the folder, ``line_no`` from 1 in each file, ``line_text``, and a
+    ``row_position`` from 0 that runs through the files in the order of their names.
+    ``file_position`` is that of the file's first data line.
 
-    A task reads a split in order, so consecutive ids give a line's place within its split. They
-    are written down once, since a second scan might cut the files differently.
+    A task reads its splits in order, so increasing ids give a line's place in its split. A first
+    scan counts the lines of each split, and the second adds the lines before it. Both must cut the
+    files alike: ``scan_lines`` fixes the setting that could drift, and any other change fails.
     """
-    lines = materialize(scanned.withColumn("id", F.monotonically_increasing_id()))
-    splits = materialize(_place_splits(lines))
-    text = F.col("value")
-    line_text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    value, line_id = F.col("value"), F.col("id")
+    line_text = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    lines = scanned.withColumns(
+        {
+            "id": F.monotonically_increasing_id(),
+            "split": F.xxhash64("path", "offset"),
+            "line_text": line_text,
+        }
+    )
+    splits = broadcast_if_few_bytes(materialize(_place_splits(lines)))
+    is_known = line_id.between(F.col("first_id"), F.col("last_id"))
+    changed = F.raise_error("the files were split differently in two scans")
+    line_no = F.when(is_known, line_id + F.col("to_line_no")).otherwise(changed)
     return (
-        lines.join(broadcast_if_small(splits, splits.count()), ["file", "split"])
-        .where(F.col("id") >= F.col("first_id"))
+        lines.where(_is_filled())
+        .select("id", "split", "line_text", F.monotonically_increasing_id().alias("filled_id"))
+        .join(splits, "split", "left")
         .select(
             "file_name",
-            (F.col("first_line_no") + F.col("id") - F.col("first_id")).alias("line_no"),
-            line_text.alias("line_text"),
+            line_no.alias("line_no"),
+            "line_text",
+            (F.col("filled_id") + F.col("to_position")).alias("row_position"),
+            "file_position",
         )
+        .where(F.col("line_no") != 1)
     )
 
 
@@ -70,29 +98,48 @@ def split_cells(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     schema = ", ".join(f"{name} string" for name in names)
     return (
-        lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))
+        lines.where((F.col("line_no") != 1) & _is_filled())
         .withColumn("_cells", F.from_csv("line_text", schema, CSV_DIALECT))
         .select("*", "_cells.*")
         .drop("_cells", "line_text")
     )
 
 
-def percent_decoded(column: str) -> Column:
-    """A part of a path with its ``%XX`` escapes undone; a plus sign stands for itself."""
-    return F.url_decode(F.replace(column, F.lit("+"), F.lit("%2B")))
+def name_below(path: Column | str, depth: Column | int) -> Column:
+    """What remains of a file's address without its first ``depth`` folders and its escapes."""
+    leading = F.concat(F.lit("^[^:/]+:(?://[^/]*)?(?:/[^/]+){"), F.lit(depth), F.lit("}/"))
+    return F.url_decode(F.replace(F.regexp_replace(path, leading, ""), F.lit("+"), F.lit("%2B")))
+
+
+def _is_filled() -> Column:
+    return F.trim("line_text") != ""
 
 
 def _place_splits(lines: DataFrame) -> DataFrame:
-    """For each split, its ``file_name`` and the id and number of its first line that counts."""
-    in_order = Window.partitionBy("file_name").orderBy(F.length("file"), "file", "split")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    repeated_headers = ((F.col("split") == 0) & (F.row_number().over(in_order) > 1)).cast("int")
-    return (
-        lines.groupBy("file", "split")
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-        .withColumn("file_name", F.regexp_replace(percent_decoded("file"), PART_SUFFIX, ""))
-        .withColumn("first_id", F.col("first_id") + repeated_headers)
-        .withColumn("n_lines", F.col("last_id") - F.col("first_id") + 1)
-        .withColumn("first_line_no", F.zeroifnull(F.sum("n_lines").over(earlier)) + 1)
-        .drop("last_id", "n_lines")
+    """For each split, its ``file_name``, its ids, and what to add to ids to get both numbers."""
+    starts_filled = F.min(F.when(_is_filled(), F.col("id"))).eqNullSafe(F.min("id"))
+    counted = lines.groupBy("path", "offset", "split", "folder_depth").agg(
+        name_below("path", F.col("folder_depth")).alias("file_name"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        F.count_if(_is_filled()).alias("n_filled"),
+        ((F.col("offset") == 0) & starts_filled).cast("long").alias("n_headers"),
+    )
+    first_id, n_filled, n_headers = map(F.col, ("first_id", "n_filled", "n_headers"))
+    task_start = F.shiftleft(F.shiftright(first_id, _ID_BITS), _ID_BITS)
+
+    def sum_before(amount: Column, within: Column | str, order: str) -> Column:
+        return F.sum(amount).over(Window.partitionBy(within).orderBy(order)) - amount
+
+    lines_before = sum_before(F.col("last_id") - first_id + 1, "file_name", "offset")
+    first_data_id = task_start + sum_before(n_filled, task_start, "first_id") + n_headers
+    data_lines = {"rows_before": running_sum(n_filled - n_headers)}
+    return with_preceding(materialize(counted), ["file_name", "offset"], data_lines).select(
+        "split",
+        "file_name",
+        "first_id",
+        "last_id",
+        (lines_before + 1 - first_id).alias("to_line_no"),
+        (F.col("rows_before") - first_data_id).alias("to_position"),
+        F.min("rows_before").over(Window.partitionBy("file_name")).alias("file_position"),
     )

@@ -6,7 +6,7 @@ import duckdb
 
 from batchguard.sources.tables import SCHEMAS
 
-TABLES = (*SCHEMAS, "documents", "orders", "part", "embeddings")
+TABLES = (*SCHEMAS, "documents", "labels", "benchmark", "orders", "part", "embeddings")
 
 # All of these values are made up for the tests, the garbled ones on purpose.
 ODDITIES = r"""
@@ -43,6 +43,11 @@ INSERT INTO csv_lines VALUES
     ('retail é+%41 (1).csv', 2, 'retail', '"12","","a ""b"", c\",1e999,2024-02-30 10:00:00,.5,,  '),
     ('retail é+%41 (1).csv', 5, 'retail', chr(9)),
     ('retail é+%41 (1).csv', 9000000000, 'retail', '#1,,,,2024-03-10 02:30:00'),
+    ('_b.csv', 2, 'retail', '1'),
+    ('.c.csv', 2, 'household', ',,2'),
+    ('d/part-1.csv', 2, 'retail', '3'),
+    ('d/part-2.csv', 2, 'retail', '4'),
+    ('../' || repeat('long:', 60), 2, 'compressor', ',,5'),
     ('headless.csv', 2, 'household', ',,,,,,,,'),
     ('headless.csv', 3, 'household', ' 1/2/2024,0:05:00, 1 ,0x10,1f,Infinity,1_0,-0,5.');
 
@@ -51,6 +56,8 @@ INSERT INTO run_logs VALUES
     ('results_007_100.csv', 9, 2, 0.5, 'inf', '-inf', 'nan', -3),
     ('results_a b=é+%41_1000.csv', 2, 1, 1, 1e-300, 0.1, 0, 0),
     ('rerun/results_a b=é+%41_1000.csv', 2, 0, 'nan', 1, 2, 3, 4),
+    ('results_a/../b:c_10.csv', 2, 1, 1, 1, 1, 1, 1),
+    ('escaped/results_x_10.csv', 2, 1, 1, 1, 1, 1, 1),
     ('results__100.csv', 2, 1, 1, 1, 1, 1, 1),
     ('results_huge_1234567890.csv', 2, 1, 1, 1, 1, 1, 1);
 

@@ -2,7 +2,6 @@
 
 import math
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +9,9 @@ from pyspark.sql import functions as F
 from batchguard.sources import results
 from batchguard.sources.feed_csv import read_feed_csv
 from batchguard.sources.feeds import COMPRESSOR, HOUSEHOLD, RETAIL, feed_named
-from batchguard.sources.folders import new_version
 from batchguard.sources.text_files import read_lines
-from tests.compare import is_close, records
+from tests.compare import is_close
+from tests.plans import plan_text, shuffles_of
 
 # Made up for the test, with every kind of flaw that a line may have.
 RETAIL_FILE = r"""InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country
@@ -75,16 +74,45 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
         (tmp_path / name).write_text("".join(f"{name} {number}\n" for number in range(1, 401)))
     lines = read_lines(spark, f"{tmp_path}/")
     assert lines.rdd.getNumPartitions() > 10
-    assert [f"{name} {number}" == text for name, number, text in lines.collect()] == [True] * 800
+    found = sorted(lines.select("row_position", "file_name", "line_no", "line_text").collect())
+    places = [(name, number) for name in ("a.csv", "nested/a.csv") for number in range(2, 401)]
+    assert found == [(i, name, n, f"{name} {n}") for i, (name, n) in enumerate(places)]
 
 
-def test_a_folder_of_parts_is_one_file(spark, tmp_path):
-    (tmp_path / "a.csv").mkdir()
-    parts = {"part-99998": "header\n2\n3\n", "part-99999": "header\n", "part-100000": "header\n4"}
-    for name, text in parts.items():
-        (tmp_path / "a.csv" / name).write_text(text)
-    lines = sorted(read_lines(spark, str(tmp_path)).collect())
-    assert lines == [("a.csv", 1, "header"), *(("a.csv", n, str(n)) for n in (2, 3, 4))]
+@pytest.mark.usefixtures("tiny_splits")
+def test_positions_skip_headers_and_blank_lines_without_a_copy_or_shuffle(spark, tmp_path):
+    (tmp_path / "d").mkdir()
+    files = {
+        "B.csv": ["", "1", " ", "2"],
+        "a.csv": ["header", *[" " * 9] * 200, *["3", ""] * 400],
+        "d/part-1.csv": ["header"],
+        "d/part-2.csv": ["header", "4"],
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text("\n".join(content))
+    lines = read_lines(spark, str(tmp_path))
+    assert "FileScan text" in plan_text(lines) and shuffles_of(lines, "line_text") == 0
+    assert [row[:3] for row in lines.orderBy("row_position").collect()] == [
+        (name, number, text)
+        for name, content in files.items()
+        for number, text in enumerate(content[1:], 2)
+        if text.strip()
+    ]
+    assert sorted(row.row_position for row in lines.collect()) == list(range(403))
+
+
+def test_a_change_of_splits_between_the_scans_is_noticed(spark, tmp_path, request):
+    (tmp_path / "a.csv").write_text("line\n" * 1000)
+    lines = read_lines(spark, str(tmp_path))
+    request.getfixturevalue("tiny_splits")
+    with pytest.raises(Exception, match="split differently"):
+        lines.collect()
+
+
+def test_files_that_spark_hides_are_not_skipped_in_silence(spark, tmp_path):
+    (tmp_path / "_b.csv").write_text("header\n1\n")
+    with pytest.warns(UserWarning, match="_b.csv"):
+        read_lines(spark, str(tmp_path))
 
 
 def test_feeds_are_found_by_name():
@@ -105,11 +133,19 @@ def test_only_files_named_like_a_run_are_results(spark, tmp_path):
     assert found[1:] == [["shop", 100, 1, 0, 1.0, None, None, None, None]]
 
 
+@pytest.mark.parametrize("read", [results.read_results, results.read_result_lines])
+def test_stray_files_are_never_opened(spark, tmp_path, read):
+    (tmp_path / "results_shop_100.csv").write_text(f"{RESULTS_HEADER}\n1,1\n")
+    # Made up for the test: opening this broken archive would fail.
+    (tmp_path / "results_shop_100.csv.gz").write_text("not an archive")
+    assert len(read(spark, str(tmp_path)).collect()) == 1
+
+
 def test_a_rerun_replaces_its_own_run_and_nothing_else(spark, tmp_path):
     (tmp_path / "results_shop_100.csv").write_text(f"{RESULTS_HEADER}\n" + "1,1\n" * 9)
     first = run_of(spark, "shop", 100, 5).union(run_of(spark, "shop", 10, 4))
     results.write_results(first, str(tmp_path))
-    (other_run,) = tmp_path.glob("*/dataset=shop/batch_size=10/*.csv")
+    other_run = tmp_path / "results_shop_10.csv"
     results.write_results(
         run_of(spark, "shop", 100, 2).union(run_of(spark, "a/b", 1, 3)), str(tmp_path)
     )
@@ -120,16 +156,16 @@ def test_a_rerun_replaces_its_own_run_and_nothing_else(spark, tmp_path):
 
 def test_a_rerun_that_stopped_halfway_replaces_nothing(spark, tmp_path):
     results.write_results(run_of(spark, "shop", 100, 5), str(tmp_path))
-    unfinished = Path(new_version(str(tmp_path))) / "dataset=shop" / "batch_size=100"
-    unfinished.mkdir(parents=True)
-    (unfinished / "part-00000.csv").write_text(f"{RESULTS_HEADER}\n1,1\n")
+    stop = F.when(F.col("step") < 7, F.col("step")).otherwise(F.raise_error("stopped by the test"))
+    rerun = run_of(spark, "shop", 100, 9).withColumn("batch_time", stop)
+    with pytest.raises(Exception, match="stopped by the test"):
+        results.write_results(rerun, str(tmp_path))
     assert results.read_results(spark, str(tmp_path)).count() == 5
 
 
-def test_a_long_run_keeps_its_order_over_several_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(results, "STEPS_PER_FILE", 50)
-    monkeypatch.setattr(results, "task_slots", lambda _: 4)
-    results.write_results(run_of(spark, "shop", 100, 400).repartition(3), str(tmp_path))
-    assert len(list(Path(tmp_path).rglob("*.csv"))) > 1
-    stored = records(results.read_results(spark, str(tmp_path)), "step")
-    assert [row["batch_time"] for row in stored] == list(range(400))
+def test_a_long_run_is_one_headed_file_in_step_order(spark, tmp_path):
+    results.write_results(run_of(spark, "shop", 100, 250_000).repartition(3), str(tmp_path))
+    (file,) = tmp_path.iterdir()
+    header, *lines = file.read_text().splitlines()
+    assert (file.name, header) == ("results_shop_100.csv", RESULTS_HEADER)
+    assert [int(line.rpartition(",")[2]) for line in lines] == list(range(250_000))

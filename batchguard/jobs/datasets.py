@@ -9,6 +9,7 @@ from batchguard.operators.batching import list_batches
 from batchguard.operators.corruption import corrupt_batches
 from batchguard.settings import Damage
 from batchguard.sources.feeds import feed_named
+from batchguard.sources.folders import writing_version
 from batchguard.sources.tables import store_table
 
 
@@ -20,7 +21,7 @@ def store_batches(
     batch_size: int = 100,
     max_batches: int | None = None,
 ) -> DataFrame:
-    """Write a feed's rows with their ``batch_id`` to ``<out_dir>/<dataset>``; list its batches."""
+    """Store a feed's rows with their ``batch_id`` as ``<out_dir>/<dataset>``; list its batches."""
     feed = feed_named(dataset)
     batched = feed.load_batches(spark, data_dir, batch_size, max_batches).drop("row_position")
     stored = store_table(batched, f"{out_dir}/{feed.name}")
@@ -30,10 +31,15 @@ def store_batches(
 def store_test_set(
     batched: DataFrame, columns: Sequence[str], damage: Damage, out_dir: str, key: str = "batch_id"
 ) -> DataFrame:
-    """Write the damaged ``rows`` and each batch's ``labels`` to ``out_dir``; return the rows."""
-    rows = store_table(corrupt_batches(batched, columns, damage, key), f"{out_dir}/rows")
-    labels = rows.groupBy(key, "ground_truth", "error_kind").agg(
-        F.count("*").alias("n_rows"), F.count_if(F.size("chosen_columns") > 0).alias("n_corrupt")
-    )
-    labels.write.parquet(f"{out_dir}/labels")
+    """Store the damaged ``rows`` and each batch's ``labels`` in ``out_dir``; return the rows.
+
+    The two tables replace an earlier test set together.
+    """
+    spark, damaged = batched.sparkSession, corrupt_batches(batched, columns, damage, key)
+    n_corrupt = F.count_if(F.size("chosen_columns") > 0).alias("n_corrupt")
+    with writing_version(spark, out_dir) as version:
+        damaged.write.parquet(f"{version}/rows")
+        rows = spark.read.schema(damaged.schema).parquet(f"{version}/rows")
+        batches = rows.groupBy(key, "ground_truth", "error_kind")
+        batches.agg(F.count("*").alias("n_rows"), n_corrupt).write.parquet(f"{version}/labels")
     return rows

@@ -16,6 +16,7 @@ from batchguard.operators.walk_forward import judge_admitting_accepted
 from batchguard.runtime import materialize
 from batchguard.settings import ForestSettings
 from batchguard.sources.incremental import LOAD, IncrementalTable
+from batchguard.sources.tables import store_table
 
 
 @dataclass(frozen=True)
@@ -33,8 +34,8 @@ class BatchHistory:
 
     def add(self, rows: DataFrame) -> None:
         """Take in the rows whose ``row_id`` is above all earlier ones; the rest are repeats."""
-        profiles = self._table("profiles")
-        unfinished = self._table("unfinished")
+        profiles = self._profiles()
+        unfinished = IncrementalTable(self.spark, f"{self.folder}/unfinished")
         load = profiles.next_load()
         pending = rows.select("row_id", *self.columns)
         first_position = 0
@@ -55,16 +56,16 @@ class BatchHistory:
 
     def read(self) -> DataFrame:
         """One profile per batch so far, with the ``load`` that last wrote it."""
-        return self._table("profiles").current(["batch_id"]).drop("last_row_id")
+        return self._profiles().current().drop("last_row_id")
 
     def _last_batch(self, load: int) -> Row | None:
         if load < 1:
             return None
-        batches = self._table("profiles").read_load(load).orderBy(F.desc("batch_id"))
+        batches = self._profiles().read_load(load).orderBy(F.desc("batch_id"))
         return batches.select("batch_id", "n_rows", "last_row_id").first()
 
-    def _table(self, name: str) -> IncrementalTable:
-        return IncrementalTable(self.spark, f"{self.folder}/{name}")
+    def _profiles(self) -> IncrementalTable:
+        return IncrementalTable(self.spark, f"{self.folder}/profiles", ["batch_id"])
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,7 @@ class RestatedProfiles:
         """Take in rows with a unique ``row_id``; those that were merged before change nothing."""
         ledger = IncrementalTable(self.spark, f"{self.folder}/ledger")
         load = self.profiles.next_load() if load is None else load
-        merged = ledger.loads(before=load)
+        merged = ledger.last_load(before=load) is not None
         fresh = rows.select("row_id", self.key, *self.columns)
         if merged:
             fresh = materialize(fresh)
@@ -113,12 +114,12 @@ class RestatedProfiles:
 
     def read(self) -> DataFrame:
         """One profile per key. ``merge_action`` says whether its rows are base, merged or both."""
-        return self.profiles.current([self.key]).drop(LOAD)
+        return self.profiles.current().drop(LOAD)
 
     @property
     def profiles(self) -> IncrementalTable:
         """The stored profiles. A merge has happened once its load has finished here."""
-        return IncrementalTable(self.spark, f"{self.folder}/profiles")
+        return IncrementalTable(self.spark, f"{self.folder}/profiles", [self.key])
 
     def _marked(self, rows: DataFrame, is_merged: bool) -> DataFrame:
         return rows.select(self.key, *self.columns, F.lit(is_merged).alias("_is_merged"))
@@ -141,10 +142,10 @@ def trim_history(
     key: str = "batch_id",
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Write an unvetted history without its outliers to a new table; return every verdict."""
+    """Store an unvetted history without its outliers as a table; return every verdict."""
     profiles = materialize(profiles)
     verdicts = trim_outliers(profiles, features, key, settings)
-    profiles.join(verdicts.where("removed"), key, "left_anti").write.parquet(history_path)
+    store_table(profiles.join(verdicts.where("removed"), key, "left_anti"), history_path)
     return verdicts
 
 
@@ -155,9 +156,9 @@ def build_accepted_history(
     key: str,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Judge profiles in key order, write those admitted to a new table and return every verdict."""
+    """Judge profiles in key order, store those admitted as a table and return every verdict."""
     profiles = materialize(profiles)
     vectors = materialize(number_rows(assemble_features(profiles, features), [key], "position"))
     verdicts = judge_admitting_accepted(vectors, settings=settings)
-    profiles.join(verdicts.where("admitted"), key, "left_semi").write.parquet(history_path)
+    store_table(profiles.join(verdicts.where("admitted"), key, "left_semi"), history_path)
     return verdicts

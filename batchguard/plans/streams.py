@@ -10,7 +10,7 @@ from batchguard.runtime import scratch_folder, spread
 from batchguard.settings import Damage
 from batchguard.sources.feeds import COMPRESSOR, RETAIL
 from batchguard.sources.models import load_detector, save_detector
-from batchguard.sources.tables import read_table, stream_table
+from batchguard.sources.tables import read_table, replay_in_order, stream_table
 from batchguard.streaming.batches import LiveBatches
 from batchguard.streaming.monitors import ReadingAlerts, RunQuality
 from batchguard.streaming.profiles import DeliveryProfiles, HourlyProfiles
@@ -20,7 +20,8 @@ from batchguard.streaming.validation import LiveValidation
 def stream_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of each compressor's batches of 100, including the one that is still filling."""
     job = LiveBatches(spark, scratch_folder(spark, "batches"), "unit_id", "reading_time")
-    return job.catch_up(stream_table(spark, data_dir, COMPRESSOR.table))
+    backlog = f"{job.folder}/backlog"
+    return job.catch_up(replay_in_order(spark, data_dir, COMPRESSOR.table, "row_id", backlog))
 
 
 def stream_delivery_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,16 +45,19 @@ def stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latency_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measured timings of each delivery judged live, and whether they fit into its span."""
+    """The measured timings of each delivery judged live, beside the span of its event times.
+
+    It ``keeps_up`` if the ``elapsed_time`` of its whole micro-batch fits into that span.
+    """
     judged = _validate_live(spark, data_dir).where(F.col("prediction").isNotNull())
-    return judged.select("delivery_id", "n_rows", *TIMINGS, "batch_time", keeps_up())
+    timings = *TIMINGS, "elapsed_time", "batch_time"
+    return judged.select("delivery_id", "n_rows", *timings, keeps_up("elapsed_time"))
 
 
 def stream_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest results for the deliveries, produced by the job that validates them live."""
-    job = LiveValidation(spark, scratch_folder(spark, "backtest"), RETAIL, Damage())
-    verdicts = job.catch_up(stream_table(spark, data_dir, "incoming_lines"))
-    return as_results(verdicts, "delivery_id", job.history).drop("n_rows", *TIMINGS)
+    verdicts = _validate_live(spark, data_dir, Damage())
+    return as_results(verdicts, "delivery_id", LiveValidation.history).drop("n_rows", *TIMINGS)
 
 
 def stream_outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +76,7 @@ def stream_run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_table(spark, data_dir, "run_logs"))
 
 
-def _validate_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    job = LiveValidation(spark, scratch_folder(spark, "validation"), RETAIL)
-    return job.catch_up(stream_table(spark, data_dir, "incoming_lines"))
+def _validate_live(spark: SparkSession, data_dir: str, damage: Damage | None = None) -> DataFrame:
+    job = LiveValidation(spark, scratch_folder(spark, "validation"), RETAIL, damage)
+    backlog = f"{job.folder}/backlog"
+    return job.catch_up(replay_in_order(spark, data_dir, "incoming_lines", "delivery_id", backlog))

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 JOBS_AT_ONCE = 3
 
-# No job needs these, but they shorten the start of queries over many columns.
+# The first lets Spark clear checkpoints that nothing uses any more, which a stream needs to run for
+# months. The others shorten the start of queries over many columns.
 SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,67 +1,117 @@
-"""Parquet tables that grow by numbered loads, such as the micro-batches of a stream."""
+"""Parquet tables that grow by numbered loads, such as the micro-batches of a stream.
 
-from collections.abc import Sequence
+Loads go into the folder of the open generation. When it is full, they are compacted into a
+snapshot, and snapshots merge like the digits of a binary counter: number 4 also holds 1 to 3, and
+number 6 holds 5. A reader lists one generation and opens one snapshot per binary digit, however
+long the table has been growing.
+"""
+
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from batchguard.sources.folders import VERSION, finished_versions, new_version
+from batchguard.sources.folders import finished_versions, new_version, newest_version
 
 LOAD = "load"
+LOADS_PER_GENERATION = 16
 
 
 @dataclass(frozen=True)
 class IncrementalTable:
-    """A table with one partition, ``load=<number>``, for each load.
+    """A table whose loads arrive with rising numbers.
 
-    An update adds newer rows for the same keys, so a stop cannot harm what was stored before. A
-    load that is written again replaces its earlier attempt, which makes it safe to repeat.
+    An update adds newer rows for the same ``keys``, so a stop cannot harm what was stored before.
+    The last load may be written again, which replaces its earlier attempt. Compaction keeps only
+    the newest row of each key, or every row if there are no keys.
     """
 
     spark: SparkSession
     path: str
+    keys: Sequence[str] = ()
 
-    def loads(self, before: int | None = None) -> list[int]:
-        """The numbers of the finished loads, ascending."""
-        return sorted(load for load in self._folders() if before is None or load < before)
+    def last_load(self, before: int | None = None) -> int | None:
+        """The number of the last finished load, if there is one."""
+        loads = (load for load, _ in self._newest_first())
+        return next((load for load in loads if before is None or load < before), None)
 
     def has_load(self, load: int) -> bool:
         """Whether this load has finished."""
-        return load in self._folders(load)
+        return self.last_load(before=load + 1) == load
 
     def next_load(self) -> int:
         """The number that follows the finished loads; the first is 1."""
-        return max(self.loads(), default=0) + 1
+        return (self.last_load() or 0) + 1
 
     def write(self, rows: DataFrame, load: int) -> None:
         """Store the rows of a load."""
-        rows.write.parquet(new_version(f"{self.path}/{LOAD}={load}"))
+        generation = self._open_generation()
+        loads = self._loads_in(generation)
+        if len(loads) >= LOADS_PER_GENERATION and load > max(loads):
+            self._compact(generation)
+            generation += 1
+        version = new_version(f"{self.path}/generation={generation}/{LOAD}={load}")
+        rows.withColumn(LOAD, F.lit(load)).write.parquet(version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the finished loads, with their ``load`` number."""
-        folders = self._folders().items()
-        return self._read([path for load, path in folders if before is None or load < before])
+        rows = self._read(self._folders(self._open_generation()))
+        return rows if before is None else rows.where(F.col(LOAD) < before)
 
     def read_load(self, load: int) -> DataFrame:
-        """The rows of one finished load, found without listing the others."""
-        return self._read(list(self._folders(load).values())).drop(LOAD)
+        """The rows of one finished load, which is quickly found if it is a recent one."""
+        number, folder = next(((n, f) for n, f in self._newest_first() if n <= load), (None, None))
+        return self._read([folder] if number == load else []).drop(LOAD)
+
+    def current(self) -> DataFrame:
+        """The rows that no newer row has replaced, with the number of the load that wrote them."""
+        return self._current(self._folders(self._open_generation()))
+
+    def _compact(self, generation: int) -> None:
+        rows = self._current(self._folders(generation, after=generation & generation - 1))
+        rows.hint("rebalance").write.parquet(new_version(self._snapshot(generation)))
 
-    def current(self, keys: Sequence[str]) -> DataFrame:
-        """The newest row for each key, with the number of the load that wrote it."""
-        folders = list(self._folders().values())
+    def _current(self, folders: list[str]) -> DataFrame:
         rows = self._read(folders)
-        if len(folders) == 1:
+        if not self.keys or len(folders) == 1:
             return rows
-        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(LOAD)))
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(LOAD)))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-    def _folders(self, load: int | str = "*") -> dict[int, str]:
-        """The newest finished version of one load, or of each."""
-        versions = finished_versions(self.spark, f"{self.path}/{LOAD}={load}")
+    def _folders(self, generation: int, after: int = 0) -> list[str]:
+        """The loads of a generation, and the snapshots that hold the generations before it."""
+        folders, snapshot = list(self._loads_in(generation).values()), generation - 1
+        while snapshot > after:
+            folders.append(newest_version(self.spark, self._snapshot(snapshot)))
+            snapshot &= snapshot - 1
+        return folders
+
+    def _open_generation(self) -> int:
+        """The first generation without a snapshot, found by bisection rather than by listing."""
+
+        def is_open(generation: int) -> bool:
+            return not finished_versions(self.spark, self._snapshot(generation))
+
+        beyond = 1
+        while not is_open(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_open)
+
+    def _newest_first(self) -> Iterator[tuple[int, str]]:
+        for generation in range(self._open_generation(), 0, -1):
+            yield from sorted(self._loads_in(generation).items(), reverse=True)
+
+    def _loads_in(self, generation: int) -> dict[int, str]:
+        """The newest finished version of each load."""
+        versions = finished_versions(self.spark, f"{self.path}/generation={generation}/{LOAD}=*")
         return {int(path.split("/")[-2].removeprefix(f"{LOAD}=")): path for path in versions}
 
+    def _snapshot(self, generation: int) -> str:
+        return f"{self.path}/snapshot={generation}"
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"no such load has finished in {self.path}")
-        return self.spark.read.option("basePath", self.path).parquet(*folders).drop(VERSION)
+        return self.spark.read.parquet(*folders)

@@ -1,7 +1,7 @@
 """Storing a fitted model as Parquet tables, so that another job can load it.
 
-A model folder holds ``bounds``, ``nodes`` and, for a detector, ``thresholds``. A stored model never
-changes: saving into a folder that already holds one fails.
+A model has the tables ``bounds``, ``nodes`` and, for a detector, ``thresholds``. Saving it adds a
+version to its folder, and the earlier model stays in force until that version is complete.
 """
 
 from collections.abc import Sequence
@@ -10,42 +10,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchguard.operators.detector import Detector, Forest
 from batchguard.runtime import run_side_by_side
+from batchguard.sources.folders import newest_version, writing_version
 
 
-def save_forest(forest: Forest, folder: str) -> None:
-    """Store a forest with its scaling bounds."""
-    _save(folder, bounds=forest.bounds, nodes=forest.described_nodes())
+def save_forest(forest: Forest, folder: str, **more_tables: DataFrame) -> None:
+    """Store a forest with its scaling bounds, and any further tables that belong to it."""
+    spark = forest.nodes.sparkSession
+    tables = {"bounds": forest.bounds, "nodes": forest.described_nodes(), **more_tables}
+    with writing_version(spark, folder) as version:
+        run_side_by_side(spark, lambda key: tables[key].write.parquet(f"{version}/{key}"), tables)
 
 
-def save_detector(detector: Detector, folder: str) -> None:
-    """Store a forest with its scaling bounds and its threshold."""
-    nodes = detector.forest.described_nodes()
-    _save(folder, bounds=detector.forest.bounds, nodes=nodes, thresholds=detector.thresholds)
+def save_detector(detector: Detector, folder: str, **more_tables: DataFrame) -> None:
+    """Store a forest as ``save_forest`` does, together with its threshold."""
+    save_forest(detector.forest, folder, thresholds=detector.thresholds, **more_tables)
 
 
 def load_forest(
     spark: SparkSession, folder: str, features: Sequence[str], by: Sequence[str] = ()
 ) -> Forest:
     """Load a forest to score these features; raise ``ValueError`` if it was fitted to others."""
-    bounds = spark.read.parquet(f"{folder}/bounds")
-    fitted = [
-        name for _, name in sorted(bounds.select("feature_index", "feature").distinct().collect())
-    ]
-    if fitted and fitted != list(features):
-        raise ValueError(f"the model in {folder} was fitted to other features: {fitted}")
-    nodes = spark.read.parquet(f"{folder}/nodes").drop("feature", "split_value")
-    return Forest(features, bounds, nodes, by)
+    return _read_forest(spark, newest_version(spark, folder), features, by)
 
 
 def load_detector(
     spark: SparkSession, folder: str, features: Sequence[str], by: Sequence[str] = ()
 ) -> Detector:
     """Load a forest as ``load_forest`` does, together with its threshold."""
-    return Detector(
-        load_forest(spark, folder, features, by), spark.read.parquet(f"{folder}/thresholds")
-    )
+    version = newest_version(spark, folder)
+    forest = _read_forest(spark, version, features, by)
+    return Detector(forest, spark.read.parquet(f"{version}/thresholds"))
 
 
-def _save(folder: str, **tables: DataFrame) -> None:
-    spark = tables["bounds"].sparkSession
-    run_side_by_side(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
+def _read_forest(
+    spark: SparkSession, version: str, features: Sequence[str], by: Sequence[str]
+) -> Forest:
+    bounds = spark.read.parquet(f"{version}/bounds")
+    fitted = [
+        name for _, name in sorted(bounds.select("feature_index", "feature").distinct().collect())
+    ]
+    if fitted and fitted != list(features):
+        raise ValueError(f"the model in {version} was fitted to other features: {fitted}")
+    nodes = spark.read.parquet(f"{version}/nodes").drop("feature", "split_value")
+    return Forest(features, bounds, nodes, by)

@@ -1,8 +1,15 @@
 """Parquet tables that lie side by side in one folder."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from batchguard.sources import folders
 
-from batchguard.sources.folders import matching_paths
+# A micro-batch takes files up to this size in all, so that a failure repeats only so much work.
+MAX_BYTES_PER_TRIGGER = 8 * 2**30
+FILES_PER_REPLAYED_PIECE = 32
 
 _INVOICE_COLUMNS = (
     "invoice_no string, stock_code string, description string, quantity double, "
@@ -64,16 +71,49 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def bounded_reader(spark: SparkSession, **options: str | int) -> DataStreamReader:
+    """A reader of file streams with these options, whose micro-batches have a bounded size."""
+    if "maxFilesPerTrigger" not in options:
+        options = {"maxBytesPerTrigger": MAX_BYTES_PER_TRIGGER} | options
+    return spark.readStream.options(**options)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
-    """Read a feed table as a stream of its files. ``options`` go to Spark's file source."""
-    if not matching_paths(spark, f"{data_dir}/{name}.parquet"):
+    """Read a feed table as a stream of its files, oldest first. ``options`` go to the source."""
+    if not folders.matching_paths(spark, f"{data_dir}/{name}.parquet"):
         raise FileNotFoundError(f"there is no table {name} in {data_dir}")
     # The file source takes a table that is a single file only when a pattern names it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    return bounded_reader(spark, **options).schema(SCHEMAS[name]).parquet(pattern)
+
+
+def replay_in_order(
+    spark: SparkSession, data_dir: str, name: str, key: str, folder: str
+) -> DataFrame:
+    """Stream a table whose files have no order by rising ``key``, never splitting a key.
+
+    A table that is too large for one micro-batch is first sorted into files in ``folder``, which a
+    restart finds there again.
+    """
+    n_pieces = folders.stored_bytes(spark, f"{data_dir}/{name}.parquet") / MAX_BYTES_PER_TRIGGER
+    if n_pieces <= 1:
+        return stream_table(spark, data_dir, name)
+    if not folders.finished_versions(spark, folder):
+        n_files = math.ceil(n_pieces * FILES_PER_REPLAYED_PIECE)
+        store_table(read_table(spark, data_dir, name).repartitionByRange(n_files, key), folder)
+    version = folders.newest_version(spark, folder)
+    files = folders.matching_paths(spark, f"{version}/part-*")
+    folders.date_in_order(spark, sorted(files, key=lambda path: (len(path), path)))
+    return bounded_reader(spark).schema(SCHEMAS[name]).parquet(version)
+
+
+def store_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Make rows the Parquet table in a folder, in place of any earlier one, and read them back."""
+    version = folders.new_version(folder)
+    rows.write.parquet(version)
+    return rows.sparkSession.read.schema(rows.schema).parquet(version)
 
 
-def store_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to a new Parquet table and return it as stored. Fails if the path is taken."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def read_stored(spark: SparkSession, folder: str, part: str = "") -> DataFrame:
+    """The table that is in force in a folder, or one ``part`` of several stored together."""
+    return spark.read.parquet(f"{folders.newest_version(spark, folder)}/{part}")

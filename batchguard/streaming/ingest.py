@@ -4,15 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchguard.sources.feed_csv import parse_feed_lines
+from batchguard.sources.feed_csv import no_feed_rows, parse_feed_lines
 from batchguard.sources.feeds import Feed
+from batchguard.sources.tables import bounded_reader
 from batchguard.sources.text_files import number_lines, scan_lines
 from batchguard.streaming.job import StreamingJob
 
 
 def stream_files(spark: SparkSession, landing_dir: str, **options: str | int) -> DataFrame:
     """The lines of the files that land in a folder. ``options`` go to Spark's file source."""
-    return scan_lines(spark, spark.readStream.options(**options), landing_dir)
+    return scan_lines(spark, bounded_reader(spark, **options), landing_dir)
 
 
 @dataclass(frozen=True)
@@ -29,9 +30,6 @@ class CsvIngest(StreamingJob):
 
     def read(self) -> DataFrame:
         """The typed rows so far; none while no file has landed."""
-        if self.table(self.OUTPUT).loads():
-            return super().read()
-        no_lines = self.spark.createDataFrame(
-            [], "file_name string, line_no long, line_text string"
-        )
-        return parse_feed_lines(no_lines, self.feed)
+        if self.table(self.OUTPUT).last_load() is None:
+            return no_feed_rows(self.spark, self.feed)
+        return super().read()

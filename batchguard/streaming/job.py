@@ -46,7 +46,8 @@ class StreamingJob:
 
     def table(self, name: str) -> IncrementalTable:
         """One of the job's stored tables."""
-        return IncrementalTable(self.spark, f"{self.folder}/{name}")
+        keys = self.keys if name == self.OUTPUT else ()
+        return IncrementalTable(self.spark, f"{self.folder}/{name}", keys)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that Spark runs as a streaming query, with any state it needs."""
@@ -58,8 +59,7 @@ class StreamingJob:
 
     def read(self) -> DataFrame:
         """The output as it stands."""
-        table = self.table(self.OUTPUT)
-        return (table.current(self.keys) if self.keys else table.read()).drop(LOAD)
+        return self.table(self.OUTPUT).current().drop(LOAD)
 
     @property
     def keys(self) -> Sequence[str]:

@@ -30,7 +30,7 @@ class ReadingAlerts(StreamingJob):
     def store(self, piece: DataFrame, load: int) -> None:
         """Score the readings that have all their signals, and keep the outliers."""
         usable = piece.where(is_usable(self.detector.forest.features))
-        outliers = self.detector.judge(usable, "row_id").where(F.col("prediction") == 1)
+        outliers = self.detector.judge(usable).where(F.col("prediction") == 1)
         super().store(outliers.select("row_id", *self.context, "outlier_score"), load)
 
 

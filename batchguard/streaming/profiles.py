@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from batchguard.jobs.history import RestatedProfiles
 from batchguard.operators.profiling import STACKED_NAMES, profile_batches, stack_profiles
+from batchguard.runtime import materialize
 from batchguard.sources.feeds import Feed
 from batchguard.streaming.job import StreamingJob
 
@@ -43,7 +44,8 @@ class DeliveryProfiles(StreamingJob):
 class HourlyProfiles(StreamingJob):
     """Keeps statistics per sender, clock hour of event time and numeric column.
 
-    There is no watermark: an hour's running state is kept, so any late reading restates it.
+    There is neither a watermark nor stream state. An hour's stored statistics are all that it takes
+    to fold in more readings, so a reading may be as late as it likes.
     """
 
     OUTPUT = "hours"
@@ -57,11 +59,36 @@ class HourlyProfiles(StreamingJob):
         """An hour is replaced whenever readings for it arrive."""
         return self.sender, "hour_start", "column_name"
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Aggregate the readings that have a time."""
-        by_hour = stream.withColumn("hour_start", F.window(self.time_column, "1 hour")["start"])
-        hours = profile_batches(
+    def store(self, piece: DataFrame, load: int) -> None:
+        """Aggregate the readings that have a time, and merge them into their stored hours."""
+        by_hour = piece.withColumn("hour_start", F.window(self.time_column, "1 hour")["start"])
+        profiles = profile_batches(
             by_hour, self.columns, [self.sender, "hour_start"], statistics=RUNNING_STATISTICS
         )
-        stacked = stack_profiles(hours, stream.schema, self.columns)
-        return stacked.select(*self.keys, "n_rows", *map(STACKED_NAMES.get, RUNNING_STATISTICS))
+        stacked = stack_profiles(profiles, piece.schema, self.columns)
+        hours = stacked.select(*self.keys, "n_rows", *map(STACKED_NAMES.get, RUNNING_STATISTICS))
+        super().store(self._merged_with_stored(materialize(hours)) if load else hours, load)
+
+    def _merged_with_stored(self, hours: DataFrame) -> DataFrame:
+        day = F.col("hour_start").cast("date")
+        first_day, last_day = map(F.lit, hours.agg(F.min(day), F.max(day)).first())
+        stored = self.read().where(day.between(first_day, last_day))
+        arrived = hours.withColumn("is_new", F.lit(True))
+        parts = arrived.unionByName(stored, allowMissingColumns=True)
+
+        n, mean = F.round(F.col("completeness") * F.col("n_rows")), F.col("mean_value")
+        total, low, high = F.sum(n), F.min("min_value"), F.max("max_value")
+        # The squared deviations within the two parts, and those between their means.
+        within = F.zeroifnull(F.sum(F.col("stddev_value") ** 2 * (n - 1)))
+        between = F.try_divide((F.max(mean) - F.min(mean)) ** 2 * F.min(n) * F.max(n), total)
+        overall_mean = F.when(low == high, low).otherwise(F.try_divide(F.sum(n * mean), total))
+        merged = parts.groupBy(*self.keys).agg(
+            F.sum("n_rows").alias("n_rows"),
+            (total / F.sum("n_rows")).alias("completeness"),
+            high.alias("max_value"),
+            overall_mean.alias("mean_value"),
+            low.alias("min_value"),
+            F.when(total > 1, F.sqrt((within + between) / (total - 1))).alias("stddev_value"),
+            F.bool_or("is_new").alias("is_new"),
+        )
+        return merged.where("is_new").drop("is_new")

@@ -1,5 +1,6 @@
 """Judging deliveries as they arrive, against a history that grows with the stream."""
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,8 @@ from batchguard.operators.joins import rows_with_keys_of
 from batchguard.operators.ordering import number_rows
 from batchguard.operators.profiling import profile_batches
 from batchguard.operators.scaling import assemble_features
-from batchguard.operators.walk_forward import (
-    judge_admitting_accepted,
-    judge_in_order,
-    materialize_timed,
-)
+from batchguard.operators.task_time import earliest_start, materialize_timed, with_task_start
+from batchguard.operators.walk_forward import judge_admitting_accepted, judge_in_order
 from batchguard.runtime import materialize
 from batchguard.settings import Damage, ForestSettings, HistoryWindow
 from batchguard.sources.feeds import Feed
@@ -31,13 +29,15 @@ class LiveValidation(StreamingJob):
     """Appends one timed verdict per delivery, from deliveries that arrive whole and in id order.
 
     A delivery that is sent again is ignored, and verdicts do not depend on how many deliveries
-    arrive together.
+    arrive together. Beside its own timings a verdict has the ``elapsed_time`` of its micro-batch,
+    which is how long it really had to wait.
 
     Attributes:
         damage: Turns the job into a live backtest. It then judges a sometimes damaged copy of each
             delivery, learns from the original, and records the truth beside the verdict.
         admit_flagged: Whether later deliveries are also compared with flagged ones. If not, a
             flagged delivery leaves a gap in the history window.
+        exact_distinct: Whether distinct values are counted exactly, or estimated.
     """
 
     OUTPUT = "verdicts"
@@ -47,6 +47,7 @@ class LiveValidation(StreamingJob):
     history: HistoryWindow = HistoryWindow()
     settings: ForestSettings = ForestSettings()
     admit_flagged: bool = True
+    exact_distinct: bool = True
 
     def __post_init__(self) -> None:
         if self.damage is not None:
@@ -54,7 +55,8 @@ class LiveValidation(StreamingJob):
 
     def store(self, piece: DataFrame, load: int) -> None:
         """Judge each new delivery by those before it, and add it to the history."""
-        arrived = materialize_timed(self._profile(piece))
+        began = time.perf_counter()
+        arrived = materialize_timed(self.feed.per_delivery(piece, self._profile))
         if load == 0:
             vectors, start = _numbered(arrived, 0), 0
         else:
@@ -66,7 +68,8 @@ class LiveValidation(StreamingJob):
         earlier = vectors.where(F.col("position") < start).select(*HISTORY_COLUMNS)
         self.table("history").write(added, load)
         self.table("recent").write(self._still_needed(earlier.unionByName(added)), load)
-        super().store(verdicts.drop("features", "tested_features", "profile_time"), load)
+        waited = verdicts.withColumn("elapsed_time", F.lit(time.perf_counter() - began))
+        super().store(waited.drop("features", "tested_features", "profile_time"), load)
 
     def _after_recent(self, arrived: DataFrame, load: int) -> tuple[DataFrame, int]:
         """The recent deliveries followed by the new ones, and the position of the first new one."""
@@ -85,11 +88,12 @@ class LiveValidation(StreamingJob):
         in_window = F.col("position") > F.lit(last_position) - self.history.limit
         return known.where(in_window | (F.col(KEY) == F.lit(highest_id)))
 
-    def _profile(self, piece: DataFrame) -> DataFrame:
-        rows, columns = self.feed.shape_deliveries(piece), self.feed.columns
+    def _profile(self, rows: DataFrame) -> DataFrame:
+        columns, exact = self.feed.columns, self.exact_distinct
         if self.damage is not None:
-            return profile_with_damage(materialize(rows), columns, self.damage, KEY)
-        profiles = profile_batches(rows, columns, [KEY], also=[batch_time()])
+            return profile_with_damage(rows, columns, self.damage, KEY, exact)
+        facts = [batch_time(), earliest_start()]
+        profiles = profile_batches(with_task_start(rows), columns, [KEY], exact, also=facts)
         return assemble_features(profiles, self.feed.features)
 
 

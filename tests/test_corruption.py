@@ -15,6 +15,7 @@ from batchguard.operators.profiling import profile_batches
 from batchguard.plans import damage as queries
 from batchguard.settings import Damage, ErrorKind
 from batchguard.sources.feeds import COMPRESSOR, HOUSEHOLD, RETAIL
+from batchguard.sources.tables import read_stored
 from tests.compare import assert_same_rows, assert_share, records, run_sql
 
 NUMERIC, TEXT = ["price", "units", "weight"], ["code", "note"]
@@ -127,11 +128,12 @@ def test_typos_replace_one_lower_case_letter_by_a_neighbour(table, originals):
     assert_uniform([after for before, after in slips if before == "s"], NEIGHBOURS["s"])
 
 
-def test_a_stored_test_set_keeps_its_types_and_follows_its_plan(spark, table, tmp_path):
+def test_a_stored_test_set_replaces_the_last_and_follows_its_plan(spark, table, tmp_path):
+    store_test_set(table.limit(5), COLUMNS, Damage(seed=2), str(tmp_path))
     stored = store_test_set(table, COLUMNS, Damage(), str(tmp_path))
     assert stored.dtypes[: len(table.columns)] == table.dtypes
     planned = plan_damage(table.groupBy("batch_id").count().toDF("batch_id", "n_rows"), Damage())
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/labels").select(planned.columns), planned)
+    assert_same_rows(read_stored(spark, str(tmp_path), "labels").select(planned.columns), planned)
 
 
 def test_damage_depends_on_neither_partitioning_nor_later_batches(table, request):

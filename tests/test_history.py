@@ -11,8 +11,10 @@ from batchguard.jobs.history import (
 )
 from batchguard.operators.batching import assign_batches
 from batchguard.operators.profiling import profile_batches
+from batchguard.sources import folders, incremental
 from batchguard.sources.folders import new_version
 from batchguard.sources.incremental import IncrementalTable
+from batchguard.sources.tables import read_stored
 from tests.compare import assert_same_rows, records
 from tests.stops import stop_before_writing
 
@@ -30,16 +32,35 @@ def rows(spark):
 
 
 def test_an_unfinished_load_is_invisible(spark, rows, tmp_path):
-    table = IncrementalTable(spark, str(tmp_path))
+    table = IncrementalTable(spark, str(tmp_path), ["row_id"])
     table.write(rows, 1)
     table.write(rows.where("day = 0").withColumn("level", F.lit(-1.0)), 2)
     unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(new_version(f"{tmp_path}/load=3"))
-    assert (table.loads(), table.next_load(), table.read().count()) == ([1, 2], 3, 115)
-    current = records(table.current(["row_id"]), "row_id")
+    unmarked.parquet(new_version(f"{tmp_path}/generation=1/load=3"))
+    assert (table.has_load(3), table.next_load(), table.read().count()) == (False, 3, 115)
+    current = records(table.current(), "row_id")
     assert [row["load"] for row in current] == [2] * 20 + [1] * 75
 
 
+def test_many_loads_are_read_from_a_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "LOADS_PER_GENERATION", 3)
+    listed, match = [], folders.matching_paths
+
+    def match_and_note(*arguments):
+        listed.append(match(*arguments))
+        return listed[-1]
+
+    monkeypatch.setattr(folders, "matching_paths", match_and_note)
+    table = IncrementalTable(spark, str(tmp_path), ["id"])
+    for load in range(26):
+        table.write(spark.range(load, load + 2, 1, 1), 2 * load)
+        assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 6
+    assert max(map(len, listed)) == 3
+    assert sorted(table.current().collect()) == [(i, 2 * min(i, 25)) for i in range(27)]
+    assert (table.has_load(4), table.has_load(5), table.last_load(before=48)) == (True, False, 46)
+    assert sorted(table.read_load(4).collect()) == [(2,), (3,)]
+
+
 def test_batches_run_on_across_loads(spark, rows, tmp_path):
     history = BatchHistory(spark, str(tmp_path), COLUMNS, batch_size=10)
     history.add(rows.where("row_id < 3 * 25"))
@@ -82,5 +103,5 @@ def test_a_vetted_history_holds_the_profiles_that_passed(spark, tmp_path, vet, i
     verdicts = vet(unvetted, features, f"{tmp_path}/history", "batch_id")
     kept = [verdict.batch_id for verdict in verdicts.where(is_kept).collect()]
     assert verdicts.count() == 100 and 60 not in kept and len(kept) > 85
-    stored = spark.read.parquet(f"{tmp_path}/history")
+    stored = read_stored(spark, f"{tmp_path}/history")
     assert_same_rows(stored, unvetted.where(F.col("batch_id").isin(kept)))

@@ -2,12 +2,13 @@
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from batchguard.jobs import experiments, reports
 from batchguard.runtime import SESSION_SETTINGS
-from batchguard.settings import ErrorKind
+from batchguard.settings import ErrorKind, ExperimentSettings
 from batchguard.sources.feeds import FEEDS
 
 
@@ -15,6 +16,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print the first rows of its outcome."""
     arguments = vars(_parser().parse_args(argv))
     job = arguments.pop("job")
+    if chosen := [field.name for field in fields(ExperimentSettings) if field.name in arguments]:
+        arguments["settings"] = ExperimentSettings(**{name: arguments.pop(name) for name in chosen})
     spark = SparkSession.builder.appName("batchguard").config(map=SESSION_SETTINGS).getOrCreate()
     job(spark, **arguments).show()
 
@@ -37,14 +40,14 @@ def _parser() -> argparse.ArgumentParser:
     experiment.add_argument("--batch-size", type=int, default=100)
     experiment.add_argument("--error-kinds", nargs="+", help=f"{kinds}; default: all that suit")
     experiment.add_argument("--max-batches", type=int, help="default: the whole feed")
-    experiment.add_argument("--seed", type=int, default=1)
+    _add_settings(experiment)
 
     grid = jobs.add_parser("grid", help="backtest all feed tables at all three batch sizes")
     grid.set_defaults(job=experiments.backtest_grid)
     grid.add_argument("data_dir")
     grid.add_argument("results_dir")
     grid.add_argument("--max-batches", type=int, help="per run; default: the whole feed")
-    grid.add_argument("--seed", type=int, default=1)
+    _add_settings(grid)
 
     report = jobs.add_parser("report", help="summarize a folder of results")
     report.set_defaults(job=_report)
@@ -53,5 +56,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_settings(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--warm-up", type=int, help="the last batch that is not judged")
+    job.add_argument("--probability", type=float, help="the chance that a batch is damaged")
+    job.add_argument("--contamination", type=float, help="the share of a history to flag")
+    job.add_argument("--estimate-distinct", dest="exact_distinct", action="store_false")
+    job.add_argument("--seed", type=int)
+    job.set_defaults(**vars(ExperimentSettings()))
+
+
 if __name__ == "__main__":
     main()

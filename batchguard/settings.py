@@ -107,6 +107,41 @@ class HistoryWindow:
         _require(self.limit is None or self.limit >= self.warm_up, "limit must cover the warm-up")
 
 
+@dataclass(frozen=True)
+class ExperimentSettings:
+    """What an experiment lets its user choose, beside the batch size and the kinds of error.
+
+    Attributes:
+        warm_up: The last batch, counted from 0, that is only learned from and not judged.
+        probability: The chance that a batch is damaged.
+        contamination: The share of the history that may score above the threshold.
+        exact_distinct: Whether distinct values are counted exactly, or estimated to about 5%.
+        seed: Fixes all draws.
+    """
+
+    warm_up: int = HistoryWindow.warm_up - 1
+    probability: float = Damage.probability
+    contamination: float = ForestSettings.contamination
+    exact_distinct: bool = True
+    seed: int = 1
+
+    def __post_init__(self) -> None:
+        longest = HistoryWindow.limit - 1
+        _require(1 <= self.warm_up <= longest, f"warm_up must lie between 1 and {longest}")
+        _require(0 <= self.probability <= 1, "probability must lie between 0 and 1")
+        _require(0 <= self.contamination < 1, "contamination must be at least 0 and below 1")
+
+    @property
+    def history(self) -> HistoryWindow:
+        """The batches that each step learns from."""
+        return HistoryWindow(warm_up=self.warm_up + 1)
+
+    @property
+    def forest(self) -> ForestSettings:
+        """How each step fits its forest."""
+        return ForestSettings(contamination=self.contamination, seed=self.seed)
+
+
 def _require(holds: bool, complaint: str) -> None:
     if not holds:
         raise ValueError(complaint)

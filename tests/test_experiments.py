@@ -13,10 +13,12 @@ from batchguard.jobs import experiments
 from batchguard.operators.batching import batch_spans
 from batchguard.operators.profiling import profile_batches
 from batchguard.plans import backtests, damage, profiles
-from batchguard.sources.feeds import RETAIL
+from batchguard.settings import ErrorKind, ExperimentSettings
+from batchguard.sources.feeds import COMPRESSOR, HOUSEHOLD, RETAIL
 from batchguard.sources.results import read_results
 from tests import brute_force
-from tests.compare import as_matrix, assert_same_rows, records
+from tests.compare import as_matrix, assert_same_rows, assert_share, records
+from tests.tables import copy_tables
 
 
 def only_csv(folder, partition):
@@ -53,6 +55,112 @@ def test_a_backtest_scores_damaged_batches_against_undamaged_ones(spark, tiny_di
     assert gaps.max() < 0.12 and gaps.mean() < 0.02
 
 
+@pytest.fixture(scope="module")
+def long_feeds(small_dir, tmp_path_factory):
+    """Sensor feeds with more batches than a history holds."""
+    doubled = ";".join(
+        f"INSERT INTO {table} SELECT * REPLACE (-1 - row_id AS row_id) FROM {table} LIMIT 6000"
+        for table in (HOUSEHOLD.table, COMPRESSOR.table)
+    )
+    return copy_tables(small_dir, tmp_path_factory.mktemp("long"), "FROM {0}", doubled)
+
+
+@pytest.mark.parametrize(
+    ("query", "feed"),
+    [(backtests.backtest_household, HOUSEHOLD), (backtests.backtest_compressor, COMPRESSOR)],
+)
+def test_sensor_backtests_use_numeric_errors_and_a_sliding_history(spark, long_feeds, query, feed):
+    batches = profile_batches(feed.load_batches(spark, long_feeds), feed.columns)
+    clean = as_matrix(batches, "batch_id", feed.features)
+    results = records(query(spark, long_feeds), "step")
+    assert len(clean) > 210
+    assert [r["n_history"] for r in results] == [min(i, 199) for i in range(11, len(clean))]
+    assert {result["error_kind"] for result in results} == {None, 0, 1, 2, 3}
+    undamaged = {r["batch_id"]: r["outlier_score"] for r in results[::6] if not r["ground_truth"]}
+    ideal = [brute_force.ideal_scores(clean[:i][-199:], clean[[i]], 400)[0] for i in undamaged]
+    brute_force.assert_accurate(list(undamaged.values()), ideal)
+
+
+def test_detection_is_counted_for_each_kind_of_error(spark, tiny_dir, retail_results):
+    results = retail_results.collect()
+    report = backtests.detection_by_error_kind(spark, tiny_dir).collect()
+    assert len(report) == len(ErrorKind) + 1
+    kinds = {kind.label: kind for kind in ErrorKind}
+    for row in report:
+        own = [result for result in results if result.error_kind == kinds.get(row.error_name)]
+        assert (row.n_batches, row.n_flagged) == (len(own), sum(r.predictions for r in own))
+
+
+def test_the_roc_area_is_the_chance_that_damage_scores_higher(spark, small_dir):
+    results = backtests.backtest_household(spark, small_dir)
+    truth, scores = as_matrix(results, "step", ["ground_truth", "outlier_score"]).T
+    wins = np.sign(scores[truth == 1, None] - scores[truth == 0]).mean() / 2 + 0.5
+    curve = backtests.backtest_roc_curve(spark, small_dir).collect()
+    assert len(curve) == len(set(scores))
+    assert [point.auc for point in curve] == pytest.approx([wins] * len(curve))
+
+
+def test_each_tuned_setting_changes_only_what_it_should(spark, small_dir):
+    runs = {}
+    for row in records(backtests.tune_experiment(spark, small_dir), "batch_id"):
+        chosen = tuple(row.pop(name) for name in ("warm_up", "damage_pct", "contamination_pct"))
+        runs.setdefault(chosen, []).append(row)
+    plain = records(backtests.backtest_household(spark, small_dir).drop("batch_time"), "batch_id")
+    assert len(runs) == 12
+    assert [{name: row[name] for name in plain[0]} for row in runs[10, 40, 1]] == plain
+
+    def column(name, *chosen):
+        return np.array([row[name] for row in runs[chosen]])
+
+    for (warm_up, damage_pct, share), steps in runs.items():
+        truth, flags, scores, thresholds = (
+            column(name, warm_up, damage_pct, share)
+            for name in ("ground_truth", "predictions", "outlier_score", "threshold")
+        )
+        assert [step["step"] for step in steps] == list(range(len(plain) + 10 - warm_up))
+        assert_share(truth.sum(), len(truth), damage_pct / 100)
+        assert (scores == column("outlier_score", 10, damage_pct, 1)[warm_up - 10 :]).all()
+        assert (thresholds == column("threshold", 10, 40, share)[warm_up - 10 :]).all()
+        assert share == 1 or thresholds[-1] < plain[-1]["threshold"]
+        hit_rates = flags[truth == 1].mean(), 1 - flags[truth == 0].mean()
+        assert steps[0]["roc"] == pytest.approx(np.mean(hit_rates))
+        best = max((1, 5, 10), key=lambda other: runs[warm_up, damage_pct, other][0]["roc"])
+        assert {step["is_best"] for step in steps} == {share == best}
+
+
+def test_estimated_verdicts_are_set_beside_exact_ones(spark, tiny_dir, retail_results, tmp_path):
+    audit = records(backtests.audit_estimated_verdicts(spark, tiny_dir), "batch_id")
+    shares = [f"{column}_approx_distinct_count" for column in RETAIL.columns]
+    exact = as_matrix(profiles.profile_retail(spark, tiny_dir), "batch_id", ["n_rows", *shares])
+    counts = np.rint(exact[:, :1] * exact[:, 1:])
+    errors = abs(counts - [batch["clean_counts"] for batch in audit])
+    assert errors.any() and (errors <= np.maximum(1, counts / 5)).all()
+    assert {value for batch in audit[:11] for value in list(batch.values())[3:]} == {None}
+    settings = ExperimentSettings(exact_distinct=False)
+    cheap = experiments.backtest_feed(spark, tiny_dir, str(tmp_path), "retail", settings=settings)
+    runs = records(cheap, "step"), records(retail_results, "step")
+    for batch, estimated, counted in zip(audit[11:], *runs, strict=True):
+        assert batch["outlier_score"] == estimated["outlier_score"]
+        assert batch["exact_predictions"] == counted["predictions"]
+        assert batch["verdict_changed"] == (estimated["predictions"] != counted["predictions"])
+        assert counted["ground_truth"] or batch["tested_counts"] == batch["clean_counts"]
+
+
+def test_the_command_line_passes_every_setting_on(spark, tiny_dir, tmp_path):
+    flags = "--warm-up=20 --probability=1 --contamination=0.5 --estimate-distinct --max-batches=24"
+    main(["grid", tiny_dir, str(tmp_path), *flags.split()])
+    stored = read_results(spark, str(tmp_path)).where("dataset = 'retail'").toArrow()
+    settings = ExperimentSettings(20, 1, 0.5, exact_distinct=False)
+    direct = experiments.backtest_feed(
+        spark, tiny_dir, str(tmp_path), "retail", max_batches=24, settings=settings
+    )
+    assert len(list(tmp_path.iterdir())) == 9
+    assert stored["ground_truth"].to_pylist() == [1, 1, 1]
+    assert [r["predictions"] for r in records(stored, "step")] == [
+        r["predictions"] for r in records(direct, "step")
+    ]
+
+
 def test_the_grid_repeats_the_single_backtests(spark, tiny_dir, retail_results, tmp_path):
     grid = experiments.backtest_grid(spark, tiny_dir, str(tmp_path), ["retail"], [50, 100, 1000])
     assert_same_rows(grid.where("batch_size = 100").select(retail_results.columns), retail_results)
@@ -115,7 +223,7 @@ def test_csv_files_become_results_and_reports(spark, tmp_path):
     )
     main(["report", str(results), str(report)])
 
-    steps = only_csv(results, "dataset=household/batch_size=10")
+    steps = list(csv.DictReader((results / "results_household_10.csv").read_text().splitlines()))
     assert [step["batch_time"] for step in steps] == ["540"] * 18 + ["240"]
     assert all(float(step["total_time"]) > float(step["train_time"]) > 0 for step in steps)
     (summary,) = only_csv(report / "runs", "dataset=household/batch_size=10")

@@ -4,20 +4,29 @@ Delivered rows have the columns of the feed's table and a ``delivery_id``. A row
 keeps its ``row_id`` and counts once.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchguard.operators.batching import assign_batches
-from batchguard.operators.detector import fit_detector
+from batchguard.operators.detector import Detector, fit_detector
 from batchguard.operators.joins import attach_facts
+from batchguard.operators.ordering import number_rows
 from batchguard.operators.profiling import profile_batches
 from batchguard.runtime import materialize
 from batchguard.settings import ForestSettings
 from batchguard.sources.feeds import Feed, first_copies
-from batchguard.sources.folders import matching_paths
+from batchguard.sources.folders import (
+    finished_versions,
+    matching_paths,
+    new_version,
+    newest_version,
+)
 from batchguard.sources.models import load_detector, save_detector
+from batchguard.sources.tables import store_table
 
-ACCEPTED, QUARANTINE = "accepted", "quarantine"
+KEY = "delivery_id"
+ACCEPTED, QUARANTINE, VERDICTS, RELEASES = "accepted", "quarantine", "verdicts", "releases"
 
 
 def train_model(
@@ -26,13 +35,14 @@ def train_model(
     model_dir: str,
     batch_size: int = 100,
     settings: ForestSettings = ForestSettings(),
+    exact_distinct: bool = True,
 ) -> None:
-    """Fit a detector to the batches of a feed's raw rows; store it with the columns they have."""
-    batched = feed.shape(assign_batches(past_rows, batch_size=batch_size), "batch_id")
-    history = materialize(profile_batches(batched, feed.columns))
-    detector, _ = fit_detector(history, feed.features, settings=settings)
-    save_detector(detector, model_dir)
-    past_rows.limit(0).write.parquet(f"{model_dir}/columns")
+    """Fit a detector to the batches of a feed's raw rows, and make it the folder's model.
+
+    The model remembers the columns of those rows and how they were profiled.
+    """
+    recipe = _Recipe(feed, batch_size, exact_distinct)
+    recipe.train(past_rows, recipe.profile_past(past_rows), model_dir, settings)
 
 
 def validate_deliveries(delivered: DataFrame, feed: Feed, model_dir: str) -> DataFrame:
@@ -40,16 +50,17 @@ def validate_deliveries(delivered: DataFrame, feed: Feed, model_dir: str) -> Dat
 
     Raises ``ValueError`` if their columns differ from those that the model was trained on.
     """
-    spark = delivered.sparkSession
-    expected = set(spark.read.parquet(f"{model_dir}/columns").dtypes)
-    found = set(delivered.drop("delivery_id").dtypes)
-    if found != expected:
-        missing = sorted(expected - found)
-        unexpected = sorted(found - expected)
-        raise ValueError(f"columns differ from the history's: {missing=}, {unexpected=}")
-    profiles = profile_batches(feed.shape_deliveries(delivered), feed.columns, ["delivery_id"])
-    verdicts = load_detector(spark, model_dir, feed.features).judge(profiles, "delivery_id")
-    return verdicts.select("delivery_id", "n_rows", "outlier_score", "threshold", "prediction")
+    profiles = _Recipe.for_rows(delivered, feed, model_dir).profile_deliveries(delivered)
+    verdicts = load_detector(delivered.sparkSession, model_dir, feed.features).judge(profiles)
+    return verdicts.select(KEY, "n_rows", "outlier_score", "threshold", "prediction")
+
+
+def explain_deliveries(delivered: DataFrame, feed: Feed, model_dir: str) -> DataFrame:
+    """The verdicts of ``validate_deliveries``, split into one ``contribution`` per feature."""
+    profiles = _Recipe.for_rows(delivered, feed, model_dir).profile_deliveries(delivered)
+    explained = load_detector(delivered.sparkSession, model_dir, feed.features).explain(profiles)
+    shown = "feature", "raw_value", "contribution", "outlier_score", "prediction"
+    return explained.select(KEY, *shown)
 
 
 def record_verdicts(delivered: DataFrame, feed: Feed, model_dir: str, out_dir: str) -> DataFrame:
@@ -58,35 +69,136 @@ def record_verdicts(delivered: DataFrame, feed: Feed, model_dir: str, out_dir: s
     A delivery keeps its first verdict, so judging it again never adds a second one.
     """
     verdicts = validate_deliveries(delivered, feed, model_dir)
-    path = f"{out_dir}/verdicts"
-    _append_missing(verdicts, path, "delivery_id")
+    path = f"{out_dir}/{VERDICTS}"
+    _append_missing(verdicts, path, KEY)
     return delivered.sparkSession.read.schema(verdicts.schema).parquet(path)
 
 
 def gate_deliveries(delivered: DataFrame, feed: Feed, model_dir: str, out_dir: str) -> None:
     """Append each row once to ``accepted`` or, with its delivery's score, to ``quarantine``.
 
-    Verdicts are recorded first and rows follow the record, so a delivery is never split. A rerun
-    after a stop appends exactly the rows that are still missing.
+    Verdicts are recorded first and rows follow the record, so a delivery is never split, and a
+    released one is not held again. A rerun after a stop appends exactly the missing rows.
     """
-    verdicts = record_verdicts(delivered, feed, model_dir, out_dir)
-    routed = materialize(attach_facts(first_copies(delivered), verdicts, ["delivery_id"], "n_rows"))
-    is_flagged = F.col("prediction").eqNullSafe(1)
+    spark, releases = delivered.sparkSession, f"{out_dir}/{RELEASES}"
+    flagged = record_verdicts(delivered, feed, model_dir, out_dir).where("prediction = 1")
+    if matching_paths(spark, f"{releases}/*.parquet"):
+        flagged = flagged.join(spark.read.parquet(releases), KEY, "left_anti")
+    routed = materialize(attach_facts(first_copies(delivered), flagged, [KEY], "n_rows"))
+    is_flagged = F.col("prediction").isNotNull()
     passed = routed.where(~is_flagged).select(*delivered.columns)
     held = routed.where(is_flagged).select(*delivered.columns, "outlier_score", "threshold")
     _append_missing(passed, f"{out_dir}/{ACCEPTED}", "row_id")
-    _append_missing(held, f"{out_dir}/{QUARANTINE}", "row_id")
+    _append_missing(held, _quarantine_path(spark, out_dir), "row_id")
 
 
 def read_gated(spark: SparkSession, out_dir: str) -> DataFrame:
     """All rows that went through the gate, with their ``destination``."""
+    paths = {ACCEPTED: f"{out_dir}/{ACCEPTED}", QUARANTINE: _quarantine_path(spark, out_dir)}
     accepted, held = (
-        spark.read.parquet(f"{out_dir}/{name}").withColumn("destination", F.lit(name))
-        for name in (ACCEPTED, QUARANTINE)
+        spark.read.parquet(path).withColumn("destination", F.lit(name))
+        for name, path in paths.items()
     )
     return accepted.unionByName(held, allowMissingColumns=True)
 
 
+def refresh_model(
+    past_rows: DataFrame,
+    feed: Feed,
+    model_dir: str,
+    out_dir: str,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Retrain a gate's model with the deliveries it accepted, and release those that now pass.
+
+    Only deliveries that passed their first verdict join the history, so a rerun fits the same model
+    and just completes the move. Returns each delivery's ``old_prediction``, its new verdict, and
+    its ``status``: ``accepted``, ``released`` or ``held``.
+    """
+    spark, recipe = past_rows.sparkSession, _Recipe.for_rows(past_rows, feed, model_dir)
+    recorded = spark.read.parquet(f"{out_dir}/{VERDICTS}")
+    first_verdicts = recorded.select(KEY, F.col("prediction").alias("old_prediction"))
+    gated = recipe.profile_deliveries(read_gated(spark, out_dir))
+    profiles = materialize(gated.join(first_verdicts, KEY))
+    was_flagged = F.col("old_prediction").eqNullSafe(1)
+    # Negative ids keep the deliveries apart from the batches of the past.
+    passed = number_rows(profiles.where(~was_flagged), [KEY], "place")
+    added = passed.select((-1 - F.col("place")).alias("batch_id"), "n_rows", *feed.features)
+    history = recipe.profile_past(past_rows).unionByName(added)
+    detector = recipe.train(past_rows, history, model_dir, settings)
+    status = F.when(~was_flagged, "accepted").when(F.col("prediction") == 1, "held")
+    verdicts = materialize(
+        detector.judge(profiles).select(
+            KEY,
+            "n_rows",
+            "old_prediction",
+            F.coalesce("n_history", history.agg(F.count("*")).scalar()).alias("n_history"),
+            "outlier_score",
+            "threshold",
+            status.otherwise("released").alias("status"),
+        )
+    )
+    _release(verdicts.where("status = 'released'").select(KEY), out_dir)
+    return verdicts
+
+
+@dataclass(frozen=True)
+class _Recipe:
+    """How a model's history was profiled, and so how deliveries must be."""
+
+    feed: Feed
+    batch_size: int
+    exact_distinct: bool
+
+    @classmethod
+    def for_rows(cls, rows: DataFrame, feed: Feed, model_dir: str) -> "_Recipe":
+        """The recipe of a stored model, after checking that the rows have its columns."""
+        spark = rows.sparkSession
+        stored = spark.read.parquet(f"{newest_version(spark, model_dir)}/recipe")
+        expected, found = set(stored.select("columns.*").dtypes), set(rows.drop(KEY).dtypes)
+        if found != expected:
+            missing, unexpected = sorted(expected - found), sorted(found - expected)
+            raise ValueError(f"columns differ from the history's: {missing=}, {unexpected=}")
+        return cls(feed, *stored.select("batch_size", "exact_distinct").first())
+
+    def profile_past(self, past_rows: DataFrame) -> DataFrame:
+        batched = self.feed.shape_for_profiling(past_rows, self.batch_size)
+        profiles = profile_batches(batched, self.feed.columns, exact_distinct=self.exact_distinct)
+        return materialize(profiles)
+
+    def profile_deliveries(self, delivered: DataFrame) -> DataFrame:
+        return self.feed.profile_deliveries(delivered, self.exact_distinct)
+
+    def train(
+        self, past_rows: DataFrame, history: DataFrame, model_dir: str, settings: ForestSettings
+    ) -> Detector:
+        detector, _ = fit_detector(history, self.feed.features, settings=settings)
+        recipe = past_rows.sparkSession.range(0, 1, 1, 1).select(
+            F.lit(None).cast(past_rows.schema.toNullable()).alias("columns"),
+            F.lit(self.batch_size).alias("batch_size"),
+            F.lit(self.exact_distinct).alias("exact_distinct"),
+        )
+        save_detector(detector, model_dir, recipe=recipe)
+        return detector
+
+
+def _release(deliveries: DataFrame, out_dir: str) -> None:
+    """Publish the held rows of some deliveries, and only then store a quarantine without them."""
+    spark = deliveries.sparkSession
+    held = spark.read.parquet(_quarantine_path(spark, out_dir))
+    freed = held.join(deliveries, KEY, "left_semi").select(*held.columns)
+    if not freed.isEmpty():
+        _append_missing(freed.drop("outlier_score", "threshold"), f"{out_dir}/{ACCEPTED}", "row_id")
+        _append_missing(deliveries, f"{out_dir}/{RELEASES}", KEY)
+        still_held = held.join(deliveries, KEY, "left_anti").select(*held.columns)
+        store_table(still_held, f"{out_dir}/{QUARANTINE}")
+
+
+def _quarantine_path(spark: SparkSession, out_dir: str) -> str:
+    folder = f"{out_dir}/{QUARANTINE}"
+    return (finished_versions(spark, folder) or [new_version(folder)])[-1]
+
+
 def _append_missing(rows: DataFrame, path: str, key: str) -> None:
     """Append the rows whose unique key the table lacks; only that range of keys is read from it."""
     spark, missing = rows.sparkSession, rows

@@ -37,7 +37,7 @@ def score_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     past = materialize(profiles.profile_retail(spark, data_dir))
     model_dir = scratch_folder(spark, "model")
     save_forest(detector.fit_forest(past, RETAIL.features), model_dir)
-    scored = load_forest(spark, model_dir, RETAIL.features).score(past, "batch_id")
+    scored = load_forest(spark, model_dir, RETAIL.features).score(past)
     return scored.select("batch_id", "mean_path", "outlier_score")
 
 
@@ -79,13 +79,38 @@ def gate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def explain_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivery and profile statistic, how much that statistic raised the delivery's score.
+
+    The largest contributions of a flagged delivery say which column to look at, and for what.
+    """
+    delivered = read_as_stored(spark, data_dir, "incoming_lines")
+    return deliveries.explain_deliveries(delivered, RETAIL, _retail_model(spark, data_dir))
+
+
+def refresh_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's fate after the gate's model has also learned from the accepted deliveries.
+
+    As a feed drifts, an old model holds back good data. The last two columns count the delivery's
+    rows in the published table and in the quarantine once the releases are done.
+    """
+    model_dir, out_dir = _retail_model(spark, data_dir), scratch_folder(spark, "gate")
+    past, delivered = (read_as_stored(spark, data_dir, t) for t in (RETAIL.table, "incoming_lines"))
+    deliveries.gate_deliveries(delivered, RETAIL, model_dir, out_dir)
+    verdicts = deliveries.refresh_model(past, RETAIL, model_dir, out_dir)
+    is_held = F.col("destination") == deliveries.QUARANTINE
+    counts = F.count_if(~is_held).alias("n_published"), F.count_if(is_held).alias("n_quarantined")
+    stored = deliveries.read_gated(spark, out_dir).groupBy("delivery_id").agg(*counts)
+    return verdicts.join(stored, "delivery_id")
+
+
 def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold at 1, 2, 5, 10 and 20% contamination, and what it would send to quarantine."""
     past = materialize(profiles.profile_retail(spark, data_dir))
     forest = detector.fit_forest(past, RETAIL.features)
-    known = materialize(forest.score(past, "batch_id"))
-    arrived = forest.score(profiles.profile_deliveries(spark, data_dir), "delivery_id")
-    return detector.sweep_contamination(known, "batch_id", arrived, SWEPT_CONTAMINATIONS).select(
+    known = materialize(forest.score(past))
+    arrived = forest.score(profiles.profile_deliveries(spark, data_dir))
+    return detector.sweep_contamination(known, arrived, SWEPT_CONTAMINATIONS).select(
         F.round(F.col("contamination") * 100).cast("int").alias("contamination_pct"),
         "threshold",
         F.col("n_batches").alias("n_deliveries"),

@@ -2,16 +2,18 @@
 
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from batchguard.jobs import deliveries
 from batchguard.plans import detection, profiles
 from batchguard.runtime import materialize
+from batchguard.settings import ForestSettings
 from batchguard.sources.feeds import RETAIL
 from batchguard.sources.tables import read_table
 from tests import brute_force
-from tests.compare import as_matrix, assert_same_rows
+from tests.compare import as_matrix, assert_same_rows, records
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +101,68 @@ def test_the_sweep_counts_what_each_contamination_would_hold_back(
         held = [delivery.n_rows for delivery in scored if delivery.outlier_score > threshold]
         expected.append((percent, threshold, len(scored), len(held), sum(held)))
     assert sorted(detection.contamination_sweep(spark, odd_dir).collect()) == expected
+
+
+def test_the_queries_validate_and_gate_with_the_model_of_the_retail_table(
+    spark, odd_dir, delivered, verdicts
+):
+    assert_same_rows(detection.validate_deliveries(spark, odd_dir), verdicts)
+    gated = detection.gate_deliveries(spark, odd_dir)
+    destination = F.expr("if(prediction = 1, 'quarantine', 'accepted')")
+    routes = verdicts.withColumn("destination", destination)
+    routed = delivered.distinct().join(routes, "delivery_id")
+    assert_same_rows(gated, routed.select(gated.columns))
+
+
+def test_contributions_add_up_to_each_deliverys_score(spark, odd_dir, verdicts, history_scores):
+    explained = defaultdict(dict)
+    for row in detection.explain_verdicts(spark, odd_dir).collect():
+        explained[row.delivery_id][row.feature] = row
+    normal_path = brute_force.expected_path(len(history_scores) // 5)
+    arrived = profiles.profile_deliveries(spark, odd_dir)
+    for delivery in verdicts.join(arrived, "delivery_id").collect():
+        rows = [explained[delivery.delivery_id][feature] for feature in RETAIL.features]
+        assert [row.raw_value for row in rows] == pytest.approx(
+            [delivery[feature] or 0 for feature in RETAIL.features]
+        )
+        assert {row[-2:] for row in rows} == {(delivery.outlier_score, delivery.prediction)}
+        saved = sum(row.contribution for row in rows)
+        assert 2 ** (saved / normal_path - 1) == pytest.approx(delivery.outlier_score)
+
+
+def test_a_refreshed_model_also_learns_from_accepted_deliveries(spark, odd_dir, verdicts):
+    past = as_matrix(profiles.profile_retail(spark, odd_dir), "batch_id", RETAIL.features)
+    arrived = as_matrix(profiles.profile_deliveries(spark, odd_dir), "delivery_id", RETAIL.features)
+    flags = as_matrix(verdicts, "delivery_id", ["prediction"]).ravel()
+    history = np.vstack([past, arrived[flags == 0]])
+    refreshed = records(detection.refresh_model(spark, odd_dir), "delivery_id")
+    scores = [row["outlier_score"] for row in refreshed]
+    brute_force.assert_accurate(scores, brute_force.ideal_scores(history, arrived, n_trees=3000))
+    for row, flag in zip(refreshed, flags):
+        is_held = bool(flag) and row["outlier_score"] > row["threshold"]
+        assert (row["old_prediction"], row["n_history"]) == (flag, len(history))
+        assert row["status"] == ("held" if is_held else "released" if flag else "accepted")
+        assert row["n_rows"] - row["n_published"] == row["n_quarantined"] == is_held * row["n_rows"]
+
+
+def test_released_rows_move_once_across_a_stop_and_are_not_held_again(
+    spark, odd_dir, delivered, tmp_path
+):
+    past, folders = read_table(spark, odd_dir, RETAIL.table), (f"{tmp_path}/model", str(tmp_path))
+    strict = ForestSettings(contamination=0.9)
+    deliveries.train_model(past, RETAIL, folders[0], settings=strict, exact_distinct=False)
+    deliveries.gate_deliveries(delivered, RETAIL, *folders)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(deliveries, "store_table", stop)
+        deliveries.refresh_model(past, RETAIL, *folders)
+    refreshed = deliveries.refresh_model(past, RETAIL, *folders)
+    deliveries.gate_deliveries(delivered, RETAIL, *folders)
+
+    gated = deliveries.read_gated(spark, folders[1])
+    assert_same_rows(gated.select(delivered.columns), delivered.distinct())
+    routes = set(gated.join(refreshed, "delivery_id").select("status", "destination").collect())
+    assert routes - {("accepted", "accepted")} == {("released", "accepted"), ("held", "quarantine")}

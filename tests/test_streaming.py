@@ -7,14 +7,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from batchguard.operators.backtest import TIMINGS, as_results, backtest
+from batchguard.operators.batching import assign_batches
 from batchguard.operators.readings import flag_readings
 from batchguard.operators.walk_forward import judge_admitting_accepted
 from batchguard.plans import streams, streams_sql
 from batchguard.settings import Damage, ForestSettings, HistoryWindow
+from batchguard.sources import folders, incremental, tables
 from batchguard.sources.feed_csv import read_feed_csv
 from batchguard.sources.feeds import COMPRESSOR, HOUSEHOLD, RETAIL
 from batchguard.sources.tables import read_table, stream_table
 from batchguard.streaming.batches import LiveBatches
+from batchguard.streaming.gate import CsvGate
 from batchguard.streaming.ingest import CsvIngest, stream_files
 from batchguard.streaming.monitors import ReadingAlerts, RunQuality
 from batchguard.streaming.profiles import DeliveryProfiles, HourlyProfiles
@@ -47,6 +50,12 @@ def feed_with_stops(job, table, pieces, tmp_path):
     return job.read()
 
 
+@pytest.fixture(autouse=True)
+def early_compaction(monkeypatch):
+    """Compact at the third load, so that the stops and restarts also meet a snapshot."""
+    monkeypatch.setattr(incremental, "LOADS_PER_GENERATION", 2)
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "job")
@@ -65,6 +74,37 @@ def test_unfinished_batches_carry_over(spark, odd_dir, folder, tmp_path):
     assert_same_rows(stored, run_sql(streams_sql.STREAM_BATCHES, odd_dir))
 
 
+def test_an_unordered_backlog_is_replayed_in_bounded_pieces(spark, odd_dir, folder, monkeypatch):
+    size = folders.stored_bytes(spark, f"{odd_dir}/{COMPRESSOR.table}.parquet")
+    monkeypatch.setattr(tables, "MAX_BYTES_PER_TRIGGER", size // 2)
+    monkeypatch.setattr(tables, "FILES_PER_REPLAYED_PIECE", 2)
+    job = LiveBatches(spark, folder, "unit_id", "reading_time")
+    for _ in range(2):
+        job.catch_up(tables.replay_in_order(spark, odd_dir, COMPRESSOR.table, "row_id", folder))
+    assert job.table(job.OUTPUT).last_load() >= 2
+    assert_same_rows(job.read(), run_sql(streams_sql.STREAM_BATCHES, odd_dir))
+
+
+def test_a_long_running_stream_reads_few_folders_and_keeps_no_state(
+    spark, odd_dir, folder, tmp_path, monkeypatch
+):
+    opened, read = [], incremental.IncrementalTable._read
+
+    def read_and_note(table, paths):
+        opened.append(paths)
+        return read(table, paths)
+
+    monkeypatch.setattr(incremental.IncrementalTable, "_read", read_and_note)
+    readings = read_table(spark, odd_dir, COMPRESSOR.table)
+    readings.repartition(10).write.parquet(f"{tmp_path}/{COMPRESSOR.table}.parquet")
+    job = HourlyProfiles(spark, folder, "unit_id", "reading_time", COMPRESSOR.columns)
+    stream = stream_table(spark, str(tmp_path), COMPRESSOR.table, maxFilesPerTrigger=1)
+    stored = job.catch_up(stream)
+    assert job.table(job.OUTPUT).last_load() == 9 and max(map(len, opened)) <= 4
+    assert not folders.matching_paths(spark, f"{folder}/progress/state")
+    assert_same_rows(stored, run_sql(streams_sql.STREAM_HOURLY_PROFILES, odd_dir))
+
+
 def test_deliveries_may_arrive_piecemeal_and_partly_twice(spark, odd_dir, folder, tmp_path):
     pieces = in_thirds("FROM incoming_lines", odd_dir)
     stored = feed_with_stops(
@@ -141,8 +181,9 @@ def test_the_latency_log_times_every_judged_delivery(spark, odd_dir):
     assert len(log) == len(run_sql("SELECT DISTINCT delivery_id FROM incoming_lines", odd_dir)) - 11
     for entry in log:
         assert 0 < entry.train_time < entry.total_time == entry.train_time + entry.test_time
+        assert entry.elapsed_time > entry.train_time
         assert entry.keeps_up == (
-            None if entry.batch_time is None else entry.total_time <= entry.batch_time
+            None if entry.batch_time is None else entry.elapsed_time <= entry.batch_time
         )
 
 
@@ -159,3 +200,33 @@ def test_every_landed_line_is_ingested_once(spark, folder, tmp_path):
     stored = job.catch_up(stream)
     assert stored.count() == 6
     assert_same_rows(stored, read_feed_csv(spark, str(landing), HOUSEHOLD))
+
+
+def test_the_live_gate_routes_each_row_once_by_its_batchs_verdict(spark, folder, tmp_path):
+    landing, history = tmp_path / "landing", HistoryWindow(limit=20)
+    landing.mkdir()
+    job = CsvGate(spark, folder, HOUSEHOLD, 5, history)
+    stream = stream_files(spark, str(landing))
+    assert job.catch_up(stream).isEmpty()
+    # Made up for the test: steady readings with one batch of placeholders.
+    lines = [f",,{i * i % 7},{i * i % 11},{230 + i % 9}" for i in range(203)]
+    lines[150:155] = [",,99999,99999,99999"] * 5
+    stops = None, stop_before_writing, stop_after_writing
+    for number, (content, stop) in enumerate(zip([lines[:3], lines[3:122], lines[122:]], stops)):
+        (landing / f"{number}.csv").write_text("\n".join(["header", *content]))
+        if stop:
+            with stop(job.OUTPUT), pytest.raises(StreamingQueryException):
+                job.catch_up(stream)
+        gated = records(job.catch_up(stream), "file_name", "line_no")
+
+    rows = read_feed_csv(spark, str(landing), HOUSEHOLD)
+    batched = assign_batches(rows, ["file_name", "line_no"], 5)
+    numbered = batched.withColumnRenamed("row_position", "row_id")
+    steps = backtest(numbered, HOUSEHOLD.columns, Damage([0], probability=0), history=history)
+    verdicts = {step.batch_id: (step.outlier_score, step.threshold) for step in steps.collect()}
+    assert gated[150]["destination"] == "quarantine"
+    for row, read in zip(gated, records(batched, "row_position"), strict=True):
+        score, threshold = verdicts.get(read["batch_id"], (None, None))
+        route = score, threshold, "quarantine" if score and score > threshold else "accepted"
+        route = (None, None, "pending") if read.pop("row_position") >= 200 else route
+        assert row == read | dict(zip(["outlier_score", "threshold", "destination"], route))

@@ -93,17 +93,18 @@ def judge_admitting_accepted(
     given = F.col("admitted") if "admitted" in vectors.columns else F.lit(None)
     guess = vectors.withColumn("admitted", F.coalesce(given, F.lit(True)))
     position, passes = F.col("position"), ~F.col("prediction").eqNullSafe(1)
-    settled = []
+    inputs, unsettled = guess.columns, start
     while True:
-        judged = materialize(judge_in_order(guess, history, settings, start))
-        first_wrong = judged.where(F.col("admitted") != passes).agg(F.min(position)).first()[0]
-        verdicts = judged.withColumn("admitted", passes)
+        is_open = position >= unsettled
+        judged = judge_in_order(guess.select(inputs), history, settings, unsettled)
+        settled = guess.where(~is_open).coalesce(task_slots(vectors.sparkSession))
+        stored = materialize(settled.unionByName(judged, allowMissingColumns=True))
+        wrong = stored.where(is_open & (F.col("admitted") != passes))
+        (first_wrong,) = wrong.agg(F.min(position)).first()
+        guess = stored.withColumn("admitted", F.when(is_open, passes).otherwise(F.col("admitted")))
         if first_wrong is None:
-            return reduce(DataFrame.unionByName, settled, verdicts)
-        settled.append(verdicts.where(position <= first_wrong))
-        revised = guess.where(position < start).unionByName(verdicts.select(*guess.columns))
-        guess = materialize(revised.coalesce(task_slots(vectors.sparkSession)))
-        start = first_wrong + 1
+            return guess.where(position >= start)
+        unsettled = first_wrong + 1
 
 
 def judge_newest(

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchguard.llm.text_arrays import Ragged, characters, map_texts, readable, slices
+from batchguard.llm.text_arrays import SLICE_BYTES, Ragged, characters, map_texts, readable, slices
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -66,11 +67,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def classify(texts: pa.Array) -> dict:
         if not len(languages):
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-        ngrams = ngram_buckets(texts)
-        sums = [ngrams.reduce(np.add, row.take(ngrams.values), float) for row in matrix.value]
-        joint = np.column_stack(sums) + log_priors
+        joint, has_letters = np.tile(log_priors, (len(texts), 1)), np.zeros(len(texts), bool)
+        for ngrams in ngram_buckets(texts):
+            sums = [ngrams.reduce(np.add, row.take(ngrams.values), float) for row in matrix.value]
+            joint += np.column_stack(sums)
+            has_letters |= ngrams.lengths > 0
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        has_letters = ngrams.lengths > 0
         return {
             "lang_pred": np.where(has_letters, languages[joint.argmax(axis=1)], UNDETERMINED),
             "score": posterior * has_letters,
@@ -80,8 +82,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
-def ngram_buckets(texts: pa.Array) -> Ragged:
-    """The sparse text-by-bucket matrix, with one entry for each occurrence of an n-gram.
+def ngram_buckets(texts: pa.Array) -> Iterator[Ragged]:
+    """The sparse text-by-bucket matrix in parts of a bounded size, with an entry per occurrence.
 
     Case is ignored and anything but a letter reads as a space. An n-gram starts at a letter or at
     the space before one.
@@ -89,13 +91,15 @@ def ngram_buckets(texts: pa.Array) -> Ragged:
     chars = characters(pc.utf8_lower(texts), padding=LONGEST_NGRAM)
     letters = np.strings.isalpha(chars.values)
     points = np.where(letters, chars.values.view(np.uint32), np.uint32(ord(" ")))
-    starts = np.flatnonzero(letters[:-1] | letters[1:])
-    buckets = np.empty((len(starts), LONGEST_NGRAM), np.intp)
-    hashes = np.zeros(len(starts), np.uint32)
-    for place in range(LONGEST_NGRAM):
-        hashes = ((hashes ^ hashes >> 15) + points[place:].take(starts)) * np.uint32(0x9E3779B1)
-        buckets[:, place] = hashes >> 32 - BUCKET_BITS
-    return Ragged(buckets.ravel(), np.searchsorted(starts, chars.offsets) * LONGEST_NGRAM)
+    is_start = letters[:-1] | letters[1:]
+    for first in range(0, len(is_start), SLICE_BYTES):
+        starts = first + np.flatnonzero(is_start[first : first + SLICE_BYTES])
+        buckets = np.empty((len(starts), LONGEST_NGRAM), np.intp)
+        hashes = np.zeros(len(starts), np.uint32)
+        for place in range(LONGEST_NGRAM):
+            hashes = ((hashes ^ hashes >> 15) + points[place:].take(starts)) * np.uint32(0x9E3779B1)
+            buckets[:, place] = hashes >> 32 - BUCKET_BITS
+        yield Ragged(buckets.ravel(), np.searchsorted(starts, chars.offsets) * LONGEST_NGRAM)
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,8 +107,9 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
             seen = counts.setdefault(language, np.zeros(2**BUCKET_BITS, np.int64))
-            for texts in slices(batch["text"].filter(pc.equal(batch["lang"], language))):
-                seen += np.bincount(ngram_buckets(texts).values, minlength=len(seen))
+            texts = batch["text"].filter(pc.equal(batch["lang"], language))
+            for ngrams in chain.from_iterable(map(ngram_buckets, slices(texts))):
+                seen += np.bincount(ngrams.values, minlength=len(seen))
     for language, seen in counts.items():
         used = np.flatnonzero(seen).astype(np.int32)
         names = pa.repeat(language, len(used))

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2**18
 SLICE_ROWS = 2**16
+# Hashing takes many bytes per character, so a very long text is hashed some words at a time.
+RUNS_AT_ONCE = 2**14
 
 
 class Ragged(NamedTuple):
@@ -133,10 +135,14 @@ def hash_runs(chars: Ragged, inside: np.ndarray) -> tuple[Ragged, np.ndarray]:
     """A 64-bit hash and the length of every run of marked characters. Padding is not marked."""
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    runs = Ragged(chars.values.view(np.uint32)[inside], offsets_of(lengths))
-    places = np.arange(len(runs.values)) - np.repeat(runs.offsets[:-1], lengths)
-    terms = mix(places.view(np.uint64) << 32 | runs.values)
-    return Ragged(runs.reduce(np.add, terms), np.searchsorted(starts, chars.offsets)), lengths
+    points, offsets = chars.values.view(np.uint32)[inside], offsets_of(lengths)
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), RUNS_AT_ONCE):
+        bounds = offsets[first : first + RUNS_AT_ONCE + 1]
+        places = np.arange(bounds[0], bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
+        terms = mix(places.view(np.uint64) << 32 | points[bounds[0] : bounds[-1]])
+        hashes[first : first + RUNS_AT_ONCE] = np.add.reduceat(terms, bounds[:-1] - bounds[0])
+    return Ragged(hashes, np.searchsorted(starts, chars.offsets)), lengths
 
 
 def hash_ngrams(words: Ragged, n: int) -> Ragged:

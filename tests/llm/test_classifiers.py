@@ -35,7 +35,7 @@ def test_language_scores_are_the_naive_bayes_posterior(spark):
     model = fit_language_model(spark.createDataFrame(examples, "lang string, text string"), 1.0)
 
     def buckets(text):
-        return ngram_buckets(pa.array([text])).values.tolist()
+        return next(ngram_buckets(pa.array([text]))).values.tolist()
 
     joint = {}
     for language, prior in (("x", 2 / 3), ("y", 1 / 3)):

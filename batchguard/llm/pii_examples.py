@@ -36,9 +36,9 @@ HARMLESS_NOTATIONS = (
     "Y-M-D", "D.M.Y", "M/D/Y", "Y-M-D M:D:D", "M:D:D", "Y-Y", "Y Y Y", "Y, Y", "(Y) N##-N##",
     "N,###,###", "N.###.###", "N ### ###", "N##,###.##", "N.######", "N#.##.###", "N#.#.N####.N###",
     "N######", "N#########", "N############", "N###############", "N### #### #### ####",
-    "N###-####-####-####", "N##############", "978-#-###-#####-#", "N####-####", "N# N# N# N# N# N#",
+    "N###-####-####-####", "N##############", "978-#-###-#####-#", "N####-####",
     "# # # # # # # # # #", "N## N## N## N##", "N##, N##, N###", "N## - N###", "9##.O.7##.O",
-    "O.O.O.O.O.O", "W @W", "W @ W", "N# @ N#.##", "W@N.#.##", "W@W",
+    "N# N# N# N# N# N#", "O.O.O.O.O.O", "W @W", "W @ W", "N# @ N#.##", "W@N.#.##", "W@W",
 )
 CUES = {
     "email": ("email", "contact", "to"),

@@ -7,6 +7,7 @@ programming over the candidate segments chooses all boundaries and labels togeth
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,14 @@ class Segment(NamedTuple):
     features: tuple[str, ...]
 
 
+class Edge(NamedTuple):
+    """Tokens ``start`` up to ``end`` as one step of a path, with a score for each label."""
+
+    start: int
+    end: int
+    scores: np.ndarray
+
+
 class Example(NamedTuple):
     """Candidate segments in the order of their ends, and the labels of the true ones by span."""
 
@@ -38,37 +47,37 @@ class SegmentModel:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def scores(self, segment: Segment) -> np.ndarray:
-        """The score of a segment under each label; it cannot be outside."""
+    def score(self, segment: Segment) -> Edge:
+        """A segment with its score under each label; it cannot be outside."""
         known = [self.rows[name] for name in segment.features if name in self.rows]
         scores = self.weights[known].sum(axis=0)
         scores[OUTSIDE] = -np.inf
-        return scores
+        return Edge(segment.start, segment.end, scores)
 
     def best_entities(self, segments: Iterable[Segment]) -> list[tuple[int, int, int]]:
         """``(start, end, label)`` of the entities in the highest-scoring segmentation."""
-        edges = self._edges(segments)
-        if not edges:
-            return []
-        first, end = min(edge[0] for edge in edges), edges[-1][1]
-        best, entering = self._forward(edges, np.maximum)
-        ending_at = {}
-        for edge in edges:
-            ending_at.setdefault(edge[1], []).append(edge)
-        entities, label = [], OUTSIDE
-        while end > first:
-            label = int((best[end] + self.transitions[:, label]).argmax())
-            ways = ((entering[start][label] + s[label], start) for start, _, s in ending_at[end])
-            _, start = max(ways)
-            if label != OUTSIDE:
-                entities.append((start, end, label))
-            end = start
-        return entities[::-1]
+        gains = self.transitions - self.transitions[:, [OUTSIDE]]
+        margin = gains.max(axis=0) + (self.transitions - self.transitions[OUTSIDE]).max(axis=1)
+
+        def can_win(edge: Edge) -> bool:
+            """Whether any neighbours would make the segment better than its tokens outside."""
+            as_outside = (edge.end - edge.start - 1) * self.transitions[OUTSIDE, OUTSIDE]
+            return (edge.scores + margin).max() >= as_outside
+
+        # A token that no such segment covers is outside, and parts the choices on either side.
+        entities, touching, reach = [], [], 0
+        for edge in sorted(filter(can_win, map(self.score, segments)), key=attrgetter("start")):
+            if touching and edge.start > reach:
+                entities += self._decode(touching)
+                touching = []
+            touching.append(edge)
+            reach = max(reach, edge.end)
+        return entities + self._decode(touching) if touching else entities
 
     def gradient(self, example: Example) -> tuple[np.ndarray, np.ndarray]:
         """Observed minus expected counts: per segment and label, and per change of label."""
-        edges = self._edges(example.segments)
-        first, last = min(edge[0] for edge in edges), edges[-1][1]
+        edges = self._with_single_tokens(list(map(self.score, example.segments)))
+        first, last = min(edge.start for edge in edges), edges[-1].end
         before, entering = self._forward(edges, np.logaddexp)
         total = entering[last][OUTSIDE]
         leaving, after, shares = {last: self._outside()}, {}, {}
@@ -93,21 +102,36 @@ class SegmentModel:
             place, previous = end, label
         return np.array([shares[s.start, s.end] for s in example.segments]), changes
 
+    def _decode(self, candidates: list[Edge]) -> list[tuple[int, int, int]]:
+        edges = self._with_single_tokens(candidates)
+        first, end = min(edge.start for edge in edges), edges[-1].end
+        best, entering = self._forward(edges, np.maximum)
+        ending_at = {}
+        for edge in edges:
+            ending_at.setdefault(edge.end, []).append(edge)
+        entities, label = [], OUTSIDE
+        while end > first:
+            label = int((best[end] + self.transitions[:, label]).argmax())
+            ways = ((entering[start][label] + s[label], start) for start, _, s in ending_at[end])
+            _, start = max(ways)
+            if label != OUTSIDE:
+                entities.append((start, end, label))
+            end = start
+        return entities[::-1]
+
     def _outside(self) -> np.ndarray:
         return np.where(np.arange(len(self.transitions)) == OUTSIDE, 0.0, -np.inf)
 
-    def _edges(self, segments: Iterable[Segment]) -> list[tuple[int, int, np.ndarray]]:
-        """The scored candidates and the single tokens that they range over, by their ends."""
-        edges = [(segment.start, segment.end, self.scores(segment)) for segment in segments]
-        if edges:
-            outside = self._outside()
-            tokens = range(min(edge[0] for edge in edges), max(edge[1] for edge in edges))
-            edges += [(token, token + 1, outside) for token in tokens]
-        return sorted(edges, key=lambda edge: edge[1])
+    def _with_single_tokens(self, candidates: list[Edge]) -> list[Edge]:
+        """Scored candidates and the tokens that they range over as outside, by their ends."""
+        outside = self._outside()
+        tokens = range(min(edge.start for edge in candidates), max(edge.end for edge in candidates))
+        singles = [Edge(token, token + 1, outside) for token in tokens]
+        return sorted(candidates + singles, key=attrgetter("end"))
 
-    def _forward(self, edges: list, combine: np.ufunc) -> tuple[dict, dict]:
+    def _forward(self, edges: list[Edge], combine: np.ufunc) -> tuple[dict, dict]:
         """Per boundary and label, the score of paths that end with it and of those that go on."""
-        ending, entering = {min(edge[0] for edge in edges): self._outside()}, {}
+        ending, entering = {min(edge.start for edge in edges): self._outside()}, {}
 
         def enter(place: int) -> np.ndarray:
             if place not in entering:
@@ -116,7 +140,7 @@ class SegmentModel:
 
         for start, end, scores in edges:
             ending[end] = combine(ending.get(end, -np.inf), enter(start) + scores)
-        enter(edges[-1][1])
+        enter(edges[-1].end)
         return ending, entering
 
 

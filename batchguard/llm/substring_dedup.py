@@ -28,7 +28,7 @@ _SPACE = re.compile(r"\s")
 _LAST_RANK = 2**63 - 1
 
 
-def remove_repeated_passages(docs: DataFrame, min_chars: int = 110, radius: int = 16) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_chars: int = 140, radius: int = 16) -> DataFrame:
     """Cut out every run of at least ``min_chars`` characters whose chunks all occurred before.
 
     Before means under a smaller ``doc_id`` or earlier in the same text. Rows without an id come
@@ -37,8 +37,8 @@ def remove_repeated_passages(docs: DataFrame, min_chars: int = 110, radius: int
     so catch passages of fifty words and leave short shared lines alone.
 
     Returns per row ``doc_id``, the remaining ``text`` (empty for null), ``removed_spans`` in
-    characters with exclusive ends, ``n_removed_chars``, and ``n_repeated_chars``, which also
-    counts passages in the place where they stay.
+    characters with exclusive ends, ``n_removed_chars``, and ``n_shared_chars``: those in
+    such runs that other documents have too, also in the document where they stay.
     """
     if min_chars < 1 or radius < 4:
         raise ValueError("min_chars must be positive and radius at least 4")
@@ -46,10 +46,8 @@ def remove_repeated_passages(docs: DataFrame, min_chars: int = 110, radius: int
     rows = docs.select(document_key(), "doc_id", "text").join(passages, "doc_key", "left")
     fields = "text string, removed_spans array<struct<start: int, end: int>>, n_removed_chars long"
     cut = F.arrow_udf(_cut_out, fields)(readable("text"), "removable")
-    repeated = F.coalesce("n_repeated_chars", F.lit(0)).alias("n_repeated_chars")
-    return rows.select("doc_id", cut.alias("cut"), repeated).select(
-        "doc_id", "cut.*", "n_repeated_chars"
-    )
+    n_shared = F.coalesce("n_shared_chars", F.lit(0)).alias("n_shared_chars")
+    return rows.withColumn("cut", cut).select("doc_id", "cut.*", n_shared)
 
 
 def chunk_bounds(content: Ragged, radius: int) -> np.ndarray:
@@ -103,14 +101,16 @@ def _chunks(docs: DataFrame, radius: int) -> DataFrame:
 
 def _repeated_passages(chunks: DataFrame, min_chars: int) -> DataFrame:
     rank = F.coalesce("doc_key.doc_id", F.lit(_LAST_RANK))
+    ranks = F.min(rank).alias("first_rank"), F.max(rank).alias("last_rank")
+    is_shared = F.col("first_rank") < F.col("last_rank")
     repeated = (
         chunks.groupBy("digest", "length")
-        .agg(F.min(rank).alias("first_rank"), F.count("*").alias("n"))
-        .where("n > 1")
+        .agg(*ranks, F.bool_or("again").alias("recurs"))
+        .where(is_shared | F.col("recurs"))
     )
     seen_before = F.col("again") | (rank > F.col("first_rank"))
     n_chars = F.aggregate(
-        _long_runs(F.lit(True), min_chars),
+        _long_runs(is_shared, min_chars),
         F.lit(0).cast("long"),
         lambda total, run: total + run["end"] - run["start"],
     )
@@ -119,9 +119,9 @@ def _repeated_passages(chunks: DataFrame, min_chars: int) -> DataFrame:
         .groupBy("doc_key")
         .agg(
             _long_runs(seen_before, min_chars).alias("removable"),
-            n_chars.alias("n_repeated_chars"),
+            n_chars.alias("n_shared_chars"),
         )
-        .where("n_repeated_chars > 0")
+        .where("n_shared_chars > 0 OR size(removable) > 0")
     )
 
 

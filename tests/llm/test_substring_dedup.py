@@ -43,7 +43,7 @@ def test_an_insertion_changes_only_the_chunks_around_it():
 def test_the_query_removes_what_a_pass_over_the_chunks_in_order_would(spark, tiny_dir):
     rows = sorted(stored_rows(spark, tiny_dir))
     found = by_id(queries.substring_dedup(spark, tiny_dir), rows)
-    uses, seen = Counter(chunk for _, text in rows for chunk in chunks_of(text)), Counter()
+    uses, seen = Counter(chunk for _, text in rows for chunk in set(chunks_of(text))), Counter()
 
     def was_seen(chunk):
         seen[chunk] += 1
@@ -51,11 +51,11 @@ def test_the_query_removes_what_a_pass_over_the_chunks_in_order_would(spark, tin
 
     def long_runs(text, chosen):
         runs = ("".join(run) for hit, run in groupby(chunks_of(text), chosen) if hit)
-        return [run for run in runs if len(run) >= 110]
+        return [run for run in runs if len(run) >= 140]
 
     for number, text in rows:
         row, runs = found[number], long_runs(text, was_seen)
-        assert row["n_repeated_chars"] == len("".join(long_runs(text, lambda c: uses[c] > 1)))
+        assert row["n_shared_chars"] == len("".join(long_runs(text, lambda c: uses[c] > 1)))
         assert row["n_removed_chars"] == len(text) - len(row["text"])
         for span, run in reversed(list(zip(row["removed_spans"], runs, strict=True))):
             removed = text[span["start"] : span["end"]]
@@ -72,7 +72,7 @@ def test_a_planted_passage_stays_once_and_a_short_line_everywhere(spark):
     ]
     found = by_id(remove_repeated_passages(documents(spark, rows)), rows)
     for number, text in rows[:100]:
-        assert found[number]["text"] == text and found[number]["n_repeated_chars"] > 0
+        assert found[number]["text"] == text and found[number]["n_shared_chars"] > 0
     for number, text in rows[100:]:
         (span,) = found[number]["removed_spans"]
         assert f" {text[span['start'] : span['end']]}" in f" {passages[number % 100]} "

@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from batchguard.llm.text_arrays import Ragged, map_texts, utf8_bytes
-from batchguard.llm.word_trie import WordTrie
+from batchguard.llm.word_trie import Endings, WordTrie
 
 # How much text shares one trie. More of it repeats more words, and needs more memory.
 TRIE_TEXT_BYTES = 2**24
@@ -77,25 +77,25 @@ def _pre_tokens(texts: pa.Array) -> tuple[list[str], Ragged]:
         len(starts), pa.py_buffer(bounds), pa.py_buffer(content.values)
     ).dictionary_encode()
     places = Ragged(pre_tokens.indices.to_numpy(), np.searchsorted(starts, content.offsets))
-    return pre_tokens.dictionary.to_pylist(), places
+    return pre_tokens.dictionary.to_numpy(zero_copy_only=False).tolist(), places
 
 
 def _best_paths(words: Iterable[str], scores: dict[str, int]) -> dict[str, tuple[int, int]]:
     """The forward score and the token count at the terminal of each word."""
-    longest = max(map(len, scores), default=1)
     unknown = min(scores.values(), default=0) - round(UNKNOWN_PENALTY / SCORE_UNIT)
+    endings = Endings(scores)
 
-    def forward(word: str, end: int, path: list[tuple[int, int]]) -> tuple[int, int]:
+    def forward(word: str, end: int, path: list) -> tuple[int, int, int]:
+        so_far, n_tokens, reach = path[-1]
+        reach, pieces = endings[word[end - 1 - reach : end]]
         best, fewest = -math.inf, 0
         if word[end - 1] not in scores:
-            best, fewest = path[-1][0] + unknown, path[-1][1] + len(word[end - 1].encode())
-        for start in range(end - longest if end > longest else 0, end):
-            score = scores.get(word[start:end])
-            if score is not None:
-                before, n_tokens = path[start]
-                score += before
-                if score > best or (score == best and n_tokens < fewest):
-                    best, fewest = score, n_tokens + 1
-        return best, fewest
-
-    return {word: path[-1] for word, path in WordTrie(words).propagate((0, 0), forward)}
+            best, fewest = so_far + unknown, n_tokens + len(word[end - 1].encode())
+        for length, score in pieces:
+            so_far, n_tokens, _ = path[end - length]
+            score += so_far
+            if score > best or (score == best and n_tokens < fewest):
+                best, fewest = score, n_tokens + 1
+        return best, fewest, reach
+
+    return {word: path[-1][:2] for word, path in WordTrie(words).propagate((0, 0, 0), forward)}

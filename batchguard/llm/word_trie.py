@@ -1,27 +1,28 @@
 """A trie of words, for dynamic programs whose state depends only on the prefix read so far."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 
 class WordTrie[Word: (str, bytes)]:
     """The nodes of a trie, stored in depth-first order.
 
     Words are inserted in sorted order, so each one leaves the path of the word before it at some
-    depth and adds a chain of new nodes from there. That fork is all that must be stored.
+    depth and adds a chain of new nodes from there. That fork is all that must be stored. With
+    ``marked_ends`` the last symbol of a word is a symbol of its own, which no longer word shares.
     """
 
-    def __init__(self, words: Iterable[Word]):
-        self._words = sorted(set(words))
+    def __init__(self, words: Iterable[Word], marked_ends: bool = False):
+        self.words = sorted(set(words))
         self._forks = []
         previous = ()
-        for word in self._words:
+        for word in self.words:
             depth = 0
             for known, symbol in zip(previous, word):
                 if known != symbol:
                     break
                 depth += 1
             self._forks.append(depth)
-            previous = word
+            previous = word[:-1] if marked_ends else word
 
     def propagate[State](
         self, root: State, step: Callable[[Word, int, list[State]], State]
@@ -32,8 +33,32 @@ class WordTrie[Word: (str, bytes)]:
         prefixes. It runs once per node, however many words share it. The path is reused.
         """
         path = [root]
-        for word, fork in zip(self._words, self._forks):
+        for word, fork in zip(self.words, self._forks):
             del path[fork + 1 :]
             for depth in range(fork + 1, len(word) + 1):
                 path.append(step(word, depth, path))
             yield word, path
+
+
+class Endings[Word: (str, bytes)](dict):
+    """Which entries of some vocabularies end where a prefix ends, looked up by its last symbols.
+
+    A lookup gives the ``reach``, and per vocabulary the length and value of each match, longest
+    first. The reach is how many of those symbols could still begin an entry, so the next lookup
+    needs only them and one more. Few such tails occur, and each is worked out once.
+    """
+
+    def __init__(self, *vocabularies: Mapping[Word, int]):
+        self._vocabularies = vocabularies
+        entries = (entry for vocabulary in vocabularies for entry in vocabulary)
+        self._beginnings = {entry[:n] for entry in entries for n in range(1, len(entry))}
+
+    def __missing__(self, tail: Word) -> tuple:
+        suffixes = [tail[start:] for start in range(len(tail))]
+        reach = next((len(suffix) for suffix in suffixes if suffix in self._beginnings), 0)
+        matches = (
+            tuple((len(suffix), vocabulary[suffix]) for suffix in suffixes if suffix in vocabulary)
+            for vocabulary in self._vocabularies
+        )
+        self[tail] = found = reach, *matches
+        return found

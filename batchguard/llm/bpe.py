@@ -2,9 +2,8 @@
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -14,17 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from batchguard.llm.bpe_merges import MergeRules, merge_rules
+from batchguard.llm.bpe_merges import MergeRules, WordEncoder, merge_rules
 from batchguard.llm.text_arrays import map_texts, offsets_of
 
 # How much text shares one trie. More of it repeats more words, and needs more memory.
-TRIE_TEXT_BYTES = 2**23
+TRIE_TEXT_BYTES = 2**22
+# A task forgets the words that it has encoded once they and their ids take this much memory.
+REMEMBERED_BYTES = 2**25
 
 # Vocabulary files write these bytes as themselves, and the others as the characters from U+0100.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), 0x100))
-# Latin-1 letters, then punctuation that starts no contraction: no Unicode tables are needed.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*+)([!-&(-/:;?]*+)")
+# These letters, followed by punctuation that starts no contraction, need no Unicode tables.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_MARKS = '!"#$%&()*+,-./:;?'
 
 
 @dataclass(frozen=True)
@@ -37,39 +39,54 @@ class BpeTokenizer:
     normalizer: normalizers.Normalizer
     pre_tokenizer: pre_tokenizers.PreTokenizer
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Each distinct run between white space is looked at once."""
-        runs = pc.ascii_split_whitespace(texts)
-        distinct = runs.flatten().dictionary_encode()
+    def words_of(self, text: str) -> list[str]:
+        """The normalised words of a text, and its special tokens as they are written."""
         by_length = sorted(self.special_tokens, key=len, reverse=True)
-        special = re.compile(f"({'|'.join(map(re.escape, by_length)) or '(?!)'})")
-        pieces = [self._pieces(run, special) for run in distinct.dictionary.to_pylist()]
-        words = set(chain.from_iterable(pieces)).difference(self.special_tokens)
-        ids_of = self.rules.encode_words(words)
-        ids_of.update({text: [token] for text, token in self.special_tokens.items()})
-        flat, ends = [], [0]
-        for run in pieces:
-            for piece in run:
-                flat += ids_of[piece]
-            ends.append(len(flat))
-        ids = pa.ListArray.from_arrays(ends, pa.array(flat, pa.int32())).take(distinct.indices)
-        first_runs = offsets_of(runs.value_lengths().to_numpy())
-        return pa.ListArray.from_arrays(ids.offsets.take(first_runs), ids.values)
-
-    def words_of(self, text: str) -> list[bytes]:
-        """The normalised words of a text that holds no special token."""
-        words = self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(text))
-        return [_bytes_of(word) for word, _ in words]
-
-    def _pieces(self, run: str, special: re.Pattern) -> tuple[bytes | str, ...]:
-        """Words as bytes, and special tokens as they are written."""
-        plain = _PLAIN_WORD.fullmatch(run)
-        if plain:
-            word, marks = plain[1].lower().encode(), plain[2].encode()
-            return (word, marks) if word and marks else (word or marks,) if run else ()
-        parts = special.split(run)
-        pieces = ([part] if place % 2 else self.words_of(part) for place, part in enumerate(parts))
-        return tuple(chain.from_iterable(pieces))
+        special = "|".join(re.escape(token) for token in by_length if token in text)
+        words = []
+        for place, part in enumerate(re.split(f"({special})", text) if special else [text]):
+            if place % 2:
+                words.append(part)
+            else:
+                found = self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(part))
+                words += [_bytes_of(word).decode() for word, _ in found]
+        return words
+
+
+class TextEncoder:
+    """Encodes the texts of one task. A word goes into a trie only the first time that it is met."""
+
+    def __init__(self, tokenizer: BpeTokenizer):
+        self._tokenizer = tokenizer
+        self._word_encoder = self._known_words = self._known_ids = None
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        return _encode_parts(texts.cast(pa.string()), self._encode_runs)
+
+    def _encode_runs(self, runs: pa.Array) -> pa.ListArray:
+        """Normalise runs of characters without white space, and put spaces between their words."""
+        letters, marks = pc.utf8_rtrim(runs, _PLAIN_MARKS), pc.utf8_ltrim(runs, _PLAIN_LETTERS)
+        is_odd = pc.not_equal(pc.binary_join_element_wise(letters, marks, ""), runs)
+        odd = [" ".join(self._tokenizer.words_of(run)) for run in runs.filter(is_odd).to_pylist()]
+        plain = pc.binary_join_element_wise(pc.utf8_lower(letters), marks, " ")
+        spaced = pc.replace_with_mask(plain, is_odd, pa.array(odd, pa.string()))
+        return _encode_parts(spaced, self._encode_words)
+
+    def _encode_words(self, distinct: pa.Array) -> pa.ListArray:
+        is_fresh = self._word_encoder is None
+        if is_fresh or self._known_words.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
+            special = self._tokenizer.special_tokens
+            self._word_encoder = WordEncoder(self._tokenizer.rules)
+            self._known_words = pa.array(list(special), pa.binary())
+            self._known_ids = pa.array([[i] for i in special.values()], pa.list_(pa.int32()))
+        words = distinct.cast(pa.binary())
+        unknown = words.filter(pc.invert(pc.is_in(words, self._known_words)))
+        added, offsets, ids = self._word_encoder.encode(unknown.to_numpy(zero_copy_only=False))
+        added_ids = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
+        self._known_words = pa.concat_arrays([self._known_words, pa.array(added, pa.binary())])
+        self._known_ids = pa.concat_arrays([self._known_ids, added_ids])
+        return self._known_ids.take(pc.index_in(words, self._known_words))
 
 
 def load_bpe_tokenizer(path: str) -> BpeTokenizer:
@@ -94,8 +111,8 @@ def load_bpe_tokenizer(path: str) -> BpeTokenizer:
     tokenizer = BpeTokenizer(
         tokens, special, merge_rules(spellings, merges), library.normalizer, library.pre_tokenizer
     )
-    splits_plainly = tokenizer.words_of("One\t Two?!") == [b"one", b"two", b"?!"]
-    if not splits_plainly or any(map(_PLAIN_WORD.fullmatch, special)):
+    splits_plainly = tokenizer.words_of("One\t Two?!") == ["one", "two", "?!"]
+    if not splits_plainly or not all(re.fullmatch(r"<\W?\w+\W?>", token) for token in special):
         raise ValueError(f"{path} does not split text into lower-case words and punctuation")
     return tokenizer
 
@@ -106,9 +123,10 @@ def encode_documents(docs: DataFrame, tokenizer: BpeTokenizer, decode: bool = Fa
     No special token is added, but one that is spelled out in a text gets its id. A null, empty or
     blank text has no ids. Nothing is truncated, and nothing is shuffled.
     """
+    encoder = TextEncoder(tokenizer)
 
     def encode(texts: pa.Array) -> dict:
-        ids = tokenizer.encode(texts)
+        ids = encoder.encode(texts)
         return {"token_ids": ids, "decoded": _spell(ids, tokenizer.tokens) if decode else None}
 
     fields = "token_ids array<int>" + (", decoded string" if decode else "")
@@ -132,6 +150,15 @@ def decode_documents(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     return encoded.select("doc_id", decode(known).alias("decoded"))
 
 
+def _encode_parts(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Split texts at white space, encode each distinct part once, and join the ids again."""
+    parts = pc.ascii_split_whitespace(texts)
+    distinct = parts.flatten().dictionary_encode()
+    ids = encode(distinct.dictionary).take(distinct.indices)
+    first_parts = offsets_of(parts.value_lengths().to_numpy())
+    return pa.ListArray.from_arrays(ids.offsets.take(first_parts), ids.values)
+
+
 def _spell(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
     offsets = offsets_of(ids.value_lengths().to_numpy()).astype(np.int32)
     return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(ids.flatten())), " ")

@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from batchguard.llm.word_trie import WordTrie
+from batchguard.llm.word_trie import Endings, WordTrie
 
 _WORD_START = -1
 _SINGLE_BYTE = (-1, None, None)
@@ -45,34 +45,40 @@ class MergeRules:
                 return True
         return False
 
-    def encode_words(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
-        """The token ids of each distinct word."""
-        longest = max(map(len, [*self.inner_tokens, *self.final_tokens]))
-        verdicts: dict[tuple[int, int], bool] = {}
-
-        def last_token(word, end, path, tokens=self.inner_tokens):
-            for start in range(end - longest if end > longest else 0, end):
-                token = tokens.get(word[start:end])
-                if token is None:
-                    continue
-                pair = path[start][0], token
-                fits = verdicts.get(pair)
+
+class WordEncoder:
+    """Encodes words, and remembers which tokens it has found to end where and to stay apart."""
+
+    def __init__(self, rules: MergeRules):
+        self._stay_apart = rules.stay_apart
+        self._endings = Endings(rules.inner_tokens, rules.final_tokens)
+        self._n_ids = 1 + max(*rules.inner_tokens.values(), *rules.final_tokens.values())
+        self._verdicts: dict[int, bool] = {}
+
+    def encode(self, words: Iterable[bytes]) -> tuple[list[bytes], list[int], list[int]]:
+        """The distinct words in sorted order, where the ids of each start, and all those ids."""
+        endings, verdicts, n_ids = self._endings, self._verdicts, self._n_ids
+
+        def last_token(word: bytes, end: int, path: list) -> tuple[int, int, int]:
+            reach, inner, final = endings[word[end - 1 - path[-1][2] : end]]
+            for length, token in final if end == len(word) else inner:
+                before = path[end - length][0]
+                fits = verdicts.get(pair := before * n_ids + token)
                 if fits is None:
-                    fits = verdicts[pair] = self.stay_apart(*pair)
+                    fits = verdicts[pair] = self._stay_apart(before, token)
                 if fits:
-                    return token, start
+                    return token, end - length, reach
             raise ValueError(f"the vocabulary has no token for the byte {word[end - 1]}")
 
-        encodings = {}
-        for word, path in WordTrie(words).propagate((_WORD_START, 0), last_token):
-            token, start = last_token(word, len(word), path, self.final_tokens)
-            ids = [token]
+        trie, offsets, ids = WordTrie(words, marked_ends=True), [0], []
+        for word, path in trie.propagate((_WORD_START, 0, 0), last_token):
+            backwards, start = [], len(word)
             while start:
-                token, start = path[start]
-                ids.append(token)
-            ids.reverse()
-            encodings[word] = ids
-        return encodings
+                token, start, _ = path[start]
+                backwards.append(token)
+            ids += backwards[::-1]
+            offsets.append(len(ids))
+        return trie.words, offsets, ids
 
 
 def merge_rules(

@@ -2,6 +2,7 @@
 
 import hashlib
 from functools import cache
+from itertools import batched
 from random import Random
 
 import pyarrow as pa
@@ -12,8 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from batchguard.llm import queries
-from batchguard.llm.bpe import decode_documents, encode_documents, load_bpe_tokenizer
+from batchguard.llm import bpe, queries
+from batchguard.llm.bpe import TextEncoder, decode_documents, encode_documents, load_bpe_tokenizer
 from batchguard.llm.token_counts import UNKNOWN_PENALTY, count_tokens
 from batchguard.llm.word_trie import WordTrie
 from tests.llm.corpus import ODD_ROWS, by_id, documents, odd_documents, random_words, stored_rows
@@ -51,16 +52,19 @@ def test_a_trie_visits_each_shared_prefix_once():
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(TRICKY_PARTS) | st.text(max_size=4)).map("".join)))
 def test_any_text_is_encoded_as_the_library_does(tokenizer, library, texts):
-    encoded = tokenizer.encode(pa.array(texts, pa.string()))
+    encoded = TextEncoder(tokenizer).encode(pa.array(texts, pa.string()))
     assert encoded.to_pylist() == [ids_of(library, text) for text in texts]
 
 
-def test_every_token_and_runs_of_few_letters_merge_as_in_the_library(tokenizer, library):
+def test_all_tokens_and_runs_of_letters_merge_as_in_the_library(tokenizer, library, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 300_000)
     texts = [token.removesuffix("</w>") for token in library.get_vocab()]
     texts += [first + second for first, second in zip(texts[:5000], texts[1:])]
     texts += [word * n for n in (1, 3) for word in random_words(Random(1), 3000, "aho")]
     texts += [mark * n for mark in "a.-!o" for n in range(1, 70)]
-    assert tokenizer.encode(pa.array(texts)).to_pylist() == [ids_of(library, t) for t in texts]
+    encoder = TextEncoder(tokenizer)
+    for batch in batched(texts, 7000):
+        assert encoder.encode(pa.array(batch)).to_pylist() == [ids_of(library, t) for t in batch]
 
 
 def test_odd_rows_are_encoded_and_decoded_whole(spark, tokenizer, library):

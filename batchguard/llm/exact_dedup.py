@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchguard.llm.documents import document_key, keep_documents, whole_text
-from batchguard.operators.joins import lookup_table
+from batchguard.operators.joins import aggregate_for_join, lookup_table
 from batchguard.runtime import materialize_as_table
 
 BLOCK_BYTES = 2048
@@ -54,8 +54,8 @@ def name_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 def _verdicts(docs: DataFrame, block_bytes: int) -> DataFrame:
     digests = docs.select(document_key(), "doc_id", F.sha2(whole_text(), 256).alias("text_sha256"))
     rows = materialize_as_table(digests.join(name_texts(docs, block_bytes), "doc_key"))
-    groups = rows.groupBy("level", "name").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    groups = aggregate_for_join(
+        rows, ["level", "name"], F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     return rows.join(groups, ["level", "name"]).select(

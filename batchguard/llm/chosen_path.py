@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from batchguard.llm.shingle_sets import JoinSettings, shingle_sets
 from batchguard.llm.text_arrays import Ragged, map_texts, mix
+from batchguard.operators.joins import aggregate_for_join
 from batchguard.runtime import materialize_as_table
 
 SKETCH_TOKENS = 128
@@ -109,7 +110,7 @@ def candidate_edges(sets: DataFrame, plan: SearchPlan) -> DataFrame:
         if large.isEmpty():
             break
         if depth == settings.max_depth:
-            anchors = large.groupBy("path").agg(F.min("set_id").alias("anchor"))
+            anchors = aggregate_for_join(large, ["path"], F.min("set_id").alias("anchor"))
             edges.append(large.join(anchors, "path").select("set_id", "anchor"))
             break
         dense = materialize_as_table(_dense_buckets(large, plan))
@@ -134,7 +135,7 @@ def lowest_connected(linked: np.ndarray) -> np.ndarray:
 
 
 def _in_shared_buckets(entries: DataFrame) -> DataFrame:
-    sizes = entries.groupBy("path").agg(F.count("*").alias("size"))
+    sizes = aggregate_for_join(entries, ["path"], F.count("*").alias("size"))
     return entries.join(sizes.where("size > 1"), "path")
 
 

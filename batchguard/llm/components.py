@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchguard.operators.joins import aggregate_for_join
 from batchguard.runtime import materialize_as_table
 
 
@@ -23,14 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link on from its lower end to that end's lowest neighbour."""
-    lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
+    lowest = aggregate_for_join(links, ["node"], F.min("root")).toDF("root", "lowest")
     moved = links.join(lowest, "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
+    lowest = aggregate_for_join(links, ["node"], F.min("root").alias("lowest"))
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return links.join(lowest, "node").select(node, "lowest").toDF("node", "root").distinct()
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from batchguard.llm.chosen_path import lowest_connected
 from batchguard.llm.shingle_sets import JoinSettings, shingle_sets
 from batchguard.llm.text_arrays import Ragged, map_texts
+from batchguard.operators.joins import aggregate_for_join, lookup_table
 from batchguard.runtime import materialize_as_table
 
 _ROUNDING = 1e-12
@@ -31,7 +32,9 @@ def count_links(members: DataFrame, settings: JoinSettings) -> DataFrame:
     """
     sizes = materialize_as_table(_with_core_flag(members, settings))
     in_core = F.col("core")
-    layouts = sizes.groupBy("group").agg(
+    layouts = aggregate_for_join(
+        sizes,
+        ["group"],
         _n_blocks(~in_core, settings).alias("rim_blocks"),
         _n_blocks(in_core, settings).alias("core_blocks"),
         F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
@@ -78,7 +81,7 @@ def _n_blocks(chosen: Column, settings: JoinSettings) -> Column:
 def _with_core_flag(members: DataFrame, settings: JoinSettings) -> DataFrame:
     """The members without their texts, and whether they are close to a large group's centre."""
     sizes = members.drop("text")
-    large = materialize_as_table(
+    large = lookup_table(
         sizes.groupBy("group")
         .agg(_n_blocks(F.lit(True), settings).alias("n_blocks"))
         .where("n_blocks > 1")

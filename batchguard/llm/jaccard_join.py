@@ -14,7 +14,7 @@ from batchguard.llm.documents import document_key, keep_documents
 from batchguard.llm.exact_links import count_links
 from batchguard.llm.shingle_sets import JoinSettings
 from batchguard.llm.text_arrays import readable
-from batchguard.operators.joins import lookup_table
+from batchguard.operators.joins import aggregate_for_join, lookup_table
 from batchguard.runtime import materialize_as_table
 
 
@@ -70,10 +70,8 @@ def _classes(rows: DataFrame, links: DataFrame) -> DataFrame:
             n_links.alias("n_links"),
         )
     )
-    precedence = F.struct(F.isnull("doc_id").alias("no_id"), "doc_key")
-    classes = classed.groupBy("root").agg(
-        F.min(precedence)["doc_key"].alias("first"), F.count("*").alias("class_size")
-    )
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_key"))["doc_key"].alias("first")
+    classes = aggregate_for_join(classed, ["root"], first, F.count("*").alias("class_size"))
     return classed.join(classes, "root").select(
         "doc_key",
         "doc_id",

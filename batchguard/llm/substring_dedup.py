@@ -38,7 +38,8 @@ def remove_repeated_passages(docs: DataFrame, min_chars: int = 140, radius: int
 
     Returns per row ``doc_id``, the remaining ``text`` (empty for null), ``removed_spans`` in
     characters with exclusive ends, ``n_removed_chars``, and ``n_shared_chars``: those in
-    such runs that other documents have too, also in the document where they stay.
+    such runs that other rows have too, also in the row where they stay. A stretch that only repeats
+    a few bytes over and over has no cuts, and so matches just an equal one.
     """
     if min_chars < 1 or radius < 4:
         raise ValueError("min_chars must be positive and radius at least 4")
@@ -101,21 +102,18 @@ def _chunks(docs: DataFrame, radius: int) -> DataFrame:
 
 def _repeated_passages(chunks: DataFrame, min_chars: int) -> DataFrame:
     rank = F.coalesce("doc_key.doc_id", F.lit(_LAST_RANK))
-    ranks = F.min(rank).alias("first_rank"), F.max(rank).alias("last_rank")
-    is_shared = F.col("first_rank") < F.col("last_rank")
-    repeated = (
-        chunks.groupBy("digest", "length")
-        .agg(*ranks, F.bool_or("again").alias("recurs"))
-        .where(is_shared | F.col("recurs"))
-    )
+    uses = F.count("*").alias("n_uses"), F.count_if(~F.col("again")).alias("n_texts")
+    digests = chunks.groupBy("digest").agg(F.min(rank).alias("first_rank"), *uses)
+    # Against a stored table, Spark can split the join for a chunk that very many texts have.
+    repeated = materialize_as_table(digests.where("n_uses > 1"))
     seen_before = F.col("again") | (rank > F.col("first_rank"))
     n_chars = F.aggregate(
-        _long_runs(is_shared, min_chars),
+        _long_runs(F.col("n_texts") > 1, min_chars),
         F.lit(0).cast("long"),
         lambda total, run: total + run["end"] - run["start"],
     )
     return (
-        chunks.join(repeated, ["digest", "length"])
+        chunks.join(repeated, "digest")
         .groupBy("doc_key")
         .agg(
             _long_runs(seen_before, min_chars).alias("removable"),

@@ -58,7 +58,8 @@ def _verdicts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 def _classes(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Carry the links between sets over to the rows that have those sets."""
     roots = connected_components(links.select("set_id", "anchor")).toDF("set_id", "root")
-    linked = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")).join(roots, "set_id")
+    totals = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+    linked = materialize_as_table(totals.join(roots, "set_id"))
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
     classed = materialize_as_table(
         rows.withColumn("set_id", F.coalesce("set_id", "row"))

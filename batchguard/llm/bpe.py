@@ -17,7 +17,7 @@ from batchguard.llm.bpe_merges import MergeRules, WordEncoder, merge_rules
 from batchguard.llm.text_arrays import map_texts, offsets_of
 
 # How much text shares one trie. More of it repeats more words, and needs more memory.
-TRIE_TEXT_BYTES = 2**22
+TRIE_TEXT_BYTES = 2**20
 # A task forgets the words that it has encoded once they and their ids take this much memory.
 REMEMBERED_BYTES = 2**25
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchguard.llm.shingle_sets import JoinSettings, shingle_sets
-from batchguard.llm.text_arrays import Ragged, map_texts, mix
+from batchguard.llm.text_arrays import Ragged, map_texts, mix, release_memory
 from batchguard.operators.joins import aggregate_for_join
 from batchguard.runtime import materialize_as_table
 
@@ -174,6 +174,7 @@ def _compare_within_buckets(small: DataFrame, plan: SearchPlan) -> DataFrame:
                 edges.update(zip(ids.tolist(), ids[first].tolist()))
             members, anchors = np.array(list(edges), np.int64).reshape(-1, 2).T
             yield pa.record_batch({"set_id": members, "anchor": anchors})
+            release_memory()
 
     return _buckets(small).mapInArrow(compare, "set_id long, anchor long")
 

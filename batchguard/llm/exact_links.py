@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from batchguard.llm.chosen_path import lowest_connected
 from batchguard.llm.shingle_sets import JoinSettings, shingle_sets
-from batchguard.llm.text_arrays import Ragged, map_texts
+from batchguard.llm.text_arrays import Ragged, map_texts, release_memory
 from batchguard.operators.joins import aggregate_for_join, lookup_table
 from batchguard.runtime import materialize_as_table
 
@@ -68,6 +68,7 @@ def count_links(members: DataFrame, settings: JoinSettings) -> DataFrame:
             work = zip(batch["sets"], batch["low"], batch["high"])
             found = [_compare_tile(sets.values, low == high, settings) for sets, low, high in work]
             yield pa.record_batch(list(np.hstack(found)), ["set_id", "n_links", "anchor"])
+            release_memory()
 
     return tiles.mapInArrow(compare, "set_id long, n_links long, anchor long").union(within_core)
 

@@ -99,10 +99,18 @@ def map_texts(
                 found = compute(texts)
                 arrays = [pa.array(found[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+                pa.default_memory_pool().release_unused()
+            release_memory()
 
     return per_text(readable(text))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker is reused, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts of at most ``max_bytes``; a longer text comes alone."""
     offsets = offsets_of(pc.binary_length(texts).to_numpy())

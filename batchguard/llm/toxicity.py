@@ -3,9 +3,11 @@
 A few words in a hundred make a text toxic. Over a full vocabulary, chance differences in the
 language and topic of the examples would outweigh them. So the two models tell apart only the words
 and word pairs whose use differs clearly between the classes, and share one symbol for the rest.
+The forms of a word that are each too rare to tell are counted together, under their stem.
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,33 +29,43 @@ from batchguard.llm.text_arrays import (
 from batchguard.operators.joins import lookup_table
 from batchguard.runtime import materialize_as_table
 
-# The G statistic that a word needs, and the higher one for the far more numerous pairs.
+# The G statistic that a word or stem needs, and the higher one for the far more numerous pairs.
 WORD_EVIDENCE = 15.0
 PAIR_EVIDENCE = 30.0
 # How many times more often the texts of one class must hold an expression than the other's.
 MIN_RATE_RATIO = 3.0
+# A stem is the start of a word, which takes no knowledge of its language.
+STEM_LETTERS = 5
 COPY_MARKS = 3
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The sorted hashes of the words and word pairs that have a symbol of their own."""
+    """The sorted hashes of the words, stems and word pairs that have a symbol of their own."""
 
     words: np.ndarray
+    stems: np.ndarray
     pairs: np.ndarray
 
     @property
     def n_symbols(self) -> int:
-        return 1 + len(self.words) + len(self.pairs)
+        return 1 + len(self.words) + len(self.stems) + len(self.pairs)
+
+    def symbols(self, words: Ragged, stems: Ragged) -> Ragged:
+        """For each word, the symbol of the pair that it ends, or its own, or its stem's, or 0."""
+        pairs = hash_ngrams(words, 2)
+        symbols, n_taken = np.zeros(len(words.values), np.int64), 0
+        for table, keys in ((self.stems, stems), (self.words, words), (self.pairs, pairs)):
+            places = find_in(table, keys.values)
+            symbols = np.where(places, places + n_taken, symbols)
+            n_taken += len(table)
+        return Ragged(symbols, words.offsets)
 
     def trigrams(self, texts: pa.Array) -> Ragged:
-        """For each word, its symbol and the two before it. Symbol 0 is any other word."""
-        words = _words(texts)
-        pairs = find_in(self.pairs, hash_ngrams(words, 2).values)
-        own = np.where(pairs, pairs + len(self.words), find_in(self.words, words.values))
-        symbols = Ragged(own, words.offsets)
+        """For each word, its symbol and the two before it."""
+        symbols = self.symbols(*_words_and_stems(texts))
         context = symbols.lag(2) * self.n_symbols + symbols.lag(1)
-        return Ragged(context * self.n_symbols + own, words.offsets)
+        return Ragged(context * self.n_symbols + symbols.values, symbols.offsets)
 
 
 @dataclass(frozen=True)
@@ -91,12 +103,12 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` marks ``toxic`` 1 or 0.
 
-    The vocabulary has at most ``max_expressions`` words and as many pairs. Null labels are ignored,
-    and a group of copies counts about once. With one class or no examples, every text with words
-    scores the smoothed share of toxic examples, which without any is a quarter.
+    The vocabulary has at most ``max_expressions`` each of words, stems and pairs. Null labels are
+    ignored, and a group of copies counts about once. With one class or no examples, every text with
+    words scores the smoothed share of toxic examples, which without any is a quarter.
     """
-    if not 0 < max_expressions < 2**20:
-        raise ValueError("max_expressions must be positive and below 2^20")
+    if not 0 < max_expressions < 2**19:
+        raise ValueError("max_expressions must be positive and below 2^19")
     sample = materialize_as_table(labelled_sample(docs, labels, "toxic", max_examples, seed))
     examples = sample.join(_originals(sample), "doc_id")
     vocabulary = _choose_vocabulary(examples, max_expressions)
@@ -129,9 +141,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return docs.where(model.judge("text")["score"] < threshold)
 
 
-def _words(texts: pa.Array) -> Ragged:
-    chars = characters(pc.utf8_lower(texts))
-    return hash_runs(chars, np.strings.isalnum(chars.values))[0]
+def _words_and_stems(texts: pa.Array) -> tuple[Ragged, Ragged]:
+    """The hashes of the lower-case words, and of their first few letters."""
+    chars = characters(pc.utf8_lower(texts), padding=STEM_LETTERS)
+    inside, points = np.strings.isalnum(chars.values), chars.values.view(np.uint32)
+    words, lengths = hash_runs(chars, inside)
+    starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+    stems = np.zeros(len(starts), np.uint64)
+    for place in range(STEM_LETTERS):
+        stems = mix(stems + points[place:].take(starts) * (place < lengths))
+    return words, Ragged(stems, words.offsets)
 
 
 def _exploded(examples: DataFrame, keys_of) -> DataFrame:
@@ -147,7 +166,7 @@ def _originals(sample: DataFrame) -> DataFrame:
     """
 
     def marks(texts: pa.Array) -> Ragged:
-        shingles = hash_ngrams(_words(texts), 4)
+        shingles = hash_ngrams(_words_and_stems(texts)[0], 4)
         lowest = [shingles.reduce(np.minimum, mix(shingles.values + i)) for i in range(COPY_MARKS)]
         return Ragged(np.column_stack(lowest).ravel(), np.arange(len(texts) + 1) * COPY_MARKS)
 
@@ -157,20 +176,26 @@ def _originals(sample: DataFrame) -> DataFrame:
 
 
 def _choose_vocabulary(examples: DataFrame, limit: int) -> Vocabulary:
-    """Telling words, and telling pairs of words that are not telling alone."""
+    """Telling words, then telling stems of the other words, then telling pairs of the rest."""
     sizes = dict(examples.groupBy("label").count().collect())
+    nothing = np.empty(0, np.uint64)
+    vocabulary = Vocabulary(nothing, nothing, nothing)
     if len(sizes) < 2:
-        return Vocabulary(np.empty(0, np.uint64), np.empty(0, np.uint64))
-    word_sets = _exploded(examples, lambda texts: _words(texts).distinct())
-    telling_words = _telling(word_sets, sizes, WORD_EVIDENCE, limit)
-
-    def other_pairs(texts: pa.Array) -> Ragged:
-        words = _words(texts)
-        plain = Ragged(find_in(telling_words, words.values) == 0, words.offsets)
+        return vocabulary
+    for kind in ("words", "stems", "pairs"):
+        uses = _exploded(examples, partial(_without_symbol, vocabulary, kind))
+        evidence = PAIR_EVIDENCE if kind == "pairs" else WORD_EVIDENCE
+        vocabulary = replace(vocabulary, **{kind: _telling(uses, sizes, evidence, limit)})
+    return vocabulary
+
+
+def _without_symbol(vocabulary: Vocabulary, kind: str, texts: pa.Array) -> Ragged:
+    """Each text's distinct words, stems or pairs, taken from words that have no symbol yet."""
+    words, stems = _words_and_stems(texts)
+    plain = Ragged(vocabulary.symbols(words, stems).values == 0, words.offsets)
+    if kind == "pairs":
         return hash_ngrams(words, 2).where(plain.values & plain.lag(1)).distinct()
-
-    pair_sets = _exploded(examples, other_pairs)
-    return Vocabulary(telling_words, _telling(pair_sets, sizes, PAIR_EVIDENCE, limit))
+    return (words if kind == "words" else stems).where(plain.values).distinct()
 
 
 def _telling(uses: DataFrame, sizes: dict[int, int], evidence: float, limit: int) -> np.ndarray:

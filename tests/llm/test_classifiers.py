@@ -158,6 +158,24 @@ def test_toxic_words_and_phrases_are_learned_but_not_the_wording_of_copies(spark
     by_id(kept, ODD_ROWS + rows[2:])
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
+    # The insults are made up for the test: each form of the word occurs in only one example.
+    random = Random(3)
+    vocabulary = random_words(random, 300)
+
+    def text(word):
+        return " ".join([*random.choices(vocabulary, k=30), word])
+
+    texts = [text(f"grobn{ending}") for ending in random_words(random, 30)]
+    texts += [text(random.choice(["grob", "grobe", "grown"])) for _ in range(60)]
+    texts += [text("") for _ in range(140)]
+    labels = spark.range(len(texts)).selectExpr("id doc_id", "int(id < 30) toxic")
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), labels)
+    rows = list(enumerate(map(text, ["Grobnästig", "grobn", "grob n", "grobes", "agrobn"])))
+    found = by_id(score_toxicity(documents(spark, rows), model), rows)
+    assert {number for number, row in found.items() if row["score"] >= 0.3} == {0, 1}
+
+
 def test_models_without_examples_give_neutral_results(spark):
     nothing = documents(spark, []).withColumn("lang", F.lit("x"))
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

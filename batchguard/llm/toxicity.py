@@ -3,7 +3,8 @@
 A few words in a hundred make a text toxic. Over a full vocabulary, chance differences in the
 language and topic of the examples would outweigh them. So the two models tell apart only the words
 and word pairs whose use differs clearly between the classes, and share one symbol for the rest.
-The forms of a word that are each too rare to tell are counted together, under their stem.
+The forms of a word that are each too rare to tell are counted together, under their stem. Several
+forms in one text each add to the evidence, so that a few examples of a language can be enough.
 """
 
 from dataclasses import dataclass, replace
@@ -29,13 +30,15 @@ from batchguard.llm.text_arrays import (
 from batchguard.operators.joins import lookup_table
 from batchguard.runtime import materialize_as_table
 
-# The G statistic that a word or stem needs, and the higher one for the far more numerous pairs.
-WORD_EVIDENCE = 15.0
-PAIR_EVIDENCE = 30.0
-# How many times more often the texts of one class must hold an expression than the other's.
+# The G statistic that an expression needs. It is higher for stems, whose uses in one text depend on
+# one another, and for the far more numerous pairs.
+EVIDENCE = {"words": 15.0, "stems": 22.0, "pairs": 30.0}
+# How many times more often the texts of one class must use an expression than the other's.
 MIN_RATE_RATIO = 3.0
 # A stem is the start of a word, which takes no knowledge of its language.
 STEM_LETTERS = 5
+# A text vouches for a stem once for each of its forms, but no more often than this.
+FORMS_PER_TEXT = 8
 COPY_MARKS = 3
 
 
@@ -182,24 +185,35 @@ def _choose_vocabulary(examples: DataFrame, limit: int) -> Vocabulary:
     vocabulary = Vocabulary(nothing, nothing, nothing)
     if len(sizes) < 2:
         return vocabulary
-    for kind in ("words", "stems", "pairs"):
+    for kind, evidence in EVIDENCE.items():
         uses = _exploded(examples, partial(_without_symbol, vocabulary, kind))
-        evidence = PAIR_EVIDENCE if kind == "pairs" else WORD_EVIDENCE
-        vocabulary = replace(vocabulary, **{kind: _telling(uses, sizes, evidence, limit)})
+        per_text = FORMS_PER_TEXT if kind == "stems" else 1
+        possible = {label: size * per_text for label, size in sizes.items()}
+        vocabulary = replace(vocabulary, **{kind: _telling(uses, possible, evidence, limit)})
     return vocabulary
 
 
 def _without_symbol(vocabulary: Vocabulary, kind: str, texts: pa.Array) -> Ragged:
-    """Each text's distinct words, stems or pairs, taken from words that have no symbol yet."""
+    """Each text's uses of words, stems or pairs, taken from words that have no symbol yet."""
     words, stems = _words_and_stems(texts)
     plain = Ragged(vocabulary.symbols(words, stems).values == 0, words.offsets)
     if kind == "pairs":
         return hash_ngrams(words, 2).where(plain.values & plain.lag(1)).distinct()
-    return (words if kind == "words" else stems).where(plain.values).distinct()
+    if kind == "stems":
+        return _once_per_form(stems.where(plain.values), words.where(plain.values))
+    return words.where(plain.values).distinct()
+
+
+def _once_per_form(stems: Ragged, words: Ragged) -> Ragged:
+    """The stems of each text's distinct words, none more often than ``FORMS_PER_TEXT``."""
+    order = np.lexsort((words.values, words.owners))
+    is_new = Ragged(words.values[order], words.offsets).run_starts()
+    uses = Ragged(stems.values[order], stems.offsets).where(is_new).sorted()
+    return uses.where(uses.values != uses.lag(FORMS_PER_TEXT))
 
 
 def _telling(uses: DataFrame, sizes: dict[int, int], evidence: float, limit: int) -> np.ndarray:
-    """The keys that occur in clearly different shares of the two classes' texts."""
+    """The keys that take clearly different shares of the ``sizes`` uses open to each class."""
     counts = uses.groupBy("key").agg(F.count("*").alias("n"), F.sum("label").alias("n_toxic"))
     holders = {0: F.col("n") - F.col("n_toxic"), 1: F.col("n_toxic")}
     overall = F.col("n") / sum(sizes.values())

@@ -176,6 +176,25 @@ def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
     assert {number for number, row in found.items() if row["score"] >= 0.3} == {0, 1}
 
 
+def test_two_examples_teach_a_stem_by_its_forms_but_not_by_repeating_one_word(spark):
+    # The insults are made up for the test: a common one, and a rare one in several forms.
+    random = Random(4)
+    vocabulary = random_words(random, 300)
+
+    def text(words):
+        return " ".join(f"{word} {' '.join(random.choices(vocabulary, k=20))}" for word in words)
+
+    texts = [text(["grobnak"] * 3) for _ in range(26)]
+    texts += [text(f"zwulk{ending}" for ending in random_words(random, 4)) for _ in range(2)]
+    texts += [text(["grobnak", "turnip"] * 10) for _ in range(2)]
+    texts += [text([""] * 3) for _ in range(270)]
+    labels = spark.range(len(texts)).selectExpr("id doc_id", "int(id < 30) toxic")
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), labels)
+    rows = [(n, text([word] * 3)) for n, word in enumerate(["grobnak", "zwulkig", "turnip"])]
+    found = by_id(score_toxicity(documents(spark, rows), model), rows)
+    assert {number for number, row in found.items() if row["score"] >= 0.3} == {0, 1}
+
+
 def test_models_without_examples_give_neutral_results(spark):
     nothing = documents(spark, []).withColumn("lang", F.lit("x"))
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

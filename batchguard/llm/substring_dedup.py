@@ -3,6 +3,9 @@
 A gear hash rolls over the bytes of each text, and a chunk ends wherever it is larger than all
 hashes nearby. A cut thus depends only on the few dozen bytes around it: the same passage is cut
 alike wherever it stands, and an insertion changes only the chunks that it touches.
+
+Chunks alone cannot reveal every passage: text of a short period has no cuts, and short words may
+span too few. Just there, overlapping windows of the text are compared as well.
 """
 
 import re
@@ -15,13 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchguard.llm.documents import document_key
-from batchguard.llm.text_arrays import Ragged, map_texts, mix, readable, utf8_bytes
+from batchguard.llm.text_arrays import Ragged, characters, map_texts, mix, readable, utf8_bytes
 from batchguard.operators.joins import lookup_table
 from batchguard.runtime import materialize_as_table
 
 # The hash has 16 bits and moves one bit per byte, so it forgets a byte after 16 more.
 GEAR_WINDOW = 16
 _GEAR = mix(np.arange(256, dtype=np.uint64)).astype(np.uint16)
+# A repeat of so many words is always found, however few characters or cuts it has.
+PASSAGE_WORDS = 50
+# A long stretch without cuts has a window per character, so they are merged some at a time.
+_WINDOWS_AT_ONCE = 2**16
+# Keeps the digest of a window apart from that of a chunk with the same bytes.
+_WINDOW_SEED = 1
 # How far a removed span shrinks at most to leave no half word behind.
 _LONGEST_WORD = 24
 _SPACE = re.compile(r"\s")
@@ -33,17 +42,20 @@ def remove_repeated_passages(docs: DataFrame, min_chars: int = 140, radius: int
 
     Before means under a smaller ``doc_id`` or earlier in the same text. Rows without an id come
     last, and rows with the same id remove nothing from one another. Chunks hold about twice
-    ``radius`` bytes, and about one chunk at either end of a passage goes unnoticed. The defaults
-    so catch passages of fifty words and leave short shared lines alone.
+    ``radius`` bytes, and about one chunk at either end of a passage goes unnoticed.
+
+    A repeated passage of ``PASSAGE_WORDS`` words, split at white space, is found even without such
+    a run, and so are ``min_chars`` repeated characters within a stretch that has no cuts. The
+    defaults leave short shared lines alone.
 
     Returns per row ``doc_id``, the remaining ``text`` (empty for null), ``removed_spans`` in
     characters with exclusive ends, ``n_removed_chars``, and ``n_shared_chars``: those in
-    such runs that other rows have too, also in the row where they stay. A stretch that only repeats
-    a few bytes over and over has no cuts, and so matches just an equal one.
+    such passages that other rows have too, also in the row where they stay. The first stretch that
+    repeats a few words over and over keeps its beginning; a single word is no repeat of itself.
     """
     if min_chars < 1 or radius < 4:
         raise ValueError("min_chars must be positive and radius at least 4")
-    passages = lookup_table(_repeated_passages(_chunks(docs, radius), min_chars))
+    passages = lookup_table(_repeated_passages(_pieces(docs, min_chars, radius), min_chars))
     rows = docs.select(document_key(), "doc_id", "text").join(passages, "doc_key", "left")
     fields = "text string, removed_spans array<struct<start: int, end: int>>, n_removed_chars long"
     cut = F.arrow_udf(_cut_out, fields)(readable("text"), "removable")
@@ -72,8 +84,8 @@ def chunk_bounds(content: Ragged, radius: int) -> np.ndarray:
     return bounds[np.diff(bounds, prepend=-1) > 0]
 
 
-def _chunks(docs: DataFrame, radius: int) -> DataFrame:
-    """One row per chunk: its digest, its place, and whether its text had it before."""
+def _pieces(docs: DataFrame, min_chars: int, radius: int) -> DataFrame:
+    """One row per chunk or window: its digest, its place, and whether its text had it before."""
 
     def describe(texts: pa.Array) -> dict:
         content = utf8_bytes(texts)
@@ -86,43 +98,126 @@ def _chunks(docs: DataFrame, radius: int) -> DataFrame:
         owners = chunks.owners
         again = np.ones(len(digests), bool)
         again[np.unique(mix(chunks.values) + owners.view(np.uint64), return_index=True)[1]] = False
+        of_chunks = owners, chunks.values.view(np.int64), places[:-1], places[1:], again
+        of_windows = _windows(texts, places, min_chars, radius)
+        owners, digests, starts, ends, again = map(np.concatenate, zip(of_chunks, of_windows))
         columns = {
-            "digest": chunks.values,
-            "start": (places[:-1] - places[chunks.offsets[owners]]).astype(np.int32),
-            "length": np.diff(places).astype(np.int32),
+            "digest": digests,
+            "start": (starts - places[chunks.offsets[owners]]).astype(np.int32),
+            "length": (ends - starts).astype(np.int32),
             "again": again,
+            "is_window": np.arange(len(owners)) >= len(chunks.values),
         }
-        return {name: Ragged(values, chunks.offsets).to_arrow() for name, values in columns.items()}
+        order = np.argsort(owners, kind="stable")
+        offsets = np.searchsorted(owners[order], np.arange(len(texts) + 1))
+        return {name: Ragged(values[order], offsets).to_arrow() for name, values in columns.items()}
+
+    fields = (
+        "digest array<long>, start array<int>, length array<int>, again array<boolean>, "
+        "is_window array<boolean>"
+    )
+    described = docs.select(document_key(), map_texts("text", describe, fields).alias("pieces"))
+    stored = materialize_as_table(described.select("doc_key", "pieces.*"))
+    return stored.select("doc_key", F.inline(F.arrays_zip(*stored.columns[1:])))
+
+
+def _windows(texts: pa.Array, cuts: np.ndarray, min_chars: int, radius: int) -> list[np.ndarray]:
+    """The owners, digests, starts and ends of windows, and whether their text had them before.
+
+    Places count characters through all the texts. Equal windows that overlap come as one.
+    """
+    chars, joined = characters(texts, padding=0), "".join(texts.to_pylist())
+    spaces = Ragged(np.strings.isspace(chars.values), chars.offsets)
+    edges = np.append(np.flatnonzero(spaces.run_starts()), len(joined))
+    words = np.flatnonzero(~spaces.values[edges[:-1]])
+    spans = _window_spans(edges[words], edges[words + 1], cuts, min_chars, radius)
+    blocks = []
+    for block in np.array_split(spans, spans.shape[1] // _WINDOWS_AT_ONCE + 1, axis=1):
+        owners = np.searchsorted(chars.offsets, block[0], "right") - 1
+        in_one_text = block[1] <= chars.offsets[owners + 1]
+        starts, ends = block[:, in_one_text]
+        contents = (joined[a:b].encode() for a, b in zip(starts.tolist(), ends.tolist()))
+        digests = np.array([xxhash.xxh3_64_intdigest(c, _WINDOW_SEED) for c in contents], np.uint64)
+        windows = owners[in_one_text], digests.view(np.int64), starts, ends, ends - starts
+        blocks.append(_merge_equal_windows(np.stack(windows))[0])
+    (owners, digests, starts, ends, widths), again = _merge_equal_windows(np.hstack(blocks))
+    # Beyond the word that ends its first window, a stretch of equal windows repeats itself.
+    rests = edges[np.searchsorted(edges, starts + widths)]
+    repeats = ~again & (ends - rests >= widths)
+    whole, rest = (owners, digests, starts, ends, again), (owners, digests, rests, ends, repeats)
+    return [np.concatenate([first, second[repeats]]) for first, second in zip(whole, rest)]
+
 
-    fields = "digest array<long>, start array<int>, length array<int>, again array<boolean>"
-    chunked = docs.select(document_key(), map_texts("text", describe, fields).alias("chunks"))
-    stored = materialize_as_table(chunked.select("doc_key", "chunks.*"))
-    return stored.select("doc_key", F.inline(F.arrays_zip("digest", "start", "length", "again")))
+def _window_spans(
+    word_starts: np.ndarray, word_ends: np.ndarray, cuts: np.ndarray, min_chars: int, radius: int
+) -> np.ndarray:
+    """A row of starts and one of ends: the passages whose repeat the chunks might not reveal."""
+    ends = word_ends[PASSAGE_WORDS - 1 :]
+    starts = word_starts[: len(ends)]
+    # Only cuts this far inside a passage are the same in all surroundings.
+    first = cuts.take(np.searchsorted(cuts, starts + radius + GEAR_WINDOW, "right"), mode="clip")
+    last = cuts.take(np.searchsorted(cuts, ends - radius) - 1, mode="clip")
+    too_short = last - first < min_chars
+    spans = [np.stack([starts[too_short], ends[too_short]])]
+    for chunk in np.flatnonzero(np.diff(cuts) >= min_chars):
+        spans.append(np.arange(cuts[chunk], cuts[chunk + 1] - min_chars + 1) + [[0], [min_chars]])
+    return np.hstack(spans)
 
 
-def _repeated_passages(chunks: DataFrame, min_chars: int) -> DataFrame:
+def _merge_equal_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join the equal windows of a text where they overlap; also mark all but the first of them."""
+    windows = windows[:, np.lexsort(windows[2::-1])]
+    owners, digests, starts, ends, _ = windows
+    again = (np.diff(owners, prepend=-1) == 0) & (digests == np.roll(digests, 1))
+    opens = ~again | (starts > np.roll(ends, 1))
+    ends[opens] = ends[np.roll(opens, -1)]
+    return windows[:, opens], again[opens]
+
+
+def _repeated_passages(pieces: DataFrame, min_chars: int) -> DataFrame:
     rank = F.coalesce("doc_key.doc_id", F.lit(_LAST_RANK))
     uses = F.count("*").alias("n_uses"), F.count_if(~F.col("again")).alias("n_texts")
-    digests = chunks.groupBy("digest").agg(F.min(rank).alias("first_rank"), *uses)
+    digests = pieces.groupBy("digest").agg(F.min(rank).alias("first_rank"), *uses)
     # Against a stored table, Spark can split the join for a chunk that very many texts have.
     repeated = materialize_as_table(digests.where("n_uses > 1"))
     seen_before = F.col("again") | (rank > F.col("first_rank"))
     n_chars = F.aggregate(
-        _long_runs(F.col("n_texts") > 1, min_chars),
+        _passages(F.col("n_texts") > 1, min_chars),
         F.lit(0).cast("long"),
         lambda total, run: total + run["end"] - run["start"],
     )
     return (
-        chunks.join(repeated, "digest")
+        pieces.join(repeated, "digest")
         .groupBy("doc_key")
         .agg(
-            _long_runs(seen_before, min_chars).alias("removable"),
+            _passages(seen_before, min_chars).alias("removable"),
             n_chars.alias("n_shared_chars"),
         )
         .where("n_shared_chars > 0 OR size(removable) > 0")
     )
 
 
+def _passages(chosen: Column, min_chars: int) -> Column:
+    """Aggregate one text's chosen windows and long runs of chosen chunks into disjoint spans."""
+    window = _span(F.col("start"), F.col("start") + F.col("length"))
+    spans = F.concat(
+        _long_runs(chosen & ~F.col("is_window"), min_chars),
+        F.collect_set(F.when(chosen & F.col("is_window"), window)),
+    )
+    # With starts and ends sorted apart, a gap lies wherever an end comes before the next start.
+    ends = F.array_prepend(F.sort_array(spans["end"]), -1)
+    gaps = F.filter(
+        F.zip_with(ends, F.sort_array(spans["start"]), _span),
+        lambda gap: gap["end"].isNull() | (gap["start"] < gap["end"]),
+    )
+    between = F.zip_with(F.array_prepend(gaps["end"], -1), gaps["start"], _span)
+    return F.filter(between, lambda span: span["start"] < span["end"])
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
 def _long_runs(chosen: Column, min_chars: int) -> Column:
     """Aggregate the chosen chunks of one text into runs: one starts where no chunk ends."""
     starts = F.collect_set(F.when(chosen, F.col("start")))
@@ -130,7 +225,7 @@ def _long_runs(chosen: Column, min_chars: int) -> Column:
     runs = F.zip_with(
         F.sort_array(F.array_except(starts, ends)),
         F.sort_array(F.array_except(ends, starts)),
-        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+        _span,
     )
     return F.filter(runs, lambda run: run["end"] - run["start"] >= min_chars)
 

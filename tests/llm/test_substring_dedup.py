@@ -1,7 +1,8 @@
 """Content-defined chunks, and the removal of planted passages."""
 
-from collections import Counter
-from itertools import groupby, pairwise
+import re
+from collections import Counter, defaultdict
+from itertools import accumulate, groupby, pairwise
 from random import Random
 
 import pyarrow as pa
@@ -25,6 +26,37 @@ def chunks_of(*texts):
     return [content.values[a:b].tobytes().decode() for a, b in pairwise(chunk_bounds(content, 16))]
 
 
+def fifty_word_spans(text):
+    words = list(re.finditer(r"\S+", text))
+    return [(first.start(), last.end()) for first, last in zip(words, words[49:])]
+
+
+def windows_of(text):
+    """Where each passage starts that is compared as a whole."""
+    cuts = [0, *accumulate(map(len, chunks_of(text)))]
+    spans = {(start, start + 140) for a, b in pairwise(cuts) for start in range(a, b - 139)}
+    for start, end in fifty_word_spans(text):
+        inner = [cut for cut in cuts if start + 32 < cut < end - 16]
+        if not inner or inner[-1] - inner[0] < 140:
+            spans.add((start, end))
+    starts = defaultdict(list)
+    for start, end in sorted(spans):
+        starts[text[start:end]].append(start)
+    return starts
+
+
+def own_repeats(text, starts, width):
+    end = starts[0] + width
+    rest = re.compile(r"(?<=\s)\S|(?<=\S)\s|\Z").search(text, end).start()
+    for start in starts:
+        if start <= end:
+            end = start + width
+        else:
+            yield start, start + width
+    if end - rest >= width:
+        yield rest, end
+
+
 def test_chunks_make_up_the_text_whatever_else_is_in_the_batch():
     texts = [prose(1, 200), "", "short", "".join(Random(1).choices("é漢😀字a ", k=2000))]
     texts += [prose(2, 30)[:n] for n in range(100)]
@@ -44,18 +76,31 @@ def test_the_query_removes_what_a_pass_over_the_chunks_in_order_would(spark, tin
     rows = sorted(stored_rows(spark, tiny_dir))
     found = by_id(queries.substring_dedup(spark, tiny_dir), rows)
     uses, seen = Counter(chunk for _, text in rows for chunk in set(chunks_of(text))), Counter()
+    holders = defaultdict(list)
+    for number, text in rows:
+        for window in windows_of(text):
+            holders[window].append(number)
 
     def was_seen(chunk):
         seen[chunk] += 1
         return seen[chunk] > 1
 
-    def long_runs(text, chosen):
-        runs = ("".join(run) for hit, run in groupby(chunks_of(text), chosen) if hit)
-        return [run for run in runs if len(run) >= 140]
+    def long_runs(text, chosen, windows):
+        runs = ((hit, len("".join(run))) for hit, run in groupby(chunks_of(text), chosen))
+        marks = [mark for hit, n in runs for mark in ("x" if hit and n >= 140 else ".") * n]
+        for start, end in windows:
+            marks[start:end] = "x" * (end - start)
+        return [text[run.start() : run.end()] for run in re.finditer("x+", "".join(marks))]
 
     for number, text in rows:
-        row, runs = found[number], long_runs(text, was_seen)
-        assert row["n_shared_chars"] == len("".join(long_runs(text, lambda c: uses[c] > 1)))
+        shared, earlier = [], []
+        for window, starts in windows_of(text).items():
+            spans = [(start, start + len(window)) for start in starts]
+            is_first = holders[window][0] == number
+            shared += spans if len(holders[window]) > 1 else []
+            earlier += own_repeats(text, starts, len(window)) if is_first else spans
+        row, runs = found[number], long_runs(text, was_seen, earlier)
+        assert row["n_shared_chars"] == len("".join(long_runs(text, lambda c: uses[c] > 1, shared)))
         assert row["n_removed_chars"] == len(text) - len(row["text"])
         for span, run in reversed(list(zip(row["removed_spans"], runs, strict=True))):
             removed = text[span["start"] : span["end"]]
@@ -79,6 +124,40 @@ def test_a_planted_passage_stays_once_and_a_short_line_everywhere(spark):
         assert found[number]["text"].endswith(line)
 
 
+def test_every_passage_of_fifty_words_from_an_earlier_document_is_cut(spark, small_dir):
+    rows = sorted(stored_rows(spark, small_dir))
+    found, first, missed = by_id(queries.substring_dedup(spark, small_dir), rows), {}, []
+    for number, text in rows:
+        spans = found[number]["removed_spans"]
+        for start, end in fifty_word_spans(text):
+            if first.setdefault(text[start:end], number) < number:
+                missed.append(not any(s["start"] < end and start < s["end"] for s in spans))
+    assert missed and sum(missed) == 0
+
+
+def test_text_of_a_short_period_is_removed_in_any_surroundings(spark):
+    # Repetitive junk, made up for the test.
+    units = ["the ", "x ", "buy it now\n", "é 漢 ", "abcd", "哈嘿呵", "0123456789abcde "]
+    rows = [
+        (n, f"{prose(n, 20 + n)} {units[n % 7] * (150 - n)} {prose(100 + n, 20)}")
+        for n in range(28)
+    ]
+    found = by_id(remove_repeated_passages(documents(spark, rows)), rows)
+    for number, _ in rows:
+        text, unit = found[number]["text"], units[number % 7]
+        assert text.startswith(prose(number, 20 + number))
+        assert text.endswith(prose(100 + number, 20))
+        assert (unit * 8 in text) == (number < 7)
+        assert found[number]["n_shared_chars"] >= 110 * len(unit)
+
+
+def test_a_word_repeated_over_and_over_keeps_its_beginning(spark):
+    rows = [(1, "the " * 50_000), (2, "no " * 60)]
+    found = by_id(remove_repeated_passages(documents(spark, rows)), rows)
+    assert [found[n]["text"] for n in (1, 2)] == ["the " * 35, "no " * 60]
+    assert found[1]["n_shared_chars"] == found[2]["n_shared_chars"] == 0
+
+
 def test_odd_rows_have_defined_results(spark):
     twice = f"{prose(20, 80)} 😀 {prose(20, 80)}"
     rows = [(20, LONG_TEXT), (21, twice), (22, prose(12, 60))]

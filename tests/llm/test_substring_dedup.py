@@ -1,11 +1,13 @@
 """Content-defined chunks, and the removal of planted passages."""
 
 import re
+import string
 from collections import Counter, defaultdict
 from itertools import accumulate, groupby, pairwise
 from random import Random
 
 import pyarrow as pa
+import pytest
 
 from batchguard.llm import queries
 from batchguard.llm.substring_dedup import chunk_bounds, remove_repeated_passages
@@ -158,6 +160,26 @@ def test_a_word_repeated_over_and_over_keeps_its_beginning(spark):
     assert found[1]["n_shared_chars"] == found[2]["n_shared_chars"] == 0
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "lengths"),
+    [(string.ascii_lowercase, (2, 4)), (string.digits, (1, 3)), ("abcdefghé漢😀", (1, 1))],
+)
+def test_a_passage_of_short_words_stays_once(spark, alphabet, lengths):
+    random, rows = Random(1), []
+    for n in range(0, 300, 3):
+        words = ["".join(random.choices(alphabet, k=random.randint(*lengths))) for _ in range(102)]
+        shared, own = " ".join(words[:51]), " ".join(words[51:])
+        rows += [(m, f"{prose(m, 20)} {shared} {prose(1000 + m, 20)}") for m in (n, n + 1)]
+        rows.append((n + 2, f"{own} {prose(n + 2, 20)} | {own}"))
+    found = by_id(remove_repeated_passages(documents(spark, rows)), rows)
+    assert [len(found[number]["removed_spans"]) for number, _ in rows] == [0, 1, 1] * 100
+    for number, _ in rows[1::3]:
+        assert found[number]["text"].startswith(prose(number, 20))
+        assert found[number]["text"].endswith(prose(1000 + number, 20))
+    for number, text in rows[2::3]:
+        assert found[number]["removed_spans"][0]["start"] > text.index("|")
+
+
 def test_odd_rows_have_defined_results(spark):
     twice = f"{prose(20, 80)} 😀 {prose(20, 80)}"
     rows = [(20, LONG_TEXT), (21, twice), (22, prose(12, 60))]

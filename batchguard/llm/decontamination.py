@@ -10,6 +10,8 @@ that it is long enough to hold, and only with hashes small enough to be in their
 Candidates are then verified on the shingles' words.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +33,9 @@ def find_leaks(
 ) -> DataFrame:
     """``doc_id``, ``item_id`` and the exact ``containment`` of every item in every document.
 
-    ``items`` has ``item_id`` and ``text``. Words are runs of letters and digits, in lower case. A
-    text with fewer words than a shingle is one shingle, so such an item matches only a document of
-    just those words. A null text or one without words matches nothing. Repeated rows count once.
+    ``items`` has ``item_id`` and ``text``. Words are runs of letters and digits, in lower case. An
+    item with fewer words than a shingle is one shingle, and matches every document that has those
+    words in a row. A null text or one without words matches nothing. Repeated rows count once.
     """
     leaks = _leaks(docs, items, threshold, shingle_words)
     return leaks.select("doc_key.doc_id", "item_id", "containment")
@@ -78,8 +80,15 @@ def _leaks(docs: DataFrame, items: DataFrame, threshold: float, width: int) -> D
         raise ValueError("threshold must be in (0, 1] and a shingle needs at least one word")
     texts = docs.select(document_key(), "text")
     item_shingles = _item_shingles(items, threshold, width)
-    candidates = materialize_as_table(_search(texts, _signatures(item_shingles, threshold), width))
-    return _verify(texts, candidates, item_shingles, width)
+    widths = _widths(item_shingles) or [width]
+    candidates = materialize_as_table(_search(texts, _signatures(item_shingles, threshold), widths))
+    return _verify(texts, candidates, item_shingles, widths)
+
+
+def _widths(item_shingles: DataFrame) -> list[int]:
+    """The numbers of words that the items' shingles have: a short item needs one of its own."""
+    widths = item_shingles.select(F.size(F.split("shingle", " "))).distinct()
+    return sorted(width for (width,) in widths.collect())
 
 
 def _shingles(texts: DataFrame, key: str, width: int) -> DataFrame:
@@ -100,6 +109,10 @@ def _shingles(texts: DataFrame, key: str, width: int) -> DataFrame:
     )
 
 
+def _document_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
+    return reduce(DataFrame.union, (_shingles(texts, "doc_key", width) for width in widths))
+
+
 def _item_shingles(items: DataFrame, threshold: float, width: int) -> DataFrame:
     """The distinct shingles of each item, with its ``size`` and how many of them are ``needed``."""
     item_key = F.struct("item_id", F.xxhash64("text").alias("version")).alias("item_key")
@@ -129,7 +142,7 @@ def _signatures(item_shingles: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _search(texts: DataFrame, signatures: DataFrame, width: int) -> DataFrame:
+def _search(texts: DataFrame, signatures: DataFrame, widths: list[int]) -> DataFrame:
     """The pairs of a document and an item whose signature it matches often enough."""
     # Sizes grow geometrically, so there are fewer than a hundred partitions.
     partitions = signatures.groupBy("partition").agg(F.min("needed"), F.max("hash")).collect()
@@ -137,7 +150,7 @@ def _search(texts: DataFrame, signatures: DataFrame, width: int) -> DataFrame:
     for _, shortest, ceiling in sorted(partitions):
         may_match |= (F.col("length") >= shortest) & (F.col("hash") <= ceiling)
     return (
-        _shingles(texts, "doc_key", width)
+        _document_shingles(texts, widths)
         .where(may_match)
         .join(signatures, "hash")
         .groupBy("doc_key", "item_key", "matches")
@@ -148,12 +161,12 @@ def _search(texts: DataFrame, signatures: DataFrame, width: int) -> DataFrame:
 
 
 def _verify(
-    texts: DataFrame, candidates: DataFrame, item_shingles: DataFrame, width: int
+    texts: DataFrame, candidates: DataFrame, item_shingles: DataFrame, widths: list[int]
 ) -> DataFrame:
     """Count shared shingles exactly. A document is read once, however many items it matched."""
     suspects = texts.join(lookup_table(candidates.select("doc_key").distinct()), "doc_key")
     present = (
-        _shingles(suspects, "doc_key", width)
+        _document_shingles(suspects, widths)
         .join(lookup_table(item_shingles.select("hash").distinct()), "hash")
         .select("doc_key", "shingle")
         .distinct()

@@ -13,12 +13,18 @@ WITH texts AS (
     UNION ALL SELECT true, item_id, text FROM benchmark
 ), split AS (
     SELECT is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{N}\p{M}]+') AS words FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM split WHERE is_item AND len(words) > 0
 ), shingles AS (
     SELECT DISTINCT is_item, id, unnest(list_transform(
-        generate_series(1, greatest(len(words) - 4, 1)),
-        lambda i: concat_ws(' ', words[i], words[i + 1], words[i + 2], words[i + 3], words[i + 4])
+        generate_series(1, len(words) - width + 1),
+        lambda i: concat_ws(
+            ' ', words[i], if(width > 1, words[i + 1], NULL), if(width > 2, words[i + 2], NULL),
+            if(width > 3, words[i + 3], NULL), if(width > 4, words[i + 4], NULL)
+        )
     )) AS shingle
-    FROM split WHERE len(words) > 0
+    FROM split, widths
+    WHERE len(words) >= width AND (NOT is_item OR width = least(len(words), 5))
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size
     FROM shingles WHERE is_item

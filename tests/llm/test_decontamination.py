@@ -2,13 +2,15 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from batchguard.llm import queries
-from batchguard.llm.decontamination import find_leaks, flag_contaminated
+from batchguard.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from batchguard.llm.queries_sql import CONTAMINATED_DOCUMENTS
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, by_id, documents, odd_documents, prose
+from tests.tables import copy_tables
 
 
 def shingles(text):
@@ -43,13 +45,29 @@ def test_no_partial_leak_of_any_size_is_lost(spark, monkeypatch, threshold, broa
     assert sorted(leaks.collect()) == sorted(row for row in shares if row[2] >= threshold)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark, tiny_dir, tmp_path):
+    texts = {n: " ".join(f"w{n}{i}" for i in range(n)) for n in range(1, 7)}
+    frames = ["{}", f"{{}}. {prose(1, 30)}", f"{prose(2, 30)} {{}}", f"a ({{}}) {prose(3, 30)}"]
+    leaked = [(10 * n + k, f.format(texts[n].upper())) for n in texts for k, f in enumerate(frames)]
+    clean = [(1, "w10s"), (2, "w21 w20"), (3, "w30 w31 and w32 again"), (4, "w40 w41 w42")]
+    docs, items = documents(spark, leaked + clean), documents(spark, texts.items(), "item_id")
+    assert sorted(find_leaks(docs, items).collect()) == [(n, n // 10, 1) for n, _ in leaked]
+    assert sorted(drop_contaminated(docs, items).collect()) == clean
+    folder = copy_tables(tiny_dir, tmp_path, "FROM {0} LIMIT 0")
+    pq.write_table(docs.toArrow(), f"{folder}/documents.parquet")
+    pq.write_table(items.toArrow(), f"{folder}/benchmark.parquet")
+    expected = run_sql(CONTAMINATED_DOCUMENTS, folder)
+    assert_same_rows(queries.decontamination(spark, folder), expected)
+
+
 def test_odd_documents_and_items_have_defined_flags(spark):
     ending = ", ".join(LONG_TEXT.upper().split()[-12:])
     items = [(1, None), (2, ""), (3, "?!"), (4, "One."), (6, ending), (5, ending), (5, ending)]
     items += [(None, prose(9, 20))]
     flags = flag_contaminated(odd_documents(spark), documents(spark, items, "item_id"))
     found = {n: tuple(row.values())[1:] for n, row in by_id(flags, ODD_ROWS).items()}
-    leaks = {5: (True, 1, 4, 1), 7: (True, 2, 5, 1), 9: (True, 1, None, 1)}
+    assert "one" in LONG_TEXT.split()
+    leaks = {5: (True, 1, 4, 1), 7: (True, 3, 4, 1), 9: (True, 1, None, 1)}
     assert found == dict.fromkeys(found, (False, 0, None, 0)) | leaks
 
 

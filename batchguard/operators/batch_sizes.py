@@ -53,30 +53,37 @@ def by_batch_size(
         if marker in rows.columns:
             return work(rows, are_small)
     columns = full_key(rows, keys)
-    parts = {True: rows} if has_small_batches(rows, keys) else _split_by_size(rows, columns)
+    if has_small_batches(rows, keys):
+        parts, n_small = {True: rows}, 0
+    else:
+        parts, n_small = _split_by_size(rows, columns)
     results = []
     for are_small, part in parts.items():
         if are_small and STRETCH not in rows.columns:
-            part = partition_for_work(part, *columns)
+            part = partition_for_work(part, *columns, n_rows=n_small)
         marker = _MARKERS[are_small]
         results.append(work(part.withColumn(marker, F.lit(True)), are_small).drop(marker, STRETCH))
     return reduce(DataFrame.unionByName, results)
 
 
-def _split_by_size(rows: DataFrame, keys: list[str]) -> dict[bool, DataFrame]:
+def _split_by_size(rows: DataFrame, keys: list[str]) -> tuple[dict[bool, DataFrame], int]:
+    """The rows by whether their batch is small, and at most how many are in small ones."""
     batch = f"xxhash64({', '.join(keys)})"
     sizes = rows.groupBy(F.expr(batch).alias("_hashed")).count()
     largest = dict(sizes.orderBy(F.desc("count")).limit(MAX_LISTED_BATCHES).collect())
     fair_share = sum(largest.values()) // task_slots(rows.sparkSession)
     limit = min(SMALL_BATCH_ROWS, max(fair_share // 2, NEGLIGIBLE_ROWS))
     large = [f"{hashed}L" for hashed, size in largest.items() if size > limit]
+    n_rows = rows.count() if len(largest) == MAX_LISTED_BATCHES else sum(largest.values())
+    n_small = n_rows - sum(size for size in largest.values() if size > limit)
     if not large:
-        return {True: rows}
+        return {True: rows}, n_small
     if len(large) == MAX_LISTED_BATCHES:
         stored = materialize(sizes.where(F.col("count") > limit).select("_hashed"))
         table, matches = broadcast_if_small(stored, stored.count()), F.expr(f"{batch} = _hashed")
-        return {True: rows.join(table, matches, "anti"), False: rows.join(table, matches, "semi")}
+        parts = {True: rows.join(table, matches, "anti"), False: rows.join(table, matches, "semi")}
+        return parts, n_small
     if len(large) == len(largest):
-        return {False: rows}
+        return {False: rows}, n_small
     is_large = F.expr(f"{batch} IN ({', '.join(large)})")
-    return {True: rows.where(~is_large), False: rows.where(is_large)}
+    return {True: rows.where(~is_large), False: rows.where(is_large)}, n_small

@@ -5,11 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchguard.operators.batch_sizes import SMALL_BATCH_ROWS, by_batch_size, full_key
+from batchguard.operators.batch_sizes import by_batch_size, full_key
 from batchguard.operators.joins import broadcast_if_few_bytes
-from batchguard.runtime import materialize, task_slots
+from batchguard.runtime import materialize, partition_for_work, task_slots, tasks_for
 
 MAX_SLICES = 32_768
+# Slices reach their tasks by a hash, so it takes several per task to even the tasks out.
+SLICES_PER_TASK = 8
 
 BATCH, DRAW, SLICE, BEFORE = "_batch", "_draw", "_slice", "_before"
 
@@ -40,16 +42,20 @@ def _rank_in_slices(drawn: DataFrame, key: str, facts: Mapping[str, Column]) ->
     # A struct key lets the batch with a null key join like any other.
     keyed = drawn.withColumn(BATCH, F.struct(*full_key(drawn, [key])))
     batches = keyed.groupBy(BATCH).agg(*(fact.alias(name) for name, fact in facts.items()))
-    n_slices = F.ceil(F.col("n_rows") / SMALL_BATCH_ROWS) + 4 * task_slots(drawn.sparkSession)
-    sized = keyed.join(broadcast_if_few_bytes(materialize(batches)), BATCH)
+    spark, stored = drawn.sparkSession, materialize(batches)
+    n_rows = stored.agg(F.sum("n_rows")).first()[0] or 1
+    all_slices = SLICES_PER_TASK * max(task_slots(spark), tasks_for(spark, n_rows))
+    n_slices = F.ceil(F.col("n_rows") / n_rows * all_slices)
+    sized = keyed.join(broadcast_if_few_bytes(stored), BATCH)
     sliced = sized.withColumn(SLICE, F.floor(F.col(DRAW) * F.least(n_slices, F.lit(MAX_SLICES))))
     earlier = Window.partitionBy(BATCH).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.zeroifnull(F.sum("count").over(earlier)).alias(BEFORE)
     offsets = sliced.groupBy(BATCH, SLICE).count().select(BATCH, SLICE, rows_before)
     in_order = Window.partitionBy(BATCH, SLICE).orderBy(DRAW, "row_id")
     return (
-        sliced.withColumn("draw_rank", F.row_number().over(in_order))
-        .join(offsets, [BATCH, SLICE])
+        partition_for_work(sliced, BATCH, SLICE, n_rows=n_rows)
+        .withColumn("draw_rank", F.row_number().over(in_order))
+        .join(broadcast_if_few_bytes(materialize(offsets)), [BATCH, SLICE])
         .withColumn("draw_rank", F.col("draw_rank") + F.col(BEFORE))
         .drop(BATCH, SLICE, BEFORE)
     )

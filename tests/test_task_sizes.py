@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchguard import runtime
+from batchguard.functions.draws import uniform
 from batchguard.operators.batching import batch_at_sizes
+from batchguard.operators.shuffling import rank_by_draw
 
 N_ROWS, ROWS_PER_TASK = 6_000, 150
 
@@ -26,3 +28,14 @@ def test_the_copies_for_all_batch_sizes_fit_their_tasks(spark, row_id):
     cuts = batch_at_sizes(spark.range(N_ROWS).selectExpr(f"{row_id} AS row_id"), [2, 5, 10])
     assert cuts.count() == 3 * N_ROWS
     assert most_in_a_task(cuts) <= ROWS_PER_TASK
+
+
+@pytest.mark.usefixtures("large_batches")
+@pytest.mark.parametrize("day_size", [20, 1_000])
+def test_days_of_any_size_are_ranked_in_tasks_of_bounded_size(spark, day_size):
+    rows = spark.range(N_ROWS).selectExpr("id AS row_id", f"id DIV {day_size} AS day")
+    draw = uniform(1, F.col("row_id"))
+    ranked = runtime.materialize(rank_by_draw(rows, "day", draw, {}))
+    ranks = [row.draw_rank for row in ranked.orderBy("day", draw).collect()]
+    assert ranks == [place % day_size + 1 for place in range(N_ROWS)]
+    assert most_in_a_task(ranked) <= 3 * ROWS_PER_TASK

@@ -167,7 +167,7 @@ class _Recipe:
         return materialize(profiles)
 
     def profile_deliveries(self, delivered: DataFrame) -> DataFrame:
-        return self.feed.profile_deliveries(delivered, self.exact_distinct)
+        return materialize(self.feed.profile_deliveries(delivered, self.exact_distinct))
 
     def train(
         self, past_rows: DataFrame, history: DataFrame, model_dir: str, settings: ForestSettings

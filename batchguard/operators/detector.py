@@ -71,7 +71,9 @@ class Detector:
         that of an ordinary point. So a positive one pushes towards an alarm.
         """
         features, walker = self.forest.features, self.forest.walker
-        judged = self.flag(walker.explain(walker.score(assemble_features(rows, features))))
+        # In one stage, each walk would keep a Python worker with its own copy of the forest.
+        scored = materialize(walker.score(assemble_features(rows, features)))
+        judged = self.flag(walker.explain(scored))
         place = F.col("place")
         return (
             judged.select("*", F.posexplode("features").alias("place", "raw_value"))

@@ -128,13 +128,15 @@ def _total_credits(
 ) -> np.ndarray:
     """Each move credits the feature that caused it with the path length that it saves."""
     credits = np.zeros(points.shape)
-    rows, at = np.broadcast_arrays(np.arange(len(points))[:, None], roots)
-    for _ in range(routes.height):
-        feature = routes.feature[at]
-        child = routes.right_child[at] - (points[rows, feature] < routes.cut[at])
-        saved = (routes.path_length[at] - routes.path_length[child]) * counts[at]
-        np.add.at(credits, (rows, feature), saved)
-        at = child
+    n_runs = 1 + len(points) * len(roots) // trees.WALKS_PER_RUN
+    for run in np.array_split(np.arange(len(points)), n_runs):
+        rows, at = np.broadcast_arrays(run[:, None], roots)
+        for _ in range(routes.height):
+            feature = routes.feature[at]
+            child = routes.right_child[at] - (points[rows, feature] < routes.cut[at])
+            saved = (routes.path_length[at] - routes.path_length[child]) * counts[at]
+            np.add.at(credits, (rows, feature), saved)
+            at = child
     return credits
 
 

@@ -14,6 +14,7 @@ from batchguard.sources.feeds import RETAIL
 from batchguard.sources.tables import read_table
 from tests import brute_force
 from tests.compare import as_matrix, assert_same_rows, records
+from tests.plans import plan_text
 
 
 @pytest.fixture(scope="module")
@@ -166,3 +167,8 @@ def test_released_rows_move_once_across_a_stop_and_are_not_held_again(
     assert_same_rows(gated.select(delivered.columns), delivered.distinct())
     routes = set(gated.join(refreshed, "delivery_id").select("status", "destination").collect())
     assert routes - {("accepted", "accepted")} == {("released", "accepted"), ("held", "quarantine")}
+
+
+@pytest.mark.parametrize("job", [deliveries.explain_deliveries, deliveries.validate_deliveries])
+def test_a_task_that_walks_the_forest_needs_one_python_worker(delivered, model_dir, job):
+    assert plan_text(job(delivered, RETAIL, model_dir)).count("ArrowEvalPython") == 1

@@ -44,10 +44,11 @@ def grow_forest(
     candidates = _sample_candidates(sized, id_column, slot_column or id_column, settings, by)
     tree, in_sample = [*by, "tree_id"], F.col("rank") < F.col("sample_size")
     tree_key = F.col("tree_hash").bitwiseXOR(F.col("sample_hash"))
-    if settings.sample_size(longest_history) <= MAX_ROWS_PER_TASK:
+    largest_sample = settings.sample_size(longest_history)
+    if largest_sample <= MAX_ROWS_PER_TASK:
         whole_tree = Window.partitionBy(*tree)
         members = (
-            partition_for_work(candidates, *tree)
+            partition_for_work(candidates, *tree, n_rows=largest_sample * settings.num_trees)
             .withColumn("rank", F.row_number().over(whole_tree.orderBy("draw")) - 1)
             .where(in_sample)
             .withColumn("sample_hash", F.bit_xor("member_hash").over(whole_tree))

@@ -94,10 +94,11 @@ def refresh_model(spark: SparkSession, data_dir: str) -> DataFrame:
     As a feed drifts, an old model holds back good data. The last two columns count the delivery's
     rows in the published table and in the quarantine once the releases are done.
     """
-    model_dir, out_dir = _retail_model(spark, data_dir), scratch_folder(spark, "gate")
+    model_dir, out_dir = scratch_folder(spark, "model"), scratch_folder(spark, "gate")
     past, delivered = (read_as_stored(spark, data_dir, t) for t in (RETAIL.table, "incoming_lines"))
+    known = deliveries.train_model(past, RETAIL, model_dir)
     deliveries.gate_deliveries(delivered, RETAIL, model_dir, out_dir)
-    verdicts = deliveries.refresh_model(past, RETAIL, model_dir, out_dir)
+    verdicts = deliveries.refresh_model(past, RETAIL, model_dir, out_dir, past_profiles=known)
     is_held = F.col("destination") == deliveries.QUARANTINE
     counts = F.count_if(~is_held).alias("n_published"), F.count_if(is_held).alias("n_quarantined")
     stored = deliveries.read_gated(spark, out_dir).groupBy("delivery_id").agg(*counts)

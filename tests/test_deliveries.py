@@ -1,6 +1,7 @@
 """Validating and gating deliveries with a stored model."""
 
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -172,3 +173,10 @@ def test_released_rows_move_once_across_a_stop_and_are_not_held_again(
 @pytest.mark.parametrize("job", [deliveries.explain_deliveries, deliveries.validate_deliveries])
 def test_a_task_that_walks_the_forest_needs_one_python_worker(delivered, model_dir, job):
     assert plan_text(job(delivered, RETAIL, model_dir)).count("ArrowEvalPython") == 1
+
+
+def test_training_and_refreshing_profile_the_past_once(spark, tiny_dir, monkeypatch):
+    profile = Mock(wraps=deliveries.profile_batches)
+    monkeypatch.setattr(deliveries, "profile_batches", profile)
+    assert not detection.refresh_model(spark, tiny_dir).isEmpty()
+    assert profile.call_count == 1

@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from batchguard import runtime
 from batchguard.functions.draws import uniform
-from batchguard.operators.batching import batch_at_sizes
+from batchguard.operators import damage_effects
+from batchguard.operators.batching import assign_batches, batch_at_sizes, batch_for_profiling
+from batchguard.operators.profiling import profile_batches
 from batchguard.operators.shuffling import rank_by_draw
+from batchguard.plans import backtests
+from tests.compare import assert_same_rows
 
 N_ROWS, ROWS_PER_TASK = 6_000, 150
 
@@ -39,3 +43,29 @@ def test_days_of_any_size_are_ranked_in_tasks_of_bounded_size(spark, day_size):
     ranks = [row.draw_rank for row in ranked.orderBy("day", draw).collect()]
     assert ranks == [place % day_size + 1 for place in range(N_ROWS)]
     assert most_in_a_task(ranked) <= 3 * ROWS_PER_TASK
+
+
+@DENSE_AND_SCATTERED_IDS
+def test_fixed_size_batches_are_profiled_in_tasks_of_bounded_size(spark, row_id):
+    rows = spark.range(N_ROWS).selectExpr(f"{row_id} AS row_id", "double(id % 13) AS level")
+    profiles = profile_batches(batch_for_profiling(rows, 5), ["level"])
+    assert most_in_a_task(profiles, "n_rows") <= 2 * ROWS_PER_TASK
+    assert_same_rows(profiles, profile_batches(assign_batches(rows, batch_size=5), ["level"]))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        backtests.backtest_retail,
+    ],
+)
+def test_experiments_profile_in_as_many_tasks_as_their_rows_need(
+    spark, tiny_dir, monkeypatch, query
+):
+    def check_and_stop(rows):
+        assert rows.count() / rows.rdd.getNumPartitions() <= ROWS_PER_TASK
+        raise InterruptedError
+
+    monkeypatch.setattr(damage_effects, "with_task_start", check_and_stop)
+    with pytest.raises(InterruptedError):
+        query(spark, tiny_dir)

@@ -62,6 +62,7 @@ def test_fixed_size_batches_are_profiled_in_tasks_of_bounded_size(spark, row_id)
         backtests.backtest_compressor,
         backtests.backtest_household,
         backtests.backtest_roc_curve,
+        backtests.tune_experiment,
     ],
 )
 def test_experiments_profile_in_as_many_tasks_as_their_rows_need(

@@ -23,7 +23,7 @@ def store_batches(
 ) -> DataFrame:
     """Store a feed's rows with their ``batch_id`` as ``<out_dir>/<dataset>``; list its batches."""
     feed = feed_named(dataset)
-    batched = feed.load_batches(spark, data_dir, batch_size, max_batches).drop("row_position")
+    batched = feed.load_batches(spark, data_dir, batch_size, max_batches, with_position=False)
     stored = store_table(batched, f"{out_dir}/{feed.name}")
     return list_batches(stored).select(F.lit(feed.name).alias("dataset"), "*")
 

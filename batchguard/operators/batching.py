@@ -18,6 +18,7 @@ from batchguard.operators.batch_sizes import (
 )
 from batchguard.operators.ordering import (
     number_and_count,
+    number_coarsely,
     number_in_stretches,
     running_max,
     stretch_length,
@@ -32,16 +33,23 @@ def assign_batches(
     batch_size: int = 100,
     per: Sequence[str] = (),
     max_batches: int | None = None,
+    with_position: bool = True,
 ) -> DataFrame:
     """Add ``row_position`` and ``batch_id``, both from 0; only the last batch may be short.
 
     ``order_by`` must be unique. With ``per``, each group is cut into batches of its own, and null
     is a group like any other. ``max_batches`` keeps only that many leading batches.
+    Without ``with_position``, cutting a whole table by one integer key sorts only that key.
     """
     check_batch_size(batch_size)
     limit = None if max_batches is None else max_batches * batch_size
-    numbered, n_rows = number_and_count(rows, order_by, "row_position", per, limit)
-    return numbered.select("*", batch_of(F.col("row_position"), batch_size, n_rows))
+    key, *further_keys = order_by
+    if with_position or per or limit is not None or further_keys or not isinstance(key, str):
+        numbered, n_rows = number_and_count(rows, order_by, "row_position", per, limit)
+    else:
+        numbered, n_rows = number_coarsely(rows, key, "row_position", batch_size)
+    batched = numbered.select("*", batch_of(F.col("row_position"), batch_size, n_rows))
+    return batched if with_position else batched.drop("row_position")
 
 
 def batch_for_profiling(rows: DataFrame, batch_size: int = 100, copies: int = 1) -> DataFrame:

@@ -22,8 +22,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType
 
+from batchguard.functions.arithmetic import quotient
 from batchguard.functions.cells import named
-from batchguard.runtime import task_slots, tasks_for
+from batchguard.operators.joins import MAX_BROADCAST_NARROW_ROWS
+from batchguard.runtime import materialize, task_slots, tasks_for
 
 MIN_ROWS_PER_RANGE = 4_000
 TARGET_ROWS_PER_RANGE = 2_000_000
@@ -144,6 +146,42 @@ def number_in_stretches(
     return placed.withColumn(name, F.col(stretch).cast("long") * n_rows + place), keys.n_rows
 
 
+def number_coarsely(rows: DataFrame, key: str, name: str, multiple: int) -> tuple[DataFrame, int]:
+    """Like ``number_and_count`` by one key, but with every number rounded down to a ``multiple``.
+
+    Only the keys are sorted, to find those at the multiples. Each row then looks up its key among
+    these and stays where it is, unless they are too many to broadcast or do not tell rows apart.
+    """
+    number, this_id = F.col(name), F.col("id")
+    rounded = number - number % multiple
+    blocks = _id_blocks(rows, [key])
+    if blocks:
+        numbered = _number_by_blocks(rows, key, blocks, name, limit=None)
+        return numbered.withColumn(name, rounded), _rows_in(blocks)
+    keys = _Ranges(rows.select(named(key).alias("id")), ["id"], ())
+    is_narrow = isinstance(rows.schema[key].dataType, IntegralType)
+    if is_narrow and keys.n_rows <= MAX_BROADCAST_NARROW_ROWS * multiple:
+        numbered = keys.accumulate({name: running_sum(F.lit(1)), "_before": running_max(this_id)})
+        is_mark, is_tied = number % multiple == 0, this_id.isNull() | (this_id == F.col("_before"))
+        marks = materialize(
+            _search_range(numbered.withColumn(KEY, this_id), keys.boundaries)
+            .groupBy(RANGE)
+            .agg(
+                quotient(F.min(number) + (multiple - 1), multiple).alias("_n_earlier"),
+                F.sort_array(F.collect_list(F.when(is_mark, this_id))).alias("_marks"),
+                F.bool_or(is_mark & is_tied).alias("_has_ties"),
+            )
+        )
+        most, has_ties = marks.agg(F.max(F.size("_marks")), F.bool_or("_has_ties")).first()
+        if most and not has_ties:
+            ranged = _search_range(rows.withColumn(KEY, named(key)), keys.boundaries)
+            found = _search_marks(ranged.join(F.broadcast(marks), RANGE, "left"), most)
+            marked = (F.col("_n_earlier") + F.col("_n_reached") - 1) * multiple
+            helpers = KEY, "_n_reached", *marks.columns
+            return found.withColumn(name, marked).drop(*helpers), keys.n_rows
+    return number_rows(rows, [key], name).withColumn(name, rounded), keys.n_rows
+
+
 def stretch_length(n_rows: int, n_stretches: int, multiple: int) -> int:
     """The lowest multiple of rows that leaves no more stretches than asked for, or than ranges."""
     return max(1, math.ceil(n_rows / min(n_stretches, MAX_RANGES) / multiple)) * multiple
@@ -215,9 +253,9 @@ class _Ranges:
         sort_key = self.groups + self.order
         keyed = rows.withColumn(KEY, _struct(sort_key) if len(sort_key) > 1 else sort_key[0])
         self.n_rows = rows.count()
-        boundaries = _sample_boundaries(keyed.select(KEY), self.n_rows)
-        self.count = len(boundaries) + 1
-        self.rows = _search_range(keyed, boundaries).drop(KEY)
+        self.boundaries = _sample_boundaries(keyed.select(KEY), self.n_rows)
+        self.count = len(self.boundaries) + 1
+        self.rows = _search_range(keyed, self.boundaries).drop(KEY)
 
     def accumulate(
         self, aggregates: Mapping[str, Running], skip: Column | None = None
@@ -295,6 +333,15 @@ def _search_range(keyed: DataFrame, boundaries: list) -> DataFrame:
     return keyed
 
 
+def _search_marks(keyed: DataFrame, most: int) -> DataFrame:
+    """Add ``_n_reached``: how many of the ascending ``_marks`` the key reaches, found likewise."""
+    keyed, n_reached = keyed.withColumn("_n_reached", F.lit(0)), F.col("_n_reached")
+    for bit in reversed(range(most.bit_length())):
+        reached = F.get("_marks", n_reached + (2**bit - 1)) <= F.col(KEY)
+        keyed = keyed.withColumn("_n_reached", n_reached + F.when(reached, 2**bit).otherwise(0))
+    return keyed
+
+
 def _earlier_rows(partition: Sequence[str | Column], order: Sequence[str | Column]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

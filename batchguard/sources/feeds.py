@@ -112,11 +112,14 @@ class Feed:
         data_dir: str,
         batch_size: int = 100,
         max_batches: int | None = None,
+        with_position: bool = True,
     ) -> DataFrame:
         """The shaped rows of the feed's table, cut into batches in arrival order."""
         raw = read_table(spark, data_dir, self.table)
-        batched = assign_batches(raw, batch_size=batch_size, max_batches=max_batches)
-        return self.shape(batched, "row_id", "row_position", "batch_id")
+        batched = assign_batches(
+            raw, batch_size=batch_size, max_batches=max_batches, with_position=with_position
+        )
+        return self.shape(batched, "row_id", *batched.drop(*raw.columns).columns)
 
     def load_for_profiling(
         self,

@@ -136,3 +136,18 @@ def test_an_empty_table_has_no_batches(rows):
 def test_a_batch_size_must_be_positive(rows):
     with pytest.raises(ValueError, match="batch_size"):
         assign_batches(rows, batch_size=0)
+
+
+@pytest.mark.parametrize("batch_size", [1, 7, 150])
+def test_batches_without_positions_shuffle_only_the_ids(rows, batch_size):
+    batched = assign_batches(rows, batch_size=batch_size, with_position=False)
+    assert shuffles_of(batched, "product") == 0
+    batch_ids = [position // batch_size for position in range(400)]
+    assert sorted(batched.collect()) == list(zip(ROW_IDS, GROUPS, batch_ids))
+
+
+@pytest.mark.parametrize("row_id", ["id DIV 3 * 10", "if(id < 9, NULL, id * 10)"])
+def test_batches_without_positions_keep_their_size_among_equal_ids(spark, row_id):
+    table = spark.range(70).selectExpr(f"{row_id} AS row_id")
+    batched = assign_batches(table, batch_size=7, with_position=False)
+    assert Counter(row.batch_id for row in batched.collect()) == dict.fromkeys(range(10), 7)

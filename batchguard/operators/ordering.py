@@ -210,32 +210,40 @@ def _id_blocks(rows: DataFrame, order_by: Sequence[str | Column]) -> list[_Block
 def _number_by_blocks(
     rows: DataFrame, key: str, blocks: list[_Block], name: str, limit: int | None
 ) -> DataFrame:
+    spark = rows.sparkSession
     first_numbers = [0, *accumulate(block.n_rows for block in blocks[:-1])]
     unwanted = [b for b, at in zip(blocks, first_numbers) if limit is not None and at >= limit]
     if unwanted:
         rows = rows.where(named(key) < unwanted[0].first_id)
+    broken_before = [0, *accumulate(0 if b.is_unbroken else b.n_rows for b in blocks)]
     starts = pa.table(
         {
             "_block": [block.first_id >> BLOCK_BITS for block in blocks],
             "_first_id": [block.first_id for block in blocks],
             "_first_number": first_numbers,
+            "_broken_before": broken_before[:-1],
         }
     )
 
-    def number(are_unbroken: bool, place: Column) -> DataFrame:
+    def in_blocks(are_unbroken: bool) -> DataFrame:
         chosen = starts.filter([block.is_unbroken == are_unbroken for block in blocks])
-        block_starts = F.broadcast(rows.sparkSession.createDataFrame(chosen))
-        return (
-            rows.join(block_starts, _block_of(key) == F.col("_block"))
-            .withColumn(name, place + F.col("_first_number"))
-            .drop(*starts.column_names)
-        )
+        block_starts = F.broadcast(spark.createDataFrame(chosen))
+        return rows.join(block_starts, _block_of(key) == F.col("_block"))
+
+    def number(part: DataFrame, place: Column) -> DataFrame:
+        return part.withColumn(name, place + F.col("_first_number")).drop(*starts.column_names)
 
-    by_addition = number(True, named(key) - F.col("_first_id"))
+    by_addition = number(in_blocks(True), named(key) - F.col("_first_id"))
     if all(block.is_unbroken for block in blocks):
         return by_addition
-    rank = F.row_number().over(Window.partitionBy("_block").orderBy(named(key)))
-    return by_addition.union(number(False, rank - 1))
+    n_tasks = tasks_for(spark, broken_before[len(blocks) - len(unwanted)])
+    if n_tasks <= 1:
+        rank = F.row_number().over(Window.partitionBy("_block").orderBy(named(key)))
+        return by_addition.union(number(in_blocks(False), rank - 1))
+    # One missing id can break a block of millions of rows, so a block may span many ranges.
+    ranges = _Ranges(in_blocks(False), [key], (), min_ranges=n_tasks)
+    ranked = ranges.accumulate({name: running_sum(F.lit(1))})
+    return by_addition.union(number(ranked, F.col(name) - F.col("_broken_before")))
 
 
 def _block_of(key: str) -> Column:
@@ -246,14 +254,18 @@ class _Ranges:
     """Rows tagged with the range that their sort key falls into."""
 
     def __init__(
-        self, rows: DataFrame, order_by: Sequence[str | Column], partition_by: Sequence[str]
+        self,
+        rows: DataFrame,
+        order_by: Sequence[str | Column],
+        partition_by: Sequence[str],
+        min_ranges: int = 1,
     ) -> None:
         self.order = [named(key) if isinstance(key, str) else key for key in order_by]
         self.groups = [named(key) for key in partition_by]
         sort_key = self.groups + self.order
         keyed = rows.withColumn(KEY, _struct(sort_key) if len(sort_key) > 1 else sort_key[0])
         self.n_rows = rows.count()
-        self.boundaries = _sample_boundaries(keyed.select(KEY), self.n_rows)
+        self.boundaries = _sample_boundaries(keyed.select(KEY), self.n_rows, min_ranges)
         self.count = len(self.boundaries) + 1
         self.rows = _search_range(keyed, self.boundaries).drop(KEY)
 
@@ -307,10 +319,10 @@ class _Ranges:
         )
 
 
-def _sample_boundaries(keys: DataFrame, n_rows: int) -> list:
+def _sample_boundaries(keys: DataFrame, n_rows: int, min_ranges: int) -> list:
     """The ascending keys at which new ranges begin, fewer than ``MAX_RANGES``, as JSON values."""
     busy_cluster = min(task_slots(keys.sparkSession), n_rows // MIN_ROWS_PER_RANGE)
-    n_ranges = min(max(busy_cluster, n_rows // TARGET_ROWS_PER_RANGE), MAX_RANGES)
+    n_ranges = min(max(busy_cluster, n_rows // TARGET_ROWS_PER_RANGE, min_ranges), MAX_RANGES)
     if n_ranges < 2:
         return []
     n_samples = min(n_ranges * SAMPLES_PER_RANGE, MAX_SAMPLES, n_rows)

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from batchguard import runtime
 from batchguard.functions.draws import uniform
-from batchguard.operators import damage_effects
+from batchguard.operators import batch_sizes, damage_effects
 from batchguard.operators.batching import assign_batches, batch_at_sizes, batch_for_profiling
+from batchguard.operators.ordering import BLOCK_BITS, number_rows
 from batchguard.operators.profiling import profile_batches
 from batchguard.operators.shuffling import rank_by_draw
 from batchguard.plans import backtests
+from batchguard.sources.feeds import FEEDS
 from tests.compare import assert_same_rows
 
 N_ROWS, ROWS_PER_TASK = 6_000, 150
@@ -75,3 +77,44 @@ def test_experiments_profile_in_as_many_tasks_as_their_rows_need(
     monkeypatch.setattr(damage_effects, "with_task_start", check_and_stop)
     with pytest.raises(InterruptedError):
         query(spark, tiny_dir)
+
+
+def ids_in_blocks(*blocks):
+    """For each pair of a size and whether an id is missing, that many ids in a block of its own."""
+    return [
+        ((block - 2) << BLOCK_BITS) + place + (has_gap and place > 0)
+        for block, (size, has_gap) in enumerate(blocks)
+        for place in range(size)
+    ]
+
+
+@pytest.mark.parametrize("limit", [None, 4_000, 5_500, 11_500])
+def test_a_long_run_of_ids_with_a_gap_is_sorted_by_many_tasks(spark, limit):
+    ids = ids_in_blocks((5_000, False), (1_200, True), (5_000, False), (900, True), (3, True))
+    rows = spark.createDataFrame(list(zip(reversed(ids))), "row_id long")
+    numbered = runtime.materialize(number_rows(rows, ["row_id"], "position", limit=limit))
+    assert sorted(numbered.select("position", "row_id").collect()) == list(enumerate(ids[:limit]))
+    is_sorted = f"int(shiftright(row_id, {BLOCK_BITS}) NOT IN (-2, 0))"
+    assert most_in_a_task(numbered, is_sorted) <= 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize(
+    ("query", "dataset"),
+    [
+        (backtests.detection_by_error_kind, "retail"),
+    ],
+)
+def test_experiments_number_a_feed_with_a_missing_id_in_small_tasks(
+    spark, tmp_path, monkeypatch, query, dataset
+):
+    def check_and_stop(rows, *_, n_rows):
+        assert rows.count() == n_rows == N_ROWS
+        assert most_in_a_task(rows, "int(row_position >= 4800)") <= 2 * ROWS_PER_TASK
+        raise InterruptedError
+
+    ids = ids_in_blocks((4_800, False), (1_200, True))
+    table = spark.createDataFrame(list(zip(ids)), "row_id long")
+    table.write.parquet(f"{tmp_path}/{FEEDS[dataset].table}.parquet")
+    monkeypatch.setattr(batch_sizes, "partition_for_work", check_and_stop)
+    with pytest.raises(InterruptedError):
+        query(spark, str(tmp_path))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from batchguard import runtime
 from batchguard.functions.draws import uniform
+from batchguard.jobs.comparisons import compare_distinct_modes
 from batchguard.operators import batch_sizes, damage_effects
 from batchguard.operators.batching import assign_batches, batch_at_sizes, batch_for_profiling
 from batchguard.operators.ordering import BLOCK_BITS, number_rows
@@ -102,6 +103,7 @@ def test_a_long_run_of_ids_with_a_gap_is_sorted_by_many_tasks(spark, limit):
     ("query", "dataset"),
     [
         (backtests.detection_by_error_kind, "retail"),
+        (backtests.audit_estimated_verdicts, "retail"),
     ],
 )
 def test_experiments_number_a_feed_with_a_missing_id_in_small_tasks(
@@ -118,3 +120,13 @@ def test_experiments_number_a_feed_with_a_missing_id_in_small_tasks(
     monkeypatch.setattr(batch_sizes, "partition_for_work", check_and_stop)
     with pytest.raises(InterruptedError):
         query(spark, str(tmp_path))
+
+
+def test_estimated_and_exact_verdicts_are_joined_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 10)
+    readings = spark.range(320).selectExpr("id AS row_id", "double(id % 13) AS voltage")
+    readings.write.parquet(f"{tmp_path}/power_readings.parquet")
+    compared = compare_distinct_modes(spark, str(tmp_path), f"{tmp_path}/results", "household", 1)
+    stored = runtime.materialize(compared)
+    assert sorted(row.batch_id for row in stored.collect()) == list(range(320))
+    assert most_in_a_task(stored) <= 25

@@ -107,6 +107,7 @@ def test_a_long_run_of_ids_with_a_gap_is_sorted_by_many_tasks(spark, limit):
         (backtests.backtest_compressor, "compressor"),
         (backtests.backtest_household, "household"),
         (backtests.backtest_roc_curve, "household"),
+        (backtests.tune_experiment, "household"),
     ],
 )
 def test_experiments_number_a_feed_with_a_missing_id_in_small_tasks(

@@ -12,7 +12,7 @@ from batchguard.operators.batch_sizes import by_batch_size
 from batchguard.operators.batching import assign_batches, batch_for_profiling
 from batchguard.operators.profiling import feature_names, profile_batches
 from batchguard.settings import ErrorKind
-from batchguard.sources.tables import MEASURES, SIGNALS, read_table
+from batchguard.sources.tables import MEASURES, SIGNALS, read_in_small_splits
 
 NUMERIC_ERRORS = (ErrorKind.NULLS, ErrorKind.PLACEHOLDERS, ErrorKind.NOISE, ErrorKind.NUMERIC_SWAP)
 
@@ -104,7 +104,7 @@ class Feed:
 
     def load(self, spark: SparkSession, data_dir: str, *ids: str) -> DataFrame:
         """The shaped rows of the feed's table, with ``row_id`` and any further ``ids``."""
-        return self.shape(read_table(spark, data_dir, self.table), "row_id", *ids)
+        return self.shape(read_in_small_splits(spark, data_dir, self.table), "row_id", *ids)
 
     def load_batches(
         self,
@@ -115,7 +115,7 @@ class Feed:
         with_position: bool = True,
     ) -> DataFrame:
         """The shaped rows of the feed's table, cut into batches in arrival order."""
-        raw = read_table(spark, data_dir, self.table)
+        raw = read_in_small_splits(spark, data_dir, self.table)
         batched = assign_batches(
             raw, batch_size=batch_size, max_batches=max_batches, with_position=with_position
         )
@@ -131,7 +131,8 @@ class Feed:
         """Like ``load_batches``, but profiling the whole table then shuffles it only once."""
         if max_batches is not None:
             return self.load_batches(spark, data_dir, batch_size, max_batches)
-        return self.shape_for_profiling(read_table(spark, data_dir, self.table), batch_size)
+        raw = read_in_small_splits(spark, data_dir, self.table)
+        return self.shape_for_profiling(raw, batch_size)
 
 
 def first_copies(delivered: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from batchguard.operators.ordering import BLOCK_BITS, number_rows
 from batchguard.operators.profiling import profile_batches
 from batchguard.operators.shuffling import rank_by_draw
 from batchguard.plans import backtests
+from batchguard.sources import tables
 from batchguard.sources.feeds import FEEDS
 from tests.compare import assert_same_rows
 
@@ -134,3 +135,45 @@ def test_estimated_and_exact_verdicts_are_joined_in_small_tasks(spark, tmp_path,
     stored = runtime.materialize(compared)
     assert sorted(row.batch_id for row in stored.collect()) == list(range(320))
     assert most_in_a_task(stored) <= 25
+
+
+def store_in_small_files(spark, folder, monkeypatch):
+    """Store ids in files of 100 rows, each of which fills a split."""
+    spark.range(0, N_ROWS, 1, N_ROWS // 100).toDF("row_id").write.parquet(str(folder))
+    largest = max(file.stat().st_size for file in folder.glob("part-*"))
+    monkeypatch.setattr(tables, "MAX_SPLIT_BYTES", largest, raising=False)
+
+
+@pytest.mark.parametrize(
+    ("query", "dataset"),
+    [
+        (backtests.backtest_compressor, "compressor"),
+    ],
+)
+def test_experiments_read_a_large_feed_in_small_tasks(spark, tmp_path, monkeypatch, query, dataset):
+    def check_and_stop(rows, *_, n_rows):
+        assert rows.where("row_position = row_id").count() == n_rows == N_ROWS
+        assert most_in_a_task(rows) <= ROWS_PER_TASK
+        raise InterruptedError
+
+    store_in_small_files(spark, tmp_path / f"{FEEDS[dataset].table}.parquet", monkeypatch)
+    monkeypatch.setattr(batch_sizes, "partition_for_work", check_and_stop)
+    with pytest.raises(InterruptedError):
+        query(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("read", [tables.read_table, tables.read_as_stored])
+def test_small_splits_follow_the_callers_settings_and_keep_them(spark, tmp_path, monkeypatch, read):
+    folder, lenient = tmp_path / "power_readings.parquet", "spark.sql.files.ignoreCorruptFiles"
+    store_in_small_files(spark, folder, monkeypatch)
+    # Made up for the test: only the caller's setting lets a scan pass over this file.
+    (folder / "unreadable.parquet").write_text("not a table")
+    spark.conf.set(lenient, "true")
+    try:
+        settings = spark.conf.getAll
+        rows = tables.read_in_small_splits(spark, str(tmp_path), "power_readings", read)
+        assert rows.sparkSession is spark and spark.conf.getAll == settings
+        assert most_in_a_task(rows) <= ROWS_PER_TASK
+        assert_same_rows(rows, read(spark, str(tmp_path), "power_readings"))
+    finally:
+        spark.conf.unset(lenient)

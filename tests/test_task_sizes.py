@@ -12,8 +12,9 @@ from batchguard.operators.ordering import BLOCK_BITS, number_rows
 from batchguard.operators.profiling import profile_batches
 from batchguard.operators.shuffling import rank_by_draw
 from batchguard.plans import backtests
-from batchguard.sources import tables
+from batchguard.sources import folders, named_files, tables
 from batchguard.sources.feeds import FEEDS
+from batchguard.sources.results import write_run
 from tests.compare import assert_same_rows
 
 N_ROWS, ROWS_PER_TASK = 6_000, 150
@@ -148,6 +149,7 @@ def store_in_small_files(spark, folder, monkeypatch):
     ("query", "dataset"),
     [
         (backtests.backtest_compressor, "compressor"),
+        (backtests.backtest_household, "household"),
     ],
 )
 def test_experiments_read_a_large_feed_in_small_tasks(spark, tmp_path, monkeypatch, query, dataset):
@@ -177,3 +179,29 @@ def test_small_splits_follow_the_callers_settings_and_keep_them(spark, tmp_path,
         assert_same_rows(rows, read(spark, str(tmp_path), "power_readings"))
     finally:
         spark.conf.unset(lenient)
+
+
+def test_the_text_of_a_long_run_never_meets_in_one_task(spark, tmp_path, monkeypatch):
+    def measure_and_partition(pieces, *keys):
+        gathered.append(pieces.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0])
+        assert most_in_a_task(pieces) == 1
+        return runtime.partition_for_work(pieces, *keys)
+
+    gathered = []
+    monkeypatch.setattr(named_files, "LINES_PER_PIECE", 700)
+    monkeypatch.setattr(named_files, "partition_for_work", measure_and_partition)
+    cells = ("ground_truth", "predictions", "train_time", "test_time", "total_time", "batch_time")
+    steps = spark.range(N_ROWS).toDF("step").withColumns(dict.fromkeys(cells, F.col("step")))
+    write_run(steps.repartition(3), str(tmp_path), "household", 100)
+    (file,) = tmp_path.iterdir()
+    expected = [",".join([str(step)] * len(cells)) for step in range(N_ROWS)]
+    assert file.read_text().splitlines() == [",".join(cells), *expected]
+    assert 0 < sum(gathered) < file.stat().st_size / 20
+
+
+def test_a_working_folder_takes_only_itself_away_also_after_a_failure(spark, tmp_path):
+    (tmp_path / "_working-of-another-job").mkdir()
+    with pytest.raises(InterruptedError), folders.working_folder(spark, str(tmp_path)) as name:
+        (tmp_path / name / "piece").touch()
+        raise InterruptedError
+    assert [path.name for path in tmp_path.iterdir()] == ["_working-of-another-job"]

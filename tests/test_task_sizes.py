@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from batchguard import runtime
 from batchguard.functions.draws import uniform
 from batchguard.jobs.comparisons import compare_distinct_modes
-from batchguard.operators import batch_sizes, damage_effects
+from batchguard.operators import batch_sizes, damage_effects, evaluation
 from batchguard.operators.batching import assign_batches, batch_at_sizes, batch_for_profiling
 from batchguard.operators.ordering import BLOCK_BITS, number_rows
 from batchguard.operators.profiling import profile_batches
@@ -150,6 +150,7 @@ def store_in_small_files(spark, folder, monkeypatch):
     [
         (backtests.backtest_compressor, "compressor"),
         (backtests.backtest_household, "household"),
+        (backtests.backtest_roc_curve, "household"),
     ],
 )
 def test_experiments_read_a_large_feed_in_small_tasks(spark, tmp_path, monkeypatch, query, dataset):
@@ -205,3 +206,18 @@ def test_a_working_folder_takes_only_itself_away_also_after_a_failure(spark, tmp
         (tmp_path / name / "piece").touch()
         raise InterruptedError
     assert [path.name for path in tmp_path.iterdir()] == ["_working-of-another-job"]
+
+
+@pytest.mark.parametrize("n_tied", [1, N_ROWS // 2])
+def test_a_roc_curve_is_counted_in_tasks_of_bounded_size(spark, monkeypatch, n_tied):
+    def check_and_store(rows):
+        stored = runtime.materialize(rows)
+        assert most_in_a_task(stored) <= 2 * ROWS_PER_TASK
+        return stored
+
+    monkeypatch.setattr(evaluation, "materialize", check_and_store)
+    score = f"double(greatest(id, {n_tied - 1})) AS outlier_score"
+    steps = spark.range(N_ROWS).selectExpr(score, "int(id % 2) AS ground_truth")
+    curve = evaluation.roc_curve(steps).select("cutoff", "tp", "fp").collect()
+    above = [(at, (N_ROWS - at + 1) // 2, (N_ROWS - at) // 2) for at in range(n_tied, N_ROWS)]
+    assert sorted(curve) == [(n_tied - 1, N_ROWS // 2, N_ROWS // 2), *above]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from batchguard import runtime
 from batchguard.functions.draws import uniform
-from batchguard.jobs.comparisons import compare_distinct_modes
+from batchguard.jobs.comparisons import compare_distinct_modes, tune_experiment
 from batchguard.operators import batch_sizes, damage_effects, evaluation
 from batchguard.operators.batching import assign_batches, batch_at_sizes, batch_for_profiling
 from batchguard.operators.ordering import BLOCK_BITS, number_rows
@@ -151,6 +151,7 @@ def store_in_small_files(spark, folder, monkeypatch):
         (backtests.backtest_compressor, "compressor"),
         (backtests.backtest_household, "household"),
         (backtests.backtest_roc_curve, "household"),
+        (backtests.tune_experiment, "household"),
     ],
 )
 def test_experiments_read_a_large_feed_in_small_tasks(spark, tmp_path, monkeypatch, query, dataset):
@@ -221,3 +222,17 @@ def test_a_roc_curve_is_counted_in_tasks_of_bounded_size(spark, monkeypatch, n_t
     curve = evaluation.roc_curve(steps).select("cutoff", "tp", "fp").collect()
     above = [(at, (N_ROWS - at + 1) // 2, (N_ROWS - at) // 2) for at in range(n_tied, N_ROWS)]
     assert sorted(curve) == [(n_tied - 1, N_ROWS // 2, N_ROWS // 2), *above]
+
+
+def test_every_tuned_run_is_written_with_a_task_for_each_piece(spark, tmp_path, monkeypatch):
+    def check_and_partition(pieces, *keys):
+        assert most_in_a_task(pieces) == 1
+        return runtime.partition_for_work(pieces, *keys)
+
+    monkeypatch.setattr(named_files, "LINES_PER_PIECE", 7)
+    monkeypatch.setattr(named_files, "partition_for_work", check_and_partition)
+    readings = spark.range(50).selectExpr("id AS row_id", "double(id % 13) AS voltage")
+    readings.write.parquet(f"{tmp_path}/power_readings.parquet")
+    tune_experiment(spark, str(tmp_path), f"{tmp_path}/runs", "household", 1, warm_ups=(10, 30))
+    files = sorted(path for path in tmp_path.glob("runs/**/*") if path.is_file())
+    assert [len(file.read_text().splitlines()) for file in files] == [40, 20]

@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from batchguard.__main__ import main
-from batchguard.jobs import experiments
+from batchguard.jobs import comparisons, experiments
+from batchguard.operators.backtest import TIMINGS
 from batchguard.operators.batching import batch_spans
 from batchguard.operators.profiling import profile_batches
 from batchguard.plans import backtests, damage, profiles
@@ -128,6 +129,27 @@ def test_each_tuned_setting_changes_only_what_it_should(spark, small_dir):
         assert {step["is_best"] for step in steps} == {share == best}
 
 
+def test_a_tuned_run_and_its_file_equal_a_backtest_of_its_own(spark, tmp_path):
+    readings = spark.range(600).selectExpr("id AS row_id", "sin(id) AS voltage")
+    readings.write.parquet(f"{tmp_path}/power_readings.parquet")
+    data_dir, trials = str(tmp_path), [(10, 0.2, 0.3), (30, 0.7, 0.0)]
+    tuned = comparisons.tune_experiment(
+        spark, data_dir, f"{tmp_path}/tuned", "household", 10, None, *zip(*trials)
+    )
+    for trial in trials:
+        settings = ExperimentSettings(*trial)
+        alone = experiments.backtest_feed(
+            spark, data_dir, f"{tmp_path}/alone", "household", 10, settings=settings
+        ).drop("dataset", "batch_size", *TIMINGS)
+        chosen = [f"{name}={value}" for name, value in zip(comparisons.TUNED, trial)]
+        run = tuned.where(" AND ".join(chosen))
+        assert_same_rows(run.select(alone.columns), alone, tolerance=0)
+        stored = read_results(spark, str(tmp_path.joinpath("tuned", *chosen)))
+        cells = ["step", "ground_truth", "predictions"]
+        assert records(stored.select(cells), "step") == records(alone.select(cells), "step")
+        assert all(step.total_time > step.train_time > 0 for step in stored.collect())
+
+
 def test_estimated_verdicts_are_set_beside_exact_ones(spark, tiny_dir, retail_results, tmp_path):
     audit = records(backtests.audit_estimated_verdicts(spark, tiny_dir), "batch_id")
     shares = [f"{column}_approx_distinct_count" for column in RETAIL.columns]

@@ -1,12 +1,14 @@
 """More rows must make more tasks, not larger ones."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from batchguard import runtime
 from batchguard.functions.draws import uniform
 from batchguard.jobs.comparisons import compare_distinct_modes, tune_experiment
-from batchguard.operators import batch_sizes, damage_effects, evaluation
+from batchguard.operators import batch_sizes, damage_effects, evaluation, walk_forward
 from batchguard.operators.batching import assign_batches, batch_at_sizes, batch_for_profiling
 from batchguard.operators.ordering import BLOCK_BITS, number_rows
 from batchguard.operators.profiling import profile_batches
@@ -236,3 +238,14 @@ def test_every_tuned_run_is_written_with_a_task_for_each_piece(spark, tmp_path,
     tune_experiment(spark, str(tmp_path), f"{tmp_path}/runs", "household", 1, warm_ups=(10, 30))
     files = sorted(path for path in tmp_path.glob("runs/**/*") if path.is_file())
     assert [len(file.read_text().splitlines()) for file in files] == [40, 20]
+
+
+def test_tuned_runs_share_one_profiling_pass_and_one_forest_per_step(spark, tmp_path, monkeypatch):
+    damaging = Mock(wraps=damage_effects.corrupt_batches)
+    fitting = Mock(wraps=walk_forward._judge_in_blocks)
+    monkeypatch.setattr(damage_effects, "corrupt_batches", damaging)
+    monkeypatch.setattr(walk_forward, "_judge_in_blocks", fitting)
+    readings = spark.range(3_300).selectExpr("id AS row_id", "double(id % 13) AS voltage")
+    readings.write.parquet(f"{tmp_path}/power_readings.parquet")
+    assert backtests.tune_experiment(spark, str(tmp_path)).count() == 6 * (22 + 2)
+    assert (damaging.call_count, fitting.call_count) == (1, 1)

@@ -13,7 +13,7 @@ from batchguard.operators.backtest import TIMINGS
 from batchguard.operators.task_time import earliest_start, materialize_timed, with_task_start
 from batchguard.operators.walk_forward import judge_admitting_accepted, judge_in_order, judge_newest
 from batchguard.runtime import materialize
-from batchguard.settings import ForestSettings, HistoryWindow
+from batchguard.settings import Alternatives, ForestSettings, HistoryWindow
 from tests import brute_force
 from tests.compare import assert_same_rows, records
 
@@ -149,6 +149,26 @@ def test_histories_too_long_for_a_task_get_the_same_verdicts(vectors, monkeypatc
     assert on_cluster.where("isnull(prediction) != isnull(total_time)").isEmpty()
 
 
+@pytest.mark.parametrize("max_history", [60, 55])
+def test_alternatives_equal_the_verdicts_of_separate_walks(vectors, monkeypatch, max_history):
+    def walk(batches, contamination, alternatives=None):
+        settings = ForestSettings(num_trees=5, contamination=contamination)
+        judged = judge_in_order(batches, WINDOW, settings, 0, alternatives)
+        return records(judged.drop(*TIMINGS), "position")
+
+    copies = vectors.withColumn("tested_features", F.reverse("features"))
+    separate = walk(copies, 0.01), walk(vectors, 0.3)
+    monkeypatch.setattr(walk_forward, "MAX_HISTORY", max_history)
+    together = walk(copies, 0.01, Alternatives(["features"], [0.3, 0.01]))
+    for shared, copy, original in zip(together, *separate, strict=True):
+        others = {
+            "other_scores": [original["outlier_score"]],
+            "other_thresholds": [original["threshold"], copy["threshold"]],
+        }
+        assert not others.keys() & copy.keys()
+        assert shared == copy | (others if copy["position"] >= 11 else dict.fromkeys(others))
+
+
 @pytest.mark.parametrize("steps_per_run", [1, 7, 48])
 def test_a_step_is_charged_for_its_whole_forest(vectors, monkeypatch, steps_per_run):
     clock, grow = SimpleNamespace(now=0), trees.grow

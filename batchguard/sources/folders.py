summarize_runs: write summaries to a mount at less cost per file

Symptom: Writing one small CSV per run and per dataset took three quarters of the job's task time.
Evidence: For 3,633 runs, the two stages of Spark's partitioned CSV writer took 81 of 108 task seconds and 14 of 35 JVM CPU seconds; on a mount it adds a checksum file and a commit to every file.
Fix: On a mount, summaries go through the writer that already stores result files, with the same folders and bytes. HDFS and other stores keep Spark's writer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1474 -> 470 s, shuffle 0.39 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 86 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 7140 -> 1592 s, shuffle 2.31 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 494 -> 23 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1365 -> 485 s, shuffle 0.39 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 83 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -56,6 +56,12 @@ def folder_depth(spark: SparkSession, folder: str) -> int:
     return file_system.makeQualified(path).depth()
 
 
+def is_mounted(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder lies on a disk or a shared mount, and not in HDFS or another store."""
+    _, file_system = _locate(spark, folder)
+    return file_system.getUri().getScheme() == "file"
+
+
 def create_folder(spark: SparkSession, folder: str) -> str:
     """Make sure that a folder exists, and return its full address."""
     path, file_system = _locate(spark, folder)

@@ -4,6 +4,7 @@ These explain a verdict, and catch what a forest cannot see. They take one row p
 feature, with columns ``batch_id`` (from 0, without gaps), ``feature`` and ``raw_value``.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,9 +12,35 @@ from pyspark.sql import functions as F
 
 from batchguard.functions.arithmetic import quotient
 from batchguard.functions.features import NOTICEABLE_CHANGE, is_constant, min_max_scaled
-from batchguard.operators.ordering import running_max, running_min, with_preceding
+from batchguard.operators.batch_sizes import MAX_ROWS, STRETCH, declared_rows, full_key
+from batchguard.operators.ordering import running_max, running_min, stretch_length, with_preceding
+from batchguard.runtime import task_slots, tasks_for
 from batchguard.settings import HistoryWindow
 
+# Column metadata by which a stretch of profiles says how many batches are its own.
+_OWN_BATCHES = "own_batches"
+
+
+def gather_histories(profiles: DataFrame, history: HistoryWindow) -> DataFrame:
+    """Give each task a stretch of profiles, and copies of those in the history before it.
+
+    Once unpacked, their features meet that ``history`` without another shuffle. Profiles stay as
+    they are if their batches were not counted, or if a history is too long for one task.
+    """
+    spark, n_rows = profiles.sparkSession, declared_rows(profiles, ["batch_id"])
+    rows_per_profile = 2 * len(profiles.columns)
+    if not (n_rows and history.limit) or tasks_for(spark, history.limit * rows_per_profile) > 1:
+        return profiles
+    n_batches = math.ceil(n_rows / profiles.schema["batch_id"].metadata[MAX_ROWS])
+    n_tasks = max(task_slots(spark), tasks_for(spark, n_batches * rows_per_profile))
+    length = stretch_length(n_batches, n_tasks, history.limit)
+    own, last = (quotient(F.col("batch_id") + ahead, length) for ahead in (0, history.limit))
+    return (
+        profiles.withColumn(STRETCH, F.explode(F.sequence(own.cast("int"), last.cast("int"))))
+        .withMetadata(STRETCH, {_OWN_BATCHES: length})
+        .repartitionById(n_tasks, STRETCH)
+    )
+
 
 def with_history_bounds(values: DataFrame, history: HistoryWindow) -> DataFrame:
     """Add each feature's extremes ``lo`` and ``hi`` in the history of batches past the warm-up."""
@@ -70,7 +97,10 @@ def _with_sliding_bounds(values: DataFrame, length: int) -> DataFrame:
             "offset": F.col("batch_id") % length,
         }
     )
-    block = Window.partitionBy("block", "feature")
+    if STRETCH in values.columns:
+        n_blocks = values.schema[STRETCH].metadata[_OWN_BATCHES] // length
+        doubled = doubled.where(quotient(F.col("block"), n_blocks) == F.col(STRETCH))
+    block = Window.partitionBy("block", *full_key(values, ["feature"]))
     own_start = block.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
     lent_end = block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, 0)
 
@@ -80,4 +110,4 @@ def _with_sliding_bounds(values: DataFrame, length: int) -> DataFrame:
         return own.over(own_start), lent.over(lent_end)
 
     bounds = {"lo": F.least(*both_parts(F.min)), "hi": F.greatest(*both_parts(F.max))}
-    return doubled.withColumns(bounds).where(~is_lent).drop("is_lent", "block", "offset")
+    return doubled.withColumns(bounds).where(~is_lent).drop("is_lent", "block", "offset", STRETCH)

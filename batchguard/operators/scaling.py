@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchguard.functions.features import feature_at, feature_vector, is_constant, min_max_scaled
+from batchguard.operators.batch_sizes import full_key
 from batchguard.operators.joins import attach_facts
 
 
@@ -43,7 +44,8 @@ def one_row_per_feature(
     vectors: DataFrame, key: str, features: Sequence[str], **values: str
 ) -> DataFrame:
     """Unpack vectors into rows named by ``feature``; ``values`` maps new columns to vectors."""
+    keys = full_key(vectors, [key])
     arrays = (F.col(vector).alias(name) for name, vector in values.items())
-    named_arrays = vectors.select(key, *arrays, F.posexplode(F.lit(list(features))))
+    named_arrays = vectors.select(*keys, *arrays, F.posexplode(F.lit(list(features))))
     picked = (F.get(name, "pos").alias(name) for name in values)
-    return named_arrays.select(key, F.col("col").alias("feature"), *picked)
+    return named_arrays.select(*keys, F.col("col").alias("feature"), *picked)

@@ -54,8 +54,9 @@ def changed_constant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     The first null in a column is a typical case. It does not show in a score, since no tree has a
     cut on such a feature.
     """
-    values = _values(profiles.profile_compressor(spark, data_dir), COMPRESSOR)
-    return drift.changed_constants(values, HistoryWindow())
+    history = HistoryWindow()
+    gathered = drift.gather_histories(profiles.profile_compressor(spark, data_dir), history)
+    return drift.changed_constants(_values(gathered, COMPRESSOR), history)
 
 
 def out_of_range_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ Counting within a value takes built-in expressions either quadratic time or a sh
 trigram, so the counts come from sorting one Arrow batch at a time.
 """
 
+from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -67,6 +69,11 @@ def peculiarity_with_count(text: Column) -> Column:
     return F.arrow_udf(score_texts, SCORE_TYPE)(text)
 
 
+def peculiarity_scorer() -> Callable[[pa.Array], pa.Array]:
+    """``peculiarity`` as a function, for a task that already holds a column in Arrow arrays."""
+    return partial(_score_remembering, remembered={})
+
+
 def score_pooled(texts: pa.Array) -> pa.Array:
     """Each text's score against the trigram and bigram counts of all the texts together."""
     encoded = texts.dictionary_encode()

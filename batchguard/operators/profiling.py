@@ -6,18 +6,26 @@ Nulls, NaN and the infinities are missing values.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, StringType, StructType
 
 from batchguard.functions.cells import finite_sql, quoted
 from batchguard.functions.trigrams import highest_peculiarity, peculiarity
-from batchguard.operators.batch_sizes import CUT, STRETCH, by_batch_size, full_key
+from batchguard.functions.whole_batches import DISTINCT, PROFILE, reduce_whole_batches
+from batchguard.operators.batch_sizes import (
+    CUT,
+    MAX_ROWS,
+    NEGLIGIBLE_ROWS,
+    STRETCH,
+    by_batch_size,
+    full_key,
+)
 from batchguard.operators.batching import batch_at_sizes
 from batchguard.operators.columns import Role, role_of
-
-DISTINCT = "approx_distinct_count"
+from batchguard.runtime import materialize
 
 # The statistics of a column, in the order in which they enter a feature vector.
 STATISTICS = {
@@ -78,6 +86,35 @@ def profile_batches(
     return profile(rows, are_small=False)
 
 
+def profile_in_place(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Compute ``profile_batches`` now, without shuffling the rows of batches that lie together.
+
+    A small fixed-size batch is profiled as it is read if all its rows are at hand, as they mostly
+    are in a table stored in arrival order. All other rows are shuffled and profiled as usual.
+    """
+    size = rows.schema["batch_id"].metadata.get(MAX_ROWS, 0)
+    is_shaped = all(rows.schema[c].dataType in (DoubleType(), StringType()) for c in columns)
+    if {STRETCH, CUT} & set(rows.columns) or not (is_shaped and 1 < size <= NEGLIGIBLE_ROWS):
+        return profile_batches(rows, columns)
+    cells = rows.select("batch_id", *map(quoted, columns))
+    # ``mapInArrow`` cannot take a name with a dot in it.
+    reduced = cells.toDF(*(f"_{place}" for place in range(len(cells.columns)))).mapInArrow(
+        partial(reduce_whole_batches, size, _features(rows.schema, columns)),
+        cells.schema.toNullable().add(PROFILE, ArrayType(DoubleType())),
+    )
+    whole = [F.first(PROFILE).alias(PROFILE), F.count(PROFILE).alias("_n_whole")]
+    features = (
+        f"if(_n_whole > 0, {PROFILE}[{place}], {quoted(name)}) AS {quoted(name)}"
+        for place, name in enumerate(feature_names(rows.schema, columns))
+    )
+    n_rows = f"n_rows + _n_whole * {size - 1} AS n_rows"
+    merged = profile_batches(reduced, columns, also=whole)
+    profiles = materialize(merged.selectExpr("batch_id", n_rows, *features))
+    # A repeated row id can overfill a batch, and then a mere part of it may have looked whole.
+    is_overfilled = profiles.where(F.col("n_rows") > size).count() > 0
+    return profile_batches(rows, columns) if is_overfilled else profiles
+
+
 def profile_at_sizes(
     rows: DataFrame, columns: Sequence[str], batch_sizes: Sequence[int]
 ) -> DataFrame:

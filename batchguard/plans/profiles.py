@@ -10,7 +10,12 @@ from batchguard.operators.batching import assign_batches, by_day
 from batchguard.operators.cardinality import running_distinct
 from batchguard.operators.columns import data_columns
 from batchguard.operators.ordering import number_rows
-from batchguard.operators.profiling import profile_at_sizes, profile_batches, stack_profiles
+from batchguard.operators.profiling import (
+    profile_at_sizes,
+    profile_batches,
+    profile_in_place,
+    stack_profiles,
+)
 from batchguard.runtime import run_side_by_side, scratch_folder
 from batchguard.settings import BATCH_SIZES
 from batchguard.sources.feeds import COMPRESSOR, HOUSEHOLD, RETAIL
@@ -33,7 +38,7 @@ def profile_household(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_compressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 90 statistics of each batch of 100 compressor readings."""
-    return profile_batches(COMPRESSOR.load_for_profiling(spark, data_dir), COMPRESSOR.columns)
+    return profile_in_place(COMPRESSOR.load_for_profiling(spark, data_dir), COMPRESSOR.columns)
 
 
 def profile_large_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from batchguard.sources.tables import read_table
 
 def profile_retail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 27 statistics of each batch of 100 retail lines."""
-    return profile_batches(RETAIL.load_for_profiling(spark, data_dir), RETAIL.columns)
+    return profile_in_place(RETAIL.load_for_profiling(spark, data_dir), RETAIL.columns)
 
 
 def profile_household(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,7 @@ def test_whole_batches_are_rounded_like_shuffled_ones(spark, shuffled_rows):
     ("query", "table"),
     [
         (features.changed_constant_features, "compressor_readings"),
+        (features.apply_minmax, "invoice_lines"),
     ],
 )
 def test_few_rows_of_a_stored_feed_are_shuffled(spark, small_dir, shuffled_rows, query, table):

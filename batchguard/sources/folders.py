summarize_runs: take a plain result file's name as Spark gives it

Symptom: Reading the result files is the costliest stage of the reporting job.
Fix: A file that lies directly in the folder and has no escapes in its name uses Spark's own file name. Only other addresses are still taken apart.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1474 -> 470 s, shuffle 0.39 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 86 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 7140 -> 1592 s, shuffle 2.31 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 494 -> 23 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1365 -> 485 s, shuffle 0.39 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 83 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -56,6 +56,14 @@ def folder_depth(spark: SparkSession, folder: str) -> int:
     return file_system.makeQualified(path).depth()
 
 
+def folder_address(spark: SparkSession, folder: str) -> str:
+    """What the ``_metadata.file_path`` of a file in this folder has before the file's name."""
+    path, file_system = _locate(spark, folder)
+    # Parsed anew, an address loses an empty host name, as it does in Spark.
+    full_path, _ = _locate(spark, file_system.makeQualified(path).toString())
+    return f"{full_path.toUri().toString()}/"
+
+
 def is_mounted(spark: SparkSession, folder: str) -> bool:
     """Whether a folder lies on a disk or a shared mount, and not in HDFS or another store."""
     _, file_system = _locate(spark, folder)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from batchguard.operators.latency import RUN
 from batchguard.operators.ordering import number_rows
-from batchguard.sources.folders import folder_depth
+from batchguard.sources.folders import folder_address, folder_depth
 from batchguard.sources.named_files import write_named_files
 from batchguard.sources.text_files import (
     CSV_DIALECT,
@@ -54,7 +54,10 @@ def read_result_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The typed lines of all runs in a folder, in no order. No other file is opened."""
     schema = ", ".join(f"{name} string" for name in RESULT_CELLS)
     cells = spark.read.csv(folder, schema, header=True, recursiveFileLookup=True, **CSV_DIALECT)
-    name = name_below("_metadata.file_path", folder_depth(spark, folder))
+    path, bare = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    # Spark works out the name twice for every line, so only odd addresses are taken apart.
+    is_plain = (path == F.concat(F.lit(folder_address(spark, folder)), bare)) & ~bare.contains("%")
+    name = F.when(is_plain, bare).otherwise(name_below(path, folder_depth(spark, folder)))
     return _typed_runs(cells.withColumn("file_name", name))
 
 

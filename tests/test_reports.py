@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from batchguard.jobs import reports
+from batchguard.sources import results
 from batchguard.sources.folders import finished_versions
 
 SUMMARY = ", ".join(["dataset string, batch_size int", *(f"{m} double" for m in reports.METRICS)])
@@ -66,3 +67,29 @@ def test_only_a_finished_rerun_replaces_the_summaries(spark, tmp_path):
         reports.write_run_summaries(stopping, str(tmp_path))
     quality = reports.report_quality(spark, str(tmp_path))
     assert [run.dataset for run in quality.collect()] == ["plant"]
+
+
+@pytest.mark.parametrize("name", ["results", "größe + 100%"])
+def test_the_address_of_a_plain_run_is_not_taken_apart(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(results, "name_below", lambda path, _: F.raise_error(path))
+    (tmp_path / name).mkdir()
+    (tmp_path / name / "results_shop_100.csv").write_text("header\n1,1\n")
+    lines = results.read_result_lines(spark, f"{tmp_path / name}/")
+    assert lines.select("dataset", "batch_size").collect() == [("shop", 100)]
+
+
+def test_odd_names_and_lines_are_summarized_with_their_runs(spark, tmp_path):
+    # Made up for the test: lines that are repeated, blank, empty and unreadable.
+    text = "header\n1,1,2\n1,1,2\n\n,,\nx,y,NaN\n"
+    runs = ["results_a_1", "escaped/results_%61_1", "results_b c+%41_1", "results_d+é_1"]
+    for name in [*runs, "rerun/results_a_1", "rerun/escaped/results_a_1"]:
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / f"{name}.csv").write_text(text)
+    (tmp_path / "in" / "results_empty_1.csv").write_text("header\n")
+    also = [F.count("*").alias("n_steps")]
+    summaries = reports.summarize_results(spark, f"{tmp_path}/in", f"{tmp_path}/out", also)
+    assert sorted(summaries.select("dataset", "n_steps", "tp", "avg_train_time").collect()) == [
+        ("a", 8, 1.0, 2.0),
+        ("b c+%41", 4, 1.0, 2.0),
+        ("d+é", 4, 1.0, 2.0),
+    ]

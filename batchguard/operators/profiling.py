@@ -5,6 +5,7 @@ their maximum, mean, minimum and sample standard deviation, and text its highest
 Nulls, NaN and the infinities are missing values.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import partial
 
@@ -27,6 +28,9 @@ from batchguard.operators.batching import batch_at_sizes
 from batchguard.operators.columns import Role, role_of
 from batchguard.runtime import materialize
 
+# So many rows, one Arrow chunk by default, show whether a table is stored in arrival order.
+PROBED_ROWS = 10_000
+
 # The statistics of a column, in the order in which they enter a feature vector.
 STATISTICS = {
     Role.NUMERIC: ("completeness", DISTINCT, "max", "mean", "min", "stddev"),
@@ -87,14 +91,15 @@ def profile_batches(
 
 
 def profile_in_place(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Compute ``profile_batches`` now, without shuffling the rows of batches that lie together.
+    """``profile_batches`` without shuffling the rows of batches that lie together.
 
-    A small fixed-size batch is profiled as it is read if all its rows are at hand, as they mostly
-    are in a table stored in arrival order. All other rows are shuffled and profiled as usual.
+    In a table stored in arrival order, a small fixed-size batch is profiled as it is read if all
+    its rows are at hand, and the profiles are materialized. All other rows are shuffled as usual.
     """
     size = rows.schema["batch_id"].metadata.get(MAX_ROWS, 0)
     is_shaped = all(rows.schema[c].dataType in (DoubleType(), StringType()) for c in columns)
-    if {STRETCH, CUT} & set(rows.columns) or not (is_shaped and 1 < size <= NEGLIGIBLE_ROWS):
+    is_as_read = {STRETCH, CUT}.isdisjoint(rows.columns)
+    if not (is_shaped and is_as_read and 1 < size <= NEGLIGIBLE_ROWS and _lie_together(rows, size)):
         return profile_batches(rows, columns)
     cells = rows.select("batch_id", *map(quoted, columns))
     # ``mapInArrow`` cannot take a name with a dot in it.
@@ -150,6 +155,12 @@ def stack_profiles(profiles: DataFrame, schema: StructType, columns: Sequence[st
     return profiles.select(*map(quoted, keys), F.inline(F.array(*map(entry, columns))))
 
 
+def _lie_together(rows: DataFrame, batch_size: int) -> bool:
+    """Whether most of the first rows form whole batches. Only the cost depends on the answer."""
+    sizes = Counter(rows.select("batch_id").take(PROBED_ROWS))
+    return 2 * sum(size for size in sizes.values() if size == batch_size) > sizes.total()
+
+
 def _aggregate(column: str, statistic: str, exact_distinct: bool, are_small: bool) -> Column:
     """Small batches keep their distinct values as a set; large ones are shuffled by value."""
     name, cell = f"{column}_{statistic}", quoted(column)

@@ -13,6 +13,7 @@ from batchguard.operators.profiling import profile_batches, profile_in_place
 from batchguard.plans import features
 from batchguard.sources.tables import read_table
 from tests.compare import assert_same_rows
+from tests.plans import shuffles_of
 
 COLUMNS = ["x", "a.b", "s"]
 SCHEMA = "row_id long, x double, `a.b` double, s string"
@@ -75,6 +76,11 @@ def test_whole_batches_are_rounded_like_shuffled_ones(spark, shuffled_rows):
     assert shuffled_rows == [30, 3_000]
 
 
+def test_an_unordered_table_goes_straight_to_its_shuffle(spark):
+    rows = spark.range(30_000).selectExpr("id * 7919 % 30000 AS row_id", "sin(id) AS x")
+    assert shuffles_of(profile_in_place(batch_for_profiling(rows), ["x"]), "x") == 1
+
+
 @pytest.mark.parametrize(
     ("query", "table"),
     [
